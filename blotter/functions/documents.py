@@ -1,9 +1,9 @@
 """Strictly typed access to JSON documents, held as Spark VARIANT values."""
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions import ColumnOrName, as_column
+from blotter.functions import ColumnOrName
 from blotter.functions.times import parse_iso_time
 
 # Spark's names for the types of VARIANT values, and the JSON type that each stands for.
@@ -19,23 +19,21 @@ _JSON_TYPES = {
 }
 
 
-def accept_repeated_fields(spark: SparkSession) -> None:
-    """Make the session read a repeated field name as its last value, rather than reject the document."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def parse_object(body: ColumnOrName) -> Column:
-    """`body` as a VARIANT if it is exactly one well-formed JSON object, else null.
+def with_object(rows: DataFrame, body: str, name: str) -> DataFrame:
+    """Add the column `name`: `body` as a VARIANT if it is exactly one well-formed JSON object, else null.
 
     Spark's parser stops after the first value and overlooks whatever trails it. So the body is
     parsed as the first item of a list whose second item is the body's own hash: that item is in
-    its place only if nothing trailed.
+    its place only if nothing trailed. The session is set to read a repeated field name as its last
+    value, rather than reject the document.
     """
-    body = as_column(body)
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(body)
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == seal
-    return F.when(is_whole & body.rlike(r"^\s*\{"), F.try_variant_get(sealed, "$[0]", "variant"))
+    is_object = (F.try_variant_get(name, "$[1]", "bigint") == seal) & F.btrim(body, F.lit(" \t\r\n")).startswith("{")
+    # As a generator's output the text is parsed once, even where a later filter tests its fields.
+    parsed = rows.withColumn(name, F.explode(F.array(sealed)))
+    return parsed.withColumn(name, F.when(is_object, F.try_variant_get(name, "$[0]", "variant")))
 
 
 def member(value: ColumnOrName, *names: str) -> Column:
@@ -50,13 +48,13 @@ def json_type(value: ColumnOrName) -> Column:
 
 
 def as_text(value: Column) -> Column:
-    """A JSON string's text; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """A JSON string's text; null for any other value, since only strings can be cast to bytes."""
+    return value.try_cast("binary").cast("string")
 
 
 def as_number(value: Column) -> Column:
     """A JSON number as a double; null for any other value."""
-    return F.when(json_type(value) == "number", value.try_cast("double"))
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
 def as_id(value: Column) -> Column:
@@ -67,4 +65,4 @@ def as_id(value: Column) -> Column:
 
 def as_time(value: Column) -> Column:
     """A time written like 2017-03-04T05:06:00Z, either directly or under '$date'."""
-    return parse_iso_time(F.coalesce(member(value, "$date"), value).try_cast("string"))
+    return parse_iso_time(F.coalesce(as_text(value), as_text(member(value, "$date"))))

@@ -1,14 +1 @@
 """Statistical models. Series models fit every key on its own, in parallel, after Spark has counted."""
-
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
-
-
-def spread_over_cores(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition series by key for fitting.
-
-    Series are small but costly to fit, so adaptive execution, which goes by bytes, would pack them
-    into too few tasks.
-    """
-    return series.repartition(series.sparkSession.sparkContext.defaultParallelism, *keys) if keys else series

@@ -5,19 +5,20 @@ With theta fixed they are linear in phi: e = a - phi b, where a and b are d(t) a
 through the same recursion. So the best phi has a closed form, and only theta is searched for.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import record
-from blotter.models import spread_over_cores
 from blotter.operators.series import values_in_order
 
 COEFFICIENT_BOUND = 0.99
 MIN_MONTHS = 10
-# The search for theta as (spacing, steps to either side): the whole range, then around the best so far.
-SEARCH_GRIDS = ((0.01, 99), (0.0005, 20))
+# Theta is the bound times the sine of an angle, so that trials lie closest near the bounds, where the errors
+# react most. The search, as (spacing, steps to either side): all angles, then around the best so far.
+SEARCH_GRIDS = ((math.pi / 32, 16), (math.pi / 128, 3), (math.pi / 512, 3), (math.pi / 2048, 3))
 
 
 def forecast_arima(series: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
@@ -52,31 +53,28 @@ def _fit(series: DataFrame, keys: Sequence[str]) -> DataFrame:
             now=(counts[t] - counts[t - 1]).cast("double"), before=(counts[t - 1] - counts[t - 2]).cast("double")
         ),
     )
-    fitted = (
-        spread_over_cores(series, keys)
-        .groupBy(*keys)
+    return (
+        series.groupBy(*keys)
         .agg(values_in_order("month").alias("counts"), F.max("month").alias("last_month"))
         .withColumn("months", F.array_size("counts"))
         .where("months > 0")
         .withColumn("changes", F.when(F.col("months") >= MIN_MONTHS, changes))
+        .withColumn("fit", F.when(F.col("changes").isNotNull(), _search(F.col("changes"))))
     )
-    centre = F.lit(0.0)
-    for spacing, steps in SEARCH_GRIDS:
-        best = _best_on_grid(F.col("changes"), centre, spacing, steps)
-        fitted = fitted.withColumn("fit", F.when(F.col("changes").isNotNull(), best))
-        centre = F.col("fit.theta")
-    return fitted
 
 
-def _best_on_grid(changes: Column, centre: Column, spacing: float, steps: int) -> Column:
-    # The centre comes from the coarser search; outside the lambda it is evaluated only once.
-    centres = F.array_repeat(centre, 2 * steps + 1)
-    thetas = F.transform(centres, lambda middle, index: _bounded(middle + (index - steps) * spacing))
-    return F.array_min(F.transform(thetas, lambda theta: _best_for_theta(changes, theta)))
+def _search(changes: Column) -> Column:
+    def best_on_grid(best: Column, grid: Column) -> Column:
+        steps = F.sequence(-grid["steps"], grid["steps"])
+        return F.array_min(F.transform(steps, lambda step: _best_at(changes, best["angle"] + step * grid["spacing"])))
 
+    grids = F.array(*[record(spacing=F.lit(spacing), steps=F.lit(steps)) for spacing, steps in SEARCH_GRIDS])
+    return F.aggregate(grids, _zeros("sse", "size", "angle", "phi", "theta", "last_error"), best_on_grid)
 
-def _best_for_theta(changes: Column, theta: Column) -> Column:
-    """The best fit with the given theta, as a struct that sorts by `sse`, then by the size of theta."""
+
+def _best_at(changes: Column, angle: Column) -> Column:
+    """The best fit with the theta of `angle`, as a struct that sorts by `sse`, then by the size of theta."""
+    theta = F.sin(angle) * COEFFICIENT_BOUND
 
     def add(sums: Column, change: Column) -> Column:
         a = change["now"] - theta * sums["a"]
@@ -86,10 +84,14 @@ def _best_for_theta(changes: Column, theta: Column) -> Column:
     def solve(sums: Column) -> Column:
         phi = _bounded(F.when(sums["bb"] > 0, sums["ab"] / sums["bb"]).otherwise(0.0))
         sse = F.greatest(sums["aa"] - 2 * phi * sums["ab"] + phi * phi * sums["bb"], F.lit(0.0))
-        return record(sse=sse, size=F.abs(theta), phi=phi, theta=theta, last_error=sums["a"] - phi * sums["b"])
+        last_error = sums["a"] - phi * sums["b"]
+        return record(sse=sse, size=F.abs(theta), angle=angle, phi=phi, theta=theta, last_error=last_error)
+
+    return F.aggregate(changes, _zeros("a", "b", "aa", "ab", "bb"), add, solve)
+
 
-    zeros = record(**dict.fromkeys(("a", "b", "aa", "ab", "bb"), F.lit(0.0)))
-    return F.aggregate(changes, zeros, add, solve)
+def _zeros(*fields: str) -> Column:
+    return record(**dict.fromkeys(fields, F.lit(0.0)))
 
 
 def _bounded(coefficient: Column) -> Column:

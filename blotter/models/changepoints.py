@@ -15,7 +15,6 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from blotter.models import spread_over_cores
 from blotter.operators.series import with_future_months
 
 # The model travels with its tasks, so executors do not need this package installed.
@@ -112,5 +111,5 @@ def forecast_changepoints(
     def fit(one_series: pd.DataFrame) -> pd.DataFrame:
         return model.fit(one_series)
 
-    months = with_future_months(spread_over_cores(series, keys), keys, horizon)
+    months = with_future_months(series, keys, horizon)
     return months.groupBy(*keys).applyInPandas(fit, f"{months.schema.toDDL()}, {_FITTED_COLUMNS}")

@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Model
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, FeatureHasher, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -13,26 +13,26 @@ from pyspark.sql import functions as F
 
 from blotter.scratch import checkpoint_with_totals, new_folder
 
-HASH_SLOTS = 2**14
 MAX_ITERATIONS = 60
 TOLERANCE = 1e-5
 
 
 @dataclass(frozen=True)
 class CategoricalRegression:
-    """One additive effect per feature value, under a normal prior.
+    """One additive effect per feature value, under a normal prior. Null is a value like any other.
 
     Effects of the `main` features have a prior deviation of 1, those of the `context` features one
     of `context_deviation`: they need much more evidence, so a small training set cannot overfit them.
 
-    Training rows are counted per combination of features first, so the optimiser's passes read the
-    combinations and not the rows. Features are hashed, so the model's size is fixed, and null or
-    unseen values have no effect.
+    Every row trains the model, but rows are counted per combination of features first, so the
+    optimiser's passes read only the combinations. The model has room for `effects` values; if there
+    are more, the rarest are treated like unseen ones, and have no effect of their own.
     """
 
     main: Sequence[str]
     context: Sequence[str]
     context_deviation: float = 0.1
+    effects: int = 2048
 
     def probabilities(self, training: DataFrame, label: str, scored: DataFrame) -> DataFrame:
         """Add the `prediction` that the boolean `label` is true; one half without training rows."""
@@ -41,42 +41,44 @@ class CategoricalRegression:
         if model is None:
             return scored.withColumn("prediction", F.lit(0.5))
         prediction = vector_to_array(F.col("probability"))[1].alias("prediction")
-        return model.transform(self._with_features(scored)).select(*scored.columns, prediction)
+        return model.transform(self._with_terms(scored)).select(*scored.columns, prediction)
 
     def means(self, training: DataFrame, label: str, scored: DataFrame) -> DataFrame:
         """Add the `prediction` of the numeric `label`; zero without training rows."""
         cells = training.groupBy(*self.main, *self.context).agg(
             F.avg(label).alias("label"), F.count("*").alias("count")
         )
-        model = self._fit(LinearRegression(solver="l-bfgs"), cells)
+        model = self._fit(LinearRegression(solver="normal"), cells)
         if model is None:
             return scored.withColumn("prediction", F.lit(0.0))
-        return model.transform(self._with_features(scored)).select(*scored.columns, "prediction")
+        return model.transform(self._with_terms(scored)).select(*scored.columns, "prediction")
 
-    def _fit(self, learner: LogisticRegression | LinearRegression, cells: DataFrame) -> Model | None:
-        cells, totals = checkpoint_with_totals(cells, rows=F.sum("count"))
+    def _fit(self, learner: LogisticRegression | LinearRegression, cells: DataFrame) -> PipelineModel | None:
+        cells, totals = checkpoint_with_totals(self._with_terms(cells), rows=F.sum("count"))
         if not totals["rows"]:
             return None
+        encoder = self._encoder(cells)
         learner.setParams(
             weightCol="count", regParam=1 / totals["rows"], standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
         )
-        model = learner.fit(self._with_features(cells))
+        model = learner.fit(encoder.transform(cells))
         # A fresh model holds on to its training summary and the session, which cannot be sent to tasks.
         path = new_folder(cells.sparkSession, "model")
         model.save(path)
-        return model.load(path)
+        return PipelineModel([encoder, model.load(path)])
 
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        def hashed(columns: Sequence[str], name: str) -> FeatureHasher:
-            return FeatureHasher(inputCols=columns, categoricalCols=columns, outputCol=name, numFeatures=HASH_SLOTS)
+    def _encoder(self, cells: DataFrame) -> PipelineModel:
+        """Turns terms into a vector in which each is scaled by the prior deviation of its effect."""
+        counts = cells.select(F.explode("terms").alias("term"), "count").groupBy("term").agg(F.sum("count").alias("n"))
+        terms = [row.term for row in counts.orderBy(F.desc("n"), "term").take(self.effects)]
+        deviations = [1.0 if term.partition("=")[0] in self.main else self.context_deviation for term in terms]
+        return PipelineModel(
+            [
+                CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="indicators"),
+                ElementwiseProduct(scalingVec=deviations, inputCol="indicators", outputCol="features"),
+            ]
+        )
 
-        damping = [self.context_deviation] * HASH_SLOTS
-        stages = [
-            hashed(self.main, "_main"),
-            hashed(self.context, "_context"),
-            ElementwiseProduct(scalingVec=damping, inputCol="_context", outputCol="_damped"),
-            VectorAssembler(inputCols=["_main", "_damped"], outputCol="features"),
-        ]
-        for stage in stages:
-            rows = stage.transform(rows)
-        return rows
+    def _with_terms(self, rows: DataFrame) -> DataFrame:
+        terms = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in (*self.main, *self.context)]
+        return rows.withColumn("terms", F.array(*terms))

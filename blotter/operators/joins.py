@@ -2,55 +2,82 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.versions import first_row
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+# What a row and each of its fields take in a broadcast hash table, apart from their text.
+_BYTES_PER_ROW = 64
 _BYTES_PER_FIELD = 16
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int, text_bytes: int = 0) -> DataFrame:
-    """Mark `rows` for broadcast if their measured size allows it; otherwise the join shuffles."""
-    size = row_count * len(rows.columns) * _BYTES_PER_FIELD + text_bytes
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+def fits_broadcast(row_count: int, fields: int, text_bytes: int = 0) -> bool:
+    return row_count * (_BYTES_PER_ROW + fields * _BYTES_PER_FIELD) + text_bytes <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark rows of fixed width for broadcast if their counted size allows it; otherwise the join shuffles."""
+    return F.broadcast(rows) if fits_broadcast(row_count, len(rows.columns)) else rows
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `lookup`, which has one row per key, to `rows`, in which a key may be hot. Null matches null.
 
     Adaptive execution splits a hot partition only if both sides of the join come straight from a
-    shuffle, which an aggregate on the same keys does not. Joining on the keys packed into a struct
-    gives the lookup a shuffle of its own, so the split applies.
+    shuffle, and nothing after the join relies on its partitioning. Joining on the keys packed into a
+    struct sees to both, so the split always applies.
     """
     packed = F.struct(*keys).alias("_key")
-    return rows.select(packed, "*").join(lookup.select(packed, "*").drop(*keys), "_key", how).drop("_key")
+    joined = rows.select(packed, "*").drop(*keys).join(lookup.select(packed, "*").drop(*keys), "_key", how)
+    added = [name for name in joined.columns if name not in {"_key", *rows.columns}]
+    return joined.select("_key.*", "*").select(*rows.columns, *added)
 
 
-def touched_by(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `history` whose key occurs in `batch`.
+class Footprint:
+    """The keys that a batch touches, measured in one pass, to look them up in a much larger history.
 
-    The batch is measured first. The range of its first key column goes to the scan of the history,
-    and a batch that is small enough is broadcast, so that the history is not shuffled.
+    `low` and `high` are the batch's range of the column `along`. They are literals, so a test
+    against them reaches the history's scan, which then skips the files of other periods.
     """
-    wanted = batch.select(*keys)
-    text_bytes = sum((F.octet_length(key) for key, kind in wanted.dtypes if kind == "string"), F.lit(0))
-    lead, lead_type = wanted.dtypes[0]
-    row_count, size, *ends = wanted.agg(
-        F.count("*"), F.sum(text_bytes), F.min(lead).cast("string"), F.max(lead).cast("string")
-    ).first()
-    in_range = history.where(F.col(lead).between(*[F.lit(end).cast(lead_type) for end in ends]))
-    return in_range.join(broadcast_if_small(wanted.distinct(), row_count, size or 0), list(keys), "left_semi")
+
+    def __init__(self, batch: DataFrame, keys: Sequence[str], along: str):
+        types = dict(batch.dtypes)
+        text_bytes = sum((F.octet_length(key) for key in keys if types[key] == "string"), F.lit(0))
+        row_count, size, *ends = batch.agg(
+            F.count("*"), F.sum(text_bytes), F.min(along).cast("string"), F.max(along).cast("string")
+        ).first()
+        self.keys = batch.select(*keys)
+        self.is_small = fits_broadcast(row_count, len(keys), size or 0)
+        self.low, self.high = (F.lit(end).cast(types[along]) for end in ends)
+
+    def spans(self, column: str) -> Column:
+        return F.col(column).between(self.low, self.high)
+
+    def matches(self, history: DataFrame) -> DataFrame:
+        """The rows of `history` with one of the keys. For a small batch the history is not shuffled."""
+        if self.is_small:
+            return history.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
+        return attach(history, self.keys.distinct(), self.keys.columns, "left_semi")
+
+    def candidates(self, history: DataFrame) -> DataFrame:
+        """At least the `matches`, for callers that go on to shuffle by key anyway."""
+        return self.matches(history) if self.is_small else history
+
+
+def near(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The part of `history` in which the keys of `batch` can be. The first key should grow with time."""
+    footprint = Footprint(batch, keys, along=keys[0])
+    return footprint.candidates(history.where(footprint.spans(keys[0])))
 
 
 def unseen(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose key is nowhere in `history`."""
-    known = touched_by(history.select(*keys).distinct(), batch, keys)
-    return batch.join(known, list(keys), "left_anti").select(batch.columns)
+    known = near(history.select(*keys), batch, keys).distinct()
+    return attach(batch, known, keys, "left_anti")
 
 
 def unseen_once(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each key of `batch` that is not in `history`, where it would be once at most."""
-    known = touched_by(history.select(*keys), batch, keys)
-    return first_row(batch, keys, *keys).join(known, list(keys), "left_anti")
+    return first_row(batch, keys, *keys).join(near(history.select(*keys), batch, keys), list(keys), "left_anti")

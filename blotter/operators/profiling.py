@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.documents import accept_repeated_fields, json_type, parse_object
+from blotter.functions.documents import json_type, with_object
 from blotter.functions.numbers import percent
 from blotter.functions.times import time_text
 from blotter.operators.unions import union_all
@@ -58,13 +58,12 @@ def profile_documents(rows: DataFrame, body: str) -> DataFrame:
     Nested objects are followed to any depth; arrays are not entered. Documents are parsed once and
     counted by shape, and only one example of each shape is taken apart.
     """
-    accept_repeated_fields(rows.sparkSession)
     shapes = (
-        rows.select(parse_object(body).alias("value"))
-        .groupBy(F.schema_of_variant("value").alias("shape"))
+        with_object(rows.select(F.col(body).alias("body")), "body", "value")
+        .groupBy(F.sha2(F.schema_of_variant("value"), 256).alias("shape"))
         .agg(F.count("value").alias("documents"), F.first("value").alias("value"))
         .where("documents > 0")
-        .withColumns({"shape": F.sha2("shape", 256), "path": F.lit(None).cast("string")})
+        .withColumn("path", F.lit(None).cast("string"))
     )
     objects, totals = checkpoint_with_totals(shapes, documents=F.sum("documents"))
     levels = []
@@ -83,6 +82,5 @@ def profile_documents(rows: DataFrame, body: str) -> DataFrame:
 def _fields_of(objects: DataFrame) -> DataFrame:
     parents = objects.withColumnRenamed("value", "parent")
     fields = parents.lateralJoin(objects.sparkSession.tvf.variant_explode(F.col("parent").outer()))
-    return fields.select(
-        "shape", "documents", F.concat_ws(".", "path", "key").alias("path"), json_type("value").alias("json_type"), "value"
-    )
+    described = fields.withColumns({"path": F.concat_ws(".", "path", "key"), "json_type": json_type("value")})
+    return described.select("shape", "documents", "path", "json_type", "value")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.times import MICROSECOND, day_of
-from blotter.operators.joins import attach
+from blotter.operators.joins import Footprint, attach
 from blotter.operators.unions import union_all
 
 
@@ -76,11 +76,10 @@ def look_around(
     """
     place = [*keys, "day"]
     asked = probes.select(*keys, day_of(time).alias("day"), time, F.lit(True).alias("asked"))
-    sightings = (
-        events.select(*keys, days_in_reach(time, reach).alias("day"), time, identity)
-        .join(asked.select(*place).distinct(), place, "left_semi")
-        .distinct()
-    )
+    footprint = Footprint(asked, place, along=time)
+    in_reach = events.where(F.col(time).between(footprint.low - reach, footprint.high + reach))
+    by_day = in_reach.select(*keys, days_in_reach(time, reach).alias("day"), time, identity)
+    sightings = footprint.matches(by_day).distinct()
 
     # The sweep runs backward in time, so the event that came into reach last is the earliest.
     # An event leaves as soon as an earlier one of the same identity takes over from it.

@@ -10,6 +10,7 @@ from blotter.functions.times import instant
 from blotter.models.centres import place_centres
 from blotter.models.regression import CategoricalRegression
 from blotter.plans.records import RESPONSE_KEY, is_ambulance, responses
+from blotter.scratch import checkpoint
 
 TRANSPORT_MODEL = CategoricalRegression(main=["call_type", "priority"], context=["watch", "station_area"])
 HOURS_PER_WATCH = 6
@@ -35,5 +36,6 @@ def transport_probabilities(calls: DataFrame, train_before: date) -> DataFrame:
         F.col("hospital_timestamp").isNotNull().alias("transported"),
         (F.col("received_timestamp") < instant(train_before)).alias("is_earlier"),
     )
+    trips = checkpoint(trips)
     scored = TRANSPORT_MODEL.probabilities(trips.where("is_earlier"), "transported", trips.where("not is_earlier"))
     return scored.select(*RESPONSE_KEY, "transported", F.col("prediction").alias("probability"))

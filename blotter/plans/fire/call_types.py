@@ -37,7 +37,7 @@ def top_types(counts: DataFrame) -> DataFrame:
 
 def run_call_type_report(spark: SparkSession, source: Table, target: Table, since: date = REPORT_START) -> DataFrame:
     """The weekly fire-call job: replace `target` by the report and read it back in time order."""
-    calls = FIRE_CALLS.read(spark, source, "call_date", "call_type")
+    calls = FIRE_CALLS.only("call_date", "call_type").read(spark, source)
     return target.publish(top_types(monthly_type_counts(calls, since)).drop("total_calls")).orderBy(MONTH)
 
 

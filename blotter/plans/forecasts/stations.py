@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.models import spread_over_cores
 from blotter.models.arima import forecast_arima
 from blotter.models.changepoints import forecast_changepoints
 from blotter.models.seasonal import backtest, forecast_trend_season
 from blotter.models.smoothing import holt
+from blotter.operators.partitions import spread_by_key
 from blotter.operators.series import change_autocorrelation, earlier, fill_gaps, labelled, last_active
 from blotter.plans.fire.operations import daily_station_calls
 from blotter.plans.forecasts.transports import QUARTER, monthly_transports
@@ -20,7 +20,7 @@ STATION = ["station_area"]
 def station_series(calls: DataFrame) -> DataFrame:
     """Monthly hospital transports, gap-free from a station's first month to the last of any station."""
     counts = monthly_transports(calls.where("station_area is not null"), STATION)
-    return fill_gaps(counts, STATION, "month", through=last_active(counts, "month"))
+    return fill_gaps(spread_by_key(counts, STATION), STATION, "month", through=last_active(counts, "month"))
 
 
 def series_with_changes(calls: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def autocorrelations(calls: DataFrame, max_lag: int = 12) -> DataFrame:
 
 def run_station_forecasts(spark: SparkSession, source: Table, target: Table, horizon: int = QUARTER) -> DataFrame:
     """Replace `target` by every station's fitted and forecast months, and read it back."""
-    calls = FIRE_CALLS.read(spark, source, "station_area", "unit_type", "hospital_timestamp")
+    calls = FIRE_CALLS.only("station_area", "unit_type", "hospital_timestamp").read(spark, source)
     fitted = labelled(forecast_trend_season(station_series(calls), STATION, horizon))
     return target.publish(fitted.withColumnRenamed("y", "observed"))
 
@@ -66,5 +66,5 @@ def backtest_scores(calls: DataFrame, horizon: int = QUARTER, origins: int = 12,
 def smoothed_daily_calls(calls: DataFrame, level_weight: float = 0.1, trend_weight: float = 0.02) -> DataFrame:
     """Each station's smoothed level and trend of daily calls, as of the last day of any station."""
     counts = daily_station_calls(calls)
-    series = fill_gaps(spread_over_cores(counts, STATION), STATION, "day", through=last_active(counts, "day"))
+    series = fill_gaps(spread_by_key(counts, STATION), STATION, "day", through=last_active(counts, "day"))
     return holt(series, STATION, level_weight, trend_weight)

@@ -46,7 +46,7 @@ def run_transport_forecast(
     The table holds `month_year` and the whole-numbered `count`. It is returned as read back, beside
     the `observed` count and the model's unrounded value `predicted`.
     """
-    calls = FIRE_CALLS.read(spark, source, "unit_type", "hospital_timestamp")
+    calls = FIRE_CALLS.only("unit_type", "hospital_timestamp").read(spark, source)
     fitted = checkpoint(labelled(model(monthly_transports(calls), [], horizon)))
     # Rounding first keeps floating-point noise from cutting an exact 5 down to 4.
     stored = target.publish(fitted.select("month_year", F.round("predicted", 6).cast("bigint").alias("count")))

@@ -15,27 +15,26 @@ from blotter.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-_LEDGER_SCHEMA = "dataset string, run int, mark timestamp_ntz, inserted_rows bigint, store_rows bigint, store_batch int"
+_LEDGER_SCHEMA = "dataset string, run int, mark timestamp_ntz, inserted_rows bigint, store_rows bigint"
 
 
 @dataclass(frozen=True)
 class LoadRun:
-    """The account of one run: the mark it found, what it adds, and which batch of the store that becomes."""
+    """The account of one run: the mark it found, the rows it adds, and the store's size afterwards."""
 
     dataset: str
     run: int = 0
     mark: datetime | None = None
     inserted_rows: int = 0
     store_rows: int = 0
-    store_batch: int = 0
 
 
 class IncrementalLoad:
     """Loads one dataset into the store under `store_dir`, which reports can read as a data folder.
 
-    A run is entered in the ledger when its rows are staged, and is finished when the store has its
-    batch. Whenever a run stops, running again either starts it afresh or appends what it staged,
-    so no row is lost or doubled.
+    Run N appends its rows as the store's batch N and then enters itself in the ledger. If it stops
+    before the batch is complete, running again starts it afresh; if it stops later, running again
+    only makes the entry. Either way no row is lost or doubled.
     """
 
     def __init__(self, spark: SparkSession, feed: Feed, source: Table, store_dir: str):
@@ -49,31 +48,34 @@ class IncrementalLoad:
         self.ledger = BatchTable(spark, f"{work_dir}/ledger", _LEDGER_SCHEMA)
 
     def seed(self, history: Table) -> int:
-        """Copy existing records into the store if it is still empty; return the number copied."""
-        return 0 if self.store.numbers() else self.store.append(self.feed.store.read(self.spark, history))
+        """Copy existing records into the store as batch 0, if it is still empty; return the number copied."""
+        self.store.require_only_batches()
+        return 0 if self.store.numbers() else self.store.write(0, self.feed.store.read(self.spark, history))
 
     def stage(self) -> LoadRun:
-        """Stage the next increment, unless the last one is still waiting to be appended."""
-        last = self._last_run()
-        batches = self.store.numbers()
-        if last.inserted_rows and last.store_batch not in batches:
-            return last
-        mark, stored_rows = self._measure_store(last, batches)
-        staged = self.staging.replace(self.feed.increment(self._source_rows(), self.store.read(batches), mark))
-        run = LoadRun(last.dataset, last.run + 1, mark, staged, stored_rows + staged, self.store.next_number())
-        self.ledger.write_record(run.run, **asdict(run))
-        return run
+        """Replace the staging table by the next run's rows, without touching the store."""
+        self.store.require_only_batches()
+        last, batches = self._last_run(), self.store.numbers()
+        number = max([last.run + 1, *batches])
+        earlier = [batch for batch in batches if batch < number]
+        mark, stored_rows = self._measure_store(last, earlier)
+        if number in batches:
+            inserted = self.store.read([number]).count()
+        else:
+            inserted = self.staging.replace(self.feed.increment(self._source_rows(), self.store.read(earlier), mark))
+        return LoadRun(last.dataset, number, mark, inserted, stored_rows + inserted)
 
     def run(self) -> LoadRun:
         """Stage and append the next increment. An empty one leaves the store as it is."""
         run = self.stage()
         if run.inserted_rows:
-            self.store.write(run.store_batch, self.staging.read(self.spark, self.store.schema))
+            self.store.write(run.run, self.staging.read(self.spark, self.store.schema))
+        self.ledger.write_record(run.run, **asdict(run))
         log.info("%s, run %d: inserted %d rows after mark %s", run.dataset, run.run, run.inserted_rows, run.mark)
         return run
 
     def runs(self) -> DataFrame:
-        """The ledger, with one `LoadRun` per row."""
+        """The ledger, with one finished `LoadRun` per row."""
         return self.ledger.read().drop("batch")
 
     def _last_run(self) -> LoadRun:
@@ -82,11 +84,13 @@ class IncrementalLoad:
         return LoadRun(**self.ledger.read_last().first().asDict())
 
     def _measure_store(self, last: LoadRun, batches: Sequence[int]) -> tuple[datetime | None, int]:
-        """The store's mark and size. Only the batches that the last run had not seen are read."""
-        added = self.store.read([number for number in batches if number >= last.store_batch])
-        newest, added_rows = added.agg(F.max(self.feed.stored_time()), F.count("*")).first()
-        mark = max(filter(None, [last.mark, newest]), default=None)
-        return mark, last.store_rows - last.inserted_rows + added_rows
+        """The mark and size of `batches`. Only those that the last run did not find in place are read."""
+        found_rows = last.store_rows - last.inserted_rows
+        added = [number for number in batches if number >= last.run or not found_rows]
+        if not added:
+            return last.mark, found_rows
+        newest, added_rows = self.store.read(added).agg(F.max(self.feed.stored_time()), F.count("*")).first()
+        return max(filter(None, [last.mark, newest]), default=None), found_rows + added_rows
 
     def _source_rows(self) -> DataFrame:
         rows = self.feed.source.read(self.spark, self.source)

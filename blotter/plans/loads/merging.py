@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import touched_by
+from blotter.operators.joins import near
 from blotter.plans.records import REQUEST_KEY, current_requests
 from blotter.sources.batches import KeyedTable
 from blotter.sources.datasets import SERVICE_REQUESTS
@@ -33,7 +33,7 @@ class RequestStates:
         action = F.when(stored_date.isNull(), "inserted").when(stored_date < F.col("updated_date"), "updated")
         changes = (
             current_requests(versions)
-            .join(touched_by(stored, versions, REQUEST_KEY), REQUEST_KEY, "left")
+            .join(near(stored, versions, REQUEST_KEY), REQUEST_KEY, "left")
             .withColumn("action", action)
             .where("action is not null")
         )

@@ -57,7 +57,7 @@ def daily_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
         load.stage()
     run_daily_load(loads)
     run_daily_load(loads)
-    return union_all(*[load.runs() for load in loads]).drop("store_batch")
+    return union_all(*[load.runs() for load in loads])
 
 
 def load_late_fire_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def load_late_fire_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     load = _seeded_load(spark, data_dir, feeds.late_call_feed())
     run = load.run()
     is_late = ~is_after(load.feed.stored_time(), run.mark)
-    appended = load.store.read().where(F.col("batch") == run.store_batch)
+    appended = load.store.read().where(F.col("batch") == run.run)
     return appended.select(*RESPONSE_KEY, "call_date", "call_type", is_late.alias("is_late"))
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.operators.partitions import spread_if_small
 from blotter.operators.profiling import profile_documents
 from blotter.plans.quality import audits, screening
 from blotter.scratch import new_folder
@@ -27,7 +28,7 @@ def validate_fire_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that the incident documents really hold."""
-    return profile_documents(INCIDENT_DOCUMENTS.load(spark, data_dir), "body")
+    return profile_documents(spread_if_small(INCIDENT_DOCUMENTS.load(spark, data_dir), "doc_id"), "body")
 
 
 def profile_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.documents import accept_repeated_fields, as_id, as_number, as_text, as_time, member, parse_object
+from blotter.functions.documents import as_id, as_number, as_text, as_time, member, with_object
 from blotter.functions.times import parse_date
+from blotter.operators.partitions import spread_if_small
 from blotter.sources.datasets import FIRE_CALLS, INCIDENT_DOCUMENTS
 from blotter.sources.tables import Table
 
@@ -28,9 +29,7 @@ DOCUMENT_FIELDS = {
 
 def check_documents(documents: DataFrame) -> DataFrame:
     """Each document with a `verdict`: if it is 'ok' with the store's columns, otherwise with its `body`."""
-    accept_repeated_fields(documents.sparkSession)
-    # As a generator's output the object is parsed once, even where a later filter tests its fields.
-    parsed = documents.withColumn("document", F.explode(F.array(parse_object("body"))))
+    parsed = with_object(spread_if_small(documents, "doc_id"), "body", "document")
     typed = parsed.withColumns(
         {column: read(member("document", *path)) for column, (read, *path) in DOCUMENT_FIELDS.items()}
     )

@@ -40,7 +40,11 @@ newer_requests AS (
     WHERE date_trunc('second', created_date) > (SELECT coalesce(max(created), '-infinity') FROM request_versions)
 ),
 document_objects AS (
-    SELECT doc_id, CASE WHEN json_type(try_cast(body AS JSON)) = 'OBJECT' THEN body::JSON END AS doc
+    -- DuckDB lets a comma before a closing bracket pass, which JSON does not.
+    SELECT doc_id,
+           CASE WHEN json_type(try_cast(body AS JSON)) = 'OBJECT'
+                     AND NOT regexp_matches(regexp_replace(body, '"([^"\\]|\\.)*"', '""', 'g'), ',\s*[\]}]')
+                THEN body::JSON END AS doc
     FROM incident_documents
 ),
 document_fields AS (

@@ -35,9 +35,21 @@ class BatchTable:
     def next_number(self) -> int:
         return max(self.numbers(), default=0) + 1
 
+    def require_only_batches(self) -> None:
+        """Refuse a path that holds a plain table, whose rows the batches would hide from readers."""
+        if folders.is_file(self.spark, self.path) or any(
+            not path.rpartition("/")[2].startswith(("batch=", "_", "."))
+            for path in folders.matching_paths(self.spark, f"{self.path}/*")
+        ):
+            raise FileExistsError(f"{self.path} holds a plain table; seed a store in another folder from it.")
+
     def folder(self, number: int | str) -> str:
         return f"{self.path}/batch={number}"
 
+    def size(self, numbers: Sequence[int]) -> int:
+        """The bytes that the given batches take."""
+        return sum(folders.size(self.spark, self.folder(number)) for number in numbers)
+
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their number in the column `batch`."""
         numbers = self.numbers() if numbers is None else numbers
@@ -79,15 +91,14 @@ class KeyedTable:
 
     The table is its last snapshot, overlaid with the changes since. Stored files are never
     rewritten, so a merge that stops half-way loses nothing, and late rows that are scattered over
-    the whole history cost no more to write than recent ones. Every `compact_every` merges, the
-    changes are folded into a new snapshot to keep reading cheap.
+    the whole history cost no more to write than recent ones. The changes are folded into a new
+    snapshot once they come from `compact_after` merges and weigh half as much as the last one.
+    Rewriting therefore stays in proportion to the rows merged, however large the table is.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 30
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 10):
         self.keys = list(keys)
-        self.compact_every = compact_every
+        self.compact_after = compact_after
         self.snapshots = BatchTable(spark, f"{path}/snapshots", schema)
         self.changes = BatchTable(spark, f"{path}/changes", f"{schema}, removed boolean")
 
@@ -114,8 +125,8 @@ class KeyedTable:
         if "removed" not in rows.columns:
             rows = rows.withColumn("removed", F.lit(False))
         written = self.changes.write(number, rows)
-        _, recent = self._live_batches()
-        if len(recent) >= self.compact_every:
+        snapshot, recent = self._live_batches()
+        if len(recent) >= self.compact_after and 2 * self.changes.size(recent) >= self.snapshots.size(snapshot):
             self.snapshots.write(recent[-1], self.read())
         return written
 

@@ -2,11 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from blotter.functions.times import EPOCH, instant
 from blotter.sources.batches import BatchTable
 from blotter.sources.tables import Table
 
@@ -17,7 +14,6 @@ _CONVERTIBLE = {
     "timestamp_ntz": {"timestamp"},
     "string": {"date", "timestamp", "timestamp_ntz"},
 }
-_UNTYPED_FORMATS = {"csv", "json"}
 
 
 class SchemaError(ValueError):
@@ -26,9 +22,19 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Dataset:
+    """A named table and its declared columns, all of which have simple types."""
+
     name: str
     schema: str
 
+    def only(self, *columns: str) -> "Dataset":
+        """The dataset as a job sees it that needs no other columns."""
+        types = self.types()
+        return Dataset(self.name, ", ".join(f"{name} {types[name]}" for name in columns))
+
+    def types(self) -> dict[str, str]:
+        return dict(column.split() for column in self.schema.split(","))
+
     def table(self, data_dir: str) -> Table:
         """The dataset's place in a data folder."""
         return Table(f"{data_dir}/{self.name}.parquet")
@@ -40,35 +46,38 @@ class Dataset:
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return self.read(spark, self.table(data_dir))
 
-    def read(self, spark: SparkSession, source: Table, *columns: str) -> DataFrame:
-        """Read and check the given columns, or all. Of a store, only complete batches are read."""
+    def read(self, spark: SparkSession, source: Table) -> DataFrame:
+        """Read and check the dataset's columns. Of a store, only complete batches are read."""
         store = BatchTable(spark, source.path, self.schema)
         if source.format == "parquet" and (batches := store.numbers()):
-            rows = store.read(batches)
-        else:
-            rows = source.read(spark, self.schema if source.format in _UNTYPED_FORMATS else None)
-        return self.conform(rows, *columns)
-
-    def conform(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Select the given columns, or all, in their declared types; raise `SchemaError` if any is unfit."""
-        declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
-        needed = {name: declared[name] for name in columns or declared}
-        found = dict(rows.dtypes)
+            return self.conform(store.read(batches))
+        if source.format == "csv":
+            return self.conform(source.read(spark), from_text=True)
+        return self.conform(source.read(spark, self.schema if source.format == "json" else None))
+
+    def conform(self, rows: DataFrame, from_text: bool = False) -> DataFrame:
+        """Select the dataset's columns in their declared types; raise `SchemaError` if any is unfit.
+
+        With `from_text`, any column may arrive as a string, as those of a CSV file do.
+        """
+        needed, found = self.types(), dict(rows.dtypes)
+        always_fit = {"string"} if from_text else set()
         problems = [
             f"{name} should be {kind} but is {found.get(name, 'missing')}"
             for name, kind in needed.items()
-            if found.get(name) not in {kind, *_CONVERTIBLE.get(kind, ())}
+            if found.get(name) not in {kind, *always_fit, *_CONVERTIBLE.get(kind, ())}
         ]
         if problems:
             raise SchemaError(f"{self.name}: {'; '.join(problems)}")
-        converted = {name: _convert(name, found[name], kind) for name, kind in needed.items() if found[name] != kind}
-        return rows.withColumns(converted).select(*needed)
+        return rows.selectExpr(*[_converted(name, found[name], kind) for name, kind in needed.items()])
 
 
-def _convert(name: str, found: str, declared: str) -> Column:
-    if found == "timestamp":
-        return F.timestamp_add("MICROSECOND", F.unix_micros(name), instant(EPOCH)).cast(declared)
-    return F.col(name).cast(declared)
+def _converted(name: str, found: str, declared: str) -> str:
+    if found == declared:
+        return name
+    # A plain cast would give an instant's time in the session's zone instead of UTC.
+    in_utc = f"timestampadd(microsecond, unix_micros({name}), timestamp_ntz'1970-01-01 00:00:00')"
+    return f"cast({in_utc if found == 'timestamp' else name} as {declared}) as {name}"
 
 
 _PLACE = "address string, neighborhood string, latitude double, longitude double"
@@ -101,3 +110,5 @@ SERVICE_REQUESTS = Dataset("service_requests", _request_schema("string"))
 WAREHOUSE_CALLS = Dataset("warehouse_calls", _call_schema("date"))
 WAREHOUSE_REQUESTS = Dataset("warehouse_requests", _request_schema("timestamp_ntz"))
 INCIDENT_DOCUMENTS = Dataset("incident_documents", "doc_id bigint, body string")
+
+DATASETS = (FIRE_CALLS, POLICE_INCIDENTS, SERVICE_REQUESTS, WAREHOUSE_CALLS, WAREHOUSE_REQUESTS, INCIDENT_DOCUMENTS)

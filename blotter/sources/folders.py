@@ -18,6 +18,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _open(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    system, location = _open(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _open(spark, path)
     system.mkdirs(location)

@@ -7,14 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.sources.datasets import Dataset
 
-DEFAULT_BATCH_BYTES = 256 * 1024**3
-
 
 class StreamJob(ABC):
-    """A job that reads the Parquet files arriving in `<inbox>/<dataset name>` and keeps tables under `path`.
+    """A job that reads the Parquet files arriving in an inbox, and keeps tables under `path`.
 
-    Spark's checkpoint decides which files make up each batch, and may hand a batch over again after
-    a failure. Every job writes under the batch's number, so that changes nothing.
+    The inbox is laid out like a data folder, with one folder for each of `inputs`. Spark's checkpoint
+    decides which files make up each batch, and may hand a batch over again after a failure. Every
+    job writes under the batch's number, so that changes nothing.
     """
 
     inputs: tuple[Dataset, ...]
@@ -37,11 +36,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as it stands."""
 
-    def start(self, inbox: str, every: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES) -> StreamingQuery:
-        """Start the job: continuously with an interval such as '10 minutes', else for what has arrived."""
-        options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
+    def start(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """Start the job: continuously with an interval such as '10 minutes', else for what has arrived.
+
+        By default a batch takes all waiting files, so a backlog is looked up in the history only once.
+        """
+        options = {"recursiveFileLookup": True} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+        # By default Spark would pass over a file that was written a week before the newest one it has seen.
+        options["maxFileAge"] = "36500d"
         streams = [
-            self.spark.readStream.schema(dataset.schema).options(**options).parquet(f"{inbox}/{dataset.name}")
+            self.spark.readStream.schema(dataset.schema).options(**options).parquet(dataset.table(inbox).path)
             for dataset in self.inputs
         ]
         trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import is_filled
 from blotter.functions.times import HOUR, day_of
-from blotter.operators.joins import touched_by
+from blotter.operators.joins import Footprint
 from blotter.operators.timeline import days_in_reach, look_around
 from blotter.operators.unions import union_all
+from blotter.scratch import checkpoint
 from blotter.sources.batches import BatchTable, KeyedTable
 from blotter.sources.datasets import FIRE_CALLS, POLICE_INCIDENTS
 from blotter.streaming.job import StreamJob
@@ -25,7 +26,10 @@ class OffencesWithCalls(StreamJob):
     counted by a sweep through each such day, so a busy address never yields offence-call pairs.
     """
 
-    inputs = (POLICE_INCIDENTS, FIRE_CALLS)
+    inputs = (
+        POLICE_INCIDENTS.only("address", "incident_ts", "offence_id"),
+        FIRE_CALLS.only("address", "received_timestamp", "call_number"),
+    )
 
     def __init__(self, spark: SparkSession, path: str, reach: timedelta = HOUR):
         super().__init__(spark, path)
@@ -43,13 +47,19 @@ class OffencesWithCalls(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         self.sightings.write(number, batch.distinct())
-        known = self.sightings.read()
-        days = self.sightings.read([number]).select(days_in_reach("at", self.reach).alias("day"), "address")
-        affected = touched_by(known.where("is_offence").withColumn("day", day_of("at")), days, ["day", "address"])
-        offences, calls = affected.select("address", "at", "id").distinct(), known.where("not is_offence")
-        matched = look_around(offences, calls, ["address"], "at", "id", self.reach)
+        known = self.sightings.read().drop("batch")
+        offences = self._affected(known.where("is_offence"), self.sightings.read([number]))
+        matched = look_around(offences, known.where("not is_offence"), ["address"], "at", "id", self.reach)
         rows = matched.select("id", "nearby", "earliest.id", "earliest.at")
         self.matches.merge(number, rows.toDF("offence_id", "calls", "first_call_number", "first_received"))
 
     def result(self) -> DataFrame:
         return self.matches.read()
+
+    def _affected(self, offences: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The offences whose matches may have changed, each once."""
+        days = arrived.withColumn("day", days_in_reach("at", self.reach))
+        footprint = Footprint(days, ["address", "day"], along="at")
+        in_reach = offences.where(F.col("at").between(footprint.low - self.reach, footprint.high + self.reach))
+        affected = footprint.matches(in_reach.withColumn("day", day_of("at")))
+        return checkpoint(affected.select("address", "at", "id").distinct())

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from blotter.functions.numbers import floor_divide
 from blotter.scratch import new_folder
 from blotter.sources import folders
-from blotter.sources.tables import Table
 from blotter.streaming.job import StreamJob
 
 
@@ -21,13 +20,13 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
     outbox, inbox = f"{folder}/outbox", f"{folder}/inbox"
     for dataset in job.inputs:
         rows = _numbered_deliveries(dataset.load(spark, data_dir), deliveries)
-        Table(f"{outbox}/{dataset.name}").append(rows, partition_by=["delivery"])
-        folders.make_folder(spark, f"{inbox}/{dataset.name}")
+        dataset.table(outbox).append(rows, partition_by=["delivery"])
+        folders.make_folder(spark, dataset.table(inbox).path)
     for number in range(deliveries):
         for dataset in job.inputs:
-            delivery = f"{dataset.name}/delivery={number}"
-            if folders.exists(spark, f"{outbox}/{delivery}"):
-                folders.move(spark, f"{outbox}/{delivery}", f"{inbox}/{delivery}")
+            waiting, delivered = (f"{dataset.table(box).path}/delivery={number}" for box in (outbox, inbox))
+            if folders.exists(spark, waiting):
+                folders.move(spark, waiting, delivered)
         job.catch_up(inbox)
     return job.result()
 

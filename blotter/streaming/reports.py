@@ -40,25 +40,23 @@ class CrimeShares(LiveReport):
         super().__init__(spark, path)
         self.quarantine = BatchTable(spark, f"{path}/quarantine", "doc_id bigint, verdict string, body string")
 
-    def prepare(self, documents: DataFrame) -> DataFrame:
-        return check_documents(documents).select("doc_id", "verdict", "body", "incident_ts", "category", "descript")
-
     def process(self, batch: DataFrame, number: int) -> None:
-        batch.persist()
+        needed = ["doc_id", "verdict", "body", "incident_ts", "category", "descript"]
+        checked = check_documents(batch).select(needed).persist()
         try:
-            self.quarantine.write(number, batch.where(F.col("verdict") != OK))
-            added = monthly_shares(batch.where(F.col("verdict") == OK))
+            self.quarantine.write(number, checked.where(F.col("verdict") != OK))
+            added = monthly_shares(checked.where(F.col("verdict") == OK))
             both = added.unionByName(self.editions.read_last(before=number))
             counts = both.groupBy("year", "month").agg(*summed_counts(CAR_CRIME_PHRASES))
             self.editions.write(number, with_percentages(counts, CAR_CRIME_PHRASES))
         finally:
-            batch.unpersist()
+            checked.unpersist()
 
 
 class TopCallType(LiveReport):
     """Each month's commonest call type. Spark's state holds one count per month and type."""
 
-    inputs = (FIRE_CALLS,)
+    inputs = (FIRE_CALLS.only("call_date", "call_type"),)
     report_schema = REPORT_SCHEMA
     output_mode = "complete"
 
@@ -73,7 +71,7 @@ class TopCallType(LiveReport):
 class OpenRequests(LiveReport):
     """Open requests per agency and category, counted from a narrow table of every request's latest state."""
 
-    inputs = (SERVICE_REQUESTS,)
+    inputs = (SERVICE_REQUESTS.only("unique_key", "updated_date", "closed_date", "agency_name", "category"),)
     report_schema = "agency_name string, category string, open_requests bigint, oldest_update timestamp_ntz"
 
     def __init__(self, spark: SparkSession, path: str):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import is_filled
 from blotter.functions.times import HOUR, time_slot
-from blotter.operators.joins import touched_by
+from blotter.operators.joins import Footprint, attach, near
 from blotter.operators.sessions import bursts, number_sessions
 from blotter.operators.unions import union_all
 from blotter.scratch import checkpoint
@@ -17,7 +17,7 @@ from blotter.streaming.job import StreamJob
 
 SESSION = ["address", "started"]
 
-_SIGHTING_SCHEMA = "address string, received timestamp_ntz, call_number bigint"
+_SIGHTING_SCHEMA = "address string, received timestamp_ntz, call_number bigint, slot bigint"
 _SESSION_SCHEMA = "address string, started timestamp_ntz, ended timestamp_ntz, calls bigint"
 
 
@@ -29,7 +29,7 @@ class AddressSessions(StreamJob):
     that merge.
     """
 
-    inputs = (FIRE_CALLS,)
+    inputs = (FIRE_CALLS.only("address", "received_timestamp", "call_number"),)
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = 2 * HOUR):
         super().__init__(spark, path)
@@ -38,8 +38,9 @@ class AddressSessions(StreamJob):
         self.sessions = KeyedTable(spark, f"{path}/sessions", _SESSION_SCHEMA, SESSION)
 
     def prepare(self, calls: DataFrame) -> DataFrame:
-        sightings = calls.select("address", F.col("received_timestamp").alias("received"), "call_number")
-        return sightings.where(is_filled("address") & F.col("received").isNotNull())
+        sightings = calls.withColumnRenamed("received_timestamp", "received")
+        located = sightings.where(is_filled("address") & F.col("received").isNotNull())
+        return located.withColumn("slot", time_slot("received", self.gap))
 
     def process(self, batch: DataFrame, number: int) -> None:
         self.sightings.write(number, batch.distinct())
@@ -53,9 +54,11 @@ class AddressSessions(StreamJob):
 
     def _regroup(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
         """The new bursts and the stored sessions that they touch, each with the session it is now part of."""
+        footprint = Footprint(arrived, ["address"], along="received")
+        in_reach = (F.col("ended") >= footprint.low - self.gap) & (F.col("started") <= footprint.high + self.gap)
         spans = union_all(
             bursts(arrived, ["address"], "received", self.gap).withColumn("is_new", F.lit(True)),
-            touched_by(stored.drop("calls"), arrived, ["address"]).withColumn("is_new", F.lit(False)),
+            footprint.candidates(stored.where(in_reach).drop("calls")).withColumn("is_new", F.lit(False)),
         )
         session = Window.partitionBy("address", "session")
         merged = {
@@ -71,11 +74,12 @@ class AddressSessions(StreamJob):
         A slot of length `gap` meets at most one session of an address, so joining on the slot matches
         each sighting once, and spreads a busy address over many tasks.
         """
+        place = ["slot", "address"]
         sessions = parts.select("address", "merged_start", "merged_end").distinct().toDF(*SESSION, "ended")
         slots = F.explode(F.sequence(time_slot("started", self.gap), time_slot("ended", self.gap)))
-        sightings = self.sightings.read().withColumn("slot", time_slot("received", self.gap))
+        sightings = near(self.sightings.read(), parts.withColumn("slot", slots), place)
         return (
-            sightings.join(sessions.withColumn("slot", slots), ["address", "slot"])
+            attach(sightings.select(*place, "call_number"), sessions.withColumn("slot", slots), place)
             .groupBy(*SESSION, "ended")
             .agg(F.count_distinct("call_number").alias("calls"))
         )

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import touched_by, unseen_once
+from blotter.operators.joins import near, unseen_once
 from blotter.operators.unions import union_all
 from blotter.sources.batches import BatchTable, KeyedTable
 from blotter.sources.datasets import FIRE_CALLS
 from blotter.streaming.job import StreamJob
 
-DISPATCH = ["call_number", "unit_id", "station_area", "dispatch_timestamp"]
+DISPATCH = ["dispatch_timestamp", "station_area", "call_number", "unit_id"]
 WINDOW = ["window_start", "station_area"]
 
-_DISPATCH_SCHEMA = "call_number bigint, unit_id string, station_area string, dispatch_timestamp timestamp_ntz"
+_DISPATCHES = FIRE_CALLS.only(*DISPATCH)
 _WINDOW_SCHEMA = "station_area string, window_start timestamp_ntz, dispatches bigint"
 
 
@@ -22,25 +22,27 @@ class DispatchWindows(StreamJob):
     A batch's new dispatches are added to the stored counts of their windows; no window is recounted.
     """
 
-    inputs = (FIRE_CALLS,)
+    inputs = (_DISPATCHES,)
 
     def __init__(self, spark: SparkSession, path: str, length: str = "60 minutes", slide: str = "15 minutes"):
         super().__init__(spark, path)
         self.length = length
         self.slide = slide
-        self.dispatches = BatchTable(spark, f"{path}/dispatches", _DISPATCH_SCHEMA)
+        self.dispatches = BatchTable(spark, f"{path}/dispatches", _DISPATCHES.schema)
         self.windows = KeyedTable(spark, f"{path}/windows", _WINDOW_SCHEMA, WINDOW)
 
     def prepare(self, calls: DataFrame) -> DataFrame:
-        return calls.select(DISPATCH).where("station_area is not null and dispatch_timestamp is not null")
+        return calls.where("station_area is not null and dispatch_timestamp is not null")
 
     def process(self, batch: DataFrame, number: int) -> None:
         self.dispatches.write(number, unseen_once(batch, self.dispatches.read(), DISPATCH))
         window_start = F.window("dispatch_timestamp", self.length, self.slide)["start"].alias("window_start")
-        hits = self.dispatches.read([number]).select(window_start, "station_area", F.lit(1).alias("dispatches"))
-        stored = touched_by(self.windows.read(before=number), hits, WINDOW)
-        totals = union_all(stored, hits).groupBy(WINDOW).agg(F.sum("dispatches").alias("dispatches"))
-        self.windows.merge(number, totals)
+        hits = self.dispatches.read([number]).select(window_start, "station_area", F.lit(1).alias("added"))
+        stored = near(self.windows.read(before=number), hits, WINDOW)
+        totals = union_all(stored, hits).groupBy(WINDOW).agg(
+            F.count("added").alias("added"), F.sum(F.coalesce("dispatches", "added")).alias("dispatches")
+        )
+        self.windows.merge(number, totals.where("added > 0"))
 
     def result(self) -> DataFrame:
         return self.windows.read()

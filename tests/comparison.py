@@ -1,13 +1,12 @@
-"""Comparing a DataFrame with the result of a DuckDB statement."""
+"""Comparing results with expected rows, or with those of a DuckDB statement."""
 
 import math
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from blotter.sources import datasets
-
-DATASETS = [value for value in vars(datasets).values() if isinstance(value, datasets.Dataset)]
+from blotter.sources.datasets import DATASETS
 
 
 def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -17,11 +16,10 @@ def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_equals_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_equals_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """Same columns, types and rows; also the same order, if the statement ends by ordering its rows."""
     with open_duckdb(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
-    actual = result.toArrow()
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
     actual_rows, expected_rows = ([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected))
