@@ -12,9 +12,9 @@ NUMBERED_STREET = r"^\d+\s[A-Z0-9 ]+"
 HOUSE_OR_BLOCK = r"^[0-9]+ (BLOCK OF )?"
 
 
-def numbered_street(address: ColumnOrName) -> Column:
+def numbered_street(address: ColumnOrName, pattern: str = NUMBERED_STREET) -> Column:
     """The number and capitals that start an address: '400 Block of X ST' gives '400 B', no match ''."""
-    return F.regexp_extract(address, NUMBERED_STREET, 0)
+    return F.regexp_extract(address, pattern, 0)
 
 
 def street_names(address: ColumnOrName) -> Column:

@@ -24,9 +24,9 @@ _DATE_SHAPE = r"^(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK_SHAPE = r"[0-2]\d:[0-5]\d:[0-5]\d"
 
 
-def instant(value: date | datetime) -> Column:
+def instant(value: date | datetime | None) -> Column:
     """A literal time; a date stands for its midnight."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.lit(value and value.isoformat()).cast("timestamp_ntz")
 
 
 def parse_date(text: ColumnOrName) -> Column:
@@ -71,9 +71,13 @@ def elapsed(start: ColumnOrName, end: ColumnOrName, unit: timedelta = MICROSECON
     return F.call_function("div", as_column(end) - as_column(start), F.lit(unit))
 
 
+def epoch_micros(time: ColumnOrName) -> Column:
+    return elapsed(instant(EPOCH), time)
+
+
 def time_slot(time: ColumnOrName, width: timedelta) -> Column:
     """The number of the slot that holds `time`, when the time axis is cut into slots of `width`."""
-    return floor_divide(elapsed(instant(EPOCH), time), micros(width))
+    return floor_divide(epoch_micros(time), micros(width))
 
 
 def month_index(time: ColumnOrName) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import exact
-from blotter.operators.joins import attach, broadcast_if_small
+from blotter.operators.joins import attach, fits_broadcast
 from blotter.operators.unions import union_all
 from blotter.scratch import checkpoint, checkpoint_with_totals
 
@@ -38,14 +38,18 @@ def _follow_links(links: DataFrame) -> DataFrame:
     linked = links.select(F.col("node").alias("ancestor"), F.lit(False).alias("done"))
     active = links.join(linked, "ancestor", "left").fillna({"done": True}).withColumn("depth", F.lit(1).cast("bigint"))
     finished: list[DataFrame] = []
+    cores = links.sparkSession.sparkContext.defaultParallelism
     while True:
         active, totals = checkpoint_with_totals(active, done=F.count_if("done"), left=F.count_if(~F.col("done")))
         chains = union_all(active, *finished)
         if not (totals["done"] and totals["left"]):
             return chains
         finished.append(active.where("done"))
-        pending = broadcast_if_small(active.where("not done"), totals["left"])
+        pending = active.where("not done")
         onward = chains.select(F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "done").alias("next"))
+        if fits_broadcast(totals["left"], len(pending.columns)):
+            # Without a shuffle, a pass would inherit the partitions of all passes before it, and double them.
+            pending, onward = F.broadcast(pending), onward.coalesce(cores)
         active = pending.join(onward, "ancestor").select(
             "node", "next.ancestor", "next.done", (F.col("depth") + F.col("next.depth")).alias("depth")
         )

@@ -14,14 +14,10 @@ _BYTES_PER_FIELD = 16
 
 
 def fits_broadcast(row_count: int, fields: int, text_bytes: int = 0) -> bool:
+    """Whether counted rows are small enough to send to every executor."""
     return row_count * (_BYTES_PER_ROW + fields * _BYTES_PER_FIELD) + text_bytes <= BROADCAST_BYTES
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark rows of fixed width for broadcast if their counted size allows it; otherwise the join shuffles."""
-    return F.broadcast(rows) if fits_broadcast(row_count, len(rows.columns)) else rows
-
-
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `lookup`, which has one row per key, to `rows`, in which a key may be hot. Null matches null.
 
@@ -55,15 +51,13 @@ class Footprint:
     def spans(self, column: str) -> Column:
         return F.col(column).between(self.low, self.high)
 
-    def matches(self, history: DataFrame) -> DataFrame:
-        """The rows of `history` with one of the keys. For a small batch the history is not shuffled."""
-        if self.is_small:
-            return history.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
-        return attach(history, self.keys.distinct(), self.keys.columns, "left_semi")
-
     def candidates(self, history: DataFrame) -> DataFrame:
-        """At least the `matches`, for callers that go on to shuffle by key anyway."""
-        return self.matches(history) if self.is_small else history
+        """At least those rows of `history` that have one of the keys.
+
+        A small batch narrows the history down without a shuffle. A large one leaves that to the
+        caller's own join.
+        """
+        return history.join(F.broadcast(self.keys), self.keys.columns, "left_semi") if self.is_small else history
 
 
 def near(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -39,7 +39,7 @@ def estimated_quantiles(
     merged = summaries.groupingSets([[group, period], [group]], group, period).agg(
         F.kll_merge_agg_bigint("summary", QUANTILE_PRECISION).alias("summary")
     )
-    quantiles = [F.kll_sketch_get_quantile_bigint("summary", F.lit(share)).alias(name) for name, share in shares.items()]
+    quantiles = [F.kll_sketch_get_quantile_bigint("summary", F.lit(p)).alias(name) for name, p in shares.items()]
     return merged.select(group, period, F.kll_sketch_get_n_bigint("summary").alias("row_count"), *quantiles)
 
 
@@ -49,7 +49,8 @@ def frequent_items(rows: DataFrame, keys: Sequence[str], item: str, min_share: f
     parts = rows.groupBy(*keys, (F.spark_partition_id() % MERGE_PARTS).alias("part")).agg(
         F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", F.col(item), tracked).alias("summary")
     )
-    merged = parts.groupBy(*keys).agg(
+    # Spark cannot combine zero summaries, which an aggregate without keys would do in an empty partition.
+    merged = parts.groupBy(*keys, F.lit(True)).agg(
         F.sum("rows").alias("total_rows"),
         F.call_function("approx_top_k_combine", F.col("summary"), tracked).alias("summary"),
     )

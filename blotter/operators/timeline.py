@@ -1,8 +1,7 @@
 """As-of and range joins in time that never pair up the rows of the two sides.
 
-An event is turned into steps: +1 where it comes into reach and -1 where it leaves. The running
-total of the steps then answers every probe. Steps are summed per instant first and sorted one day
-of one key at a time, so the work is linear however busy a key is.
+Both sides are put in one time order, in which running totals of the events answer every probe.
+The work is that of a sort, however many events lie within reach of a probe.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,31 +10,53 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.times import MICROSECOND, day_of
-from blotter.operators.joins import Footprint, attach
+from blotter.functions import record
+from blotter.functions.times import MICROSECOND, day_of, epoch_micros, micros
+from blotter.operators.joins import attach
 from blotter.operators.unions import union_all
 
+Spans = Mapping[str, timedelta]
+
 
 def look_back(
-    probes: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    spans: Mapping[str, timedelta],
-    latest: Column,
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, spans: Spans, latest: Column, busy: Column
 ) -> DataFrame:
     """Add to each probe what is known of its key's strictly earlier events.
 
     Both sides have the columns `keys` and `time`. Each name in `spans` becomes a column that counts
     the events at most that long before the probe. The column `latest` is the greatest value of the
     expression `latest` among earlier events of any age, so that expression should start with the time.
+    Keys for which `busy` holds are shared among many tasks, at the price of more shuffles.
     """
+    events = events.select(*keys, time, latest.alias("latest"))
+    return union_all(
+        _look_back_at_once(probes.where(~busy), events.where(~busy), keys, time, spans),
+        _look_back_by_day(probes.where(busy), events.where(busy), keys, time, spans),
+    )
+
+
+def _look_back_at_once(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, spans: Spans) -> DataFrame:
+    """One window per key. A count is the difference of two running counts; a sliding frame would be recounted."""
+    in_order = Window.partitionBy(*keys).orderBy("_micros")
+
+    def older_than(span: timedelta, total: Column) -> Column:
+        return total.over(in_order.rangeBetween(Window.unboundedPreceding, -micros(span) - 1))
+
+    events_before = older_than(timedelta(), F.count("_event"))
+    answers = {name: events_before - older_than(span, F.count("_event")) for name, span in spans.items()}
+    answers["latest"] = older_than(timedelta(), F.max("latest"))
+    both = union_all(probes, events.withColumn("_event", F.lit(True))).withColumn("_micros", epoch_micros(time))
+    return both.withColumns(answers).where("_event is null").select(*probes.columns, *answers)
+
+
+def _look_back_by_day(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, spans: Spans) -> DataFrame:
+    """An event becomes steps: +1 where it comes into reach and -1 where it leaves. Their total is the count."""
 
     def step(at: Column, changes: Mapping[str, int], value: Column) -> Column:
         amounts = [F.lit(changes.get(name, 0)).alias(name) for name in spans]
         return F.struct(at.alias(time), *amounts, value.alias("latest"))
 
-    enters = step(F.col(time), dict.fromkeys(spans, 1), latest)
+    enters = step(F.col(time), dict.fromkeys(spans, 1), F.col("latest"))
     leaves = [step(F.col(time) + span, {name: -1}, F.lit(None)) for name, span in spans.items()]
     steps = union_all(
         events.select(*keys, F.inline(F.array(enters, *leaves))),
@@ -47,7 +68,10 @@ def look_back(
 
 
 def _totals_before(steps: DataFrame, keys: Sequence[str], time: str, totals: dict[str, Column]) -> DataFrame:
-    """For each instant that is `asked`, the aggregates `totals` over its key's earlier steps."""
+    """For each instant that is `asked`, the aggregates `totals` over its key's earlier steps.
+
+    Steps are summed per instant first, and sorted one day of one key at a time.
+    """
     combined = [F.bool_or("asked").alias("asked"), *[total.alias(name) for name, total in totals.items()]]
 
     def before(rows: DataFrame, partition: Sequence[str], order: str) -> DataFrame:
@@ -72,29 +96,25 @@ def look_around(
     """The probes that have events of their key at most `reach` before or after them.
 
     `nearby` counts the distinct values of `identity` among those events, and `earliest` is the
-    least (time, identity) among them.
+    least (`time`, `identity`) among them. One task sorts the distinct instants of a key, so `keys`
+    should include a day: the probe's own, and each of the event's `days_in_reach`.
     """
-    place = [*keys, "day"]
-    asked = probes.select(*keys, day_of(time).alias("day"), time, F.lit(True).alias("asked"))
-    footprint = Footprint(asked, place, along=time)
-    in_reach = events.where(F.col(time).between(footprint.low - reach, footprint.high + reach))
-    by_day = in_reach.select(*keys, days_in_reach(time, reach).alias("day"), time, identity)
-    sightings = footprint.matches(by_day).distinct()
-
     # The sweep runs backward in time, so the event that came into reach last is the earliest.
     # An event leaves as soon as an earlier one of the same identity takes over from it.
-    previous = F.lag(time).over(Window.partitionBy(*place, identity).orderBy(time))
-    sightings = sightings.withColumn("leaves", F.greatest(F.col(time) - (reach + MICROSECOND), previous + reach))
-    enters = F.struct(
-        (F.col(time) + reach).alias(time), F.lit(1).alias("nearby"), F.struct(time, identity).alias("earliest")
+    previous = F.lag(time).over(Window.partitionBy(*keys, identity).orderBy(time))
+    events = events.withColumn("leaves", F.greatest(F.col(time) - (reach + MICROSECOND), previous + reach))
+    enters, leaves = (F.col(time) + reach, F.lit(1), F.col(identity)), (F.col("leaves"), F.lit(-1), F.lit(None))
+    steps = union_all(
+        events.select(*keys, F.stack(F.lit(2), *enters, *leaves).alias(time, "change", "entering")),
+        probes.select(*keys, time, F.lit(True).alias("asked")),
+    )
+    instants = steps.groupBy(*keys, time).agg(
+        F.bool_or("asked").alias("asked"), F.sum("change").alias("change"), F.min("entering").alias("entering")
     )
-    leaves = F.struct(F.col("leaves").alias(time), F.lit(-1).alias("nearby"), F.lit(None).alias("earliest"))
-    steps = union_all(sightings.select(*place, F.inline(F.array(enters, leaves))), asked)
 
-    totals = {"nearby": F.sum("nearby"), "earliest": F.min("earliest")}
-    instants = steps.groupBy(*place, time).agg(
-        F.bool_or("asked").alias("asked"), *[total.alias(name) for name, total in totals.items()]
+    swept = Window.partitionBy(*keys).orderBy(F.desc(time)).rowsBetween(Window.unboundedPreceding, 0)
+    entrant = F.when(F.col("entering").isNotNull(), record(**{time: F.col(time) - reach, identity: F.col("entering")}))
+    answers = instants.select(
+        *keys, time, "asked", F.sum("change").over(swept).alias("nearby"), F.min(entrant).over(swept).alias("earliest")
     )
-    swept = Window.partitionBy(*place).orderBy(F.desc(time)).rowsBetween(Window.unboundedPreceding, 0)
-    answers = instants.withColumns({name: total.over(swept) for name, total in totals.items()})
-    return attach(probes, answers.where("asked and nearby > 0").drop("asked", "day"), [*keys, time])
+    return attach(probes, answers.where("asked and nearby > 0").drop("asked"), [*keys, time])

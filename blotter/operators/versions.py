@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import ColumnOrName
 from blotter.functions.times import day_of
+from blotter.operators.skew import is_busy
 
 
 def first_row(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
@@ -24,18 +25,58 @@ def latest_version(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     return first_row(rows, keys, F.desc(version))
 
 
-def unchanged_periods(versions: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:
+def latest_with_counts(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """`latest_version`, with the key's number of distinct `versions` and of `input_rows`. Keys are not null.
+
+    A quiet key is numbered through in one window. A busy one is counted and reduced before its shuffles.
+    """
+    busy = is_busy(rows, keys)
+    in_order = Window.partitionBy(*keys).orderBy(version)
+    numbered = rows.where(~busy).withColumns(
+        {
+            "versions": F.dense_rank().over(in_order),
+            "input_rows": F.row_number().over(in_order),
+            "_is_last": F.lead(F.lit(False), default=True).over(in_order),
+        }
+    )
+    crowded = rows.where(busy)
+    counts = crowded.groupBy(*keys).agg(F.count_distinct(version).alias("versions"), F.count("*").alias("input_rows"))
+    counted = latest_version(crowded, keys, version).join(counts, list(keys))
+    return numbered.where("_is_last").drop("_is_last").unionByName(counted)
+
+
+def unchanged_periods(rows: DataFrame, key: str, time: str, values: Sequence[str], precedence: str) -> DataFrame:
     """Periods in which a key's `values` stay the same, with `period`, `valid_from` and `valid_to`.
 
-    `versions` has one row per key and time, neither of them null. Versions are compared within
-    their day, and the days of a key are linked through one summary row each, so no task sorts a
-    key's whole history.
+    Key and time are not null. Of the rows that share both, the one of greatest `precedence` counts.
     """
-    in_day = Window.partitionBy(key, "day").orderBy("valid_from")
-    states = versions.select(
-        key, day_of(time).alias("day"), F.col(time).alias("valid_from"), F.struct(*values).alias("state")
+    busy = is_busy(rows, [key])
+    states = rows.select(key, F.col(time).alias("valid_from"), F.struct(*values).alias("state"), precedence)
+    quiet = _periods_at_once(states.where(~busy), key, precedence)
+    return quiet.unionByName(_periods_by_day(latest_version(states.where(busy), [key, "valid_from"], precedence), key))
+
+
+def _periods_at_once(states: DataFrame, key: str, precedence: str) -> DataFrame:
+    """All three steps share one shuffle and one sort of each key's history."""
+    in_order = Window.partitionBy(key).orderBy("valid_from", F.desc(precedence))
+
+    def where_changed(rows: DataFrame, column: str) -> DataFrame:
+        return rows.withColumn("same", F.col(column).eqNullSafe(F.lag(column).over(in_order))).where("not same")
+
+    return where_changed(where_changed(states, "valid_from"), "state").select(
+        key,
+        F.row_number().over(in_order).alias("period"),
+        "state.*",
+        "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"),
     )
-    compared = states.withColumn("differs", F.col("state") != F.lag("state").over(in_day))
+
+
+def _periods_by_day(states: DataFrame, key: str) -> DataFrame:
+    """Versions are compared within their day, and the days of a key are linked through one summary row each."""
+    in_day = Window.partitionBy(key, "day").orderBy("valid_from")
+    dated = states.withColumn("day", day_of("valid_from"))
+    compared = dated.withColumn("differs", F.col("state") != F.lag("state").over(in_day))
     starts = compared.join(_link_days(compared, key), [key, "day"]).where(F.coalesce("differs", "first_differs"))
     return starts.select(
         key,

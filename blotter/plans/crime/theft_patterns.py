@@ -9,6 +9,7 @@ from blotter.functions.text import is_filled
 from blotter.functions.times import DAY, SECOND, elapsed
 from blotter.operators.graphs import grid_regions
 from blotter.operators.joins import attach
+from blotter.operators.skew import is_busy
 from blotter.operators.timeline import look_back
 from blotter.plans.records import dated_requests, is_theft, offences
 
@@ -43,13 +44,15 @@ def repeats_at_address(incidents: DataFrame) -> DataFrame:
     """For each theft, the time since the last at its address, and how many fell in the month and year before."""
     thefts = _located_thefts(incidents)
     spans = {"thefts_30d": 30 * DAY, "thefts_365d": 365 * DAY}
-    history = look_back(thefts, thefts, ["address"], "incident_ts", spans, latest=F.col("incident_ts"))
+    busy = is_busy(incidents.where(is_theft()), ["address"])
+    history = look_back(thefts, thefts, ["address"], "incident_ts", spans, latest=F.col("incident_ts"), busy=busy)
     since_last = elapsed("latest", "incident_ts", SECOND).alias("seconds_since_last")
     return history.select("offence_id", "address", "incident_ts", since_last, *spans)
 
 
 def earlier_requests(incidents: DataFrame, requests: DataFrame) -> DataFrame:
     """For each theft, the service requests at its address in the 30 days before, and the latest of any age."""
+    addresses = incidents.where(is_theft()).select("address").union(requests.select("address"))
     history = look_back(
         probes=_located_thefts(incidents).withColumnRenamed("incident_ts", "at"),
         events=dated_requests(requests).where(is_filled("address")).withColumnRenamed("created", "at"),
@@ -57,6 +60,7 @@ def earlier_requests(incidents: DataFrame, requests: DataFrame) -> DataFrame:
         time="at",
         spans={"requests_30d": 30 * DAY},
         latest=F.struct("at", "unique_key", "category"),
+        busy=is_busy(addresses, ["address"]),
     )
     return history.select(
         "offence_id",

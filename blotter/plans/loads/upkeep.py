@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.plans.records import RESPONSE_KEY, responses
+from blotter.operators.versions import latest_with_counts
+from blotter.plans.records import RESPONSE_KEY
 from blotter.scratch import new_folder
 from blotter.sources.batches import BatchTable
 from blotter.sources.datasets import FIRE_CALLS, POLICE_INCIDENTS, SchemaError
@@ -12,11 +13,7 @@ from blotter.sources.tables import Table
 
 def rewrite_latest_responses(spark: SparkSession, source: Table, target: Table) -> DataFrame:
     """Write each response once to `target`, with the `versions` and `input_rows` it stands for; read it back."""
-    calls = FIRE_CALLS.read(spark, source)
-    repeats = calls.groupBy(RESPONSE_KEY).agg(
-        F.count_distinct("updated_timestamp").alias("versions"), F.count("*").alias("input_rows")
-    )
-    cleaned = responses(calls).join(repeats, RESPONSE_KEY)
+    cleaned = latest_with_counts(FIRE_CALLS.read(spark, source), RESPONSE_KEY, "updated_timestamp")
     target.replace(cleaned)
     return target.read(spark, cleaned.schema)
 

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.times import HOUR, day_of, elapsed, instant, micros
+from blotter.functions.times import DAY, HOUR, day_of, elapsed, instant, micros
 from blotter.models.regression import CategoricalRegression
+from blotter.models.survival import survival_curves
 from blotter.operators.quantiles import exact_percentiles
 from blotter.operators.series import fill_gaps
 from blotter.operators.unions import union_all
-from blotter.operators.versions import latest_version, unchanged_periods
+from blotter.operators.versions import unchanged_periods
 from blotter.plans.records import dated_requests
 
 CLOSING_TIME_MODEL = CategoricalRegression(main=["category", "complaint_type", "channel"], context=["neighborhood"])
@@ -29,6 +30,22 @@ def resolution_times(requests: DataFrame) -> DataFrame:
     )
 
 
+def closing_curves(requests: DataFrame) -> DataFrame:
+    """Per category, the estimated percentage of requests that stay open beyond each number of whole days.
+
+    Times of closed requests alone flatter a slow agency. Here an open request counts for as long as
+    it is known to have been open, which is until the table's latest update.
+    """
+    last_seen = F.coalesce("closed_date", requests.agg(F.max("updated_date")).scalar())
+    cases = dated_requests(requests).withColumn("last_seen", last_seen).where("last_seen >= created")
+    aged = cases.withColumns(
+        {"days_open": elapsed("created", "last_seen", DAY).cast("int"), "is_closed": F.col("closed_date").isNotNull()}
+    )
+    still_open = (F.col("surviving") * 100).alias("still_open_pct")
+    curves = survival_curves(aged, ["category"], "days_open", "is_closed")
+    return curves.select("category", "days_open", "at_risk", F.col("ended").alias("closed"), still_open)
+
+
 def daily_backlog(requests: DataFrame) -> DataFrame:
     """Per agency and day, the requests opened, closed and still open at the day's end.
 
@@ -59,7 +76,7 @@ def state_history(stored: DataFrame, warehouse: DataFrame) -> DataFrame:
         stored.select(*version, *state, F.lit(0).alias("precedence")),
         warehouse.select(*version, *state, F.lit(1).alias("precedence")),
     )
-    return unchanged_periods(latest_version(both, version, "precedence"), *version, state)
+    return unchanged_periods(both, *version, state, "precedence")
 
 
 def closing_time_predictions(requests: DataFrame, train_before: date) -> DataFrame:

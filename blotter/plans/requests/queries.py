@@ -39,6 +39,11 @@ def request_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return handling.resolution_times(SERVICE_REQUESTS.load(spark, data_dir))
 
 
+def request_closing_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each category's requests that stay open beyond each day, counting those still open."""
+    return handling.closing_curves(SERVICE_REQUESTS.load(spark, data_dir))
+
+
 def daily_request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many requests each agency has open at the end of every day."""
     return handling.daily_backlog(SERVICE_REQUESTS.load(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import is_filled
 from blotter.functions.times import HOUR, day_of
-from blotter.operators.joins import Footprint
+from blotter.operators.joins import attach, near
 from blotter.operators.timeline import days_in_reach, look_around
 from blotter.operators.unions import union_all
 from blotter.scratch import checkpoint
@@ -15,15 +15,18 @@ from blotter.sources.batches import BatchTable, KeyedTable
 from blotter.sources.datasets import FIRE_CALLS, POLICE_INCIDENTS
 from blotter.streaming.job import StreamJob
 
-_SIGHTING_SCHEMA = "is_offence boolean, address string, at timestamp_ntz, id bigint"
+CELL = ["day", "address"]
+
+_SIGHTING_SCHEMA = "day date, address string, at timestamp_ntz, id bigint, is_offence boolean"
 _MATCH_SCHEMA = "offence_id bigint, calls bigint, first_call_number bigint, first_received timestamp_ntz"
 
 
 class OffencesWithCalls(StreamJob):
     """Matches two streams, of which either may arrive first, by any length of time.
 
-    A batch works out afresh the offences of those addresses and days that it can affect. Calls are
-    counted by a sweep through each such day, so a busy address never yields offence-call pairs.
+    Offences are filed under their address and day, and calls under every day that they can reach,
+    so each such cell can be matched on its own. A batch matches afresh the cells that it adds to.
+    Calls are counted by a sweep through the day, so a busy address never yields offence-call pairs.
     """
 
     inputs = (
@@ -38,28 +41,27 @@ class OffencesWithCalls(StreamJob):
         self.matches = KeyedTable(spark, f"{path}/matches", _MATCH_SCHEMA, ["offence_id"])
 
     def prepare(self, incidents: DataFrame, calls: DataFrame) -> DataFrame:
-        names = ["is_offence", "address", "at", "id"]
+        offences, calls = (stream.toDF("address", "at", "id") for stream in (incidents, calls))
         sightings = union_all(
-            incidents.select(F.lit(True), "address", "incident_ts", "offence_id").toDF(*names),
-            calls.select(F.lit(False), "address", "received_timestamp", "call_number").toDF(*names),
+            offences.withColumns({"day": day_of("at"), "is_offence": F.lit(True)}),
+            calls.withColumns({"day": days_in_reach("at", self.reach), "is_offence": F.lit(False)}),
         )
         return sightings.where(is_filled("address") & F.col("at").isNotNull())
 
     def process(self, batch: DataFrame, number: int) -> None:
         self.sightings.write(number, batch.distinct())
-        known = self.sightings.read().drop("batch")
-        offences = self._affected(known.where("is_offence"), self.sightings.read([number]))
-        matched = look_around(offences, known.where("not is_offence"), ["address"], "at", "id", self.reach)
+        sightings = checkpoint(self._in_changed_cells(number))
+        offences, calls = sightings.where("is_offence"), sightings.where("not is_offence")
+        matched = look_around(offences, calls, CELL, "at", "id", self.reach)
         rows = matched.select("id", "nearby", "earliest.id", "earliest.at")
         self.matches.merge(number, rows.toDF("offence_id", "calls", "first_call_number", "first_received"))
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
-    def _affected(self, offences: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The offences whose matches may have changed, each once."""
-        days = arrived.withColumn("day", days_in_reach("at", self.reach))
-        footprint = Footprint(days, ["address", "day"], along="at")
-        in_reach = offences.where(F.col("at").between(footprint.low - self.reach, footprint.high + self.reach))
-        affected = footprint.matches(in_reach.withColumn("day", day_of("at")))
-        return checkpoint(affected.select("address", "at", "id").distinct())
+    def _in_changed_cells(self, number: int) -> DataFrame:
+        """The distinct sightings of the cells that batch `number` adds to, and that hold offences as well as calls."""
+        known = near(self.sightings.read(), self.sightings.read([number]), CELL)
+        needs_matching = F.bool_or(F.col("batch") == number) & F.bool_or("is_offence") & ~F.bool_and("is_offence")
+        cells = known.groupBy(CELL).agg(needs_matching.alias("needs_matching")).where("needs_matching")
+        return attach(known.drop("batch"), cells, CELL, "left_semi").distinct()
