@@ -32,7 +32,9 @@ def equivalent_sql(query: Query) -> str | None:
     It is the `.sql` file beside the query, with the shared definitions of `plans/records.sql` in scope.
     """
     statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not statement.exists():
-        return None
+    return with_definitions(statement.read_text("utf-8")) if statement.exists() else None
+
+
+def with_definitions(statement: str) -> str:
     definitions = Path(__file__).with_name("plans") / "records.sql"
-    return f"{definitions.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return f"{definitions.read_text('utf-8')}SELECT * FROM (\n{statement})"

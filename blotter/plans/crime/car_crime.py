@@ -1,13 +1,16 @@
 """The car-crime analyses: how common, where and when. Every stored row counts."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.functions import ColumnOrName
 from blotter.functions.numbers import floor_divide, percent, round_half_even
-from blotter.functions.places import numbered_street
+from blotter.functions.places import NUMBERED_STREET, numbered_street
+from blotter.functions.text import is_filled
 from blotter.functions.times import in_year, since_days_before
 from blotter.operators.ranking import ranked_list, top_items
 from blotter.operators.shares import conditional_counts, conditional_shares, summed_counts, with_percentages
@@ -34,17 +37,25 @@ STRICT = Definition(keep_uncategorised=False, ignore_case=False)
 LOOSE = Definition(keep_uncategorised=True, ignore_case=True)
 
 
+def shares_by(incidents: DataFrame, groups: Sequence[ColumnOrName], definition: Definition) -> DataFrame:
+    crimes = incidents.where(is_crime(definition.keep_uncategorised))
+    return conditional_shares(crimes, groups, car_crimes(definition.ignore_case))
+
+
 def monthly_shares(incidents: DataFrame, definition: Definition = STRICT) -> DataFrame:
     """Per month, the counts and percentages of stolen cars and thefts from cars among all crimes."""
     months = [F.year("incident_ts").alias("year"), F.month("incident_ts").alias("month")]
-    crimes = incidents.where(is_crime(definition.keep_uncategorised))
-    return conditional_shares(crimes, months, car_crimes(definition.ignore_case))
+    return shares_by(incidents, months, definition)
+
+
+def yearly_shares(incidents: DataFrame, definition: Definition = STRICT) -> DataFrame:
+    """The same counts and percentages per year."""
+    return shares_by(incidents, [F.year("incident_ts").alias("year")], definition)
 
 
 def shares_for_year(incidents: DataFrame, year: int, definition: Definition = LOOSE) -> DataFrame:
     """The two shares of one year in whole percent: one row, or none if the year has no crimes."""
-    crimes = incidents.where(is_crime(definition.keep_uncategorised) & in_year("incident_ts", year))
-    shares = conditional_shares(crimes, [], car_crimes(definition.ignore_case))
+    shares = shares_by(incidents.where(in_year("incident_ts", year)), [], definition)
     return shares.select([round_half_even(f"{name}_pct").alias(f"{name}_pct") for name in CAR_CRIME_PHRASES])
 
 
@@ -75,13 +86,19 @@ def definition_gap(incidents: DataFrame) -> DataFrame:
     return dated.groupBy(F.year("incident_ts").alias("year")).agg(*counts)
 
 
-def top_streets(incidents: DataFrame, year: int, n: int = TOP_STREETS) -> DataFrame:
+def top_streets(
+    incidents: DataFrame, year: int, n: int = TOP_STREETS, pattern: str = NUMBERED_STREET, drop_unmatched: bool = False
+) -> DataFrame:
     """Per weekday, the `n` numbered streets with most thefts, and the sum over those streets alone.
 
-    Case matters, and the year includes the first instant of the next.
+    Case matters, and the year includes the first instant of the next. Addresses that `pattern` does
+    not match compete together as the street '', unless they are dropped.
     """
+    street = numbered_street("address", pattern)
     thefts = incidents.where(is_theft() & in_year("incident_ts", year, include_end=True))
-    return _weekday_ranking(thefts, numbered_street("address"), n, total=F.sum("count"))
+    if drop_unmatched:
+        thefts = thefts.where(is_filled(street))
+    return _weekday_ranking(thefts, street, n, total=F.sum("count"))
 
 
 def top_addresses(incidents: DataFrame, year: int, n: int = TOP_STREETS) -> DataFrame:

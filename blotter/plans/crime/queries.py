@@ -26,6 +26,11 @@ def monthly_auto_crime_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return car_crime.monthly_shares(POLICE_INCIDENTS.load(spark, data_dir))
 
 
+def yearly_auto_crime_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's shares of stolen cars and of thefts from locked cars among all crimes."""
+    return car_crime.yearly_shares(POLICE_INCIDENTS.load(spark, data_dir))
+
+
 def auto_crime_shares_for_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two car-crime shares of the report year, in whole percent."""
     return car_crime.shares_for_year(POLICE_INCIDENTS.load(spark, data_dir), REPORT_YEAR)

@@ -23,7 +23,7 @@ def refresh_top_call_report(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = FIRE_CALLS.load(spark, data_dir)
     report = call_types.RefreshedReport(spark, new_folder(spark, "refreshed_call_types"))
     report.apply(1, stored)
-    report.apply(2, CALL_FEED.pending(WAREHOUSE_CALLS.load(spark, data_dir), stored))
+    report.apply(2, CALL_FEED.pending(WAREHOUSE_CALLS.load(spark, data_dir), stored, CALL_FEED.mark(stored)))
     return report.read().withColumn("refreshed", F.col("increment") == 2).drop("increment")
 
 

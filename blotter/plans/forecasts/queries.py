@@ -13,8 +13,7 @@ from blotter.sources.tables import Table
 def hospital_transport_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weekly model job and return the stored forecast of hospital transports beside their history."""
     target = Table(new_folder(spark, "transport_forecast"))
-    forecast = transports.run_transport_forecast(spark, FIRE_CALLS.table(data_dir), target)
-    return forecast.drop("predicted").orderBy("month_year")
+    return transports.run_transport_forecast(spark, FIRE_CALLS.table(data_dir), target).drop("predicted")
 
 
 def hospital_transport_arima(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +21,16 @@ def hospital_transport_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     return transports.arima_outlook(FIRE_CALLS.load(spark, data_dir))
 
 
+def hospital_transport_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city's hospital transports with trend changes, season and 80% bands, fitted to complete months."""
+    return transports.changepoint_outlook(FIRE_CALLS.load(spark, data_dir))
+
+
+def transport_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether ARIMA or an additive model would have forecast the city's last year of transports better."""
+    return transports.model_scores(FIRE_CALLS.load(spark, data_dir))
+
+
 def trimmed_transport_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly hospital transports for charting, without the early and the incomplete last months."""
     return transports.chart_series(FIRE_CALLS.load(spark, data_dir))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.models.arima import forecast_arima
+from blotter.models.changepoints import forecast_changepoints
+from blotter.models.comparison import Forecaster, compare_models
 from blotter.models.seasonal import forecast_trend_season
-from blotter.operators.series import labelled, monthly_counts, trim
+from blotter.operators.series import fill_gaps, labelled, monthly_counts, trim
 from blotter.plans.records import is_ambulance
 from blotter.scratch import checkpoint
 from blotter.sources.batches import BatchTable
@@ -19,7 +21,7 @@ QUARTER = 3
 CHART_HEAD = 50
 CHART_TAIL = 2
 
-Forecaster = Callable[[DataFrame, Sequence[str], int], DataFrame]
+ADDITIVE_MODELS: dict[str, Forecaster] = {"trend_season": forecast_trend_season, "changepoints": forecast_changepoints}
 
 
 def monthly_transports(calls: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -27,6 +29,11 @@ def monthly_transports(calls: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return monthly_counts(calls.where(is_ambulance()), keys, "hospital_timestamp")
 
 
+def complete_months(calls: DataFrame) -> DataFrame:
+    """The city's gap-free series without the month in which records began and those that are still filling up."""
+    return trim(fill_gaps(monthly_transports(calls), [], "month"), [], head=1, tail=CHART_TAIL).drop("position")
+
+
 def chart_series(calls: DataFrame, head: int = CHART_HEAD, tail: int = CHART_TAIL) -> DataFrame:
     """The city's series without its first `head` months and its incomplete last `tail` months."""
     kept = labelled(trim(monthly_transports(calls), [], head, tail))
@@ -38,8 +45,28 @@ def arima_outlook(calls: DataFrame, horizon: int = QUARTER) -> DataFrame:
     return labelled(forecast_arima(monthly_transports(calls), [], horizon))
 
 
+def changepoint_outlook(calls: DataFrame, horizon: int = QUARTER) -> DataFrame:
+    """The city's bending trend, season and bands, over its complete months and the `horizon` after them."""
+    fitted = forecast_changepoints(complete_months(calls), [], horizon)
+    return labelled(fitted).withColumnRenamed("y", "observed")
+
+
+def model_scores(calls: DataFrame, horizon: int = QUARTER, origins: int = 12) -> DataFrame:
+    """The errors of ARIMA and of the additive models on the city's last complete months, per horizon."""
+
+    def arima(series: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
+        return forecast_arima(series, keys, steps).withColumnRenamed("forecast", "predicted")
+
+    return compare_models(complete_months(calls), [], ADDITIVE_MODELS | {"arima": arima}, horizon, origins)
+
+
 def run_transport_forecast(
-    spark: SparkSession, source: Table, target: Table, horizon: int = QUARTER, model: Forecaster = forecast_trend_season
+    spark: SparkSession,
+    source: Table,
+    target: Table,
+    horizon: int = QUARTER,
+    model: Forecaster = forecast_trend_season,
+    series: Callable[[DataFrame], DataFrame] = monthly_transports,
 ) -> DataFrame:
     """The weekly model job: retrain, and replace `target` by the fitted and the next `horizon` months.
 
@@ -47,10 +74,12 @@ def run_transport_forecast(
     the `observed` count and the model's unrounded value `predicted`.
     """
     calls = FIRE_CALLS.only("unit_type", "hospital_timestamp").read(spark, source)
-    fitted = checkpoint(labelled(model(monthly_transports(calls), [], horizon)))
+    fitted = checkpoint(labelled(model(series(calls), [], horizon)))
     # Rounding first keeps floating-point noise from cutting an exact 5 down to 4.
-    stored = target.publish(fitted.select("month_year", F.round("predicted", 6).cast("bigint").alias("count")))
-    return stored.join(fitted, "month_year").select("month_year", F.col("y").alias("observed"), "count", "predicted")
+    forecast = fitted.select("month_year", F.round("predicted", 6).cast("bigint").alias("count"))
+    target.replace(forecast)
+    stored = target.read(spark, forecast.schema).join(fitted, "month_year")
+    return stored.select("month_year", F.col("y").alias("observed"), "count", "predicted").orderBy("month_year")
 
 
 class ForecastHistory:

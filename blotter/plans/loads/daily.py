@@ -2,9 +2,11 @@
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,14 +102,14 @@ class IncrementalLoad:
 
 
 def run_daily_load(loads: Sequence[IncrementalLoad]) -> list[LoadRun]:
-    """Run every load. One that fails does not hold up the others; failures are raised together at the end."""
-    runs, failures = [], []
-    for load in loads:
-        try:
-            runs.append(load.run())
-        except Exception as failure:
+    """Run the loads side by side. One that fails does not hold up the others; failures are raised at the end."""
+    with ThreadPoolExecutor() as pool:
+        attempts = [pool.submit(inheritable_thread_target(load.spark)(load.run)) for load in loads]
+    failures = []
+    for load, attempt in zip(loads, attempts):
+        if failure := attempt.exception():
             failure.add_note(f"while loading {load.feed.store.name}")
             failures.append(failure)
     if failures:
         raise ExceptionGroup(f"{len(failures)} of {len(loads)} loads failed", failures)
-    return runs
+    return [attempt.result() for attempt in attempts]

@@ -43,11 +43,14 @@ class Feed:
     increment: Callable[[DataFrame, DataFrame, datetime | None], DataFrame]
     check: Callable[[DataFrame], DataFrame] | None = None
 
-    def pending(self, source: DataFrame, stored: DataFrame) -> DataFrame:
-        """The rows that a load would append now."""
+    def mark(self, stored: DataFrame) -> datetime | None:
+        return high_water_mark(stored, self.stored_time())
+
+    def pending(self, source: DataFrame, stored: DataFrame, mark: datetime | None) -> DataFrame:
+        """The rows that a load would append if it found `mark`."""
         if self.check:
             source = self.check(source).where(F.col("verdict") == OK)
-        return self.increment(source, stored, high_water_mark(stored, self.stored_time()))
+        return self.increment(source, stored, mark)
 
 
 def as_stored_requests(warehouse: DataFrame) -> DataFrame:
@@ -79,6 +82,7 @@ CALL_FEED = Feed(FIRE_CALLS, WAREHOUSE_CALLS, _call_time, _newer_calls)
 INCIDENT_FEED = Feed(
     POLICE_INCIDENTS, INCIDENT_DOCUMENTS, lambda: F.col("incident_ts"), _newer_incidents, check_documents
 )
+DAILY_FEEDS = (REQUEST_FEED, CALL_FEED, INCIDENT_FEED)
 
 
 def late_call_feed(look_back_days: int = 30) -> Feed:

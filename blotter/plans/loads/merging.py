@@ -1,12 +1,13 @@
-"""A table of every service request's latest state, which newer versions are merged into."""
+"""Tables of every record's latest state, which newer versions are merged into."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import near
-from blotter.plans.records import REQUEST_KEY, current_requests
+from blotter.plans.quality.audits import reconcile_calls
+from blotter.plans.records import REQUEST_KEY, RESPONSE_KEY, current_requests, responses
 from blotter.sources.batches import KeyedTable
-from blotter.sources.datasets import SERVICE_REQUESTS
+from blotter.sources.datasets import FIRE_CALLS, SERVICE_REQUESTS
 
 
 class RequestStates:
@@ -41,3 +42,23 @@ class RequestStates:
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+class ResponseStates:
+    """One row per fire response, which follows the warehouse's additions, corrections and withdrawals."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, path, FIRE_CALLS.schema, RESPONSE_KEY)
+
+    def seed(self, history: DataFrame) -> int:
+        """Start the table from the latest version of each stored response; later calls change nothing."""
+        return self.table.seed(responses(history))
+
+    def sync(self, warehouse: DataFrame) -> int:
+        """Settle all that `reconcile_calls` finds, except where this table is ahead; return how many changed."""
+        findings = reconcile_calls(self.read(), warehouse).where("finding != 'ahead'")
+        changes = findings.join(warehouse, RESPONSE_KEY, "left").withColumn("removed", F.col("finding") == "withdrawn")
+        return self.table.merge(self.table.next_number(), changes)
+
+    def read(self) -> DataFrame:
+        return self.table.read()

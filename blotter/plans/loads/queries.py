@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from blotter.functions.times import parse_date
 from blotter.operators.increments import is_after
 from blotter.operators.unions import tagged_union, union_all
-from blotter.plans.loads import feeds, upkeep
+from blotter.plans.loads import feeds, status, upkeep
 from blotter.plans.loads.daily import IncrementalLoad, run_daily_load
-from blotter.plans.loads.merging import RequestStates
+from blotter.plans.loads.merging import RequestStates, ResponseStates
 from blotter.plans.records import RESPONSE_KEY
 from blotter.scratch import new_folder
 from blotter.sources import text_files
-from blotter.sources.datasets import FIRE_CALLS, POLICE_INCIDENTS, SERVICE_REQUESTS, WAREHOUSE_REQUESTS
+from blotter.sources.datasets import FIRE_CALLS, POLICE_INCIDENTS, SERVICE_REQUESTS, WAREHOUSE_CALLS, WAREHOUSE_REQUESTS
 from blotter.sources.tables import Table
 
 
@@ -79,6 +79,28 @@ def capped_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pending_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's mark, and how many rows of which times are waiting for the next load."""
+    statuses = [
+        status.next_load(feed, feed.source.load(spark, data_dir), feed.store.load(spark, data_dir))
+        for feed in feeds.DAILY_FEEDS
+    ]
+    return union_all(*statuses)
+
+
+def look_back_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the responses that the daily load has missed each length of look back would recover."""
+    return status.missed_calls_by_look_back(WAREHOUSE_CALLS.load(spark, data_dir), FIRE_CALLS.load(spark, data_dir))
+
+
+def sync_fire_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every response once, after the warehouse's additions, corrections and withdrawals have been applied."""
+    states = ResponseStates(spark, new_folder(spark, "response_states"))
+    states.seed(FIRE_CALLS.load(spark, data_dir))
+    states.sync(WAREHOUSE_CALLS.load(spark, data_dir))
+    return states.read().select(*RESPONSE_KEY, "updated_timestamp", "call_date", "call_type", "hospital_timestamp")
+
+
 def upsert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every request after the warehouse's present versions have been merged in."""
     states = RequestStates(spark, new_folder(spark, "request_states"))
