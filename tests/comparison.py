@@ -6,6 +6,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from blotter.catalog import with_definitions
 from blotter.sources.datasets import DATASETS
 
 
@@ -16,6 +17,12 @@ def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement that may use the library's shared SQL definitions."""
+    with open_duckdb(data_dir) as connection:
+        return connection.sql(with_definitions(statement)).fetchall()
+
+
 def assert_equals_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """Same columns, types and rows; also the same order, if the statement ends by ordering its rows."""
     with open_duckdb(data_dir) as connection:

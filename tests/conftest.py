@@ -1,7 +1,10 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from blotter.catalog import QUERIES
 from blotter.session import build_session
@@ -17,7 +20,8 @@ def spark():
         # No result may depend on the time zone, so the tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[4]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -54,6 +58,24 @@ def result(started_queries, query, tables):
     return started_queries[query, tables].result()
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """A function that makes a DataFrame from a schema and rows, which are tuples or dicts of some of the columns."""
+
+    def make(ddl: str, rows):
+        schema = StructType.fromDDL(ddl)
+        records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+    return make
+
+
+@pytest.fixture
+def data_folder(spark, tmp_path_factory):
+    """A function that writes a new data folder with the given rows per dataset."""
+    return lambda **rows: write_tables(tmp_path_factory.mktemp("data"), **rows)
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the test ends."""
