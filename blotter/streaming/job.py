@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.sources import folders
 from blotter.sources.datasets import Dataset
 
 
@@ -44,10 +45,11 @@ class StreamJob(ABC):
         options = {"recursiveFileLookup": True} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
         # By default Spark would pass over a file that was written a week before the newest one it has seen.
         options["maxFileAge"] = "36500d"
-        streams = [
-            self.spark.readStream.schema(dataset.schema).options(**options).parquet(dataset.table(inbox).path)
-            for dataset in self.inputs
-        ]
+        streams = []
+        for dataset in self.inputs:
+            folder = dataset.table(inbox).path
+            folders.make_folder(self.spark, folder)
+            streams.append(self.spark.readStream.schema(dataset.schema).options(**options).parquet(folder))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)

@@ -21,7 +21,6 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
     for dataset in job.inputs:
         rows = _numbered_deliveries(dataset.load(spark, data_dir), deliveries)
         dataset.table(outbox).append(rows, partition_by=["delivery"])
-        folders.make_folder(spark, dataset.table(inbox).path)
     for number in range(deliveries):
         for dataset in job.inputs:
             waiting, delivered = (f"{dataset.table(box).path}/delivery={number}" for box in (outbox, inbox))
