@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import record
-from blotter.scratch import checkpoint, checkpoint_with_totals
+from blotter.scratch import checkpoint, store_with_totals
 
 Point = tuple[float, float]
 AXES = ("latitude", "longitude")
@@ -30,7 +30,7 @@ def place_centres(rows: DataFrame, k: int) -> DataFrame:
     nearest centre, ties going to the lower number, and no centre is empty. The result depends on
     neither the order nor the partitioning of the rows.
     """
-    positions, totals = checkpoint_with_totals(rows.groupBy(*AXES).count(), positions=F.count("*"))
+    positions, totals = store_with_totals(rows.groupBy(*AXES).count(), positions=F.count("*"))
     if totals["positions"] <= k:
         centres = sorted(map(tuple, positions.select(*AXES).take(k)))
     else:

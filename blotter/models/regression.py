@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.scratch import checkpoint_with_totals, new_folder
+from blotter.scratch import store_with_totals, new_folder
 
 MAX_ITERATIONS = 60
 TOLERANCE = 1e-5
@@ -54,7 +54,7 @@ class CategoricalRegression:
         return model.transform(self._with_terms(scored)).select(*scored.columns, "prediction")
 
     def _fit(self, learner: LogisticRegression | LinearRegression, cells: DataFrame) -> PipelineModel | None:
-        cells, totals = checkpoint_with_totals(self._with_terms(cells), rows=F.sum("count"))
+        cells, totals = store_with_totals(self._with_terms(cells), rows=F.sum("count"))
         if not totals["rows"]:
             return None
         encoder = self._encoder(cells)

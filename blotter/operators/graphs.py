@@ -4,55 +4,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import exact
-from blotter.operators.joins import attach, fits_broadcast
-from blotter.operators.unions import union_all
-from blotter.scratch import checkpoint, checkpoint_with_totals
+from blotter.operators.joins import attach
+from blotter.scratch import checkpoint, store_with_totals
+
+# Each pass of `find_roots` makes this many jumps, and so multiplies the distance covered by one more than that.
+JUMPS_PER_PASS = 3
 
 
 def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """For each node, the `root` that its chain of parents ends at, and the chain's length `depth`.
 
     A root is a node whose parent is null or unknown. Nodes that lie on or lead into a cycle get nulls.
+    Only the nodes that others link to take part in the passes; the rest just look up their parent.
     """
     nodes = checkpoint(nodes.select(F.col(node).alias("node"), F.col(parent).alias("ancestor")))
-    known = nodes.select(F.col("node").alias("ancestor"), F.lit(True).alias("known"))
-    children = checkpoint(nodes.where("ancestor is not null").join(known, "ancestor", "left"))
-    roots = union_all(nodes.where("ancestor is null"), children.where("known is null"))
-    chains = _follow_links(children.where("known").drop("known"))
-    return union_all(
-        roots.select("node", F.col("node").alias("root"), F.lit(0).alias("depth")),
-        chains.select(
-            "node",
-            F.when(F.col("done"), F.col("ancestor")).alias("root"),
-            F.when(F.col("done"), F.col("depth")).alias("depth"),
-        ),
-    ).withColumnRenamed("node", node)
-
-
-def _follow_links(links: DataFrame) -> DataFrame:
-    """Pointer doubling: each pass moves every unfinished node's `ancestor` on to that ancestor's own.
-
-    A node is `done` once its ancestor is a root. While any unfinished node leads to a root, a pass
-    finishes at least the nearest of them, so a pass that finishes none leaves only cycles.
+    linked = nodes.where("ancestor is not null")
+    parents = nodes.join(linked.select(F.col("ancestor").alias("node")).distinct(), "node", "left_semi")
+    unlinked = nodes.where("ancestor is null").selectExpr("node", "node as ancestor", "0 as depth", "true as done")
+    chains = _jump(linked.withColumn("depth", F.lit(1)), _follow_links(parents)).unionByName(unlinked)
+    return chains.select(
+        F.col("node").alias(node),
+        F.when(F.col("done"), F.col("ancestor")).alias("root"),
+        F.when(F.col("done"), F.col("depth")).alias("depth"),
+    )
+
+
+def _follow_links(nodes: DataFrame) -> DataFrame:
+    """Move each node's `ancestor` up until it is a root, and the node `done`.
+
+    While any unfinished node leads to a root, a pass finishes at least the nearest of them, so a
+    pass that finishes none leaves only cycles.
     """
-    linked = links.select(F.col("node").alias("ancestor"), F.lit(False).alias("done"))
-    active = links.join(linked, "ancestor", "left").fillna({"done": True}).withColumn("depth", F.lit(1).cast("bigint"))
-    finished: list[DataFrame] = []
-    cores = links.sparkSession.sparkContext.defaultParallelism
+    in_place = nodes.selectExpr("node", "node as ancestor", "0L as depth", "false as done")
+    chains, unfinished = _jump(nodes.withColumn("depth", F.lit(1)), in_place), None
     while True:
-        active, totals = checkpoint_with_totals(active, done=F.count_if("done"), left=F.count_if(~F.col("done")))
-        chains = union_all(active, *finished)
-        if not (totals["done"] and totals["left"]):
-            return chains
-        finished.append(active.where("done"))
-        pending = active.where("not done")
-        onward = chains.select(F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "done").alias("next"))
-        if fits_broadcast(totals["left"], len(pending.columns)):
-            # Without a shuffle, a pass would inherit the partitions of all passes before it, and double them.
-            pending, onward = F.broadcast(pending), onward.coalesce(cores)
-        active = pending.join(onward, "ancestor").select(
-            "node", "next.ancestor", "next.done", (F.col("depth") + F.col("next.depth")).alias("depth")
-        )
+        stored, totals = store_with_totals(chains, unfinished=F.count_if(~F.col("done")))
+        if totals["unfinished"] in (0, unfinished):
+            return stored
+        chains, unfinished = stored, totals["unfinished"]
+        for _ in range(JUMPS_PER_PASS):
+            chains = _jump(chains, stored)
+
+
+def _jump(chains: DataFrame, known: DataFrame) -> DataFrame:
+    """Extend each chain by the `known` chain of its ancestor. A node whose ancestor is unknown is a root."""
+    onward = known.select(F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "done").alias("next"))
+    return attach(chains, onward, ["ancestor"], "left").selectExpr(
+        "node",
+        "coalesce(next.ancestor, node) as ancestor",
+        "coalesce(depth + next.depth, 0) as depth",
+        "coalesce(next.done, true) as done",
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("lower")).where("node != lower")
     previous = None
     while True:
-        edges, totals = checkpoint_with_totals(
+        edges, totals = store_with_totals(
             edges.distinct(), edges=F.count("*"), ends=F.sum(exact("node") + F.col("lower"))
         )
         if totals == previous or not totals["edges"]:

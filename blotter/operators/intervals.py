@@ -36,17 +36,16 @@ def daily_peak(intervals: DataFrame, keys: Sequence[str], start: str, end: str)
 
 
 def daily_cover(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Per key and `day`, the microseconds that at least one interval covers (`covered`)."""
+    """Per key and `day`, the microseconds that at least one interval covers (`covered`).
+
+    Intervals are cut at midnight, and of the pieces that open at the same instant only the longest is shuffled.
+    """
     days = F.explode(F.sequence(day_of(start), day_of(F.col(end) - MICROSECOND)))
     pieces = (
         intervals.where(F.col(start) < F.col(end))
         .withColumn("day", days)
-        .select(
-            *keys,
-            "day",
-            F.greatest(start, midnight("day")).alias("opens"),
-            F.least(end, midnight(F.col("day") + 1)).alias("closes"),
-        )
+        .groupBy(*keys, "day", F.greatest(start, midnight("day")).alias("opens"))
+        .agg(F.max(F.least(end, midnight(F.col("day") + 1))).alias("closes"))
     )
     earlier = Window.partitionBy(*keys, "day").orderBy("opens").rowsBetween(Window.unboundedPreceding, -1)
     uncovered_from = F.greatest("opens", F.max("closes").over(earlier))

@@ -9,7 +9,7 @@ from blotter.functions.documents import json_type, with_object
 from blotter.functions.numbers import percent
 from blotter.functions.times import time_text
 from blotter.operators.unions import union_all
-from blotter.scratch import checkpoint_with_totals
+from blotter.scratch import store_with_totals
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -65,11 +65,11 @@ def profile_documents(rows: DataFrame, body: str) -> DataFrame:
         .where("documents > 0")
         .withColumn("path", F.lit(None).cast("string"))
     )
-    objects, totals = checkpoint_with_totals(shapes, documents=F.sum("documents"))
+    objects, totals = store_with_totals(shapes, documents=F.sum("documents"))
     levels = []
     while True:
         is_object = F.col("json_type") == "object"
-        fields, found = checkpoint_with_totals(_fields_of(objects), objects=F.count_if(is_object))
+        fields, found = store_with_totals(_fields_of(objects), objects=F.count_if(is_object))
         levels.append(fields.drop("value"))
         objects = fields.where(is_object)
         if not found["objects"]:

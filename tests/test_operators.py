@@ -126,7 +126,7 @@ def test_roots_of_a_long_chain_beside_cycles(frame, either_join):
     roots = graphs.find_roots(frame("id bigint, parent bigint", [*chain, *cycles, (2000, None)]), "id", "parent")
     expected = [(node, 0, node) for node, _ in chain] + [(node, None, None) for node, _ in cycles] + [(2000, 2000, 0)]
     assert_same_rows(roots, expected)
-    # Each of the ten passes may add partitions, but must not multiply them.
+    # The passes must not multiply the partitions.
     assert roots.rdd.getNumPartitions() < 100
 
 
@@ -147,6 +147,11 @@ def test_grid_regions_equal_a_flood_fill(frame):
     assert set(map(frozenset, found.values())) == expected
 
 
+def test_a_region_may_be_thousands_of_cells_long(spark):
+    diagonal = spark.range(10_000).selectExpr("int(id) as y", "int(-id) as x")
+    assert [row["count"] for row in graphs.grid_regions(diagonal).groupBy("region").count().collect()] == [10_000]
+
+
 def test_unseen_rows(frame, either_join):
     batch, history = random_events(9, 200, ids=2), set(random_events(10, 400, ids=2, hours=240))
     tables, keys = (frame(EVENT, batch), frame(EVENT, history)), ["at", "key", "id"]
