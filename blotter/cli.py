@@ -12,7 +12,7 @@ from blotter.plans.crime.car_crime import REPORT_YEAR, run_crime_analysis
 from blotter.plans.fire.call_types import REPORT_START, run_call_type_report
 from blotter.plans.forecasts import transports
 from blotter.plans.loads import feeds
-from blotter.plans.loads.daily import IncrementalLoad, run_daily_load
+from blotter.plans.loads.daily import IncrementalLoad, load_into_table, run_daily_load
 from blotter.plans.requests.categories import run_category_report
 from blotter.plans.weekly.run import run_weekly_reports
 from blotter.session import build_session
@@ -70,6 +70,11 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     run_daily_load(loads)
 
 
+def _load_table(spark: SparkSession, args: Namespace) -> None:
+    """Append one source's new records to an existing table of any format."""
+    load_into_table(spark, FEEDS[args.dataset], _table(args, "source"), _table(args, "target"))
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Copy the next days of an archive of fire calls into the store."""
     IncrementalLoad(spark, feeds.backfill_call_feed(args.cap), _table(args, "source"), args.store).run()
@@ -137,6 +142,8 @@ def _parser() -> ArgumentParser:
     load.add_argument("--seed-from", metavar="FOLDER", help="existing records to copy into a store that is empty")
     load.add_argument("--look-back-days", type=int, metavar="DAYS", help="also take fire calls that came this late")
 
+    add("load-table", _load_table, "source", "target").add_argument("dataset", choices=FEEDS)
+
     backfill = add("backfill", _backfill, "source", store="holds the store")
     backfill.add_argument("--cap", type=int, default=feeds.BACKFILL_CAP, help="the rows that a run aims for")
 

@@ -15,7 +15,9 @@ Point = tuple[float, float]
 AXES = ("latitude", "longitude")
 
 SEED = 1
-POSITIONS_PER_PARTITION = 100_000
+# The first centres are found among map cells of this many decimals, which are about ten metres wide.
+CELL_DECIMALS = 4
+CELLS_PER_PARTITION = 100_000
 # Centres are rounded to this many decimals, which hides the order in which floating-point sums were formed.
 DECIMALS = 9
 # The centres are final once moving each to its members' mean would gain less than this share.
@@ -34,13 +36,18 @@ def place_centres(rows: DataFrame, k: int) -> DataFrame:
     if totals["positions"] <= k:
         centres = sorted(map(tuple, positions.select(*AXES).take(k)))
     else:
-        centres = _refine(positions, _first_centres(positions, totals["positions"], k), k)
+        centres = _refine(positions, _first_centres(positions, k), k)
     return _clusters(positions, centres).drop("mean")
 
 
-def _first_centres(positions: DataFrame, count: int, k: int) -> list[Point]:
-    """Spark ML's k-means, on a layout that depends on the positions alone, since its seeding is random."""
-    laid_out = positions.repartition(math.ceil(count / POSITIONS_PER_PARTITION), *AXES).sortWithinPartitions(*AXES)
+def _first_centres(positions: DataFrame, k: int) -> list[Point]:
+    """Spark ML's k-means on weighted map cells, so that its many passes are bounded by the map's area.
+
+    Its seeding is random, so the cells get a layout that depends on nothing but themselves.
+    """
+    by_cell = positions.groupBy(*[F.round(axis, CELL_DECIMALS).alias(axis) for axis in AXES])
+    cells, totals = store_with_totals(by_cell.agg(F.sum("count").alias("count")), cells=F.count("*"))
+    laid_out = cells.repartition(math.ceil(totals["cells"] / CELLS_PER_PARTITION), *AXES).sortWithinPartitions(*AXES)
     points = checkpoint(laid_out.select(array_to_vector(F.array(*AXES)).alias("features"), "count"))
     model = KMeans(k=max(k, 2), seed=SEED, weightCol="count", tol=1e-6, maxIter=30).fit(points)
     return sorted({_rounded(centre) for centre in model.clusterCenters()})[:k]

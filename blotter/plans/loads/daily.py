@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.plans.loads.feeds import Feed
 from blotter.plans.quality.screening import store_by_outcome
+from blotter.scratch import new_folder
 from blotter.sources.batches import BatchTable
 from blotter.sources.tables import Table
 
@@ -113,3 +114,16 @@ def run_daily_load(loads: Sequence[IncrementalLoad]) -> list[LoadRun]:
     if failures:
         raise ExceptionGroup(f"{len(failures)} of {len(loads)} loads failed", failures)
     return [attempt.result() for attempt in attempts]
+
+
+def load_into_table(spark: SparkSession, feed: Feed, source: Table, store: Table) -> int:
+    """Load an existing store of any format, such as a collection behind a connector; return the rows added.
+
+    A rerun adds nothing. Whether a stop during the append is harmless is up to the store: one that
+    keeps part of a failed write moves its mark past the rest.
+    """
+    stored, staging = feed.store.read(spark, store), Table(new_folder(spark, "staging"))
+    if inserted := staging.replace(feed.pending(feed.source.read(spark, source), stored, feed.mark(stored))):
+        store.append(staging.read(spark, feed.store.schema))
+    log.info("%s: inserted %d rows", feed.store.name, inserted)
+    return inserted

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.times import MICROSECOND, SECOND, midnight, parse_date, parse_time, time_text
 from blotter.operators.increments import cutoff_for, high_water_mark, is_after
-from blotter.operators.joins import unseen
+from blotter.operators.joins import near, unseen
 from blotter.operators.versions import latest_version
 from blotter.plans.quality.screening import OK, check_documents
 from blotter.plans.records import RESPONSE_KEY
@@ -49,7 +49,7 @@ class Feed:
     def pending(self, source: DataFrame, stored: DataFrame, mark: datetime | None) -> DataFrame:
         """The rows that a load would append if it found `mark`."""
         if self.check:
-            source = self.check(source).where(F.col("verdict") == OK)
+            source = checkpoint(self.check(source).where(F.col("verdict") == OK))
         return self.increment(source, stored, mark)
 
 
@@ -68,9 +68,10 @@ def _newer_calls(warehouse: DataFrame, stored: DataFrame, mark: datetime | None)
 
 
 def _newer_incidents(documents: DataFrame, stored: DataFrame, mark: datetime | None) -> DataFrame:
-    last_deliveries = latest_version(documents, ["offence_id"], "doc_id")
-    newer = POLICE_INCIDENTS.conform(last_deliveries.where(is_after(F.col("incident_ts"), mark)))
-    return unseen(checkpoint(newer), stored, ["offence_id"])
+    is_newer, key = is_after(F.col("incident_ts"), mark), ["offence_id"]
+    # A later delivery may date an offence back, so all deliveries of the offences that seem newer are compared.
+    last_deliveries = latest_version(near(documents, documents.where(is_newer), key), key, "doc_id")
+    return unseen(checkpoint(POLICE_INCIDENTS.conform(last_deliveries.where(is_newer))), stored, key)
 
 
 def _call_time() -> Column:

@@ -68,8 +68,7 @@ class BatchTable:
             return 0
         if self.schema:
             rows = rows.select([F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)])
-        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        return Table(self.folder(number), options=marked).replace(rows)
+        return Table(self.folder(number)).replace(rows)
 
     def append(self, rows: DataFrame) -> int:
         """Write `rows` as the next batch and return their number."""

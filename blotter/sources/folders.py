@@ -23,6 +23,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def holds_foreign_files(spark: SparkSession, path: str) -> bool:
+    """Whether `path` holds something, but none of the files by which a complete or broken write of Spark is known."""
+    system, location = _open(spark, path)
+    if not system.exists(location) or not system.listStatus(location):
+        return False
+    return not system.globStatus(location.suffix("/{_SUCCESS,_temporary,__magic*,part-*}"))
+
+
 def size(spark: SparkSession, path: str) -> int:
     system, location = _open(spark, path)
     return system.getContentSummary(location).getLength()

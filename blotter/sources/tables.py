@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.scratch import checkpoint
+from blotter.sources import folders
+
+FILE_FORMATS = {"parquet", "orc", "json", "csv"}
+# A complete folder gets its `_SUCCESS` file whatever the cluster's default, and text keeps a time's microseconds.
+_FILE_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 @dataclass(frozen=True)
@@ -30,7 +38,12 @@ class Table:
         return self._write(rows, "append", partition_by)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Make `rows` the table's whole content and return their number."""
+        """Make `rows` the table's whole content and return their number.
+
+        Overwriting empties the path, so one that holds anything but an earlier output of Spark is refused.
+        """
+        if self.format in FILE_FORMATS and self.path and folders.holds_foreign_files(rows.sparkSession, self.path):
+            raise FileExistsError(f"{self.path} holds files that Spark did not write; choose another target.")
         return self._write(rows, "overwrite", partition_by, partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> int:
@@ -47,7 +60,9 @@ class Table:
         return self.read(report.sparkSession, report.schema)
 
     def _write(self, rows: DataFrame, mode: str, partition_by: Sequence[str], **options: str) -> int:
+        defaults = _FILE_WRITE_OPTIONS if self.format in FILE_FORMATS else {}
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.save(self.path, self.format, mode, list(partition_by) or None, **self.options | options)
+        writer = counted.write.options(**defaults).options(**self.options).options(**options)
+        writer.save(self.path, self.format, mode, list(partition_by) or None)
         return written.get["rows"]

@@ -18,8 +18,7 @@ CSV_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"), ("\0", "%00"))
 # No encoded text can look like this, because there a percent sign is always followed by digits.
 CSV_NULL = "%NULL"
 
-_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_CSV_OPTIONS = _MICROSECONDS | {
+_CSV_OPTIONS = {
     "header": "true",
     "enforceSchema": "false",
     "escape": '"',
@@ -32,11 +31,11 @@ _STRICT = {"mode": "FAILFAST"}
 
 
 def write_json_lines(rows: DataFrame, path: str) -> int:
-    return Table(path, "json", _MICROSECONDS).replace(rows)
+    return Table(path, "json").replace(rows)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    return Table(path, "json", _MICROSECONDS | _STRICT).read(spark, schema)
+    return Table(path, "json", _STRICT).read(spark, schema)
 
 
 def write_csv(rows: DataFrame, path: str) -> int:

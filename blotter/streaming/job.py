@@ -1,10 +1,12 @@
 """What all stream jobs share: reading an inbox, and running from a checkpoint."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.session import changed_settings
 from blotter.sources import folders
 from blotter.sources.datasets import Dataset
 
@@ -19,6 +21,7 @@ class StreamJob(ABC):
 
     inputs: tuple[Dataset, ...]
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -51,14 +54,16 @@ class StreamJob(ABC):
             folders.make_folder(self.spark, folder)
             streams.append(self.spark.readStream.schema(dataset.schema).options(**options).parquet(folder))
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda batch, batch_id: self.process(batch, batch_id + 1))
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        # A stream keeps a copy of the session's settings as they are at its start.
+        with changed_settings(self.spark, self.settings):
+            return writer.start()
 
     def catch_up(self, inbox: str) -> None:
         """Process what has arrived since the last run, then stop."""

@@ -1,8 +1,7 @@
 """Feeding stored tables to a stream job, to run it over the history."""
 
-import math
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blotter.functions.numbers import floor_divide
 from blotter.scratch import new_folder
@@ -32,5 +31,6 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
 
 def _numbered_deliveries(rows: DataFrame, deliveries: int) -> DataFrame:
     """Cut every file into consecutive stretches, so that rows arrive in about their stored order."""
-    stretch = max(math.ceil(rows.count() / max(len(rows.inputFiles()), 1) / deliveries), 1)
-    return rows.withColumn("delivery", floor_divide("_metadata.row_index", stretch) % deliveries)
+    position = F.col("_metadata.row_index").alias("position")
+    last = rows.select(position).agg(F.max("position")).first()[0] or 0
+    return rows.withColumn("delivery", floor_divide(position, last // deliveries + 1))

@@ -59,6 +59,8 @@ class TopCallType(LiveReport):
     inputs = (FIRE_CALLS.only("call_date", "call_type"),)
     report_schema = REPORT_SCHEMA
     output_mode = "complete"
+    # Each shuffle partition has a state store that every batch commits, and these counts need only a few.
+    settings = {"spark.sql.shuffle.partitions": "4"}
 
     def prepare(self, calls: DataFrame) -> DataFrame:
         return monthly_type_counts(calls)

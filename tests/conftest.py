@@ -1,5 +1,6 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 
 import pyarrow as pa
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from blotter.catalog import QUERIES
-from blotter.session import build_session
+from blotter.session import build_session, changed_settings
 from tests.awkward_tables import AwkwardCity, write_tables
 
 
@@ -79,13 +80,5 @@ def data_folder(spark, tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the test ends."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))

@@ -7,7 +7,9 @@ import pytest
 
 from blotter import cli
 from blotter.catalog import QUERIES
-from blotter.sources.datasets import FIRE_CALLS, POLICE_INCIDENTS, SERVICE_REQUESTS
+from blotter.sources.datasets import FIRE_CALLS, POLICE_INCIDENTS, SERVICE_REQUESTS, WAREHOUSE_CALLS
+from blotter.sources.tables import Table
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -63,6 +65,16 @@ def test_a_single_job_stores_its_report(spark, blotter, data_dirs, tmp_path, com
     assert column in spark.read.json(str(tmp_path)).columns
 
 
+def test_a_table_of_another_format_is_loaded_once(spark, blotter, data_dirs, tmp_path):
+    data_dir, store = data_dirs["awkward"], Table(str(tmp_path), "json")
+    store.replace(FIRE_CALLS.load(spark, data_dir))
+    tables = ["--source", WAREHOUSE_CALLS.table(data_dir).path, "--target", store.path, "--target-format", "json"]
+    for _ in range(2):
+        blotter("load-table", "fire_calls", *tables)
+    expected = QUERIES["load_new_fire_calls"](spark, data_dir)
+    assert_same_rows(FIRE_CALLS.read(spark, store).select(expected.columns), expected)
+
+
 def test_each_backfill_run_adds_to_the_store(spark, blotter, data_dirs, tmp_path):
     for _ in range(2):
         blotter("backfill", "--source", FIRE_CALLS.table(data_dirs["awkward"]).path, "--store", tmp_path, "--cap", 10)

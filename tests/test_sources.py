@@ -43,6 +43,15 @@ def test_appending_adds_rows_and_replacing_drops_them(spark, tmp_path):
     assert [table.replace(spark.range(0)), table.read(spark).count()] == [0, 0]
 
 
+def test_files_that_are_no_earlier_output_are_never_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            Table(str(path)).replace(spark.range(1))
+    assert notes.read_text() == "keep me"
+
+
 def test_a_report_that_fails_leaves_the_previous_one(spark, tmp_path):
     table = Table(str(tmp_path / "report"))
     table.publish(spark.range(3))
