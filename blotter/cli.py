@@ -17,7 +17,7 @@ from blotter.plans.requests.categories import run_category_report
 from blotter.plans.weekly.run import run_weekly_reports
 from blotter.session import build_session
 from blotter.sources.tables import Table
-from blotter.streaming.loads import CallLoad, RequestUpsert
+from blotter.streaming.loads import CallLoad, IncidentLoad, RequestUpsert
 from blotter.streaming.matches import OffencesWithCalls
 from blotter.streaming.reports import CrimeShares, OpenRequests, TopCallType
 from blotter.streaming.sessions import AddressSessions
@@ -26,6 +26,7 @@ from blotter.streaming.windows import DispatchWindows
 FEEDS = {feed.store.name: feed for feed in feeds.DAILY_FEEDS}
 STREAM_JOBS = {
     "call-load": CallLoad,
+    "incident-load": IncidentLoad,
     "request-upsert": RequestUpsert,
     "crime-shares": CrimeShares,
     "top-call-type": TopCallType,
@@ -60,10 +61,10 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Append the sources' new records to the store."""
-    chosen = {name: FEEDS[name] for name in args.datasets}
-    if args.look_back_days and "fire_calls" in chosen:
-        chosen["fire_calls"] = feeds.late_call_feed(args.look_back_days)
-    loads = [IncrementalLoad(spark, feed, feed.source.table(args.sources), args.store) for feed in chosen.values()]
+    chosen = [feed for name, feed in FEEDS.items() if name in args.datasets]
+    if args.look_back_days:
+        chosen = [feed.looking_back(args.look_back_days) for feed in chosen]
+    loads = [IncrementalLoad(spark, feed, feed.source.table(args.sources), args.store) for feed in chosen]
     if args.seed_from:
         for load in loads:
             load.seed(load.feed.store.table(args.seed_from))
@@ -140,7 +141,7 @@ def _parser() -> ArgumentParser:
     load = add("load", _load, sources="holds the source tables", store="holds the store")
     load.add_argument("--datasets", nargs="+", choices=FEEDS, default=list(FEEDS))
     load.add_argument("--seed-from", metavar="FOLDER", help="existing records to copy into a store that is empty")
-    load.add_argument("--look-back-days", type=int, metavar="DAYS", help="also take fire calls that came this late")
+    load.add_argument("--look-back-days", type=int, metavar="DAYS", help="also take records that came this late")
 
     add("load-table", _load_table, "source", "target").add_argument("dataset", choices=FEEDS)
 

@@ -1,7 +1,7 @@
 """For each store: where its rows come from, which of them are new, and how they are written."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from blotter.operators.increments import cutoff_for, high_water_mark, is_after
 from blotter.operators.joins import near, unseen
 from blotter.operators.versions import latest_version
 from blotter.plans.quality.screening import OK, check_documents
-from blotter.plans.records import RESPONSE_KEY
+from blotter.plans.records import OFFENCE_KEY, REQUEST_KEY, RESPONSE_KEY
 from blotter.scratch import checkpoint
 from blotter.sources.datasets import (
     FIRE_CALLS,
@@ -39,6 +39,7 @@ class Feed:
 
     store: Dataset
     source: Dataset
+    key: Sequence[str]
     stored_time: Callable[[], Column]
     increment: Callable[[DataFrame, DataFrame, datetime | None], DataFrame]
     check: Callable[[DataFrame], DataFrame] | None = None
@@ -52,6 +53,17 @@ class Feed:
             source = checkpoint(self.check(source).where(F.col("verdict") == OK))
         return self.increment(source, stored, mark)
 
+    def looking_back(self, days: int) -> "Feed":
+        """A feed that also takes late and same-day rows, by reading from `days` before the mark.
+
+        Of those, it keeps the ones whose `key` is nowhere in the store, so none is doubled.
+        """
+
+        def increment(source: DataFrame, stored: DataFrame, mark: datetime | None) -> DataFrame:
+            return unseen(self.increment(source, stored, mark and mark - timedelta(days)), stored, self.key)
+
+        return replace(self, increment=increment)
+
 
 def as_stored_requests(warehouse: DataFrame) -> DataFrame:
     return warehouse.withColumn("created_date", time_text("created_date"))
@@ -68,37 +80,26 @@ def _newer_calls(warehouse: DataFrame, stored: DataFrame, mark: datetime | None)
 
 
 def _newer_incidents(documents: DataFrame, stored: DataFrame, mark: datetime | None) -> DataFrame:
-    is_newer, key = is_after(F.col("incident_ts"), mark), ["offence_id"]
+    is_newer = is_after(F.col("incident_ts"), mark)
     # A later delivery may date an offence back, so all deliveries of the offences that seem newer are compared.
-    last_deliveries = latest_version(near(documents, documents.where(is_newer), key), key, "doc_id")
-    return unseen(checkpoint(POLICE_INCIDENTS.conform(last_deliveries.where(is_newer))), stored, key)
+    last_deliveries = latest_version(near(documents, documents.where(is_newer), OFFENCE_KEY), OFFENCE_KEY, "doc_id")
+    return unseen(checkpoint(POLICE_INCIDENTS.conform(last_deliveries.where(is_newer))), stored, OFFENCE_KEY)
 
 
 def _call_time() -> Column:
     return midnight(parse_date("call_date"))
 
 
-REQUEST_FEED = Feed(SERVICE_REQUESTS, WAREHOUSE_REQUESTS, lambda: parse_time("created_date"), _newer_requests)
-CALL_FEED = Feed(FIRE_CALLS, WAREHOUSE_CALLS, _call_time, _newer_calls)
+REQUEST_FEED = Feed(
+    SERVICE_REQUESTS, WAREHOUSE_REQUESTS, REQUEST_KEY, lambda: parse_time("created_date"), _newer_requests
+)
+CALL_FEED = Feed(FIRE_CALLS, WAREHOUSE_CALLS, RESPONSE_KEY, _call_time, _newer_calls)
 INCIDENT_FEED = Feed(
-    POLICE_INCIDENTS, INCIDENT_DOCUMENTS, lambda: F.col("incident_ts"), _newer_incidents, check_documents
+    POLICE_INCIDENTS, INCIDENT_DOCUMENTS, OFFENCE_KEY, lambda: F.col("incident_ts"), _newer_incidents, check_documents
 )
 DAILY_FEEDS = (REQUEST_FEED, CALL_FEED, INCIDENT_FEED)
 
 
-def late_call_feed(look_back_days: int = 30) -> Feed:
-    """A call feed that also takes late and same-day rows, by reading from some days before the mark.
-
-    Of those, it keeps the responses that are nowhere in the store, so none is doubled.
-    """
-
-    def increment(warehouse: DataFrame, stored: DataFrame, mark: datetime | None) -> DataFrame:
-        recent = _newer_calls(warehouse, stored, mark and mark - timedelta(days=look_back_days))
-        return unseen(recent, stored, RESPONSE_KEY)
-
-    return Feed(FIRE_CALLS, WAREHOUSE_CALLS, _call_time, increment)
-
-
 def backfill_call_feed(cap: int = BACKFILL_CAP) -> Feed:
     """A feed that copies an older call store in runs of about `cap` rows, oldest first.
 
@@ -115,4 +116,4 @@ def backfill_call_feed(cap: int = BACKFILL_CAP) -> Feed:
             return archive.limit(0)
         return candidates.where((text <= str(cutoff.date())) | text.startswith(str(cutoff.date())))
 
-    return Feed(FIRE_CALLS, FIRE_CALLS, _call_time, increment)
+    return replace(CALL_FEED, source=FIRE_CALLS, increment=increment)

@@ -1,40 +1,42 @@
 """Tables of every record's latest state, which newer versions are merged into."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import near
+from blotter.operators.versions import latest_version
 from blotter.plans.quality.audits import reconcile_calls
-from blotter.plans.records import REQUEST_KEY, RESPONSE_KEY, current_requests, responses
+from blotter.plans.records import REQUEST_KEY, RESPONSE_KEY
 from blotter.sources.batches import KeyedTable
 from blotter.sources.datasets import FIRE_CALLS, SERVICE_REQUESTS
 
 
-class RequestStates:
-    """One row per request, where `action` says how it got there: 'kept', 'inserted' or 'updated'.
-
-    `schema` may name fewer columns than the store has, as long as key and `updated_date` are among them.
-    """
+class LatestStates:
+    """Each key's row of the greatest `version`; `action` says how it got there: 'kept', 'inserted' or 'updated'."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str = SERVICE_REQUESTS.schema):
-        self.table = KeyedTable(spark, path, f"{schema}, action string", REQUEST_KEY)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], version: str):
+        self.keys = list(keys)
+        self.version = version
+        self.table = KeyedTable(spark, path, f"{schema}, action string", keys)
 
     def seed(self, history: DataFrame) -> int:
-        """Start the table from the latest version of each stored request; later calls change nothing."""
-        return self.table.seed(current_requests(history).withColumn("action", F.lit("kept")))
+        """Start the table from the latest of the stored versions; later calls change nothing."""
+        return self.table.seed(latest_version(history, self.keys, self.version).withColumn("action", F.lit("kept")))
 
     def merge(self, versions: DataFrame, number: int | None = None) -> int:
-        """Add unknown requests and replace those that `versions` has later; return how many changed.
+        """Add unknown keys and replace those that `versions` has later; return how many changed.
 
         A stream passes its batch's `number`, so that a batch which is delivered again is merged once.
         """
         number = number or self.table.next_number()
-        stored = self.table.read(before=number).select(*REQUEST_KEY, F.col("updated_date").alias("stored_date"))
-        stored_date = F.col("stored_date")
-        action = F.when(stored_date.isNull(), "inserted").when(stored_date < F.col("updated_date"), "updated")
+        stored = self.table.read(before=number).select(*self.keys, F.col(self.version).alias("stored_version"))
+        stored_version = F.col("stored_version")
+        action = F.when(stored_version.isNull(), "inserted").when(stored_version < F.col(self.version), "updated")
         changes = (
-            current_requests(versions)
-            .join(near(stored, versions, REQUEST_KEY), REQUEST_KEY, "left")
+            latest_version(versions, self.keys, self.version)
+            .join(near(stored, versions, self.keys), self.keys, "left")
             .withColumn("action", action)
             .where("action is not null")
         )
@@ -44,21 +46,27 @@ class RequestStates:
         return self.table.read()
 
 
-class ResponseStates:
-    """One row per fire response, which follows the warehouse's additions, corrections and withdrawals."""
+class RequestStates(LatestStates):
+    """One row per service request. `schema` may name fewer columns than the store has."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, FIRE_CALLS.schema, RESPONSE_KEY)
+    def __init__(self, spark: SparkSession, path: str, schema: str = SERVICE_REQUESTS.schema):
+        super().__init__(spark, path, schema, REQUEST_KEY, "updated_date")
 
-    def seed(self, history: DataFrame) -> int:
-        """Start the table from the latest version of each stored response; later calls change nothing."""
-        return self.table.seed(responses(history))
+
+class ResponseStates(LatestStates):
+    """One row per fire response, which can also follow the warehouse's withdrawals."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, FIRE_CALLS.schema, RESPONSE_KEY, "updated_timestamp")
 
     def sync(self, warehouse: DataFrame) -> int:
         """Settle all that `reconcile_calls` finds, except where this table is ahead; return how many changed."""
-        findings = reconcile_calls(self.read(), warehouse).where("finding != 'ahead'")
-        changes = findings.join(warehouse, RESPONSE_KEY, "left").withColumn("removed", F.col("finding") == "withdrawn")
+        finding = F.col("finding")
+        changes = (
+            reconcile_calls(self.read(), warehouse)
+            .where(finding != "ahead")
+            .join(warehouse, self.keys, "left")
+            .withColumn("action", F.when(finding == "missing", "inserted").otherwise("updated"))
+            .withColumn("removed", finding == "withdrawn")
+        )
         return self.table.merge(self.table.next_number(), changes)
-
-    def read(self) -> DataFrame:
-        return self.table.read()

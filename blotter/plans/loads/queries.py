@@ -31,6 +31,13 @@ def _store_after_load(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> D
     return load.store.read()
 
 
+def _appended_with_look_back(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
+    load = _seeded_load(spark, data_dir, feed.looking_back(days=30))
+    run = load.run()
+    appended = load.store.read().where(F.col("batch") == run.run)
+    return appended.withColumn("is_late", ~is_after(feed.stored_time(), run.mark))
+
+
 def load_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request store after the daily load has appended the warehouse's newer requests."""
     store = _store_after_load(spark, data_dir, feeds.REQUEST_FEED)
@@ -62,11 +69,14 @@ def daily_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_late_fire_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls that a load with a 30-day look back appends, and which of them came late."""
-    load = _seeded_load(spark, data_dir, feeds.late_call_feed())
-    run = load.run()
-    is_late = ~is_after(load.feed.stored_time(), run.mark)
-    appended = load.store.read().where(F.col("batch") == run.run)
-    return appended.select(*RESPONSE_KEY, "call_date", "call_type", is_late.alias("is_late"))
+    appended = _appended_with_look_back(spark, data_dir, feeds.CALL_FEED)
+    return appended.select(*RESPONSE_KEY, "call_date", "call_type", "is_late")
+
+
+def load_late_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that a load with a 30-day look back appends, and which of them came late."""
+    appended = _appended_with_look_back(spark, data_dir, feeds.REQUEST_FEED)
+    return appended.select("unique_key", "created_date", "category", "is_late")
 
 
 def capped_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

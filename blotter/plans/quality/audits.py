@@ -1,14 +1,14 @@
 """Audits of the store: the state of its columns, and where it disagrees with the warehouse."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.times import parse_date
+from blotter.functions.times import parse_date, parse_time
 from blotter.operators.profiling import profile_columns
 from blotter.operators.unions import tagged_union, union_all
-from blotter.plans.records import RESPONSE_KEY
+from blotter.plans.records import REQUEST_KEY, RESPONSE_KEY
 from blotter.sources.datasets import FIRE_CALLS, POLICE_INCIDENTS, SERVICE_REQUESTS, Dataset
 
 # The columns that the weekly reports depend on.
@@ -26,25 +26,36 @@ def report_column_profiles(stores: Mapping[Dataset, DataFrame]) -> DataFrame:
 
 
 def reconcile_calls(stored: DataFrame, warehouse: DataFrame) -> DataFrame:
-    """The responses that are 'missing', 'outdated' or 'ahead' in the store, or 'withdrawn' from the warehouse.
+    """The responses that are 'missing', 'outdated' or 'ahead' in the store, or 'withdrawn' from the warehouse."""
+    dated = stored.withColumn("call_date", parse_date("call_date"))
+    return _reconcile(dated, warehouse, RESPONSE_KEY, "updated_timestamp", "call_date")
 
-    The warehouse holds only recent calls, so only a stored response from its first day on can be
-    withdrawn. Both sides meet in one aggregate, which also picks the store's latest version.
+
+def reconcile_requests(stored: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """The same findings for service requests."""
+    dated = stored.withColumn("created_date", parse_time("created_date"))
+    return _reconcile(dated, warehouse, REQUEST_KEY, "updated_date", "created_date")
+
+
+def _reconcile(stored: DataFrame, warehouse: DataFrame, keys: Sequence[str], version: str, time: str) -> DataFrame:
+    """Both sides meet in one aggregate, which also picks the store's latest version.
+
+    The warehouse holds only recent records, so only a stored one from its earliest `time` on can be withdrawn.
     """
     sides = union_all(
-        stored.select(*RESPONSE_KEY, F.col("updated_timestamp").alias("ours"), parse_date("call_date").alias("day")),
-        warehouse.select(*RESPONSE_KEY, F.col("updated_timestamp").alias("theirs")),
+        stored.select(*keys, F.col(version).alias("ours"), time),
+        warehouse.select(*keys, F.col(version).alias("theirs")),
     )
-    pairs = sides.groupBy(RESPONSE_KEY).agg(
+    pairs = sides.groupBy(*keys).agg(
         F.max("ours").alias("store_updated"),
         F.max("theirs").alias("warehouse_updated"),
-        F.max_by("day", "ours").alias("day"),
+        F.max_by(time, "ours").alias(time),
     )
     ours, theirs = F.col("store_updated"), F.col("warehouse_updated")
     finding = (
         F.when(ours.isNull(), "missing")
         .when(ours < theirs, "outdated")
         .when(ours > theirs, "ahead")
-        .when(theirs.isNull() & (F.col("day") >= warehouse.agg(F.min("call_date")).scalar()), "withdrawn")
+        .when(theirs.isNull() & (F.col(time) >= warehouse.agg(F.min(time)).scalar()), "withdrawn")
     )
-    return pairs.select(*RESPONSE_KEY, finding.alias("finding"), ours, theirs).where("finding is not null")
+    return pairs.select(*keys, finding.alias("finding"), ours, theirs).where("finding is not null")

@@ -6,7 +6,13 @@ from blotter.operators.partitions import spread_if_small
 from blotter.operators.profiling import profile_documents
 from blotter.plans.quality import audits, screening
 from blotter.scratch import new_folder
-from blotter.sources.datasets import FIRE_CALLS, INCIDENT_DOCUMENTS, WAREHOUSE_CALLS
+from blotter.sources.datasets import (
+    FIRE_CALLS,
+    INCIDENT_DOCUMENTS,
+    SERVICE_REQUESTS,
+    WAREHOUSE_CALLS,
+    WAREHOUSE_REQUESTS,
+)
 from blotter.sources.tables import Table
 
 
@@ -40,3 +46,8 @@ def profile_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_store_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fire responses on which store and warehouse disagree."""
     return audits.reconcile_calls(FIRE_CALLS.load(spark, data_dir), WAREHOUSE_CALLS.load(spark, data_dir))
+
+
+def reconcile_requests_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service requests on which store and warehouse disagree."""
+    return audits.reconcile_requests(SERVICE_REQUESTS.load(spark, data_dir), WAREHOUSE_REQUESTS.load(spark, data_dir))

@@ -10,6 +10,7 @@ from blotter.sources.datasets import FIRE_CALLS, INCIDENT_DOCUMENTS
 from blotter.sources.tables import Table
 
 OK = "ok"
+REJECTED_DOCUMENT_SCHEMA = "doc_id bigint, verdict string, body string"
 
 # The declared form of an incident document: each column of the store, how it is read, and from which field.
 DOCUMENT_FIELDS = {

@@ -16,6 +16,7 @@ CAR_CRIME_PHRASES = {"stolen": "STOLEN AUTOMOBILE", "theft": "THEFT FROM LOCKED
 # The unit type of ambulances.
 AMBULANCE = "MEDIC"
 
+OFFENCE_KEY = ["offence_id"]
 RESPONSE_KEY = ["call_number", "unit_id"]
 REQUEST_KEY = ["unique_key"]
 

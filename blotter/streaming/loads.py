@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.times import parse_date
 from blotter.operators.joins import unseen_once
-from blotter.plans.loads.merging import RequestStates
-from blotter.plans.records import RESPONSE_KEY
+from blotter.plans.loads.merging import LatestStates, RequestStates
+from blotter.plans.quality.screening import OK, REJECTED_DOCUMENT_SCHEMA, check_documents
+from blotter.plans.records import OFFENCE_KEY, RESPONSE_KEY
+from blotter.scratch import checkpoint
 from blotter.sources.batches import BatchTable
-from blotter.sources.datasets import FIRE_CALLS, SERVICE_REQUESTS
+from blotter.sources.datasets import FIRE_CALLS, INCIDENT_DOCUMENTS, POLICE_INCIDENTS, SERVICE_REQUESTS
 from blotter.streaming.job import StreamJob
 
 
@@ -51,3 +53,23 @@ class RequestUpsert(StreamJob):
 
     def result(self) -> DataFrame:
         return self.states.read().drop("action")
+
+
+class IncidentLoad(StreamJob):
+    """Keeps each offence once, as its last delivered document has it. Unusable documents go to a quarantine."""
+
+    inputs = (INCIDENT_DOCUMENTS,)
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        schema = f"{POLICE_INCIDENTS.schema}, doc_id bigint"
+        self.offences = LatestStates(spark, f"{path}/offences", schema, OFFENCE_KEY, "doc_id")
+        self.quarantine = BatchTable(spark, f"{path}/quarantine", REJECTED_DOCUMENT_SCHEMA)
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        checked = checkpoint(check_documents(batch))
+        self.quarantine.write(number, checked.where(checked.verdict != OK))
+        self.offences.merge(checked.where(checked.verdict == OK), number)
+
+    def result(self) -> DataFrame:
+        return self.offences.read().drop("action")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans.records import RESPONSE_KEY
 from blotter.scratch import new_folder
-from blotter.streaming.loads import CallLoad, RequestUpsert
+from blotter.streaming.loads import CallLoad, IncidentLoad, RequestUpsert
 from blotter.streaming.matches import OffencesWithCalls
 from blotter.streaming.replay import replay
 from blotter.streaming.reports import CrimeShares, OpenRequests, TopCallType
@@ -19,6 +19,13 @@ def stream_load_fire_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offences that a stream of raw documents yields, each once and as last delivered."""
+    return replay(IncidentLoad(spark, new_folder(spark, "incident_load")), data_dir).select(
+        "offence_id", "doc_id", "incident_ts", "category", "descript", "address"
+    )
+
+
 def stream_upsert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's latest state, from a stream of versions that arrive in any order."""
     return replay(RequestUpsert(spark, new_folder(spark, "request_upsert")), data_dir).select(

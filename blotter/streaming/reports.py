@@ -7,7 +7,7 @@ from blotter.operators.shares import summed_counts, with_percentages
 from blotter.plans.crime.car_crime import monthly_shares
 from blotter.plans.fire.call_types import REPORT_SCHEMA, monthly_type_counts, top_types
 from blotter.plans.loads.merging import RequestStates
-from blotter.plans.quality.screening import OK, check_documents
+from blotter.plans.quality.screening import OK, REJECTED_DOCUMENT_SCHEMA, check_documents
 from blotter.plans.records import CAR_CRIME_PHRASES
 from blotter.scratch import checkpoint
 from blotter.sources.batches import BatchTable
@@ -38,7 +38,7 @@ class CrimeShares(LiveReport):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.quarantine = BatchTable(spark, f"{path}/quarantine", "doc_id bigint, verdict string, body string")
+        self.quarantine = BatchTable(spark, f"{path}/quarantine", REJECTED_DOCUMENT_SCHEMA)
 
     def process(self, batch: DataFrame, number: int) -> None:
         needed = ["doc_id", "verdict", "body", "incident_ts", "category", "descript"]

@@ -79,7 +79,7 @@ def test_an_empty_store_takes_every_dated_row(seeded_load):
 
 
 def test_a_look_back_takes_late_rows_once(seeded_load):
-    load = seeded_load(feeds.late_call_feed(look_back_days=3), **CALLS)
+    load = seeded_load(feeds.CALL_FEED.looking_back(days=3), **CALLS)
     assert [load.run().inserted_rows for _ in range(2)] == [3, 0]
     assert stored_numbers(load) == [1, 2, 3, 4, 5]
 

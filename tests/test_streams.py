@@ -13,7 +13,7 @@ from blotter.catalog import QUERIES, equivalent_sql
 from blotter.functions.times import HOUR
 from blotter.sources.datasets import FIRE_CALLS, INCIDENT_DOCUMENTS, POLICE_INCIDENTS, SERVICE_REQUESTS, Dataset
 from blotter.streaming.job import StreamJob
-from blotter.streaming.loads import CallLoad, RequestUpsert
+from blotter.streaming.loads import CallLoad, IncidentLoad, RequestUpsert
 from blotter.streaming.matches import OffencesWithCalls
 from blotter.streaming.reports import CrimeShares, OpenRequests, TopCallType
 from blotter.streaming.sessions import AddressSessions
@@ -23,6 +23,7 @@ from tests.failures import stopped_at
 
 JOBS = {
     "stream_load_fire_calls": CallLoad,
+    "stream_load_incidents": IncidentLoad,
     "stream_upsert_requests": RequestUpsert,
     "stream_document_crime_shares": CrimeShares,
     "stream_top_call_type": TopCallType,
