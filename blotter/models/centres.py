@@ -34,7 +34,7 @@ def place_centres(rows: DataFrame, k: int) -> DataFrame:
     """
     positions, totals = store_with_totals(rows.groupBy(*AXES).count(), positions=F.count("*"))
     if totals["positions"] <= k:
-        centres = sorted(map(tuple, positions.select(*AXES).take(k)))
+        centres = _first_points(positions, k)
     else:
         centres = _refine(positions, _first_centres(positions, k), k)
     return _clusters(positions, centres).drop("mean")
@@ -47,6 +47,8 @@ def _first_centres(positions: DataFrame, k: int) -> list[Point]:
     """
     by_cell = positions.groupBy(*[F.round(axis, CELL_DECIMALS).alias(axis) for axis in AXES])
     cells, totals = store_with_totals(by_cell.agg(F.sum("count").alias("count")), cells=F.count("*"))
+    if totals["cells"] <= k:
+        return _first_points(cells, k)
     laid_out = cells.repartition(math.ceil(totals["cells"] / CELLS_PER_PARTITION), *AXES).sortWithinPartitions(*AXES)
     points = checkpoint(laid_out.select(array_to_vector(F.array(*AXES)).alias("features"), "count"))
     model = KMeans(k=max(k, 2), seed=SEED, weightCol="count", tol=1e-6, maxIter=30).fit(points)
@@ -60,8 +62,7 @@ def _refine(positions: DataFrame, centres: list[Point], k: int) -> list[Point]:
         centres = sorted((cluster.latitude, cluster.longitude) for cluster in clusters)
         if len(clusters) < k:
             cost = _nearest(centres)["distance"] * F.col("count")
-            worst_served = positions.orderBy(cost.desc(), *AXES).select(*AXES).take(k - len(clusters))
-            centres = sorted([*centres, *map(tuple, worst_served)])
+            centres = sorted(centres + _first_points(positions.orderBy(cost.desc(), *AXES), k - len(clusters)))
             continue
         gain = sum(c.members * math.dist((c.latitude, c.longitude), _rounded(c.mean)) ** 2 for c in clusters)
         if gain <= TOLERANCE * sum(cluster.squared_distance for cluster in clusters):
@@ -93,5 +94,9 @@ def _nearest(centres: list[Point]) -> Column:
     return F.array_min(F.transform(literal, measure))
 
 
+def _first_points(positions: DataFrame, count: int) -> list[Point]:
+    return sorted(map(tuple, positions.select(*AXES).take(count)))
+
+
 def _rounded(point: Sequence[float]) -> Point:
     return round(float(point[0]), DECIMALS), round(float(point[1]), DECIMALS)

@@ -2,20 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.versions import first_row
 
-BROADCAST_BYTES = 32 * 1024 * 1024
-# What a row and each of its fields take in a broadcast hash table, apart from their text.
-_BYTES_PER_ROW = 64
-_BYTES_PER_FIELD = 16
-
-
-def fits_broadcast(row_count: int, fields: int, text_bytes: int = 0) -> bool:
-    """Whether counted rows are small enough to send to every executor."""
-    return row_count * (_BYTES_PER_ROW + fields * _BYTES_PER_FIELD) + text_bytes <= BROADCAST_BYTES
+# The most key hashes that are sent to every executor. Their hash table takes less than 64 MB.
+BROADCAST_KEYS = 1_000_000
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,30 +33,26 @@ class Footprint:
 
     def __init__(self, batch: DataFrame, keys: Sequence[str], along: str):
         types = dict(batch.dtypes)
-        text_bytes = sum((F.octet_length(key) for key in keys if types[key] == "string"), F.lit(0))
-        row_count, size, *ends = batch.agg(
-            F.count("*"), F.sum(text_bytes), F.min(along).cast("string"), F.max(along).cast("string")
-        ).first()
-        self.keys = batch.select(*keys)
-        self.is_small = fits_broadcast(row_count, len(keys), size or 0)
+        row_count, *ends = batch.agg(F.count("*"), F.min(along).cast("string"), F.max(along).cast("string")).first()
         self.low, self.high = (F.lit(end).cast(types[along]) for end in ends)
-
-    def spans(self, column: str) -> Column:
-        return F.col(column).between(self.low, self.high)
+        self._hash = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
+        self._touched = batch.select(self._hash.alias("_touched")) if row_count <= BROADCAST_KEYS else None
 
     def candidates(self, history: DataFrame) -> DataFrame:
         """At least those rows of `history` that have one of the keys.
 
-        A small batch narrows the history down without a shuffle. A large one leaves that to the
-        caller's own join.
+        A small batch narrows the history down without a shuffle, by the hashes of its keys. A large
+        one leaves that to the caller's own join.
         """
-        return history.join(F.broadcast(self.keys), self.keys.columns, "left_semi") if self.is_small else history
+        if self._touched is None:
+            return history
+        return history.join(F.broadcast(self._touched), self._hash == F.col("_touched"), "left_semi")
 
 
 def near(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The part of `history` in which the keys of `batch` can be. The first key should grow with time."""
     footprint = Footprint(batch, keys, along=keys[0])
-    return footprint.candidates(history.where(footprint.spans(keys[0])))
+    return footprint.candidates(history.where(F.col(keys[0]).between(footprint.low, footprint.high)))
 
 
 def unseen(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:

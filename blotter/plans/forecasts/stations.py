@@ -37,7 +37,7 @@ def series_with_changes(calls: DataFrame) -> DataFrame:
 
 
 def autocorrelations(calls: DataFrame, max_lag: int = 12) -> DataFrame:
-    """The autocorrelation of each station's monthly changes, to judge model order and seasonality."""
+    """The autocorrelation of each station's monthly changes, as a guide to model order and seasonality."""
     return change_autocorrelation(station_series(calls), STATION, max_lag)
 
 

@@ -67,7 +67,8 @@ class BatchTable:
         if folders.exists(self.spark, f"{self.folder(number)}/_SUCCESS"):
             return 0
         if self.schema:
-            rows = rows.select([F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)])
+            fields = StructType.fromDDL(self.schema)
+            rows = rows.selectExpr(*[f"cast(`{field.name}` as {field.dataType.simpleString()})" for field in fields])
         return Table(self.folder(number)).replace(rows)
 
     def append(self, rows: DataFrame) -> int:

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,9 @@ from blotter.session import changed_settings
 from blotter.sources import folders
 from blotter.sources.datasets import Dataset
 
+# Jobs start one at a time, so that none takes over or restores the settings of another.
+_starting = Lock()
+
 
 class StreamJob(ABC):
     """A job that reads the Parquet files arriving in an inbox, and keeps tables under `path`.
@@ -62,7 +66,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         # A stream keeps a copy of the session's settings as they are at its start.
-        with changed_settings(self.spark, self.settings):
+        with _starting, changed_settings(self.spark, self.settings):
             return writer.start()
 
     def catch_up(self, inbox: str) -> None:

@@ -1,11 +1,17 @@
 """Waiting posts and the two predictive models: their defining properties and their held-out accuracy."""
 
+from datetime import date
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.models.centres import place_centres
 from blotter.models.regression import CategoricalRegression
 from blotter.models.survival import survival_curves
+from blotter.plans.fire.ambulances import transport_probabilities
+from blotter.plans.requests.handling import closing_time_predictions
+from blotter.sources.datasets import FIRE_CALLS, SERVICE_REQUESTS
 from tests.comparison import assert_same_rows, sql_rows
 
 on_all_tables = pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
@@ -40,6 +46,11 @@ def test_centres_do_not_depend_on_order_or_partitioning(frame):
     assert_same_rows(first, place_centres(frame(POSITION, points[::-1]).repartition(7), 5))
 
 
+def test_positions_within_one_map_cell_still_get_all_their_centres(frame):
+    centres = place_centres(frame(POSITION, [(1 + step * 1e-6, 2.0) for step in range(20)]), 4).collect()
+    assert len(centres) == 4 and sum(centre.members for centre in centres) == 20
+
+
 @on_all_tables
 @pytest.mark.parametrize("query", ["hospital_transport_classifier"])
 def test_transport_probabilities_are_as_good_as_each_call_types_share(result, query, tables, data_dirs):
@@ -85,6 +96,22 @@ def test_closing_times_beat_each_categorys_typical_time(result, query, tables, d
         assert error <= baseline_error
 
 
+@pytest.mark.parametrize(
+    "model, dataset, outcome, is_later",
+    [
+        (transport_probabilities, FIRE_CALLS, "hospital_timestamp", "year(received_timestamp) >= 2019"),
+        (closing_time_predictions, SERVICE_REQUESTS, "closed_date", "year(closed_date) >= 2019"),
+    ],
+)
+def test_predictions_do_not_depend_on_later_outcomes(spark, data_dirs, model, dataset, outcome, is_later):
+    def predictions(rows) -> dict:
+        return {tuple(key): predicted for *key, _, predicted in model(rows, date(2019, 1, 1)).collect()}
+
+    known = dataset.load(spark, data_dirs["awkward"])
+    hidden = known.withColumn(outcome, F.expr(f"if({is_later}, null, {outcome})"))
+    assert predictions(hidden) == pytest.approx(predictions(known))
+
+
 def test_regression_learns_null_as_a_value_and_gives_unseen_ones_the_middle(frame):
     model = CategoricalRegression(main=["kind"], context=[])
     training = frame("kind string, hours double", [("slow", 10.0), (None, 2.0)] * 500)

@@ -44,7 +44,7 @@ def hot_key_is_busy(monkeypatch):
 @pytest.fixture(params=["broadcast", "shuffle"])
 def either_join(request, monkeypatch, configure):
     if request.param == "shuffle":
-        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
         configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
@@ -159,13 +159,6 @@ def test_unseen_rows(frame, either_join):
     assert_same_rows(joins.unseen_once(*tables, keys).select("key", "at", "id"), set(batch) - history)
 
 
-def test_long_keys_count_against_the_broadcast_limit(frame, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
-    short, long = (frame(EVENT, [("x" * length, None, 1)]) for length in (10, 1000))
-    assert joins.Footprint(short, ["key"], "id").is_small
-    assert not joins.Footprint(long, ["key"], "id").is_small
-
-
 @pytest.mark.parametrize("cap, cutoff", [(1, 1), (2, 2), (3, 2), (4, 3), (99, 3)])
 def test_the_cutoff_is_the_time_of_the_row_at_the_cap(frame, cap, cutoff):
     assert cutoff_for(frame("day int", [(3,), (2,), (1,), (2,)]), F.col("day"), cap) == cutoff

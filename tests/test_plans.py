@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.catalog import QUERIES
-from blotter.operators.joins import attach
+from blotter.operators import joins
 from blotter.plans.fire.call_types import monthly_type_counts
 from blotter.plans.loads import feeds
 from blotter.sources.datasets import FIRE_CALLS
@@ -66,6 +66,14 @@ def test_without_busy_keys_the_split_plan_costs_nothing(plan, query, shuffles):
     assert nodes(text, "Exchange") == shuffles and "Join" not in text
 
 
+@pytest.mark.parametrize("batch_rows, broadcasts", [(10, 1), (11, 0)])
+def test_a_batch_is_broadcast_only_up_to_the_limit(spark, plan, monkeypatch, batch_rows, broadcasts):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 10)
+    candidates = joins.near(spark.range(100), spark.range(batch_rows), ["id"])
+    assert nodes(plan(candidates), "BroadcastExchange") == broadcasts
+    assert candidates.count() == batch_rows
+
+
 def test_a_hot_key_is_split_between_tasks_when_its_totals_are_attached(spark, plan, configure):
     configure(
         {
@@ -76,6 +84,6 @@ def test_a_hot_key_is_split_between_tasks_when_its_totals_are_attached(spark, pl
         }
     )
     rows = spark.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 != 0, F.col("id")))
-    joined = attach(rows, rows.groupBy("key").count(), ["key"])
+    joined = joins.attach(rows, rows.groupBy("key").count(), ["key"])
     assert joined.toArrow().num_rows == 60_000
     assert "skew=true" in plan(joined)

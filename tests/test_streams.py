@@ -129,6 +129,13 @@ def test_unusable_records_go_to_a_quarantine(spark, deliver, tmp_path):
     assert calls.result().isEmpty() and shares.result().isEmpty()
 
 
+def test_a_job_sizes_its_own_state_and_leaves_the_session_as_it_was(spark, deliver, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "50"})
+    deliver(TopCallType(spark, str(tmp_path)), FIRE_CALLS, {"call_date": "2020-01-01"})
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+
+
 def test_a_file_that_was_written_years_ago_is_still_taken(spark, frame, deliver, tmp_path):
     job, row = TopCallType(spark, str(tmp_path)), {"call_date": "2020-01-01", "call_type": "Alarm"}
     deliver(job, FIRE_CALLS, row)
