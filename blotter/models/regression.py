@@ -26,7 +26,7 @@ class CategoricalRegression:
 
     Every row trains the model, but rows are counted per combination of features first, so the
     optimiser's passes read only the combinations. The model has room for `effects` values; if there
-    are more, the rarest are treated like unseen ones, and have no effect of their own.
+    are more, the rarest context values are the first to be treated like unseen ones.
     """
 
     main: Sequence[str]
@@ -70,8 +70,10 @@ class CategoricalRegression:
     def _encoder(self, cells: DataFrame) -> PipelineModel:
         """Turns terms into a vector in which each is scaled by the prior deviation of its effect."""
         counts = cells.select(F.explode("terms").alias("term"), "count").groupBy("term").agg(F.sum("count").alias("n"))
-        terms = [row.term for row in counts.orderBy(F.desc("n"), "term").take(self.effects)]
-        deviations = [1.0 if term.partition("=")[0] in self.main else self.context_deviation for term in terms]
+        is_main = F.substring_index("term", "=", 1).isin(*self.main)
+        kept = counts.withColumn("is_main", is_main).orderBy(F.desc("is_main"), F.desc("n"), "term").take(self.effects)
+        terms = [row.term for row in kept]
+        deviations = [1.0 if row.is_main else self.context_deviation for row in kept]
         return PipelineModel(
             [
                 CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="indicators"),

@@ -42,6 +42,10 @@ class LatestStates:
         )
         return self.table.merge(number, changes)
 
+    def changed_by(self, number: int) -> DataFrame:
+        """The rows that merge `number` wrote."""
+        return self.table.changes.read([number])
+
     def read(self) -> DataFrame:
         return self.table.read()
 

@@ -8,9 +8,9 @@ from blotter.plans.crime.car_crime import monthly_shares
 from blotter.plans.fire.call_types import REPORT_SCHEMA, monthly_type_counts, top_types
 from blotter.plans.loads.merging import RequestStates
 from blotter.plans.quality.screening import OK, REJECTED_DOCUMENT_SCHEMA, check_documents
-from blotter.plans.records import CAR_CRIME_PHRASES
+from blotter.plans.records import CAR_CRIME_PHRASES, REQUEST_KEY
 from blotter.scratch import checkpoint
-from blotter.sources.batches import BatchTable
+from blotter.sources.batches import BatchTable, KeyedTable
 from blotter.sources.datasets import FIRE_CALLS, INCIDENT_DOCUMENTS, SERVICE_REQUESTS
 from blotter.streaming.job import StreamJob
 
@@ -71,7 +71,11 @@ class TopCallType(LiveReport):
 
 
 class OpenRequests(LiveReport):
-    """Open requests per agency and category, counted from a narrow table of every request's latest state."""
+    """Open requests per agency and category.
+
+    A narrow table of every request's latest state tells which versions are news. The open requests
+    are kept apart as well, so a recount reads only those, however long the history grows.
+    """
 
     inputs = (SERVICE_REQUESTS.only("unique_key", "updated_date", "closed_date", "agency_name", "category"),)
     report_schema = "agency_name string, category string, open_requests bigint, oldest_update timestamp_ntz"
@@ -80,6 +84,7 @@ class OpenRequests(LiveReport):
         super().__init__(spark, path)
         state = "unique_key bigint, updated_date timestamp_ntz, agency_name string, category string, is_open boolean"
         self.states = RequestStates(spark, f"{path}/states", state)
+        self.open = KeyedTable(spark, f"{path}/open", state, REQUEST_KEY)
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         is_open = F.col("closed_date").isNull().alias("is_open")
@@ -87,6 +92,8 @@ class OpenRequests(LiveReport):
 
     def process(self, batch: DataFrame, number: int) -> None:
         self.states.merge(batch, number)
-        groups = self.states.read().where("is_open").groupBy("agency_name", "category")
+        news = self.states.changed_by(number).where("is_open or action = 'updated'")
+        self.open.merge(number, news.withColumn("removed", ~F.col("is_open")))
+        groups = self.open.read().groupBy("agency_name", "category")
         counts = groups.agg(F.count("*").alias("open_requests"), F.min("updated_date").alias("oldest_update"))
         self.editions.write(number, counts)
