@@ -1,5 +1,5 @@
 """DataFrame operators that know nothing about any one dataset.
 
 All of them assume that one key may hold a large part of the rows: they aggregate or limit before
-they shuffle, and cut a busy key's history into days before they sort it.
+they shuffle, and cut a busy key's history into stretches of time before they sort it.
 """

@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.times import epoch_micros
 from blotter.operators.sketches import frequent_items
 
 # A key is busy if it holds both this share and this number of rows, so there are about 2,000 such keys at most.
 BUSY_SHARE = 0.0005
 BUSY_ROWS = 20_000
+SLICES_PER_CORE = 8
 
 
 def is_busy(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -21,3 +24,16 @@ def is_busy(rows: DataFrame, keys: Sequence[str]) -> Column:
     key = F.xxhash64(*keys)
     frequent = frequent_items(rows.select(key.alias("key")), [], "key", BUSY_SHARE)
     return key.isin([row.key for row in frequent.where(F.col("estimated_rows") >= BUSY_ROWS).collect()])
+
+
+def with_time_slice(rows: DataFrame, time: str) -> DataFrame:
+    """Add `slice`, which numbers consecutive stretches of `time` that hold about equally many rows.
+
+    Unlike days, these also divide a burst of rows that all come within moments. It costs one pass over `rows`.
+    """
+    if rows.isEmpty():
+        return rows.withColumn("slice", F.lit(0.0))
+    slices = SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    cutter = QuantileDiscretizer(numBuckets=slices, relativeError=0.25 / slices, inputCol="_micros", outputCol="slice")
+    timed = rows.withColumn("_micros", epoch_micros(time).cast("double"))
+    return cutter.fit(timed).transform(timed).drop("_micros")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import ColumnOrName
-from blotter.functions.times import day_of
-from blotter.operators.skew import is_busy
+from blotter.operators.skew import is_busy, with_time_slice
 
 
 def first_row(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
@@ -53,7 +52,7 @@ def unchanged_periods(rows: DataFrame, key: str, time: str, values: Sequence[str
     busy = is_busy(rows, [key])
     states = rows.select(key, F.col(time).alias("valid_from"), F.struct(*values).alias("state"), precedence)
     quiet = _periods_at_once(states.where(~busy), key, precedence)
-    return quiet.unionByName(_periods_by_day(latest_version(states.where(busy), [key, "valid_from"], precedence), key))
+    return quiet.unionByName(_periods_by_slice(states.where(busy), key, precedence))
 
 
 def _periods_at_once(states: DataFrame, key: str, precedence: str) -> DataFrame:
@@ -72,40 +71,40 @@ def _periods_at_once(states: DataFrame, key: str, precedence: str) -> DataFrame:
     )
 
 
-def _periods_by_day(states: DataFrame, key: str) -> DataFrame:
-    """Versions are compared within their day, and the days of a key are linked through one summary row each."""
-    in_day = Window.partitionBy(key, "day").orderBy("valid_from")
-    dated = states.withColumn("day", day_of("valid_from"))
-    compared = dated.withColumn("differs", F.col("state") != F.lag("state").over(in_day))
-    starts = compared.join(_link_days(compared, key), [key, "day"]).where(F.coalesce("differs", "first_differs"))
+def _periods_by_slice(states: DataFrame, key: str, precedence: str) -> DataFrame:
+    """Versions are compared within slices of time, and a key's slices are linked through one summary row each."""
+    versions = latest_version(with_time_slice(states, "valid_from"), [key, "valid_from"], precedence)
+    in_slice = Window.partitionBy(key, "slice").orderBy("valid_from")
+    compared = versions.withColumn("differs", F.col("state") != F.lag("state").over(in_slice))
+    starts = compared.join(_link_slices(compared, key), [key, "slice"]).where(F.coalesce("differs", "first_differs"))
     return starts.select(
         key,
-        (F.col("periods_before") + F.row_number().over(in_day)).cast("int").alias("period"),
+        (F.col("periods_before") + F.row_number().over(in_slice)).cast("int").alias("period"),
         "state.*",
         "valid_from",
-        F.coalesce(F.lead("valid_from").over(in_day), "next_start").alias("valid_to"),
+        F.coalesce(F.lead("valid_from").over(in_slice), "next_start").alias("valid_to"),
     )
 
 
-def _link_days(compared: DataFrame, key: str) -> DataFrame:
-    """What each day of a key needs to know about the key's other days."""
-    days = compared.groupBy(key, "day").agg(
+def _link_slices(compared: DataFrame, key: str) -> DataFrame:
+    """What each slice of a key needs to know about the key's other slices."""
+    slices = compared.groupBy(key, "slice").agg(
         F.min("valid_from").alias("first_time"),
         F.min_by("state", "valid_from").alias("first_state"),
         F.max_by("state", "valid_from").alias("last_state"),
         F.count_if("differs").alias("changes"),
         F.min(F.when(F.col("differs"), F.col("valid_from"))).alias("first_change"),
     )
-    forward = Window.partitionBy(key).orderBy("day")
-    earlier_days = forward.rowsBetween(Window.unboundedPreceding, -1)
-    later_days = Window.partitionBy(key).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("first_differs", ~F.col("first_state").eqNullSafe(F.lag("last_state").over(forward)))
+    forward = Window.partitionBy(key).orderBy("slice")
+    earlier_slices = forward.rowsBetween(Window.unboundedPreceding, -1)
+    later_slices = Window.partitionBy(key).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("first_differs", ~F.col("first_state").eqNullSafe(F.lag("last_state").over(forward)))
     periods = F.col("changes") + F.col("first_differs").cast("int")
     first_start = F.when(F.col("first_differs"), F.col("first_time")).otherwise(F.col("first_change"))
-    return days.select(
+    return slices.select(
         key,
-        "day",
+        "slice",
         "first_differs",
-        F.coalesce(F.sum(periods).over(earlier_days), F.lit(0)).alias("periods_before"),
-        F.min(first_start).over(later_days).alias("next_start"),
+        F.coalesce(F.sum(periods).over(earlier_slices), F.lit(0)).alias("periods_before"),
+        F.min(first_start).over(later_slices).alias("next_start"),
     )

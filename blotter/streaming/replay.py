@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from blotter.functions.numbers import floor_divide
 from blotter.scratch import new_folder
 from blotter.sources import folders
+from blotter.sources.tables import Table
 from blotter.streaming.job import StreamJob
 
+# A delivery may have fewer files than there are cores, which can share a file only by its row groups.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 1024 * 1024)}
+
 
 def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Hand all rows of the job's inputs to it, unchanged, in several deliveries; return its result.
@@ -19,7 +23,7 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
     outbox, inbox = f"{folder}/outbox", f"{folder}/inbox"
     for dataset in job.inputs:
         rows = _numbered_deliveries(dataset.load(spark, data_dir), deliveries)
-        dataset.table(outbox).append(rows, partition_by=["delivery"])
+        Table(dataset.table(outbox).path, options=_SMALL_ROW_GROUPS).append(rows, partition_by=["delivery"])
     for number in range(deliveries):
         for dataset in job.inputs:
             waiting, delivered = (f"{dataset.table(box).path}/delivery={number}" for box in (outbox, inbox))

@@ -53,6 +53,12 @@ def test_a_busy_key_is_found_among_many_quiet_ones(spark):
     assert_same_rows(rows.where(skew.is_busy(rows, ["key"])).groupBy("key").count(), [(None, 50_000)])
 
 
+def test_time_slices_divide_a_burst_within_one_second(spark):
+    burst = spark.range(20_000).selectExpr("timestamp_ntz'2020-01-01' + id * interval 1 microsecond as at")
+    sizes = [row["count"] for row in skew.with_time_slice(burst, "at").groupBy("slice").count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 2_000
+
+
 def test_look_back(frame):
     probes, events = random_events(1, 200, ids=50), random_events(2, 300, ids=50)
     spans = {"hour": HOUR, "two_days": 2 * DAY}
