@@ -27,11 +27,13 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 class Footprint:
     """The keys that a batch touches, measured in one pass, to look them up in a much larger history.
 
-    `low` and `high` are the batch's range of the column `along`. They are literals, so a test
-    against them reaches the history's scan, which then skips the files of other periods.
+    `low` and `high` are the batch's range of the column `along`, by default the first key, which
+    should grow with time. They are literals, so a test against them reaches the history's scan,
+    which then skips the files of other periods.
     """
 
-    def __init__(self, batch: DataFrame, keys: Sequence[str], along: str):
+    def __init__(self, batch: DataFrame, keys: Sequence[str], along: str | None = None):
+        self._along = along = along or keys[0]
         types = dict(batch.dtypes)
         row_count, *ends = batch.agg(F.count("*"), F.min(along).cast("string"), F.max(along).cast("string")).first()
         self.low, self.high = (F.lit(end).cast(types[along]) for end in ends)
@@ -48,11 +50,13 @@ class Footprint:
             return history
         return history.join(F.broadcast(self._touched), self._hash == F.col("_touched"), "left_semi")
 
+    def candidates_in_range(self, history: DataFrame) -> DataFrame:
+        return self.candidates(history.where(F.col(self._along).between(self.low, self.high)))
+
 
 def near(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The part of `history` in which the keys of `batch` can be. The first key should grow with time."""
-    footprint = Footprint(batch, keys, along=keys[0])
-    return footprint.candidates(history.where(F.col(keys[0]).between(footprint.low, footprint.high)))
+    """The part of `history` in which the keys of `batch` can be."""
+    return Footprint(batch, keys).candidates_in_range(history)
 
 
 def unseen(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:

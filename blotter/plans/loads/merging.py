@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import near
+from blotter.operators.joins import Footprint
 from blotter.operators.versions import latest_version
 from blotter.plans.quality.audits import reconcile_calls
 from blotter.plans.records import REQUEST_KEY, RESPONSE_KEY
@@ -31,12 +31,12 @@ class LatestStates:
         A stream passes its batch's `number`, so that a batch which is delivered again is merged once.
         """
         number = number or self.table.next_number()
-        stored = self.table.read(before=number).select(*self.keys, F.col(self.version).alias("stored_version"))
+        stored = self.table.read(before=number, narrow=Footprint(versions, self.keys).candidates_in_range)
         stored_version = F.col("stored_version")
         action = F.when(stored_version.isNull(), "inserted").when(stored_version < F.col(self.version), "updated")
         changes = (
             latest_version(versions, self.keys, self.version)
-            .join(near(stored, versions, self.keys), self.keys, "left")
+            .join(stored.select(*self.keys, F.col(self.version).alias("stored_version")), self.keys, "left")
             .withColumn("action", action)
             .where("action is not null")
         )

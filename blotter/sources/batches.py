@@ -3,7 +3,7 @@
 Each table expects one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,8 @@ from blotter.operators.versions import latest_version
 from blotter.sources import folders
 from blotter.sources.tables import Table
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -105,13 +107,16 @@ class KeyedTable:
     def next_number(self) -> int:
         return max(self.snapshots.next_number(), self.changes.next_number())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before merge number `before`."""
+    def read(self, before: int | None = None, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """The current rows, or the rows as they stood before merge number `before`.
+
+        `narrow` picks rows by their keys alone. It is applied to the stored files, ahead of any shuffle.
+        """
         snapshot, recent = self._live_batches(before)
-        rows = self.snapshots.read(snapshot).drop("batch")
+        rows = narrow(self.snapshots.read(snapshot)).drop("batch")
         if not recent:
             return rows
-        changes = self.changes.read(recent)
+        changes = narrow(self.changes.read(recent))
         newest = latest_version(changes, self.keys, "batch") if len(recent) > 1 else changes
         untouched = rows.join(changes, self.keys, "left_anti")
         return newest.where(~F.col("removed")).select(rows.columns).unionByName(untouched)

@@ -44,7 +44,7 @@ class AddressSessions(StreamJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         self.sightings.write(number, batch.distinct())
-        parts = checkpoint(self._regroup(self.sightings.read([number]), self.sessions.read(before=number)))
+        parts = checkpoint(self._regroup(number))
         absorbed = parts.where("not is_new and started != merged_start").select(*SESSION, F.lit(True).alias("removed"))
         changed = self._count_calls(parts).withColumn("removed", F.lit(False))
         self.sessions.merge(number, union_all(changed, absorbed))
@@ -52,13 +52,15 @@ class AddressSessions(StreamJob):
     def result(self) -> DataFrame:
         return self.sessions.read()
 
-    def _regroup(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    def _regroup(self, number: int) -> DataFrame:
         """The new bursts and the stored sessions that they touch, each with the session it is now part of."""
+        arrived = self.sightings.read([number])
         footprint = Footprint(arrived, ["address"], along="received")
+        stored = self.sessions.read(before=number, narrow=footprint.candidates)
         in_reach = (F.col("ended") >= footprint.low - self.gap) & (F.col("started") <= footprint.high + self.gap)
         spans = union_all(
             bursts(arrived, ["address"], "received", self.gap).withColumn("is_new", F.lit(True)),
-            footprint.candidates(stored.where(in_reach).drop("calls")).withColumn("is_new", F.lit(False)),
+            stored.where(in_reach).drop("calls").withColumn("is_new", F.lit(False)),
         )
         session = Window.partitionBy("address", "session")
         merged = {

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import near, unseen_once
+from blotter.operators.joins import Footprint, unseen_once
 from blotter.operators.unions import union_all
 from blotter.sources.batches import BatchTable, KeyedTable
 from blotter.sources.datasets import FIRE_CALLS
@@ -38,7 +38,7 @@ class DispatchWindows(StreamJob):
         self.dispatches.write(number, unseen_once(batch, self.dispatches.read(), DISPATCH))
         window_start = F.window("dispatch_timestamp", self.length, self.slide)["start"].alias("window_start")
         hits = self.dispatches.read([number]).select(window_start, "station_area", F.lit(1).alias("added"))
-        stored = near(self.windows.read(before=number), hits, WINDOW)
+        stored = self.windows.read(before=number, narrow=Footprint(hits, WINDOW).candidates_in_range)
         totals = union_all(stored, hits).groupBy(WINDOW).agg(
             F.count("added").alias("added"), F.sum(F.coalesce("dispatches", "added")).alias("dispatches")
         )

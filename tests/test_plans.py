@@ -9,6 +9,7 @@ from blotter.catalog import QUERIES
 from blotter.operators import joins
 from blotter.plans.fire.call_types import monthly_type_counts
 from blotter.plans.loads import feeds
+from blotter.sources.batches import KeyedTable
 from blotter.sources.datasets import FIRE_CALLS
 
 
@@ -74,6 +75,16 @@ def test_a_batch_is_broadcast_only_up_to_the_limit(spark, plan, monkeypatch, bat
     assert candidates.count() == batch_rows
 
 
+def test_a_keyed_table_is_narrowed_down_before_its_changes_are_shuffled(spark, plan, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    for number in (1, 2):
+        table.merge(number, spark.range(100))
+    found = table.read(narrow=joins.Footprint(spark.range(0, 100, 50), ["id"]).candidates_in_range)
+    from_the_top = plan(found)
+    assert from_the_top.index("- Exchange") < from_the_top.index("LeftSemi")
+    assert found.count() == 2
+
+
 def test_a_hot_key_is_split_between_tasks_when_its_totals_are_attached(spark, plan, configure):
     configure(
         {
