@@ -13,6 +13,7 @@ from blotter.sources.tables import Table
 
 def rewrite_latest_responses(spark: SparkSession, source: Table, target: Table) -> DataFrame:
     """Write each response once to `target`, with the `versions` and `input_rows` it stands for; read it back."""
+    target.require_apart_from(source)
     cleaned = latest_with_counts(FIRE_CALLS.read(spark, source), RESPONSE_KEY, "updated_timestamp")
     target.replace(cleaned)
     return target.read(spark, cleaned.schema)

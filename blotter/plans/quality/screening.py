@@ -73,9 +73,11 @@ def store_by_outcome(checked: DataFrame, target: Table) -> DataFrame:
 
 def screen_documents(spark: SparkSession, source: Table, target: Table) -> DataFrame:
     """Read incident documents into a typed table and a quarantine."""
+    target.require_apart_from(source)
     return store_by_outcome(check_documents(INCIDENT_DOCUMENTS.read(spark, source)), target)
 
 
 def screen_calls(spark: SparkSession, source: Table, target: Table) -> DataFrame:
     """Split fire calls into rows with trustworthy dates and a quarantine."""
+    target.require_apart_from(source)
     return store_by_outcome(check_calls(FIRE_CALLS.read(spark, source)), target)

@@ -58,7 +58,8 @@ class Dataset:
     def conform(self, rows: DataFrame, from_text: bool = False) -> DataFrame:
         """Select the dataset's columns in their declared types; raise `SchemaError` if any is unfit.
 
-        With `from_text`, any column may arrive as a string, as those of a CSV file do.
+        With `from_text`, any column may arrive as a string, as those of a CSV file do; text that
+        is no value of the column's type becomes null.
         """
         needed, found = self.types(), dict(rows.dtypes)
         always_fit = {"string"} if from_text else set()
@@ -77,7 +78,7 @@ def _converted(name: str, found: str, declared: str) -> str:
         return name
     # A plain cast would give an instant's time in the session's zone instead of UTC.
     in_utc = f"timestampadd(microsecond, unix_micros({name}), timestamp_ntz'1970-01-01 00:00:00')"
-    return f"cast({in_utc if found == 'timestamp' else name} as {declared}) as {name}"
+    return f"try_cast({in_utc if found == 'timestamp' else name} as {declared}) as {name}"
 
 
 _PLACE = "address string, neighborhood string, latitude double, longitude double"

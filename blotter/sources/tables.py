@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from posixpath import normpath
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ class Table:
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         return spark.read.load(self.path, self.format, schema, **self.options)
 
+    def require_apart_from(self, source: "Table") -> None:
+        """Refuse to be the target of a job that reads this very table, which a write would empty first."""
+        if self == source or (self.path and source.path and normpath(self.path) == normpath(source.path)):
+            raise ValueError("Source and target must be different tables.")
+
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Add `rows` and return their number."""
         return self._write(rows, "append", partition_by)

@@ -7,7 +7,8 @@ import pytest
 from blotter.plans.crime import car_crime
 from blotter.plans.fire.call_types import RefreshedReport
 from blotter.plans.forecasts.transports import run_transport_forecast
-from blotter.plans.quality.screening import screen_calls
+from blotter.plans.loads.upkeep import rewrite_latest_responses
+from blotter.plans.quality.screening import screen_calls, screen_documents
 from blotter.plans.requests.categories import snapshot_category_report
 from blotter.plans.weekly.run import run_weekly_reports, weekly_jobs
 from blotter.sources.datasets import FIRE_CALLS, POLICE_INCIDENTS, WAREHOUSE_REQUESTS, SchemaError
@@ -37,6 +38,12 @@ def test_an_unfit_source_is_refused_before_anything_is_written(spark, tmp_path,
     assert not (tmp_path / "target").exists()
 
 
+@pytest.mark.parametrize("job", [rewrite_latest_responses, screen_calls, screen_documents])
+def test_a_table_is_not_rewritten_onto_itself(spark, tmp_path, job):
+    with pytest.raises(ValueError, match="different tables"):
+        job(spark, Table(str(tmp_path)), Table(f"{tmp_path}/"))
+
+
 def test_a_failed_weekly_job_holds_back_the_later_ones_until_the_next_attempt(spark, data_dirs, tmp_path):
     data_dir, broken_dir, output = data_dirs["awkward"], str(tmp_path / "broken"), tmp_path / "reports"
     POLICE_INCIDENTS.table(broken_dir).replace(POLICE_INCIDENTS.load(spark, data_dir))

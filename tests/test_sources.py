@@ -32,6 +32,11 @@ def test_narrower_types_are_widened_and_instants_are_read_as_utc(frame):
     assert_same_rows(NOTES.conform(rows), [(1, "2016-03-13", AT)])
 
 
+def test_text_that_is_no_value_of_its_column_becomes_null(frame):
+    rows = frame("id string, note string, at string", [("1", "a", "unknown")])
+    assert_same_rows(NOTES.conform(rows, from_text=True), [(1, "a", None)])
+
+
 def test_all_unfit_columns_are_named_at_once(frame):
     with pytest.raises(SchemaError, match="id should be bigint but is string; at should be .* but is missing"):
         NOTES.conform(frame("id string, note string", []))

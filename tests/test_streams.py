@@ -129,6 +129,19 @@ def test_unusable_records_go_to_a_quarantine(spark, deliver, tmp_path):
     assert calls.result().isEmpty() and shares.result().isEmpty()
 
 
+def test_a_continuous_job_takes_files_as_they_arrive(spark, frame, tmp_path):
+    job = RequestUpsert(spark, str(tmp_path))
+    running = job.start(str(tmp_path / "inbox"), every="100 milliseconds")
+    try:
+        for key in (1, 2):
+            rows = frame(SERVICE_REQUESTS.schema, [{"unique_key": key, "updated_date": MIDNIGHT}])
+            SERVICE_REQUESTS.table(str(tmp_path / "inbox")).append(rows)
+            running.processAllAvailable()
+            assert job.result().count() == key
+    finally:
+        running.stop()
+
+
 def test_a_job_sizes_its_own_state_and_leaves_the_session_as_it_was(spark, deliver, configure, tmp_path):
     configure({"spark.sql.shuffle.partitions": "50"})
     deliver(TopCallType(spark, str(tmp_path)), FIRE_CALLS, {"call_date": "2020-01-01"})
