@@ -16,9 +16,6 @@ from tests.awkward_tables import AwkwardCity, write_tables
 def spark():
     settings = {
         "spark.driver.memory": "6g",
-        # The tables are tiny, so compiling takes longer than running.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the time zone, so the tests run in one with daylight saving.
