@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import floor_divide
@@ -11,8 +11,9 @@ from blotter.functions.numbers import floor_divide
 LEVEL_QUARTERS = 4
 SEASON_YEARS = 8
 ERROR_QUARTERS = 8
-# The seasonal index starts from this many imagined events that show no season, which steadies thin series.
+# A month's season and the growth start from this many imagined events that show neither, which steadies thin series.
 SEASON_PRIOR_EVENTS = 20
+GROWTH_PRIOR_EVENTS = 1000
 # Added to a forecast where it stands for a variance, so that a forecast of zero still has an interval.
 LEAST_EXPECTED_EVENTS = 0.1
 
@@ -20,25 +21,29 @@ LEAST_EXPECTED_EVENTS = 0.1
 def rolling_forecasts(series: DataFrame, keys: Sequence[str], coverage: float = 0.8) -> DataFrame:
     """Add `forecast`, `lower` and `upper` to each month of a gap-free series, from before its quarter only.
 
-    The forecast is the level of the last year times a seasonal index: how the same month compared
-    with its level in earlier years, which also carries the usual growth. Errors are taken to be
-    Poisson-like, widened by as much as the model's own recent errors were wider than that.
+    The forecast is the level of the last year, times growth, times season. Growth is how the last
+    year's months compared with their own levels. Season is how the same month did so in earlier
+    years, relative to all months of those years, so growth that has ended is not carried on. Errors
+    are taken to be Poisson-like, widened by as much as the model's own recent errors were wider than that.
     """
     by_quarter = Window.partitionBy(*keys).orderBy(floor_divide("month", 3))
     last_year, recent = by_quarter.rangeBetween(-LEVEL_QUARTERS, -1), by_quarter.rangeBetween(-ERROR_QUARTERS, -1)
     same_months = Window.partitionBy(*keys, F.col("month") % 12).orderBy("month").rowsBetween(-SEASON_YEARS, -1)
     y, level, forecast = F.col("y"), F.col("_level"), F.col("forecast")
 
-    def with_prior(events: Column) -> Column:
-        return F.coalesce(F.sum(events).over(same_months), F.lit(0)) + SEASON_PRIOR_EVENTS
+    def ratio_to_level(months: WindowSpec, prior_events: int) -> Column:
+        actual, expected = F.sum(F.when(level.isNotNull(), y)).over(months), F.sum(level).over(months)
+        return F.coalesce((actual + prior_events) / (expected + prior_events), F.lit(1.0))
 
-    index = with_prior(F.when(level.isNotNull(), y)) / with_prior(level)
+    all_months = by_quarter.rangeBetween(-4 * SEASON_YEARS, -1)
+    season = ratio_to_level(same_months, SEASON_PRIOR_EVENTS) / ratio_to_level(all_months, 12 * SEASON_PRIOR_EVENTS)
+    growth = ratio_to_level(last_year, GROWTH_PRIOR_EVENTS)
     poisson_variance = forecast + LEAST_EXPECTED_EVENTS
     dispersion = F.try_divide(F.sum((y - forecast) ** 2).over(recent), F.sum(poisson_variance).over(recent))
     deviation = F.sqrt(F.greatest(dispersion, F.lit(1.0)) * poisson_variance)
     return (
         series.withColumn("_level", F.avg(y).over(last_year))
-        .withColumn("forecast", F.coalesce(level * index, F.lit(0.0)))
+        .withColumn("forecast", F.coalesce(level * growth * season, F.lit(0.0)))
         .withColumn("_margin", deviation * NormalDist().inv_cdf(0.5 + coverage / 2))
         .withColumn("lower", F.greatest(forecast - F.col("_margin"), F.lit(0.0)))
         .withColumn("upper", forecast + F.col("_margin"))

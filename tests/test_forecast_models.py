@@ -158,3 +158,10 @@ def test_a_quarters_forecast_ignores_that_quarter_and_all_later_ones(frame):
     forecasts = rolling_forecasts(frame(SERIES, as_rows(counts, [*counts[:39], *counts[39:] * 10])), ["key"])
     quarter = forecasts.where("month between 39 and 41").drop("y")
     assert_same_rows(quarter.where("key = 0").drop("key"), quarter.where("key = 1").drop("key"))
+
+
+def test_growth_is_forecast_while_it_lasts_and_not_after(frame):
+    months = np.arange(144)
+    growing, stalled = (50 * (100 + SEASON[months % 12]) * 1.01 ** np.minimum(months, end) for end in (144, 96))
+    forecasts = rolling_forecasts(frame(SERIES, as_rows(growing, stalled)), ["key"]).where("month >= 132").toPandas()
+    assert list(forecasts.forecast) == pytest.approx(list(forecasts.y), rel=0.02)
