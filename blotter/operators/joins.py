@@ -2,13 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.versions import first_row
+from blotter.scratch import store_with_totals
 
 # The most key hashes that are sent to every executor. Their hash table takes less than 64 MB.
 BROADCAST_KEYS = 1_000_000
+# The largest lookup table that is sent to every executor, and what a row costs in it besides its values.
+BROADCAST_BYTES = 32 * 2**20
+_ROW_OVERHEAD_BYTES = 32
+
+
+def lookup_table(rows: DataFrame, row_bytes: Column) -> DataFrame:
+    """Store `rows` as the lesser side of a join, marked for broadcast only if their measured size allows it."""
+    stored, totals = store_with_totals(rows, size=F.sum(row_bytes + _ROW_OVERHEAD_BYTES))
+    return F.broadcast(stored) if (totals["size"] or 0) <= BROADCAST_BYTES else stored
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -30,13 +30,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Write `rows` to the shared folder and read them back, as a table whose columns can be read one by one."""
+    path = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def store_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
-    """Write `rows` to the shared folder and read them back; evaluate the aggregates `totals` in the same pass.
+    """`store` the rows, and evaluate the aggregates `totals` in the same pass.
 
     Loops must use this instead of `checkpoint`. A written table has a true size, while a checkpoint
     inherits Spark's estimate, which every self-join squares until planning alone takes hours.
     """
-    spark, observation = rows.sparkSession, Observation()
-    path = new_folder(spark, "step")
-    rows.observe(observation, *[total.alias(name) for name, total in totals.items()]).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get
+    observation = Observation()
+    stored = store(rows.observe(observation, *[total.alias(name) for name, total in totals.items()]))
+    return stored, observation.get
