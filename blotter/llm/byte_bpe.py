@@ -8,11 +8,9 @@ can overload a task. Python only cuts texts into words and lists them.
 
 import base64
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import count, pairwise
-from pathlib import Path
+from collections.abc import Iterator
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,46 +22,12 @@ from blotter.functions import record
 from blotter.llm.batches import as_lists, slices
 from blotter.llm.documents import whole_text
 from blotter.llm.expressions import bind, constant
+from blotter.llm.merges import Vocabulary, fold_merges
 
-# The usual cut of a text into words for byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 32 * 2**20
-# Up to this many pieces, merging one pair per step is the cheaper way to the same result.
-_SHORT_WORD = 32
-_BUCKET_STRIDE = 1021
 _BLOCK = "words array<array<tinyint>>, documents array<struct<doc_id: bigint, words: array<int>>>"
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The bytes of each token, by id. A token's id is also the rank of the merge that makes it."""
-
-    pieces: tuple[bytes, ...]
-    pattern: str = SPLIT_PATTERN
-
-    @classmethod
-    def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        """Read a file whose lines each hold a token in Base64 and its rank."""
-        tokens = {int(rank): token for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
-        if sorted(tokens) != list(range(len(tokens))):
-            raise ValueError(f"The ranks in {path} must run from 0 without gaps.")
-        return cls(tuple(base64.b64decode(tokens[rank]) for rank in range(len(tokens))), pattern)
-
-    @cached_property
-    def ranks(self) -> Mapping[bytes, int]:
-        return {piece: rank for rank, piece in enumerate(self.pieces)}
-
-    def halves(self, rank: int) -> tuple[int, int]:
-        """The two tokens that the merge of this rank joins: what the earlier merges make of its bytes."""
-        parts = [bytes([byte]) for byte in self.pieces[rank]]
-        while len(parts) > 2:
-            best, at = min((self.ranks.get(left + right, rank), at) for at, (left, right) in enumerate(pairwise(parts)))
-            if best >= rank:
-                raise ValueError(f"Token {rank} is not the merge of two earlier ones, so this is no BPE vocabulary.")
-            parts[at : at + 2] = [self.pieces[best]]
-        return self.ranks[parts[0]], self.ranks[parts[1]]
-
-
 def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per input row, in the same order: `doc_id` and the token `ids` of its whole text.
 
@@ -80,7 +44,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOC
 
         return F.transform("documents", lambda document: record(doc_id=document.doc_id, ids=ids(document)))
 
-    return blocks.select(F.inline(bind(F.transform("words", lambda word: _fold_merges(word, vocabulary)), spell_out)))
+    return blocks.select(F.inline(bind(fold_merges(F.col("words"), vocabulary), spell_out)))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -99,60 +63,6 @@ def _concatenate(ids: Column, pieces: tuple[bytes, ...]) -> Column:
     return F.array_join(F.transform(ids, lambda number: table[number]), "").cast("binary")
 
 
-def _rank_map(vocabulary: Vocabulary) -> Column:
-    """The rank of each merge, as an array of small maps, because Spark searches a map entry by entry.
-
-    A pair's bucket and its left id determine its right id, so the left id is key enough.
-    """
-    size = len(vocabulary.pieces)
-    buckets = [{} for _ in range(size)]
-    for rank, piece in enumerate(vocabulary.pieces):
-        if len(piece) > 1:
-            left, right = vocabulary.halves(rank)
-            buckets[_bucket(left, right, size)][left] = rank
-    return constant(buckets, "array<map<string, int>>").cast("array<map<int, int>>")
-
-
-def _bucket(left: Column | int, right: Column | int, size: int) -> Column | int:
-    return (left * _BUCKET_STRIDE + right) % size
-
-
-def _fold_merges(word: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of an array of bytes. Each step applies the merge of the lowest rank, until none applies."""
-    rank_map, size = _rank_map(vocabulary), len(vocabulary.pieces)
-    byte_ids = constant([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<int>")
-
-    def merge_best(ids: Column, ranks: Column, best: Column) -> Column:
-        merged = F.when(best.isNull(), ids).when(F.size(ids) <= _SHORT_WORD, _merge_first(ids, ranks, best))
-        return record(ids=merged.otherwise(_merge_all(ids, ranks, best)), done=best.isNull())
-
-    def step(state: Column, _: Column) -> Column:
-        pair_ranks = F.transform(state.ids, lambda left, at: rank_map[_bucket(left, F.get(state.ids, at + 1), size)][left])
-        advanced = bind(pair_ranks, lambda ranks: bind(F.array_min(ranks), partial(merge_best, state.ids, ranks)))
-        return F.when(state.done, state).otherwise(advanced)
-
-    start = record(ids=F.transform(word, lambda byte: byte_ids[byte.bitwiseAND(255)]), done=F.lit(False))
-    return F.aggregate(word, start, step).ids
-
-
-def _merge_first(ids: Column, ranks: Column, best: Column) -> Column:
-    def around(at: Column) -> Column:
-        return F.concat(F.slice(ids, 1, at - 1), F.array(best), F.slice(ids, at + 2, F.size(ids)))
-
-    return bind(F.array_position(ranks, best).cast("int"), around)
-
-
-def _merge_all(ids: Column, ranks: Column, best: Column) -> Column:
-    """Merge every occurrence of the best pair, so that a long run of one character takes few steps.
-
-    Each piece is marked to be merged with the next (m), kept (k) or absorbed (a). Text is replaced from
-    left to right without overlap, which is also how overlapping pairs must be resolved.
-    """
-    wanted = F.array_join(F.transform(ranks, lambda rank: F.when(rank == best, "m").otherwise("k")), "")
-    marks = F.split(F.regexp_replace(wanted, "m.", "ma"), "")
-    return F.array_compact(F.zip_with(ids, marks, lambda own, mark: F.when(mark == "k", own).when(mark == "m", best)))
-
-
 def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
     """One row per block: its distinct words, and its documents with their words as places in that list."""
     split = regex.compile(pattern).findall

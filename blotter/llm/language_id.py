@@ -23,7 +23,7 @@ from blotter.llm.expressions import with_fields
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 4_000
-PRECISION = 0.99
+LEAST_SCORE = 0.8
 BUCKET_BITS = 16
 DIMENSIONS = 16
 LONGEST_SUBWORD = 4
@@ -92,7 +92,7 @@ class LanguageModel:
     output: np.ndarray
     temperature: float = 1.0
     short_text: float = 0.0
-    least_score: float = 0.0
+    least_score: float = LEAST_SCORE
 
     def probabilities(self, means: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
         return _softmax(means @ self.output / (self.temperature * np.sqrt(1 + self.short_text / sizes)))
@@ -126,12 +126,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def fit_language_model(
-    documents: DataFrame, sample_rows: int = SAMPLE_ROWS, precision: float = PRECISION, seed: int = 0
+    documents: DataFrame, sample_rows: int = SAMPLE_ROWS, least_score: float = LEAST_SCORE, seed: int = 0
 ) -> LanguageModel:
     """Learn `lang` from the `text` of at most `sample_rows` documents, about equally many of each language.
 
-    Rows with a null `lang` or without a letter teach nothing. The rejection threshold is the least score from which
-    on predictions for calibration texts of all lengths are right with the given `precision`.
+    Rows with a null `lang` or without a letter teach nothing. Scores are calibrated to be the chance of being right,
+    for texts of any length, and a prediction is rejected if that chance is below `least_score`.
     """
     subwords, random = Subwords(), np.random.default_rng(seed)
     sample = _sample(documents, subwords, sample_rows, seed)
@@ -142,8 +142,8 @@ def fit_language_model(
         for place, (buckets, counts) in enumerate(zip(own["buckets"], own["counts"]), 1):
             example = Example(number, buckets.values.to_numpy(), counts.values.to_numpy().cumsum())
             (training if place % _CALIBRATION_FOLDS else calibration).append(example)
-    model = LanguageModel(languages, subwords, *_train(training, len(languages), random))
-    return _calibrate(model, calibration, precision, random) if calibration else model
+    model = LanguageModel(languages, subwords, *_train(training, len(languages), random), least_score=least_score)
+    return _calibrate(model, calibration, random) if calibration else model
 
 
 def _sample(documents: DataFrame, subwords: Subwords, most: int, seed: int) -> pa.Table:
@@ -190,10 +190,8 @@ def _train(examples: Sequence[Example], languages: int, random: np.random.Genera
     return embeddings, output
 
 
-def _calibrate(
-    model: LanguageModel, examples: Sequence[Example], precision: float, random: np.random.Generator
-) -> LanguageModel:
-    """Choose the scaling under which unseen examples are likeliest, and then the rejection threshold."""
+def _calibrate(model: LanguageModel, examples: Sequence[Example], random: np.random.Generator) -> LanguageModel:
+    """Choose the scaling of the logits under which unseen examples of all lengths are likeliest."""
     chosen = [examples[number % len(examples)] for number in range(_CALIBRATION_DRAWS)]
     draws = [example.draw(random) for example in chosen]
     means = np.array([model.embeddings[buckets].mean(axis=0) for buckets in draws], float)
@@ -203,12 +201,7 @@ def _calibrate(
         return np.log(scaled.probabilities(means, sizes)[np.arange(len(truth)), truth] + 1e-12).sum()
 
     grid = product(np.geomspace(1 / 32, 8, 17), (0, 8, 32, 128, 512))
-    model = max((replace(model, temperature=heat, short_text=short) for heat, short in grid), key=likelihood)
-    chances = model.probabilities(means, sizes)
-    surest_first = np.argsort(-chances.max(axis=1), kind="stable")
-    scores, right = chances.max(axis=1)[surest_first], (chances.argmax(axis=1) == truth)[surest_first]
-    precise = np.cumsum(right) >= precision * np.arange(1, len(right) + 1)
-    return replace(model, least_score=float(scores[precise].min(initial=np.inf)))
+    return max((replace(model, temperature=heat, short_text=short) for heat, short in grid), key=likelihood)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from blotter.llm.documents import in_fold, read_documents, read_labels
 from blotter.llm.exact_dedup import exact_groups
 from blotter.llm.language_id import fit_language_model, identify_languages
 from blotter.llm.line_dedup import remove_repeated_lines
+from blotter.llm.merges import Vocabulary
 from blotter.llm.mixing import mix, tempered_weights
 from blotter.llm.pseudonyms import pseudonymise
 from blotter.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
@@ -96,7 +97,7 @@ def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
 
 def encode_and_decode(documents: DataFrame) -> DataFrame:
     """Each row's token `ids`, their number and digest, and the digest of the bytes that they decode to."""
-    vocabulary = byte_bpe.Vocabulary.from_rank_file(_tokenizer_file("byte_bpe_50k.tiktoken"))
+    vocabulary = Vocabulary.from_rank_file(_tokenizer_file("byte_bpe_50k.tiktoken"))
     ids = F.col("ids")
     return byte_bpe.encode(documents, vocabulary).select(
         "doc_id",

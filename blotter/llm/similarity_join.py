@@ -8,7 +8,7 @@ have a similar length, and have enough tokens left after the shared one. The bit
 Tokens are 32-bit codes of words. Codes that collide only add candidates, which are verified on the words.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +25,8 @@ from blotter.scratch import store, store_with_totals
 RARITY_CELLS = 2**19
 # A set first meets about this many of those that share a token, and in each further wave this many times more.
 _FIRST_WAVE, _WAVE_GROWTH = 4, 32
-_BITMAPS = ("even_bits", "odd_bits")
+# One bitmap holds the tokens with negative codes, one the others.
+_BITMAPS = ("negative_bits", "positive_bits")
 
 
 def token_codes(word_set: Column) -> Column:
@@ -87,33 +88,34 @@ def _commonness(sets: DataFrame) -> Column:
     for level, members in cells.groupBy(F.floor(F.log2("count"))).agg(listed).collect():
         for cell in members.split():
             levels[int(cell)] = level
-    return constant(levels, "array<tinyint>")
+    return constant(levels, "array<bigint>")
 
 
 def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """For each `token` of each set's prefix: the set's `id`, `size` and bitmaps, and the `rest` from that token on."""
-    commonness = _commonness(sets)
-    size = F.size("tokens")
-    prefix_length = floor_divide(size.cast("bigint") * (1 - threshold).numerator, (1 - threshold).denominator) + 1
-    ranked = F.transform("tokens", lambda token: F.shiftleft(commonness[_cell(token)].cast("bigint"), 32) + token)
+    commonness, size, spare = _commonness(sets), F.size("tokens"), 1 - threshold
+    prefix_length = floor_divide(size.cast("bigint") * spare.numerator, spare.denominator) + 1
+
+    def rank(token: Column) -> Column:
+        """The token with its commonness above it, so that rare tokens sort first."""
+        return F.shiftleft(commonness[_cell(token)], 32).bitwiseOR(token.bitwiseAND(2**32 - 1))
+
     summary = record(
         size=size,
-        **{name: _bitmap(F.col("tokens"), half) for half, name in enumerate(_BITMAPS)},
-        prefix=F.slice(F.sort_array(ranked), 1, prefix_length.cast("int")),
+        all_bits=_bitmap(lambda token: F.lit(1).cast("bigint")),
+        negative_bits=_bitmap(lambda token: F.shiftrightunsigned(token, 31).cast("bigint")),
+        prefix=F.slice(F.sort_array(F.transform("tokens", rank)), 1, prefix_length.cast("int")),
+    )
+    entries = sets.select("id", F.inline(F.array(summary))).select("*", F.posexplode("prefix").alias("position", "token"))
+    return entries.selectExpr(
+        "size", "size - position as rest", "id", "negative_bits", "all_bits ^ negative_bits as positive_bits", "token"
     )
-    summaries = sets.select("id", F.inline(F.array(summary)))
-    entries = summaries.select("id", "size", *_BITMAPS, F.posexplode("prefix").alias("position", "token"))
-    return entries.select("size", (F.col("size") - F.col("position")).alias("rest"), "id", *_BITMAPS, "token")
-
-
-def _bitmap(tokens: Column, half: int) -> Column:
-    """Each token of this half flips one of 64 bits, so two bitmaps differ in no more bits than their sets in tokens."""
 
-    def flip(bits: Column, token: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(token, 1))
-        return F.when(token.bitwiseAND(1) == half, bits.bitwiseXOR(bit)).otherwise(bits)
 
-    return F.aggregate(tokens, F.lit(0).cast("bigint"), flip)
+def _bitmap(flips: Callable[[Column], Column]) -> Column:
+    """Each token for which `flips` is 1 flips one of 64 bits, so bitmaps differ in no more bits than sets in tokens."""
+    empty = F.lit(0).cast("bigint")
+    return F.aggregate("tokens", empty, lambda bits, token: bits.bitwiseXOR(F.call_function("shiftleft", flips(token), token)))
 
 
 def _suffices(overlap: Column, sizes: Column, threshold: Fraction) -> Column:

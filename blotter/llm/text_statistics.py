@@ -1,5 +1,7 @@
 """Counts and ratios that describe a text's quality in any language, as column expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,28 +67,32 @@ def counts(text: Column) -> Column:
 
 
 def _repeat_words(found: Column) -> Column:
-    # The last four windows are shorter than five words and of different lengths, so they equal no other.
-    windows = F.transform(found, lambda _, start: F.concat_ws(" ", F.slice(found, start + 1, WINDOW_WORDS)))
+    """Windows are first compared by hash, packed with their starts into integers, and only then word by word.
+
+    The last four windows are shorter than five words and of different lengths, so they equal no other.
+    """
+
+    def hashed(word: Column, start: Column) -> Column:
+        window_hash = F.hash(word, *[F.get(found, start + step) for step in range(1, WINDOW_WORDS)])
+        return F.shiftleft(window_hash.cast("bigint"), 32) + start
+
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**32 - 1).cast("int")
+        return record(window=F.concat_ws(" ", F.slice(found, start + 1, WINDOW_WORDS)), start=start)
 
     def covered(starts: Column) -> Column:
         own_words = F.transform(starts, lambda start, n: F.least(F.get(starts, n + 1) - start, F.lit(WINDOW_WORDS)))
         return F.aggregate(own_words, F.lit(0), lambda total, more: total + more)
 
-    def count(texts: Column) -> Column:
-        all_differ = F.size(F.array_distinct(texts)) == F.size(texts)
-        return F.when(all_differ, 0).otherwise(bind(_repeated_places(texts), covered))
-
-    return bind(windows, count)
-
+    suspects = _with_twin(F.transform(found, hashed), lambda packed: F.shiftright(packed, 32))
+    repeated = _with_twin(F.transform(suspects, spelled), lambda item: item.window)
+    return bind(F.sort_array(repeated.start), covered)
 
-def _repeated_places(values: Column) -> Column:
-    """The places, ascending, of all values that occur more than once. Sorting makes equal values neighbours."""
 
-    def with_equal_neighbour(ordered: Column) -> Column:
-        def is_repeated(item: Column, n: Column) -> Column:
-            return (item.value == F.get(ordered, n - 1).value) | (item.value == F.get(ordered, n + 1).value)
+def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their `key` with another. They must sort by that key, which makes twins neighbours."""
 
-        return F.sort_array(F.filter(ordered, is_repeated).place)
+    def select(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, n: key(item).isin(key(F.get(ordered, n - 1)), key(F.get(ordered, n + 1))))
 
-    placed = F.transform(values, lambda value, place: record(value=value, place=place))
-    return bind(F.sort_array(placed), with_equal_neighbour)
+    return bind(F.sort_array(items), select)
