@@ -1,7 +1,6 @@
 """What all operators mean by a document, its words and its identity."""
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from blotter.functions import record
 from blotter.operators.versions import first_row
 
 # Words are separated by the space and by these, the other ASCII white space.
-_SEPARATORS = "\t\n\x0b\x0c\r"
+_SEPARATORS = r"[\x09-\x0D]"
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _FRACTION_BITS = 53
 
@@ -29,8 +28,8 @@ def whole_text() -> Column:
 
 
 def words(text: Column) -> Column:
-    # Plain replacements and a split at one character are several times faster than a pattern.
-    spaced = reduce(lambda done, separator: F.replace(done, F.lit(separator), F.lit(" ")), _SEPARATORS, text)
+    # A split at one plain character is several times faster than one at a pattern.
+    spaced = F.when(text.rlike(_SEPARATORS), F.regexp_replace(text, _SEPARATORS, " ")).otherwise(text)
     return F.array_remove(F.split(spaced, " "), "")
 
 

@@ -6,14 +6,14 @@ times. Only lines that repeat or have a candidate match are then looked up in th
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions import record
-from blotter.llm.documents import has_word, identity, lines, words
+from blotter.llm.documents import identity, lines
 from blotter.llm.expressions import bind
-from blotter.llm.similarity_join import candidate_entries, token_codes, with_earlier_match
+from blotter.llm.similarity_join import candidate_entries, commonness, sketch, with_earlier_match
 from blotter.operators.joins import lookup_table
+from blotter.operators.versions import first_row
 from blotter.scratch import store
 
 SIMILARITY = 0.8
@@ -47,18 +47,21 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     if not 0 < similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1.")
     threshold = Fraction(similarity).limit_denominator()
-    word_set = F.array_distinct(words(F.col("line")))
-
-    numbered = documents.select(identity().alias("document"), F.posexplode(lines(F.col("text"))).alias("number", "line"))
-    occurrences = numbered.where(has_word(F.col("line"))).select(
-        F.xxhash64("line").alias("id"), "line", record(document=F.col("document"), number=F.col("number")).alias("place")
+    numbered = documents.select(
+        identity().alias("document"), F.posexplode(lines(F.col("text"))).alias("number", "text")
     )
-    sets = store(occurrences.groupBy("id", token_codes(word_set).alias("tokens")).count())
-    entries = store(candidate_entries(sets, threshold))
+    occurrences = numbered.select(F.xxhash64("text").alias("id"), "text", F.struct("document", "number").alias("place"))
+    sketches = occurrences.select("id", F.inline(F.array(sketch(F.col("text"), commonness(documents), threshold))))
+    entries = store(candidate_entries(sketches.where("size > 0"), threshold))
+    _release_shuffles(documents.sparkSession)
 
-    suspect_ids = sets.where("count > 1").select("id").union(entries.select("id")).distinct()
-    suspects = store(occurrences.join(lookup_table(suspect_ids, F.lit(8)), "id", "left_semi"))
-    firsts = store(suspects.groupBy("id", "line").agg(F.min("place").alias("place")))
-    candidates = store(firsts.join(entries.select("id").distinct(), "id", "left_semi").withColumn("words", word_set))
-    survivors = firsts.join(with_earlier_match(entries, candidates, threshold), "id", "left_anti")
+    suspects = store(occurrences.join(lookup_table(entries.select("id").distinct(), F.lit(8)), "id", "left_semi"))
+    firsts = store(first_row(suspects, ["id", "text"], "place"))
+    survivors = firsts.join(with_earlier_match(entries, firsts, threshold), "id", "left_anti")
+    _release_shuffles(documents.sparkSession)
     return suspects.join(survivors, "place", "left_anti").select("place.*")
+
+
+def _release_shuffles(spark: SparkSession) -> None:
+    """Spark frees the shuffle files of finished steps only after a garbage collection, which may be long in coming."""
+    spark._jvm.System.gc()

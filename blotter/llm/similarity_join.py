@@ -1,14 +1,14 @@
-"""An exact Jaccard self-join of word sets, which finds the sets that have an earlier match.
+"""An exact Jaccard self-join of the word sets of short texts, which finds the texts that have an earlier match.
 
 It uses the filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). With
 its tokens ordered from rare to common, a set can only match sets that share a token of its short *prefix*,
 have a similar length, and have enough tokens left after the shared one. The bitmap filter of Sandes et al.
-(2017) then removes most chance meetings. Every filter is a proven bound, so no match is lost.
+(2017) removes most of the remaining chance meetings. Every filter is a proven bound, so no match is lost.
 
-Tokens are 32-bit codes of words. Codes that collide only add candidates, which are verified on the words.
+Tokens are 64-bit hashes of words. Candidates are verified on the words themselves.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions import record
 from blotter.functions.numbers import floor_divide
-from blotter.llm.documents import uniform
-from blotter.llm.expressions import constant
+from blotter.llm.documents import uniform, words
+from blotter.llm.expressions import bind, constant
 from blotter.operators.joins import attach
 from blotter.scratch import store, store_with_totals
 
@@ -25,54 +25,87 @@ from blotter.scratch import store, store_with_totals
 RARITY_CELLS = 2**19
 # A set first meets about this many of those that share a token, and in each further wave this many times more.
 _FIRST_WAVE, _WAVE_GROWTH = 4, 32
-# One bitmap holds the tokens with negative codes, one the others.
-_BITMAPS = ("negative_bits", "positive_bits")
+# The two words of a bitmap. A token's seven highest bits choose its place among their 128.
+_BITMAPS, _PLACE_BITS = ("low_bits", "high_bits"), 7
 
 
-def token_codes(word_set: Column) -> Column:
-    return F.transform(word_set, lambda word: F.hash(word))
+def commonness(texts: DataFrame) -> Column:
+    """A literal array with the binary logarithm of the number of words, over every `text`, in each cell."""
+    every_word = texts.select(F.explode(words(F.col("text"))).alias("word"))
+    cells = every_word.groupBy(_cell(F.xxhash64("word")).alias("cell")).count()
+    listed = F.array_join(F.collect_list(F.col("cell").cast("string")), " ")
+    levels = [0] * RARITY_CELLS
+    for level, members in cells.groupBy(F.floor(F.log2("count"))).agg(listed).collect():
+        for cell in members.split():
+            levels[int(cell)] = level
+    return constant(levels, "array<bigint>")
 
 
-def candidate_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The prefix entries of `sets` (`id`, `tokens`) that pass all filters with an entry of another set.
+def sketch(text: Column, levels: Column, threshold: Fraction) -> Column:
+    """What the filters need of a text: its set's `size`, bitmap and `prefix`. `levels` is the `commonness`."""
+    spare = 1 - threshold
+
+    def rank(token: Column) -> Column:
+        """The token's low half under its commonness, so rare ones sort first. Collisions only add candidates."""
+        return F.shiftleft(levels[_cell(token)], 32).bitwiseOR(token.bitwiseAND(2**32 - 1))
 
+    def summary(tokens: Column) -> Column:
+        prefix_length = floor_divide(F.size(tokens).cast("bigint") * spare.numerator, spare.denominator) + 1
+        return record(
+            size=F.size(tokens),
+            **{name: _bitmap(tokens, word) for word, name in enumerate(_BITMAPS)},
+            prefix=F.slice(F.sort_array(F.transform(tokens, rank)), 1, prefix_length.cast("int")),
+        )
+
+    return bind(F.array_distinct(F.transform(words(text), lambda word: F.xxhash64(word))), summary)
+
+
+def candidate_entries(sketches: DataFrame, threshold: Fraction) -> DataFrame:
+    """The prefix entries that pass all filters with an entry of another set, or with a copy of their own.
+
+    `sketches` has an `id` and the fields of a `sketch`. Copies, which share an id, are reduced to one set first.
     A semi-join stops at an entry's first partner and emits no pairs, so large groups of near copies stay cheap.
     """
-    entries = _prefix_entries(sets, threshold)
-    return entries.alias("one").join(entries.alias("other"), _may_match(threshold), "left_semi")
+    sets = sketches.groupBy(*sketches.columns).count()
+    entries = sets.select("*", F.posexplode("prefix").alias("position", "token")).selectExpr(
+        "count > 1 and position = 0 as has_copy", "size", "size - position as rest", "id", *_BITMAPS, "token"
+    )
+    has_partner = _may_match(threshold) & ((F.col("one.id") != F.col("other.id")) | F.col("other.has_copy"))
+    return entries.alias("one").join(entries.alias("other"), has_partner, "left_semi")
 
 
 def with_earlier_match(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The `id`s of the `sets` (`id`, `place`, `words`) that match a set with a smaller `place`.
+    """The `id`s of the `sets` (`id`, `place`, `text`) that match a set with a smaller `place`.
 
     One match settles a set. The sets that share a token therefore become partners in waves of growing size, in
     random order, and a settled set meets no further ones. In a group of near copies, a wave of m partners
     leaves about one in m unsettled, so the pairs formed grow with the group and not with its square.
     """
     placed = attach(entries, sets.select("id", "place"), ["id"])
-    queued = attach(placed, entries.groupBy("token").count(), ["token"])
+    queued = attach(placed, entries.groupBy("token").count().where("count > 1"), ["token"])
     entries, totals = store_with_totals(
         queued.withColumn("turn", uniform(F.col("id")) * F.col("count")), last_turn=F.max("turn")
     )
-    own_words = sets.select("id", "words")
-    partner_words = own_words.toDF("partner", "partner_words")
-    overlap = F.size(F.array_intersect("words", "partner_words"))
-    similar = _suffices(overlap, F.size("words") + F.size("partner_words"), threshold)
+    texts = sets.select("id", "text")
+    overlap = F.size(F.array_intersect(words(F.col("text")), words(F.col("partner_text"))))
 
     matched = entries.select("id").limit(0)
-    for in_wave in _waves(totals["last_turn"]):
-        unsettled, partners = entries.join(matched, "id", "left_anti"), entries.where(in_wave)
-        meets = _may_match(threshold) & (F.col("other.place") < F.col("one.place"))
-        pairs = unsettled.alias("one").join(partners.alias("other"), meets).select("one.id", "other.id")
-        pairs = attach(attach(pairs.toDF("id", "partner").distinct(), own_words, ["id"]), partner_words, ["partner"])
-        matched = matched.union(store(pairs.where(similar).select("id").distinct()))
+    for start, end in _waves(totals["last_turn"]):
+        unsettled = entries.where(F.col("count") > start).join(matched, "id", "left_anti").alias("one")
+        partners = entries.where((F.col("turn") >= start) & (F.col("turn") < end)).alias("other")
+        meetings = unsettled.join(partners, _may_match(threshold) & (F.col("other.place") < F.col("one.place")))
+        pairs = meetings.selectExpr("one.id as later", "other.id", "one.size + other.size as sizes").distinct()
+        pairs = attach(
+            attach(pairs, texts, ["id"]).selectExpr("later as id", "sizes", "text as partner_text"), texts, ["id"]
+        )
+        matched = matched.union(store(pairs.where(_suffices(overlap, F.col("sizes"), threshold)).select("id")))
     return matched
 
 
-def _waves(last_turn: float | None) -> Iterator[Column]:
+def _waves(last_turn: float | None) -> Iterator[tuple[int, int]]:
     start, end = 0, _FIRST_WAVE
     while last_turn is not None and start <= last_turn:
-        yield (F.col("turn") >= start) & (F.col("turn") < end)
+        yield start, end
         start, end = end, end * _WAVE_GROWTH
 
 
@@ -80,65 +113,36 @@ def _cell(token: Column) -> Column:
     return token.bitwiseAND(RARITY_CELLS - 1)
 
 
-def _commonness(sets: DataFrame) -> Column:
-    """A literal array with the binary logarithm of the number of tokens, over all sets, in each cell."""
-    cells = sets.select(F.explode("tokens").alias("token")).groupBy(_cell(F.col("token")).alias("cell")).count()
-    listed = F.array_join(F.collect_list(F.col("cell").cast("string")), " ")
-    levels = [0] * RARITY_CELLS
-    for level, members in cells.groupBy(F.floor(F.log2("count"))).agg(listed).collect():
-        for cell in members.split():
-            levels[int(cell)] = level
-    return constant(levels, "array<bigint>")
-
-
-def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each `token` of each set's prefix: the set's `id`, `size` and bitmaps, and the `rest` from that token on."""
-    commonness, size, spare = _commonness(sets), F.size("tokens"), 1 - threshold
-    prefix_length = floor_divide(size.cast("bigint") * spare.numerator, spare.denominator) + 1
-
-    def rank(token: Column) -> Column:
-        """The token with its commonness above it, so that rare tokens sort first."""
-        return F.shiftleft(commonness[_cell(token)], 32).bitwiseOR(token.bitwiseAND(2**32 - 1))
-
-    summary = record(
-        size=size,
-        all_bits=_bitmap(lambda token: F.lit(1).cast("bigint")),
-        negative_bits=_bitmap(lambda token: F.shiftrightunsigned(token, 31).cast("bigint")),
-        prefix=F.slice(F.sort_array(F.transform("tokens", rank)), 1, prefix_length.cast("int")),
-    )
-    entries = sets.select("id", F.inline(F.array(summary))).select("*", F.posexplode("prefix").alias("position", "token"))
-    return entries.selectExpr(
-        "size", "size - position as rest", "id", "negative_bits", "all_bits ^ negative_bits as positive_bits", "token"
-    )
+def _bitmap(tokens: Column, word: int) -> Column:
+    """One word of the bitmap. Each token flips one bit, so bitmaps differ in no more bits than sets in tokens."""
+    signed_bits = [1 << bit for bit in range(63)] + [-(1 << 63)]
+    flips = constant([bit * (other == word) for other in range(len(_BITMAPS)) for bit in signed_bits], "array<bigint>")
 
+    def flip(bits: Column, token: Column) -> Column:
+        return bits.bitwiseXOR(flips[F.shiftrightunsigned(token, 64 - _PLACE_BITS)])
 
-def _bitmap(flips: Callable[[Column], Column]) -> Column:
-    """Each token for which `flips` is 1 flips one of 64 bits, so bitmaps differ in no more bits than sets in tokens."""
-    empty = F.lit(0).cast("bigint")
-    return F.aggregate("tokens", empty, lambda bits, token: bits.bitwiseXOR(F.call_function("shiftleft", flips(token), token)))
+    return F.aggregate(tokens, F.lit(0).cast("bigint"), flip)
 
 
 def _suffices(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
     """Whether two sets with `sizes` elements together and `overlap` in common reach the threshold."""
-    return overlap.cast("bigint") * (threshold.numerator + threshold.denominator) >= (
-        sizes.cast("bigint") * threshold.numerator
-    )
+    needed = sizes.cast("bigint") * threshold.numerator
+    return overlap.cast("bigint") * (threshold.numerator + threshold.denominator) >= needed
 
 
 def _may_match(threshold: Fraction) -> Column:
-    """The filters on entries `one` and `other`. Each is an upper bound on the overlap of their sets."""
+    """The filters on entries `one` and `other`, the strongest first. Each bounds the overlap of their sets."""
 
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"one.{name}"), F.col(f"other.{name}")
 
     sizes = F.col("one.size") + F.col("other.size")
     differing_bits = sum(F.bit_count(one.bitwiseXOR(other)) for one, other in map(both, _BITMAPS))
-    by_length, by_position = F.least(*both("size")), F.least(*both("rest"))
     by_bitmap = F.shiftright(sizes - differing_bits, 1)
+    by_length, by_position = F.least(*both("size")), F.least(*both("rest"))
     return (
         (F.col("one.token") == F.col("other.token"))
+        & _suffices(by_bitmap, sizes, threshold)
         & _suffices(by_length, sizes, threshold)
         & _suffices(by_position, sizes, threshold)
-        & _suffices(by_bitmap, sizes, threshold)
-        & (F.col("one.id") != F.col("other.id"))
     )
