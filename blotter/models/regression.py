@@ -1,86 +1,103 @@
-"""Linear and logistic regression on categorical features, trained with Spark ML."""
+"""Linear and logistic regression on categorical features with any number of values.
 
+The effects are tables, never a vector on one machine. They are fitted by backfitting: one feature at a
+time, all its effects take a Newton step, which is one grouped aggregate. Scoring is a join per feature.
+"""
+
+import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.scratch import store_with_totals, new_folder
+from blotter.operators.joins import attach, lookup_table
+from blotter.scratch import store_with_totals
+
+log = logging.getLogger(__name__)
 
-MAX_ITERATIONS = 60
-TOLERANCE = 1e-5
+MAX_SWEEPS = 30
+# Fitting ends when a sweep over all features lowers the loss by less than this per training row.
+TOLERANCE = 2e-4
+# Far from its optimum, a full Newton step of the logistic loss would overshoot.
+_LONGEST_LOGISTIC_STEP = 2.0
 
 
 @dataclass(frozen=True)
 class CategoricalRegression:
-    """One additive effect per feature value, under a normal prior. Null is a value like any other.
+    """The overall level plus one effect per feature value, under a normal prior. Null is a value like any other.
 
     Effects of the `main` features have a prior deviation of 1, those of the `context` features one
     of `context_deviation`: they need much more evidence, so a small training set cannot overfit them.
+    A value that training has not seen has no effect.
 
     Every row trains the model, but rows are counted per combination of features first, so the
-    optimiser's passes read only the combinations. The model has room for `effects` values; if there
-    are more, the rarest context values are the first to be treated like unseen ones.
+    sweeps read only the combinations.
     """
 
     main: Sequence[str]
     context: Sequence[str]
     context_deviation: float = 0.1
-    effects: int = 2048
 
     def probabilities(self, training: DataFrame, label: str, scored: DataFrame) -> DataFrame:
         """Add the `prediction` that the boolean `label` is true; one half without training rows."""
-        cells = training.groupBy(*self.main, *self.context, F.col(label).cast("double").alias("label")).count()
-        model = self._fit(LogisticRegression(family="binomial", predictionCol="", rawPredictionCol=""), cells)
-        if model is None:
-            return scored.withColumn("prediction", F.lit(0.5))
-        prediction = vector_to_array(F.col("probability"))[1].alias("prediction")
-        return model.transform(self._with_terms(scored)).select(*scored.columns, prediction)
+        cells, rows, share = self._cells(training, label)
+        if not rows or share in (0, 1):
+            return scored.withColumn("prediction", F.lit(share if rows else 0.5))
+        log_odds = self._predict(cells, rows, math.log(share / (1 - share)), scored, logistic=True)
+        return log_odds.withColumn("prediction", _sigmoid("prediction"))
 
     def means(self, training: DataFrame, label: str, scored: DataFrame) -> DataFrame:
         """Add the `prediction` of the numeric `label`; zero without training rows."""
-        cells = training.groupBy(*self.main, *self.context).agg(
-            F.avg(label).alias("label"), F.count("*").alias("count")
-        )
-        model = self._fit(LinearRegression(solver="normal"), cells)
-        if model is None:
+        cells, rows, mean = self._cells(training, label)
+        if not rows:
             return scored.withColumn("prediction", F.lit(0.0))
-        return model.transform(self._with_terms(scored)).select(*scored.columns, "prediction")
-
-    def _fit(self, learner: LogisticRegression | LinearRegression, cells: DataFrame) -> PipelineModel | None:
-        cells, totals = store_with_totals(self._with_terms(cells), rows=F.sum("count"))
-        if not totals["rows"]:
-            return None
-        encoder = self._encoder(cells)
-        learner.setParams(
-            weightCol="count", regParam=1 / totals["rows"], standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
-        )
-        model = learner.fit(encoder.transform(cells))
-        # A fresh model holds on to its training summary and the session, which cannot be sent to tasks.
-        path = new_folder(cells.sparkSession, "model")
-        model.save(path)
-        return PipelineModel([encoder, model.load(path)])
-
-    def _encoder(self, cells: DataFrame) -> PipelineModel:
-        """Turns terms into a vector in which each is scaled by the prior deviation of its effect."""
-        counts = cells.select(F.explode("terms").alias("term"), "count").groupBy("term").agg(F.sum("count").alias("n"))
-        is_main = F.substring_index("term", "=", 1).isin(*self.main)
-        kept = counts.withColumn("is_main", is_main).orderBy(F.desc("is_main"), F.desc("n"), "term").take(self.effects)
-        terms = [row.term for row in kept]
-        deviations = [1.0 if row.is_main else self.context_deviation for row in kept]
-        return PipelineModel(
-            [
-                CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="indicators"),
-                ElementwiseProduct(scalingVec=deviations, inputCol="indicators", outputCol="features"),
-            ]
-        )
-
-    def _with_terms(self, rows: DataFrame) -> DataFrame:
-        terms = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in (*self.main, *self.context)]
-        return rows.withColumn("terms", F.array(*terms))
+        return self._predict(cells, rows, mean, scored, logistic=False)
+
+    def _cells(self, training: DataFrame, label: str) -> tuple[DataFrame, int | None, float | None]:
+        """The `rows` and label `total` of each combination of features, then all rows and their mean label."""
+        value = F.col(label).cast("double")
+        combinations = training.where(value.isNotNull()).groupBy(*self.main, *self.context)
+        cells = combinations.agg(F.count("*").alias("rows"), F.sum(value).alias("total"))
+        cells, totals = store_with_totals(cells, rows=F.sum("rows"), mean=F.sum("total") / F.sum("rows"))
+        return cells, totals["rows"], totals["mean"]
+
+    def _predict(self, cells: DataFrame, rows: int, level: float, scored: DataFrame, logistic: bool) -> DataFrame:
+        """Fit the effects around `level`, and add their sum to `scored` as `prediction`."""
+        penalties = dict.fromkeys(self.main, 1.0) | dict.fromkeys(self.context, self.context_deviation**-2)
+        cells = cells.withColumns({"fit": F.lit(level)} | {f"{feature}_effect": F.lit(0.0) for feature in penalties})
+        for _ in range(MAX_SWEEPS):
+            gain = 0.0
+            for feature, penalty in penalties.items():
+                cells, totals = store_with_totals(_newton_step(cells, feature, penalty, logistic), gain=F.sum("gain"))
+                gain += totals["gain"]
+            if gain < TOLERANCE * rows:
+                break
+        else:
+            log.warning("The effects of %s have not settled after %d sweeps.", ", ".join(penalties), MAX_SWEEPS)
+
+        scored = scored.withColumn("prediction", F.lit(level))
+        for feature in penalties:
+            effects = cells.groupBy(feature).agg(F.first(f"{feature}_effect").alias("_effect"))
+            row_bytes = F.coalesce(F.octet_length(F.col(feature).cast("string")), F.lit(0)) + 16
+            scored = attach(scored, lookup_table(effects, row_bytes), [feature], "left")
+            scored = scored.withColumn("prediction", F.col("prediction") + F.zeroifnull("_effect")).drop("_effect")
+        return scored
+
+
+def _sigmoid(log_odds: str) -> Column:
+    return 1 / (1 + F.exp(-F.col(log_odds)))
+
+
+def _newton_step(cells: DataFrame, feature: str, penalty: float, logistic: bool) -> DataFrame:
+    """Move the effects of `feature`, and the `fit` with them. `gain` is a cell's part of the loss saved."""
+    effect = F.col(f"{feature}_effect")
+    expected = _sigmoid("fit") if logistic else F.col("fit")
+    slope = F.sum(F.col("total") - F.col("rows") * expected) - penalty * F.first(effect)
+    step = slope / (F.sum(F.col("rows") * (expected * (1 - expected) if logistic else 1)) + penalty)
+    if logistic:
+        step = F.signum(step) * F.least(F.abs(step), F.lit(_LONGEST_LOGISTIC_STEP))
+    steps = cells.groupBy(feature).agg(step.alias("step"), (step * slope / 2 / F.count("*")).alias("gain"))
+    moved = {f"{feature}_effect": effect + F.col("step"), "fit": F.col("fit") + F.col("step")}
+    return attach(cells.drop("gain"), steps, [feature]).withColumns(moved).drop("step")

@@ -13,6 +13,7 @@ from blotter.operators.series import fill_gaps
 from blotter.operators.unions import union_all
 from blotter.operators.versions import unchanged_periods
 from blotter.plans.records import dated_requests
+from blotter.scratch import store
 
 CLOSING_TIME_MODEL = CategoricalRegression(main=["category", "complaint_type", "channel"], context=["neighborhood"])
 
@@ -93,6 +94,7 @@ def closing_time_predictions(requests: DataFrame, train_before: date) -> DataFra
         ((closed > created) & (closed < split)).alias("is_earlier"),
         (created >= split).alias("is_later"),
     )
+    timed = store(timed)
     training = timed.where("is_earlier").withColumn("log_hours", F.log("actual_hours"))
     scored = CLOSING_TIME_MODEL.means(training, "log_hours", timed.where("is_later"))
     return scored.select("unique_key", "actual_hours", F.exp("prediction").alias("predicted_hours"))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.models import regression
 from blotter.models.centres import place_centres
 from blotter.models.regression import CategoricalRegression
 from blotter.models.survival import survival_curves
@@ -119,6 +120,21 @@ def test_regression_learns_null_as_a_value_and_gives_unseen_ones_the_middle(fram
     assert predicted == pytest.approx({"slow": 10, None: 2, "new": 6}, abs=0.05)
 
 
+def test_each_of_thousands_of_values_gets_its_own_effect(spark):
+    model = CategoricalRegression(main=["kind"], context=["shift"])
+    rows = spark.range(200_000).selectExpr("id % 5000 as kind", "id div 5000 % 2 as shift", "id % 5000 % 3 as hours")
+    rows, kinds = rows.withColumn("is_slow", F.col("hours") == 2), rows.distinct()
+    assert model.means(rows, "hours", kinds).where("abs(prediction - hours) > 0.05").isEmpty()
+    assert model.probabilities(rows, "is_slow", kinds).where("abs(prediction - int(hours = 2)) > 0.1").isEmpty()
+
+
+def test_a_fit_that_does_not_settle_says_so(frame, monkeypatch, caplog):
+    monkeypatch.setattr(regression, "MAX_SWEEPS", 1)
+    rows = frame("kind string, flag boolean", [("a", True), ("b", False)])
+    CategoricalRegression(main=["kind"], context=[]).probabilities(rows, "flag", rows)
+    assert "not settled" in caplog.text
+
+
 @pytest.mark.parametrize("outcome", [False, True])
 def test_training_rows_that_all_agree_give_their_outcome(frame, outcome):
     model = CategoricalRegression(main=["kind"], context=[])
