@@ -24,10 +24,9 @@ def with_object(rows: DataFrame, body: str, name: str) -> DataFrame:
 
     Spark's parser stops after the first value and overlooks whatever trails it. So the body is
     parsed as the first item of a list whose second item is the body's own hash: that item is in
-    its place only if nothing trailed. The session is set to read a repeated field name as its last
-    value, rather than reject the document.
+    its place only if nothing trailed. Whether a repeated field name is read as its last value
+    or spoils the document is up to the session; see `session.SETTINGS`.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(body)
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
     is_object = (F.try_variant_get(name, "$[1]", "bigint") == seal) & F.btrim(body, F.lit(" \t\r\n")).startswith("{")

@@ -11,6 +11,9 @@ from blotter.functions.times import time_text
 from blotter.operators.unions import union_all
 from blotter.scratch import store_with_totals
 
+# Nested objects are opened this many levels in the first pass, and twice as many in each further one, up to a limit.
+_FIRST_LEVELS, _MOST_LEVELS = 2, 16
+
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each column, its nulls, blanks, exact distinct count and commonest value, from one scan.
@@ -66,21 +69,32 @@ def profile_documents(rows: DataFrame, body: str) -> DataFrame:
         .withColumn("path", F.lit(None).cast("string"))
     )
     objects, totals = store_with_totals(shapes, documents=F.sum("documents"))
-    levels = []
+    passes, levels = [], _FIRST_LEVELS
     while True:
-        is_object = F.col("json_type") == "object"
-        fields, found = store_with_totals(_fields_of(objects), objects=F.count_if(is_object))
-        levels.append(fields.drop("value"))
-        objects = fields.where(is_object)
-        if not found["objects"]:
+        fields, found = store_with_totals(_fields_within(objects, levels), unopened=F.count("value"))
+        passes.append(fields.drop("value"))
+        objects, levels = fields.where("value is not null"), min(2 * levels, _MOST_LEVELS)
+        if not found["unopened"]:
             break
     # A name that holds a dot can give one document the same path twice.
-    counts = union_all(*levels).distinct().groupBy("path", "json_type").agg(F.sum("documents").alias("documents"))
+    counts = union_all(*passes).distinct().groupBy("path", "json_type").agg(F.sum("documents").alias("documents"))
     return counts.withColumn("share_pct", percent("documents", F.lit(totals["documents"])))
 
 
-def _fields_of(objects: DataFrame) -> DataFrame:
-    parents = objects.withColumnRenamed("value", "parent")
-    fields = parents.lateralJoin(objects.sparkSession.tvf.variant_explode(F.col("parent").outer()))
-    described = fields.withColumns({"path": F.concat_ws(".", "path", "key"), "json_type": json_type("value")})
-    return described.select("shape", "documents", "path", "json_type", "value")
+def _fields_within(objects: DataFrame, levels: int) -> DataFrame:
+    """The fields of so many levels of `objects`. Only the unopened objects of the last level keep a `value`."""
+    fields = objects.withColumn("json_type", F.lit(None).cast("string"))
+    for _ in range(levels):
+        # An object goes on twice: as the finished field that it is, and as the parent of its own fields.
+        roles = F.when(F.isnull("value"), F.array("value")).otherwise(F.array(F.lit(None), "value"))
+        parents = fields.select("shape", "documents", "path", "json_type", F.explode(roles).alias("parent"))
+        members = parents.lateralJoin(objects.sparkSession.tvf.variant_explode_outer(F.col("parent").outer()))
+        is_member = F.isnotnull("key")
+        fields = members.where(is_member | (F.isnull("parent") & F.isnotnull("json_type"))).select(
+            "shape",
+            "documents",
+            F.concat_ws(".", "path", "key").alias("path"),
+            F.when(is_member, json_type("value")).otherwise(F.col("json_type")).alias("json_type"),
+            F.when(json_type("value") == "object", F.col("value")).alias("value"),
+        )
+    return fields

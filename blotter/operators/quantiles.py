@@ -1,7 +1,7 @@
 """Exact quantiles per group, without bringing a group's values together.
 
 Values are counted in narrow logarithmic bins. The bin counts tell which few bins hold the wanted
-ranks, and only the distinct values of those bins are sorted.
+ranks. Those are cut into slices, and only the distinct values of one slice are ever sorted together.
 """
 
 from collections.abc import Mapping, Sequence
@@ -49,9 +49,16 @@ def _values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, ranks: di
     holds_rank = F.exists(F.array(*ranks.values()), lambda rank: (rank - F.col("below")).between(1, F.col("size")))
     wanted_bins = _ranked_bins(value_counts, keys).where(holds_rank | (F.col("n") == 0))
 
-    in_bin = Window.partitionBy(*keys, "bin").orderBy("value")
-    ranked = attach(value_counts, wanted_bins, [*keys, "bin"]).withColumn(
-        "last_rank", F.col("below") + F.sum("count").over(in_bin)
+    # A slice is as wide as the square root of its bin's width, which bounds both its values and the number of slices.
+    bin_width = F.pow(2.0, F.abs("bin") / BINS_PER_DOUBLING) / BINS_PER_DOUBLING
+    sliced = attach(value_counts, wanted_bins, [*keys, "bin"]).withColumn(
+        "slice", F.call_function("div", F.col("value"), F.ceil(F.sqrt(bin_width)))
+    )
+    slices = sliced.groupBy(*keys, "bin", "slice").agg(F.sum("count").alias("count"))
+    in_bin, in_slice = Window.partitionBy(*keys, "bin").orderBy("slice"), Window.partitionBy(*keys, "bin", "slice")
+    offsets = slices.select(*keys, "bin", "slice", (F.sum("count").over(in_bin) - F.col("count")).alias("offset"))
+    ranked = attach(sliced, offsets, [*keys, "bin", "slice"]).withColumn(
+        "last_rank", F.col("below") + F.col("offset") + F.sum("count").over(in_slice.orderBy("value"))
     )
     return ranked.groupBy(*keys, "rows", "n", "mean").agg(
         *[F.min(F.when(F.col("last_rank") >= rank, F.col("value"))).alias(name) for name, rank in ranks.items()]

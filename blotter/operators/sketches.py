@@ -12,6 +12,9 @@ DISTINCT_PRECISION = 14
 QUANTILE_PRECISION = 4096
 # Counters of a frequent-items summary: a count is off by less than 0.03% of all rows.
 TRACKED_ITEMS = 10_000
+# To find items of a smaller share s, it has this many counters times 1 / s, of which Spark allows a million.
+TRACKED_PER_SHARE = 5
+LEAST_SHARE = TRACKED_PER_SHARE / 999_999
 # Frequent-items summaries are merged in this many parts first, so no task receives one from every input task.
 MERGE_PARTS = 256
 
@@ -45,7 +48,7 @@ def estimated_quantiles(
 
 def frequent_items(rows: DataFrame, keys: Sequence[str], item: str, min_share: float) -> DataFrame:
     """The items estimated to hold `min_share` of their group, with `estimated_rows` and `total_rows`."""
-    tracked = F.lit(TRACKED_ITEMS)
+    tracked = F.lit(max(TRACKED_ITEMS, math.ceil(TRACKED_PER_SHARE / min_share)))
     parts = rows.groupBy(*keys, (F.spark_partition_id() % MERGE_PARTS).alias("part")).agg(
         F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", F.col(item), tracked).alias("summary")
     )

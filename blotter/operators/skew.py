@@ -7,22 +7,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.times import epoch_micros
-from blotter.operators.sketches import frequent_items
+from blotter.operators.sketches import LEAST_SHARE, frequent_items
 
-# A key is busy if it holds both this share and this number of rows, so there are about 2,000 such keys at most.
+# A key is busy if it holds both this share and this number of rows, or more rows than one task should sort.
 BUSY_SHARE = 0.0005
 BUSY_ROWS = 20_000
+TASK_ROWS = 20_000_000
 SLICES_PER_CORE = 8
 
 
 def is_busy(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A condition on `keys`, never null, that holds for those with too many `rows` to sort in one task.
 
-    It costs one scan of the key columns, which shuffles only summaries. The counts are estimates,
+    It costs a count and one scan of the key columns, which shuffles only summaries. Those give estimates,
     so callers must give the same result for a key whichever side it falls on.
     """
     key = F.xxhash64(*keys)
-    frequent = frequent_items(rows.select(key.alias("key")), [], "key", BUSY_SHARE)
+    share = max(min(BUSY_SHARE, TASK_ROWS / max(rows.count(), 1)), LEAST_SHARE)
+    frequent = frequent_items(rows.select(key.alias("key")), [], "key", share)
     return key.isin([row.key for row in frequent.where(F.col("estimated_rows") >= BUSY_ROWS).collect()])
 
 
