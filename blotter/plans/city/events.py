@@ -1,5 +1,7 @@
 """Police, fire and service records side by side."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,24 +16,29 @@ PLACE = ("address", "neighborhood")
 
 
 def city_records(
-    incidents: DataFrame, calls: DataFrame, requests: DataFrame, police_id: str = "offence_id"
+    incidents: DataFrame,
+    calls: DataFrame,
+    requests: DataFrame,
+    police_id: str = "offence_id",
+    place: Sequence[str] = PLACE,
 ) -> DataFrame:
-    """Every row of the three tables as `dataset`, `event_id`, `event_ts`, `kind` and its place."""
+    """Every row of the three tables as `dataset`, `event_id`, `event_ts`, `kind` and its `place` columns."""
     parts = {
-        "police": incidents.select(police_id, "incident_ts", "category", *PLACE),
-        "fire": calls.select("call_number", "received_timestamp", "call_type", *PLACE),
-        "request": requests.select("unique_key", parse_time("created_date"), "category", *PLACE),
+        "police": incidents.select(police_id, "incident_ts", "category", *place),
+        "fire": calls.select("call_number", "received_timestamp", "call_type", *place),
+        "request": requests.select("unique_key", parse_time("created_date"), "category", *place),
     }
-    columns = ("event_id", "event_ts", "kind", *PLACE)
+    columns = ("event_id", "event_ts", "kind", *place)
     return tagged_union("dataset", {name: rows.toDF(*columns) for name, rows in parts.items()})
 
 
-def city_events(incidents: DataFrame, calls: DataFrame, requests: DataFrame) -> DataFrame:
+def city_events(incidents: DataFrame, calls: DataFrame, requests: DataFrame, place: Sequence[str] = PLACE) -> DataFrame:
     """`city_records` with one row per offence, call and request, each in its latest version."""
     return city_records(
-        offences(incidents, "incident_ts", "category", *PLACE),
+        offences(incidents, "incident_ts", "category", *place),
         first_row(calls, ["call_number"], F.desc("updated_timestamp"), "unit_id"),
         current_requests(requests),
+        place=place,
     )
 
 

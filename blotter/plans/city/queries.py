@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans.city import events
-from blotter.scratch import new_folder
+from blotter.plans.city import events, places
+from blotter.scratch import new_folder, store
 from blotter.sources.datasets import FIRE_CALLS, POLICE_INCIDENTS, SERVICE_REQUESTS
 from blotter.sources.tables import Table
 
@@ -20,6 +20,17 @@ def unified_city_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(spark, rows.schema).select(rows.columns)
 
 
+def fill_missing_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write an address directory, and the events with their missing neighborhoods and positions filled in from it."""
+    all_events = events.city_events(*_stores(spark, data_dir), events.PLACE + places.POSITION)
+    located = store(places.located_events(all_events))
+    folder = new_folder(spark, "places")
+    completed = places.complete_events(located, Table(f"{folder}/directory").publish(places.address_directory(located)))
+    target = Table(f"{folder}/events")
+    target.replace(completed)
+    return target.read(spark, completed.schema)
+
+
 def neighborhood_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Police, fire and service-request demand side by side, per neighborhood and month."""
     return events.monthly_demand(*_stores(spark, data_dir))
