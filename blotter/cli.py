@@ -8,14 +8,18 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.catalog import QUERIES
+from blotter.models.comparison import MODELS
 from blotter.plans.crime.car_crime import REPORT_YEAR, run_crime_analysis
 from blotter.plans.fire.call_types import REPORT_START, run_call_type_report
-from blotter.plans.forecasts import transports
+from blotter.plans.forecasts import stations, transports
 from blotter.plans.loads import feeds
-from blotter.plans.loads.daily import IncrementalLoad, load_into_table, run_daily_load
+from blotter.plans.loads.daily import IncrementalLoad, run_daily_load
+from blotter.plans.loads.tables import Route, run_table_loads
 from blotter.plans.requests.categories import run_category_report
-from blotter.plans.weekly.run import run_weekly_reports
+from blotter.plans.weekly.run import DEFAULT_MODEL, SOURCES, TARGETS, run_weekly
+from blotter.scratch import new_folder
 from blotter.session import build_session
+from blotter.sources.datasets import DATASETS
 from blotter.sources.tables import Table
 from blotter.streaming.loads import CallLoad, IncidentLoad, RequestUpsert
 from blotter.streaming.matches import OffencesWithCalls
@@ -52,9 +56,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query on a data folder; store its result if a target is given."""
-    result, target = QUERIES[args.name](spark, args.data), _table(args, "target")
+    target = _table(args, "target")
     if target == Table():
-        return result
+        return QUERIES[args.name](spark, args.data)
+    for dataset in DATASETS:
+        target.require_apart_from(spark, dataset.table(args.data))
+    result = QUERIES[args.name](spark, args.data)
     target.replace(result)
     return target.read(spark, result.schema)
 
@@ -73,7 +80,10 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _load_table(spark: SparkSession, args: Namespace) -> None:
     """Append one source's new records to an existing table of any format."""
-    load_into_table(spark, FEEDS[args.dataset], _table(args, "source"), _table(args, "target"))
+    work_dir = args.work or new_folder(spark, "load")
+    staging = Table(f"{work_dir}/{args.dataset}/staging")
+    route = Route(_table(args, "source"), staging, _table(args, "target"), args.look_back_days)
+    run_table_loads(spark, {args.dataset: route}, work_dir)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -83,7 +93,10 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _weekly(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the four weekly jobs, or finish a run that stopped."""
-    return run_weekly_reports(spark, args.data, args.output, args.as_of)
+    sources = {name: Table(f"{args.data}/{name}.{args.data_format}", args.data_format) for name in SOURCES}
+    targets = {name: Table(f"{args.output}/{name}", args.output_format) for name in TARGETS}
+    record_dir = f"{args.output}/runs"
+    return run_weekly(spark, args.as_of, sources, targets, record_dir, model=args.model, keep_history=args.keep_history)
 
 
 def _crime_report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -103,9 +116,13 @@ def _request_report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retrain and store the forecast of hospital transports."""
-    source, target, model = _table(args, "source"), _table(args, "target"), transports.ADDITIVE_MODELS[args.model]
-    series = transports.complete_months if args.complete_months else transports.monthly_transports
-    return transports.run_transport_forecast(spark, source, target, args.horizon, model, series)
+    source, target, model = _table(args, "source"), _table(args, "target"), MODELS[args.model]
+    return transports.run_transport_forecast(spark, source, target, args.horizon, model, args.complete_months)
+
+
+def _choose_forecasts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store each station's next quarter by the model that did best on its past ones."""
+    return stations.run_model_selection(spark, _table(args, "source"), _table(args, "target"))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -130,7 +147,8 @@ def _parser() -> ArgumentParser:
         for folder, meaning in folders.items():
             command.add_argument(f"--{folder}", required=True, metavar="FOLDER", help=meaning)
         for table in tables:
-            command.add_argument(f"--{table}", metavar="PATH", help="may be left out for a connector")
+            command.add_argument(f"--{table}", metavar="PATH", help="left out for a connector or a catalog table")
+            command.add_argument(f"--{table}-name", metavar="TABLE", help="a table of the catalog")
             command.add_argument(f"--{table}-format", default="parquet", metavar="FORMAT")
             command.add_argument(f"--{table}-option", type=_setting, action="append", default=[], metavar="KEY=VALUE")
         return command
@@ -143,13 +161,20 @@ def _parser() -> ArgumentParser:
     load.add_argument("--seed-from", metavar="FOLDER", help="existing records to copy into a store that is empty")
     load.add_argument("--look-back-days", type=int, metavar="DAYS", help="also take records that came this late")
 
-    add("load-table", _load_table, "source", "target").add_argument("dataset", choices=FEEDS)
+    load_table = add("load-table", _load_table, "source", "target")
+    load_table.add_argument("dataset", choices=FEEDS)
+    load_table.add_argument("--look-back-days", type=int, default=0, metavar="DAYS")
+    load_table.add_argument("--work", metavar="FOLDER", help="keeps the ledger and the quarantine from run to run")
 
     backfill = add("backfill", _backfill, "source", store="holds the store")
     backfill.add_argument("--cap", type=int, default=feeds.BACKFILL_CAP, help="the rows that a run aims for")
 
     weekly = add("weekly", _weekly, data="holds the store", output="receives the reports")
     weekly.add_argument("--as-of", type=date.fromisoformat, default=today, metavar="DATE", help="names the run")
+    weekly.add_argument("--data-format", default="parquet", metavar="FORMAT", help="also ends the tables' names")
+    weekly.add_argument("--output-format", default="parquet", metavar="FORMAT")
+    weekly.add_argument("--model", choices=MODELS, default=DEFAULT_MODEL)
+    weekly.add_argument("--keep-history", action="store_true", help="keep each run's reports under its date")
 
     crime = add("crime-report", _crime_report, "source", "target")
     crime.add_argument("--as-of", type=date.fromisoformat, default=today, metavar="DATE")
@@ -162,9 +187,11 @@ def _parser() -> ArgumentParser:
 
     forecast = add("forecast", _forecast, "source", "target")
     forecast.add_argument("--horizon", type=int, default=transports.QUARTER, metavar="MONTHS")
-    forecast.add_argument("--model", choices=transports.ADDITIVE_MODELS, default="trend_season")
+    forecast.add_argument("--model", choices=MODELS, default=DEFAULT_MODEL)
     forecast.add_argument("--complete-months", action="store_true", help="leave out the incomplete first and last ones")
 
+    add("choose-forecasts", _choose_forecasts, "source", "target")
+
     stream = add("stream", _stream, inbox="receives the files", state="holds the job's tables and checkpoint")
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("--every", metavar="INTERVAL", help="such as '10 minutes'; by default catch up and stop")
@@ -181,4 +208,4 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _table(args: Namespace, role: str) -> Table:
     given = vars(args)
-    return Table(given[role], given[f"{role}_format"], dict(given[f"{role}_option"]))
+    return Table(given[role], given[f"{role}_format"], dict(given[f"{role}_option"]), given[f"{role}_name"])

@@ -21,8 +21,6 @@ from blotter.operators.series import with_future_months
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FITTED_COLUMNS = "trend double, seasonal double, predicted double, lower double, upper double, slope_change double"
-# A season can be told from the trend only once it has been seen twice.
-_MONTHS_FOR_SEASON = 24
 # Counts are scaled to at most 1 and the history to length 1; the following are in those units.
 _VAGUE_VARIANCE = 25.0
 _LEAST_NOISE_VARIANCE = 1e-6
@@ -32,44 +30,47 @@ _REWEIGHTINGS = 200
 
 @dataclass(frozen=True)
 class ChangepointModel:
-    """`flexibility` is the prior scale of a slope change, and `coverage` the share that the bands hold."""
+    """`flexibility` is the prior scale of a slope change, and `coverage` the share that the bands hold.
+
+    `seasonality` is the prior scale of each seasonal wave. That prior shrinks the season of a short or noisy
+    series strongly and that of a long one hardly, so one model serves every length.
+    """
 
     candidates: int = 25
     candidate_range: float = 0.8
     flexibility: float = 0.05
     harmonics: int = 5
+    seasonality: float = 0.05
     coverage: float = 0.8
 
     def fit(self, months: pd.DataFrame) -> pd.DataFrame:
-        """Fit one series, whose future months have no `y`, and add the fitted columns to it."""
+        """Fit one series and add the fitted columns to it. Future and incomplete months have no `y`."""
         months = months.sort_values("month", ignore_index=True)
-        y = months["y"].dropna().to_numpy(float)
-        observed = len(y)
-        if observed < 2:
-            return pd.DataFrame()
-        index = months["month"].to_numpy()
-        span, scale = index[observed - 1] - index[0], max(np.abs(y).max(), 1.0)
-        t = (index - index[0]) / span
-
-        knots = self._candidate_rows(observed)
+        observed = months["y"].notna().to_numpy()
+        y, index = months["y"][observed].to_numpy(float), months["month"].to_numpy()
+        span, scale = max(np.ptp(index[observed]), 1), max(np.abs(y).max(), 1.0)
+        t = (index - index[observed][0]) / span
+
+        knots = np.flatnonzero(observed)[self._candidate_rows(len(y))]
         line = np.column_stack([np.maximum(t[:, None] - t[knots], 0), t, np.ones_like(t)])
-        harmonics = self.harmonics if observed >= _MONTHS_FOR_SEASON else 0
-        waves = np.outer(index % 12, np.arange(1, harmonics + 1)) * np.pi / 6
+        waves = np.outer(index % 12, np.arange(1, self.harmonics + 1)) * np.pi / 6
         design = np.column_stack([line, np.sin(waves), np.cos(waves)])
-        weights, noise, covariance = self._posterior_mode(design[:observed], y / scale, len(knots))
+        weights, noise, covariance = self._posterior_mode(design[observed], y / scale, len(knots))
 
         changes = weights[: len(knots)]
         # Future slope changes are taken to be as frequent and as large as those of the past.
         drift = (changes**2).sum() * np.maximum(t - 1, 0) ** 3 / 3
         variance = noise + ((design @ covariance) * design).sum(axis=1) + drift
         margin = NormalDist().inv_cdf(0.5 + self.coverage / 2) * np.sqrt(variance) * scale
-        trend, predicted = line @ weights[: line.shape[1]] * scale, design @ weights * scale
+        unbounded = design @ weights * scale
+        fitted = line @ weights[: line.shape[1]] * scale, unbounded, unbounded - margin, unbounded + margin
+        trend, predicted, lower, upper = np.maximum(fitted, 0)
         return months.assign(
             trend=trend,
             seasonal=predicted - trend,
             predicted=predicted,
-            lower=predicted - margin,
-            upper=predicted + margin,
+            lower=lower,
+            upper=upper,
             slope_change=pd.Series(changes * scale / span, knots).reindex(months.index, fill_value=0.0),
         )
 
@@ -85,6 +86,8 @@ class ChangepointModel:
         """
         gram, moments = design.T @ design, design.T @ y
         prior_variance = np.full(len(gram), _VAGUE_VARIANCE)
+        # The seasonal weights follow slope and level.
+        prior_variance[sparse + 2 :] = self.seasonality**2
         noise = max(y.var(), _LEAST_NOISE_VARIANCE)
         for remaining in range(_REWEIGHTINGS, -1, -1):
             covariance = np.linalg.inv(gram / noise + np.diag(1 / prior_variance))
@@ -104,12 +107,14 @@ def forecast_changepoints(
     """The fitted history of each key and the `horizon` months after it.
 
     `slope_change` is the change of the trend's monthly slope, and is zero except at changepoints.
-    Keys with fewer than two observed months are dropped.
+    The values are counts, so neither they nor their bands go below zero. Months whose `y` is null are
+    predicted but not fitted. Keys with a single month, or without any `y`, are dropped.
     """
     model = model or ChangepointModel()
 
     def fit(one_series: pd.DataFrame) -> pd.DataFrame:
-        return model.fit(one_series)
+        is_series = len(one_series) - horizon >= 2 and one_series["y"].count()
+        return model.fit(one_series) if is_series else pd.DataFrame()
 
     months = with_future_months(series, keys, horizon)
     return months.groupBy(*keys).applyInPandas(fit, f"{months.schema.toDDL()}, {_FITTED_COLUMNS}")

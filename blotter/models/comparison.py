@@ -2,9 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.models.arima import forecast_arima
+from blotter.models.changepoints import forecast_changepoints
+from blotter.models.seasonal import forecast_trend_season
+from blotter.operators.partitions import spread_by_key
 from blotter.operators.unions import tagged_union
 from blotter.scratch import checkpoint
 
@@ -12,27 +16,53 @@ from blotter.scratch import checkpoint
 Forecaster = Callable[[DataFrame, Sequence[str], int], DataFrame]
 
 
+def _arima(series: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
+    future = forecast_arima(series, keys, horizon)
+    return future.selectExpr(*keys, "month", "bigint(null) as y", "forecast as predicted", "phi", "theta")
+
+
+MODELS: Mapping[str, Forecaster] = {
+    "trend_season": forecast_trend_season,
+    "changepoints": forecast_changepoints,
+    "arima": _arima,
+}
+
+
+def past_origins(keys: Sequence[str], horizon: int, origins: int) -> Column:
+    """An array of the last `origins` months of a key's series that leave a whole horizon to check."""
+    last = F.max("month").over(Window.partitionBy(*keys)) - horizon
+    return F.sequence(last - origins + 1, last)
+
+
+def refit_at_origins(
+    series: DataFrame, keys: Sequence[str], models: Mapping[str, Forecaster], horizon: int, origins: Column
+) -> DataFrame:
+    """What each `model` `predicted` for each `horizon` from each `origin`, and the `actual` count, if there is one.
+
+    A fit sees nothing after its origin. The origin is one more key, so all fits are part of one plan.
+    """
+    series, trial = checkpoint(series), [*keys, "origin"]
+    histories = series.withColumn("origin", origins).withColumn("origin", F.explode("origin")).where("month <= origin")
+    fits = {name: fit(spread_by_key(histories, trial), trial, horizon) for name, fit in models.items()}
+    return (
+        tagged_union("model", fits)
+        .where("month > origin")
+        .join(series.select(*keys, "month", F.col("y").alias("actual")), [*keys, "month"], "left")
+        .withColumn("horizon", F.col("month") - F.col("origin"))
+    )
+
+
 def compare_models(
     series: DataFrame, keys: Sequence[str], models: Mapping[str, Forecaster], horizon: int, origins: int
 ) -> DataFrame:
     """Per key, `model` and `horizon`: the number of `forecasts` that were checked, and their `mae` and `rmse`.
 
-    Each model is refitted at each of the last `origins` months of a gap-free series that leave a
-    whole horizon to check. The origin is one more key, so all fits are part of one plan.
+    Each model is refitted at each of the `past_origins` of a gap-free series.
     """
-    series = checkpoint(series)
-    histories = (
-        series.withColumn("origin", F.max("month").over(Window.partitionBy(*keys)) - horizon)
-        .withColumn("origin", F.explode(F.sequence(F.col("origin") - origins + 1, "origin")))
-        .where("month <= origin")
-    )
-    trial = [*keys, "origin"]
-    fits = {name: fit(histories, trial, horizon).select(*trial, "month", "predicted") for name, fit in models.items()}
-    error = F.col("predicted") - F.col("y")
+    error = F.col("predicted") - F.col("actual")
     return (
-        tagged_union("model", fits)
-        .where("month > origin and predicted is not null")
-        .join(series, [*keys, "month"])
-        .groupBy(*keys, "model", (F.col("month") - F.col("origin")).alias("horizon"))
+        refit_at_origins(series, keys, models, horizon, past_origins(keys, horizon, origins))
+        .where(error.isNotNull())
+        .groupBy(*keys, "model", "horizon")
         .agg(F.count("*").alias("forecasts"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error**2)).alias("rmse"))
     )

@@ -1,8 +1,10 @@
 """Joins that hold up when one key is hot, or when one side is a whole history."""
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import accumulate, chain, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotter.operators.versions import first_row
@@ -13,6 +15,8 @@ BROADCAST_KEYS = 1_000_000
 # The largest lookup table that is sent to every executor, and what a row costs in it besides its values.
 BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 32
+# A batch is measured in this many cells, and a history is asked for at most this many ranges of each kind.
+_CELLS, _RANGES = 1024, 24
 
 
 def lookup_table(rows: DataFrame, row_bytes: Column) -> DataFrame:
@@ -35,33 +39,68 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 
 
 class Footprint:
-    """The keys that a batch touches, measured in one pass, to look them up in a much larger history.
+    """The keys that a batch touches, to look them up in a much larger history.
 
-    `low` and `high` are the batch's range of the column `along`, by default the first key, which
-    should grow with time. They are literals, so a test against them reaches the history's scan,
-    which then skips the files of other periods.
+    The batch is measured along one integer or date column, by default the first key, which should grow with
+    time. Its values are covered by a few literal ranges that leave out the widest gaps, so a history that is
+    sorted by that column skips what lies between a late row and the recent ones.
+
+    Rows in those ranges are then narrowed down without a shuffle, by the hashes of the batch's keys. A batch
+    with too many of those to broadcast does so only where it is sparse, which is where most is gained.
     """
 
     def __init__(self, batch: DataFrame, keys: Sequence[str], along: str | None = None):
         self._along = along = along or keys[0]
         types = dict(batch.dtypes)
-        row_count, *ends = batch.agg(F.count("*"), F.min(along).cast("string"), F.max(along).cast("string")).first()
-        self.low, self.high = (F.lit(end).cast(types[along]) for end in ends)
+        self._is_date = types[along] == "date"
+        cells = sorted(_cells(batch, F.unix_date(along) if self._is_date else F.col(along)), key=lambda cell: cell.rows)
+        sparse = sum(rows <= BROADCAST_KEYS for rows in accumulate(cell.rows for cell in cells))
+        self._sparse, self._dense = _ranges(cells[:sparse]), _ranges(cells[sparse:])
         self._hash = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
-        self._touched = batch.select(self._hash.alias("_touched")) if row_count <= BROADCAST_KEYS else None
+        self._in_dense = self._meets(self._dense, along, along)
+        self._touched = batch.where(F.col(along).isNotNull() & ~self._in_dense).select(self._hash.alias("_touched"))
+
+    def meets(self, start: str, end: str, margin: int = 0) -> Column:
+        """Whether the stretch between two columns comes within `margin` of the batch's ranges."""
+        return self._meets([(low - margin, high + margin) for low, high in self._sparse + self._dense], start, end)
 
     def candidates(self, history: DataFrame) -> DataFrame:
-        """At least those rows of `history` that have one of the keys.
+        """At least those rows of `history` that have one of the keys, in whatever range."""
+        return history if self._dense else self._with_sparse_keys(history)
 
-        A small batch narrows the history down without a shuffle, by the hashes of its keys. A large
-        one leaves that to the caller's own join.
-        """
-        if self._touched is None:
-            return history
+    def candidates_in_range(self, history: DataFrame) -> DataFrame:
+        """At least those rows of `history` that have one of the keys, of which the measured column is a part."""
+        in_sparse = self._meets(self._sparse, self._along, self._along) & ~self._in_dense
+        return history.where(self._in_dense).union(self._with_sparse_keys(history.where(in_sparse)))
+
+    def _with_sparse_keys(self, history: DataFrame) -> DataFrame:
         return history.join(F.broadcast(self._touched), self._hash == F.col("_touched"), "left_semi")
 
-    def candidates_in_range(self, history: DataFrame) -> DataFrame:
-        return self.candidates(history.where(F.col(self._along).between(self.low, self.high)))
+    def _meets(self, ranges: list[tuple[int, int]], start: str, end: str) -> Column:
+        literal = ("date_from_unix_date({})" if self._is_date else "{}").format
+        tests = [f"(`{end}` >= {literal(low)} and `{start}` <= {literal(high)})" for low, high in ranges]
+        return F.expr(" or ".join(tests) or "false")
+
+
+def _cells(batch: DataFrame, position: Column) -> list[Row]:
+    """The `low`, `high` and `rows` of those of about `_CELLS` equal stretches of `position` that have rows."""
+    low, high = batch.agg(F.min(position), F.max(position)).first()
+    if low is None:
+        return []
+    cell = F.call_function("div", position, F.lit((high - low) // _CELLS + 1))
+    filled = batch.where(position.isNotNull()).groupBy(cell)
+    return filled.agg(F.min(position).alias("low"), F.max(position).alias("high"), F.count("*").alias("rows")).collect()
+
+
+def _ranges(cells: list[Row]) -> list[tuple[int, int]]:
+    """At most `_RANGES` ranges that cover the cells, divided at the widest gaps."""
+    if not cells:
+        return []
+    cells = sorted(cells, key=lambda cell: cell.low)
+    gaps = [(before.high, after.low) for before, after in pairwise(cells)]
+    widest = sorted(nlargest(_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [cells[0].low, *chain.from_iterable(widest), cells[-1].high]
+    return list(zip(ends[::2], ends[1::2]))
 
 
 def near(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -154,6 +154,7 @@ def run_crime_analysis(
     spark: SparkSession, source: Table, target: Table, as_of: date | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
     """The weekly incident job: replace `target` by the three analyses, tagged in `report`, and read it back."""
+    target.require_apart_from(spark, source)
     incidents = POLICE_INCIDENTS.only("category", "descript", "incident_ts", "address").read(spark, source)
     analyses = {
         "monthly": monthly_shares(incidents),

@@ -37,6 +37,7 @@ def top_types(counts: DataFrame) -> DataFrame:
 
 def run_call_type_report(spark: SparkSession, source: Table, target: Table, since: date = REPORT_START) -> DataFrame:
     """The weekly fire-call job: replace `target` by the report and read it back in time order."""
+    target.require_apart_from(spark, source)
     calls = FIRE_CALLS.only("call_date", "call_type").read(spark, source)
     return target.publish(top_types(monthly_type_counts(calls, since)).drop("total_calls")).orderBy(MONTH)
 
@@ -56,7 +57,7 @@ class RefreshedReport:
 
     def apply(self, increment: int, calls: DataFrame) -> int:
         """Count in `calls`, and rewrite the months that they touch; return the number of those."""
-        self.counts.write(increment, monthly_type_counts(calls, self.since))
+        self.counts.extend(increment, monthly_type_counts(calls, self.since))
         touched = self.counts.read().join(self.counts.read([increment]), MONTH, "left_semi")
         totals = touched.groupBy(*MONTH, "call_type").agg(F.sum("count").alias("count"))
         newest = touched.groupBy(MONTH).agg(F.max("batch").alias("increment"))

@@ -74,6 +74,12 @@ def demand_trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.changepoint_outlooks(FIRE_CALLS.load(spark, data_dir))
 
 
+def select_and_publish_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose each station's model by its past errors, store its next quarter, and return every model's trials."""
+    target = Table(new_folder(spark, "chosen_forecasts"))
+    return stations.run_model_selection(spark, FIRE_CALLS.table(data_dir), target).drop("month_year")
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand model against two naive forecasts on past quarters, per station and horizon."""
     return stations.backtest_scores(FIRE_CALLS.load(spark, data_dir))

@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.times import month_label
 from blotter.models.arima import forecast_arima
 from blotter.models.changepoints import forecast_changepoints
+from blotter.models.comparison import MODELS, Forecaster, past_origins, refit_at_origins
 from blotter.models.seasonal import backtest, forecast_trend_season
 from blotter.models.smoothing import holt
 from blotter.operators.partitions import spread_by_key
 from blotter.operators.series import change_autocorrelation, earlier, fill_gaps, labelled, last_active
 from blotter.plans.fire.operations import daily_station_calls
-from blotter.plans.forecasts.transports import QUARTER, monthly_transports
+from blotter.plans.forecasts.transports import QUARTER, is_complete_month, monthly_transports
+from blotter.scratch import checkpoint
 from blotter.sources.datasets import FIRE_CALLS
 from blotter.sources.tables import Table
 
 STATION = ["station_area"]
+SHORT_SERIES_MODEL = "changepoints"
 
 
 def station_series(calls: DataFrame) -> DataFrame:
@@ -43,6 +47,7 @@ def autocorrelations(calls: DataFrame, max_lag: int = 12) -> DataFrame:
 
 def run_station_forecasts(spark: SparkSession, source: Table, target: Table, horizon: int = QUARTER) -> DataFrame:
     """Replace `target` by every station's fitted and forecast months, and read it back."""
+    target.require_apart_from(spark, source)
     calls = FIRE_CALLS.only("station_area", "unit_type", "hospital_timestamp").read(spark, source)
     fitted = labelled(forecast_trend_season(station_series(calls), STATION, horizon))
     return target.publish(fitted.withColumnRenamed("y", "observed"))
@@ -54,8 +59,58 @@ def arima_outlooks(calls: DataFrame, horizon: int = QUARTER) -> DataFrame:
 
 
 def changepoint_outlooks(calls: DataFrame, horizon: int = QUARTER) -> DataFrame:
-    """Each station's bending trend, season and bands, over its history and the next `horizon` months."""
-    return labelled(forecast_changepoints(station_series(calls), STATION, horizon)).withColumnRenamed("y", "observed")
+    """Each station's bending trend, season and bands, over its history and the next `horizon` months.
+
+    Incomplete months are not fitted, and have no `observed` count.
+    """
+    fitted = _on_complete_months(forecast_changepoints, calls)(station_series(calls), STATION, horizon)
+    return labelled(fitted).withColumnRenamed("y", "observed")
+
+
+def _on_complete_months(model: Forecaster, calls: DataFrame) -> Forecaster:
+    known = F.when(is_complete_month(calls), F.col("y"))
+    return lambda series, keys, horizon: model(series.withColumn("y", known), keys, horizon)
+
+
+def model_trials(calls: DataFrame, horizon: int = QUARTER, origins: int = 12, min_training: int = 25) -> DataFrame:
+    """Every model's forecasts for every station, from its last month and from `origins` past ones.
+
+    The model with the least `mae` is `chosen`, ties going alphabetically. A series too short to give every
+    past fit `min_training` months has only its last origin, and takes the model that needs the least history.
+    """
+    whole = Window.partitionBy(STATION)
+    series = station_series(calls).withColumns(
+        {"length": F.count("*").over(whole), "last_month": F.max("month").over(whole)}
+    )
+    can_be_tried = F.col("length") >= min_training + origins - 1 + horizon
+    past = F.when(can_be_tried, past_origins(STATION, horizon, origins)).otherwise(F.array())
+    models = {**MODELS, "changepoints": _on_complete_months(forecast_changepoints, calls)}
+    all_origins = F.array_append(past, F.col("last_month"))
+    trials = refit_at_origins(series.where("length > 1"), STATION, models, horizon, all_origins)
+    mae = F.avg(F.abs(F.col("predicted") - F.col("actual"))).over(Window.partitionBy(*STATION, "model"))
+    best = F.min(F.when(F.col("mae").isNotNull(), F.struct("mae", "model"))).over(whole)["model"]
+    return trials.withColumn("mae", mae).select(
+        *STATION,
+        "model",
+        month_label("origin").alias("origin"),
+        "horizon",
+        month_label("month").alias("month_year"),
+        F.col("predicted").alias("forecast"),
+        "phi",
+        "theta",
+        "actual",
+        "mae",
+        (F.col("model") == F.coalesce(best, F.lit(SHORT_SERIES_MODEL))).alias("chosen"),
+    )
+
+
+def run_model_selection(spark: SparkSession, source: Table, target: Table, horizon: int = QUARTER) -> DataFrame:
+    """Replace `target` by each station's chosen model and its next `horizon` months; return all `model_trials`."""
+    target.require_apart_from(spark, source)
+    needed = FIRE_CALLS.only("station_area", "unit_type", "hospital_timestamp", "received_timestamp")
+    trials = checkpoint(model_trials(needed.read(spark, source), horizon))
+    target.replace(trials.where("chosen and actual is null").select(*STATION, "model", "month_year", "forecast"))
+    return trials
 
 
 def backtest_scores(calls: DataFrame, horizon: int = QUARTER, origins: int = 12, min_training: int = 25) -> DataFrame:

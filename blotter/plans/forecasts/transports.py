@@ -1,13 +1,14 @@
 """The city's demand for ambulance transports to hospital. Every stored row counts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.times import month_index
 from blotter.models.arima import forecast_arima
 from blotter.models.changepoints import forecast_changepoints
-from blotter.models.comparison import Forecaster, compare_models
+from blotter.models.comparison import MODELS, Forecaster, compare_models
 from blotter.models.seasonal import forecast_trend_season
 from blotter.operators.series import fill_gaps, labelled, monthly_counts, trim
 from blotter.plans.records import is_ambulance
@@ -21,17 +22,23 @@ QUARTER = 3
 CHART_HEAD = 50
 CHART_TAIL = 2
 
-ADDITIVE_MODELS: dict[str, Forecaster] = {"trend_season": forecast_trend_season, "changepoints": forecast_changepoints}
-
 
 def monthly_transports(calls: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The series of transports per month of arrival at hospital. Months without any are absent."""
     return monthly_counts(calls.where(is_ambulance()), keys, "hospital_timestamp")
 
 
+def is_complete_month(calls: DataFrame) -> Column:
+    """Whether calls cover all of `month`, as they do but for the month in which they begin and the newest."""
+    month = month_index("received_timestamp")
+    first, last = calls.agg(F.min(month), F.max(month)).first()
+    return F.lit(False) if first is None else (F.col("month") > first) & (F.col("month") < last)
+
+
 def complete_months(calls: DataFrame) -> DataFrame:
-    """The city's gap-free series without the month in which records began and those that are still filling up."""
-    return trim(fill_gaps(monthly_transports(calls), [], "month"), [], head=1, tail=CHART_TAIL).drop("position")
+    """The city's gap-free series over the months that the calls cover completely."""
+    last_month = calls.agg(F.max(month_index("received_timestamp"))).scalar()
+    return fill_gaps(monthly_transports(calls), [], "month", through=last_month).where(is_complete_month(calls))
 
 
 def chart_series(calls: DataFrame, head: int = CHART_HEAD, tail: int = CHART_TAIL) -> DataFrame:
@@ -53,11 +60,7 @@ def changepoint_outlook(calls: DataFrame, horizon: int = QUARTER) -> DataFrame:
 
 def model_scores(calls: DataFrame, horizon: int = QUARTER, origins: int = 12) -> DataFrame:
     """The errors of ARIMA and of the additive models on the city's last complete months, per horizon."""
-
-    def arima(series: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
-        return forecast_arima(series, keys, steps).withColumnRenamed("forecast", "predicted")
-
-    return compare_models(complete_months(calls), [], ADDITIVE_MODELS | {"arima": arima}, horizon, origins)
+    return compare_models(complete_months(calls), [], MODELS, horizon, origins)
 
 
 def run_transport_forecast(
@@ -66,15 +69,20 @@ def run_transport_forecast(
     target: Table,
     horizon: int = QUARTER,
     model: Forecaster = forecast_trend_season,
-    series: Callable[[DataFrame], DataFrame] = monthly_transports,
+    only_complete_months: bool = False,
 ) -> DataFrame:
     """The weekly model job: retrain, and replace `target` by the fitted and the next `horizon` months.
 
     The table holds `month_year` and the whole-numbered `count`. It is returned as read back, beside
     the `observed` count and the model's unrounded value `predicted`.
     """
-    calls = FIRE_CALLS.only("unit_type", "hospital_timestamp").read(spark, source)
-    fitted = checkpoint(labelled(model(series(calls), [], horizon)))
+    target.require_apart_from(spark, source)
+    needed = ["unit_type", "hospital_timestamp"]
+    if only_complete_months:
+        series = complete_months(FIRE_CALLS.only(*needed, "received_timestamp").read(spark, source))
+    else:
+        series = monthly_transports(FIRE_CALLS.only(*needed).read(spark, source))
+    fitted = checkpoint(labelled(model(series, [], horizon)))
     # Rounding first keeps floating-point noise from cutting an exact 5 down to 4.
     forecast = fitted.select("month_year", F.round("predicted", 6).cast("bigint").alias("count"))
     target.replace(forecast)

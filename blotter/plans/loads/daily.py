@@ -3,21 +3,24 @@
 import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from typing import Protocol
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.unions import union_all
 from blotter.plans.loads.feeds import Feed
-from blotter.plans.quality.screening import store_by_outcome
-from blotter.scratch import new_folder
+from blotter.plans.quality.screening import DocumentScreening
 from blotter.sources.batches import BatchTable
+from blotter.sources.datasets import SchemaError, widened
 from blotter.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_WRITER = "daily-load"
 _LEDGER_SCHEMA = "dataset string, run int, mark timestamp_ntz, inserted_rows bigint, store_rows bigint"
 
 
@@ -38,6 +41,8 @@ class IncrementalLoad:
     Run N appends its rows as the store's batch N and then enters itself in the ledger. If it stops
     before the batch is complete, running again starts it afresh; if it stops later, running again
     only makes the entry. Either way no row is lost or doubled.
+
+    Columns that the source gains are stored too, and are null in older rows. One that changes its type is refused.
     """
 
     def __init__(self, spark: SparkSession, feed: Feed, source: Table, store_dir: str):
@@ -46,18 +51,18 @@ class IncrementalLoad:
         self.source = source
         self.store = feed.store.store(spark, store_dir)
         work_dir = f"{store_dir}/loads/{feed.store.name}"
-        self.screened = Table(f"{work_dir}/screened")
+        self.screening = DocumentScreening(spark, work_dir)
         self.staging = Table(f"{work_dir}/staging")
         self.ledger = BatchTable(spark, f"{work_dir}/ledger", _LEDGER_SCHEMA)
 
     def seed(self, history: Table) -> int:
         """Copy existing records into the store as batch 0, if it is still empty; return the number copied."""
-        self.store.require_only_batches()
-        return 0 if self.store.numbers() else self.store.write(0, self.feed.store.read(self.spark, history))
+        self.store.claim(_WRITER)
+        return 0 if self.store.numbers() else self._add_batch(0, self.feed.store.read(self.spark, history, carry=True))
 
     def stage(self) -> LoadRun:
         """Replace the staging table by the next run's rows, without touching the store."""
-        self.store.require_only_batches()
+        self.store.claim(_WRITER)
         last, batches = self._last_run(), self.store.numbers()
         number = max([last.run + 1, *batches])
         earlier = [batch for batch in batches if batch < number]
@@ -65,14 +70,15 @@ class IncrementalLoad:
         if number in batches:
             inserted = self.store.read([number]).count()
         else:
-            inserted = self.staging.replace(self.feed.increment(self._source_rows(), self.store.read(earlier), mark))
+            offered = self.feed.read_source(self.spark, self.source, self.screening)
+            inserted = self.staging.replace(self.feed.increment(offered, self.store.read(earlier), mark))
         return LoadRun(last.dataset, number, mark, inserted, stored_rows + inserted)
 
     def run(self) -> LoadRun:
         """Stage and append the next increment. An empty one leaves the store as it is."""
         run = self.stage()
         if run.inserted_rows:
-            self.store.write(run.run, self.staging.read(self.spark, self.store.schema))
+            self._add_batch(run.run, self.staging.read(self.spark))
         self.ledger.write_record(run.run, **asdict(run))
         log.info("%s, run %d: inserted %d rows after mark %s", run.dataset, run.run, run.inserted_rows, run.mark)
         return run
@@ -82,7 +88,7 @@ class IncrementalLoad:
         return self.ledger.read().drop("batch")
 
     def _last_run(self) -> LoadRun:
-        if not self.ledger.numbers():
+        if self.ledger.last_number() is None:
             return LoadRun(self.feed.store.name)
         return LoadRun(**self.ledger.read_last().first().asDict())
 
@@ -95,14 +101,23 @@ class IncrementalLoad:
         newest, added_rows = self.store.read(added).agg(F.max(self.feed.stored_time()), F.count("*")).first()
         return max(filter(None, [last.mark, newest]), default=None), found_rows + added_rows
 
-    def _source_rows(self) -> DataFrame:
-        rows = self.feed.source.read(self.spark, self.source)
-        if self.feed.check:
-            return store_by_outcome(self.feed.check(rows), self.screened).where("outcome = 'clean'")
-        return rows
+    def _add_batch(self, number: int, rows: DataFrame) -> int:
+        """Every batch has all columns so far, so the newest one tells the store's."""
+        if "batch" in map(str.lower, rows.columns):
+            raise SchemaError(f"{self.feed.store.name}: the column name 'batch' is taken by the store.")
+        so_far = self.store.with_stored_columns().read([]).drop("batch")
+        store = replace(self.store, schema=widened(so_far.schema, rows.schema).toDDL())
+        return store.extend(number, union_all(rows, so_far))
+
+
+class Load(Protocol):
+    spark: SparkSession
+    feed: Feed
+
+    def run(self) -> object: ...
 
 
-def run_daily_load(loads: Sequence[IncrementalLoad]) -> list[LoadRun]:
+def run_daily_load(loads: Sequence[Load]) -> list:
     """Run the loads side by side. One that fails does not hold up the others; failures are raised at the end."""
     with ThreadPoolExecutor() as pool:
         attempts = [pool.submit(inheritable_thread_target(load.spark)(load.run)) for load in loads]
@@ -114,16 +129,3 @@ def run_daily_load(loads: Sequence[IncrementalLoad]) -> list[LoadRun]:
     if failures:
         raise ExceptionGroup(f"{len(failures)} of {len(loads)} loads failed", failures)
     return [attempt.result() for attempt in attempts]
-
-
-def load_into_table(spark: SparkSession, feed: Feed, source: Table, store: Table) -> int:
-    """Load an existing store of any format, such as a collection behind a connector; return the rows added.
-
-    A rerun adds nothing. Whether a stop during the append is harmless is up to the store: one that
-    keeps part of a failed write moves its mark past the rest.
-    """
-    stored, staging = feed.store.read(spark, store), Table(new_folder(spark, "staging"))
-    if inserted := staging.replace(feed.pending(feed.source.read(spark, source), stored, feed.mark(stored))):
-        store.append(staging.read(spark, feed.store.schema))
-    log.info("%s: inserted %d rows", feed.store.name, inserted)
-    return inserted

@@ -4,14 +4,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.times import MICROSECOND, SECOND, midnight, parse_date, parse_time, time_text
 from blotter.operators.increments import cutoff_for, high_water_mark, is_after
 from blotter.operators.joins import near, unseen
 from blotter.operators.versions import latest_version
-from blotter.plans.quality.screening import OK, check_documents
+from blotter.plans.quality.screening import OK, DocumentScreening, check_documents
 from blotter.plans.records import OFFENCE_KEY, REQUEST_KEY, RESPONSE_KEY
 from blotter.scratch import checkpoint
 from blotter.sources.datasets import (
@@ -23,6 +23,7 @@ from blotter.sources.datasets import (
     WAREHOUSE_REQUESTS,
     Dataset,
 )
+from blotter.sources.tables import Table
 
 # The rows that one run of a backfill aims for.
 BACKFILL_CAP = 5000
@@ -33,8 +34,8 @@ class Feed:
     """How one store is loaded.
 
     The store's mark is the greatest `stored_time`. `increment` takes the source's rows, the stored
-    rows and the mark, and gives the rows to append. If `check` is set, it first gives every source
-    row a verdict, and only the good ones go on.
+    rows and the mark, and gives the rows to append. A source `of_documents` is screened
+    first, and only the good documents go on. Columns that a warehouse has beyond the declared ones pass through.
     """
 
     store: Dataset
@@ -42,15 +43,22 @@ class Feed:
     key: Sequence[str]
     stored_time: Callable[[], Column]
     increment: Callable[[DataFrame, DataFrame, datetime | None], DataFrame]
-    check: Callable[[DataFrame], DataFrame] | None = None
+    of_documents: bool = False
+
+    def read_source(self, spark: SparkSession, source: Table, screening: DocumentScreening) -> DataFrame:
+        """The rows that `increment` chooses from."""
+        if not self.of_documents:
+            return self.source.read(spark, source, carry=True)
+        screening.catch_up(self.source.read(spark, source))
+        return screening.clean.read()
 
     def mark(self, stored: DataFrame) -> datetime | None:
         return high_water_mark(stored, self.stored_time())
 
     def pending(self, source: DataFrame, stored: DataFrame, mark: datetime | None) -> DataFrame:
         """The rows that a load would append if it found `mark`."""
-        if self.check:
-            source = checkpoint(self.check(source).where(F.col("verdict") == OK))
+        if self.of_documents:
+            source = checkpoint(check_documents(source).where(F.col("verdict") == OK))
         return self.increment(source, stored, mark)
 
     def looking_back(self, days: int) -> "Feed":
@@ -76,7 +84,7 @@ def _newer_requests(warehouse: DataFrame, stored: DataFrame, mark: datetime | No
 
 
 def _newer_calls(warehouse: DataFrame, stored: DataFrame, mark: datetime | None) -> DataFrame:
-    return FIRE_CALLS.conform(warehouse.where(is_after(F.col("call_date"), mark and mark.date())))
+    return FIRE_CALLS.conform(warehouse.where(is_after(F.col("call_date"), mark and mark.date())), carry=True)
 
 
 def _newer_incidents(documents: DataFrame, stored: DataFrame, mark: datetime | None) -> DataFrame:
@@ -95,7 +103,7 @@ REQUEST_FEED = Feed(
 )
 CALL_FEED = Feed(FIRE_CALLS, WAREHOUSE_CALLS, RESPONSE_KEY, _call_time, _newer_calls)
 INCIDENT_FEED = Feed(
-    POLICE_INCIDENTS, INCIDENT_DOCUMENTS, OFFENCE_KEY, lambda: F.col("incident_ts"), _newer_incidents, check_documents
+    POLICE_INCIDENTS, INCIDENT_DOCUMENTS, OFFENCE_KEY, lambda: F.col("incident_ts"), _newer_incidents, of_documents=True
 )
 DAILY_FEEDS = (REQUEST_FEED, CALL_FEED, INCIDENT_FEED)
 

@@ -7,13 +7,13 @@ from blotter.operators.versions import latest_with_counts
 from blotter.plans.records import RESPONSE_KEY
 from blotter.scratch import new_folder
 from blotter.sources.batches import BatchTable
-from blotter.sources.datasets import FIRE_CALLS, POLICE_INCIDENTS, SchemaError
+from blotter.sources.datasets import FIRE_CALLS, POLICE_INCIDENTS, widened
 from blotter.sources.tables import Table
 
 
 def rewrite_latest_responses(spark: SparkSession, source: Table, target: Table) -> DataFrame:
     """Write each response once to `target`, with the `versions` and `input_rows` it stands for; read it back."""
-    target.require_apart_from(source)
+    target.require_apart_from(spark, source)
     cleaned = latest_with_counts(FIRE_CALLS.read(spark, source), RESPONSE_KEY, "updated_timestamp")
     target.replace(cleaned)
     return target.read(spark, cleaned.schema)
@@ -62,11 +62,8 @@ class EvolvingStore:
         self.deliveries = BatchTable(spark, path)
 
     def append(self, delivery: DataFrame) -> int:
-        """Add the next delivery. A known column must keep its type, or the store could not be read again."""
-        known = dict(self.read().dtypes)
-        clashes = [name for name, kind in delivery.dtypes if known.get(name, kind) != kind]
-        if clashes:
-            raise SchemaError(f"The delivery changes the type of {', '.join(clashes)}.")
+        """Add the next delivery, unless it changes the type of a known column."""
+        widened(self.read().schema, delivery.schema)
         return self.deliveries.append(delivery)
 
     def read(self) -> DataFrame:

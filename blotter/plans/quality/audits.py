@@ -1,11 +1,12 @@
 """Audits of the store: the state of its columns, and where it disagrees with the warehouse."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.times import parse_date, parse_time
+from blotter.functions.times import day_of, parse_date, parse_time
+from blotter.operators.joins import near
 from blotter.operators.profiling import profile_columns
 from blotter.operators.unions import tagged_union, union_all
 from blotter.plans.records import REQUEST_KEY, RESPONSE_KEY
@@ -27,23 +28,40 @@ def report_column_profiles(stores: Mapping[Dataset, DataFrame]) -> DataFrame:
 
 def reconcile_calls(stored: DataFrame, warehouse: DataFrame) -> DataFrame:
     """The responses that are 'missing', 'outdated' or 'ahead' in the store, or 'withdrawn' from the warehouse."""
-    dated = stored.withColumn("call_date", parse_date("call_date"))
-    return _reconcile(dated, warehouse, RESPONSE_KEY, "updated_timestamp", "call_date")
+    return _reconcile(stored, warehouse, RESPONSE_KEY, "updated_timestamp", "call_date", parse_date)
 
 
 def reconcile_requests(stored: DataFrame, warehouse: DataFrame) -> DataFrame:
     """The same findings for service requests."""
-    dated = stored.withColumn("created_date", parse_time("created_date"))
-    return _reconcile(dated, warehouse, REQUEST_KEY, "updated_date", "created_date")
+    return _reconcile(stored, warehouse, REQUEST_KEY, "updated_date", "created_date", parse_time)
 
 
-def _reconcile(stored: DataFrame, warehouse: DataFrame, keys: Sequence[str], version: str, time: str) -> DataFrame:
+def comparable_rows(stored: DataFrame, warehouse: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """All stored versions of the keys that the warehouse has, or that have a version dated within its period.
+
+    No other key can have a finding, so the older history stays out of the shuffle.
+    """
+    first_day = warehouse.agg(day_of(F.min(time)).cast("string")).first()[0]
+    # Valid dates sort as their text does, and a comparison of the text reaches the scan.
+    recent = stored.where(F.col(time) >= F.lit(first_day))
+    return near(stored, warehouse.select(*keys).union(recent.select(*keys)), keys)
+
+
+def _reconcile(
+    stored: DataFrame,
+    warehouse: DataFrame,
+    keys: Sequence[str],
+    version: str,
+    time: str,
+    parse: Callable[[str], Column],
+) -> DataFrame:
     """Both sides meet in one aggregate, which also picks the store's latest version.
 
     The warehouse holds only recent records, so only a stored one from its earliest `time` on can be withdrawn.
     """
+    stored = comparable_rows(stored, warehouse, keys, time)
     sides = union_all(
-        stored.select(*keys, F.col(version).alias("ours"), time),
+        stored.select(*keys, F.col(version).alias("ours"), parse(time).alias(time)),
         warehouse.select(*keys, F.col(version).alias("theirs")),
     )
     pairs = sides.groupBy(*keys).agg(

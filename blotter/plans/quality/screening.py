@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from blotter.functions.documents import as_id, as_number, as_text, as_time, member, with_object
 from blotter.functions.times import parse_date
+from blotter.operators.joins import near
 from blotter.operators.partitions import spread_if_small
-from blotter.sources.datasets import FIRE_CALLS, INCIDENT_DOCUMENTS
+from blotter.scratch import store_with_totals
+from blotter.sources.batches import BatchTable
+from blotter.sources.datasets import FIRE_CALLS, INCIDENT_DOCUMENTS, POLICE_INCIDENTS
 from blotter.sources.tables import Table
 
 OK = "ok"
@@ -71,13 +74,41 @@ def store_by_outcome(checked: DataFrame, target: Table) -> DataFrame:
     return target.read(rows.sparkSession, rows.schema)
 
 
+class DocumentScreening:
+    """Every document that was ever delivered, parsed once: the good ones in `clean`, the others in `quarantine`."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.clean = BatchTable(spark, f"{path}/clean", f"doc_id bigint, {POLICE_INCIDENTS.schema}", order="offence_id")
+        self.quarantine = BatchTable(spark, f"{path}/quarantine", REJECTED_DOCUMENT_SCHEMA)
+
+    def catch_up(self, documents: DataFrame) -> int:
+        """Screen the documents whose ids are in neither table, and return their number.
+
+        Ids may come in any order. Only they are compared, so a day without news reads no document.
+        """
+        if self.clean.last_number() or self.quarantine.last_number():
+            known = self.clean.read().select("doc_id").union(self.quarantine.read().select("doc_id"))
+            unknown = documents.select("doc_id").join(known, "doc_id", "left_anti")
+            new, found = store_with_totals(unknown, ids=F.count("*"))
+            if not found["ids"]:
+                return 0
+            documents = near(documents, new, ["doc_id"]).join(new, "doc_id", "left_semi")
+        is_ok = F.col("verdict") == OK
+        checked, totals = store_with_totals(check_documents(documents), good=F.count_if(is_ok), bad=F.count_if(~is_ok))
+        if totals["bad"]:
+            self.quarantine.append(checked.where(~is_ok))
+        if totals["good"]:
+            self.clean.append(checked.where(is_ok))
+        return totals["good"] + totals["bad"]
+
+
 def screen_documents(spark: SparkSession, source: Table, target: Table) -> DataFrame:
     """Read incident documents into a typed table and a quarantine."""
-    target.require_apart_from(source)
+    target.require_apart_from(spark, source)
     return store_by_outcome(check_documents(INCIDENT_DOCUMENTS.read(spark, source)), target)
 
 
 def screen_calls(spark: SparkSession, source: Table, target: Table) -> DataFrame:
     """Split fire calls into rows with trustworthy dates and a quarantine."""
-    target.require_apart_from(source)
+    target.require_apart_from(spark, source)
     return store_by_outcome(check_calls(FIRE_CALLS.read(spark, source)), target)

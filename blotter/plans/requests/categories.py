@@ -31,6 +31,7 @@ def yearly_top_category(requests: DataFrame) -> DataFrame:
 
 def run_category_report(spark: SparkSession, source: Table, target: Table) -> DataFrame:
     """The weekly request job: replace `target` by the report and read it back in year order."""
+    target.require_apart_from(spark, source)
     requests = SERVICE_REQUESTS.only("created_date", "category").read(spark, source)
     return target.publish(yearly_top_category(requests)).orderBy("year")
 
@@ -40,6 +41,7 @@ def snapshot_category_report(spark: SparkSession, source: Table, history: Table,
 
     Each date has a folder of its own, so a run that is repeated replaces only its own rows.
     """
+    history.require_apart_from(spark, source)
     requests = WAREHOUSE_REQUESTS.only("created_date", "category").read(spark, source)
     seen = requests.where(F.col("created_date") < instant(datetime.combine(run_date, WEEKLY_RUN_TIME)))
     snapshot = yearly_top_category(seen).select(F.lit(run_date).alias("run_date"), "*")

@@ -1,10 +1,25 @@
 """The weekly run, on a data folder."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blotter.operators.unions import union_all
 from blotter.plans.crime.queries import LAST_FRIDAY
-from blotter.plans.weekly.run import run_weekly_reports
+from blotter.plans.loads.feeds import DAILY_FEEDS
+from blotter.plans.loads.tables import Route, run_table_loads
+from blotter.plans.weekly.run import CALLS, CRIME, REQUESTS, SOURCES, TARGETS, run_weekly, run_weekly_reports
 from blotter.scratch import new_folder
+from blotter.sources.tables import Table
+
+# The columns of the three reports together. Text files keep no types, and the request report's `year` is text.
+_HISTORY_SCHEMA = """
+    run_date date, report string, year {year_type}, month int, dayOfWeek int, hour int, request_year string,
+    stolen_count bigint, theft_count bigint, total_count bigint, stolen_pct double, theft_pct double,
+    topStreets array<struct<street: string, count: bigint>>, totalThefts bigint, count bigint,
+    top_call_type string, top_call_type_count bigint, category string, percentage double"""
 
 
 def weekly_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,3 +27,32 @@ def weekly_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = new_folder(spark, "weekly_reports")
     run_weekly_reports(spark, data_dir, output_dir, LAST_FRIDAY, stop_after=2)
     return run_weekly_reports(spark, data_dir, output_dir, LAST_FRIDAY)
+
+
+def load_and_report_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept reports of two weeks, with a load of all three stores between them; the second week runs twice."""
+    folder = new_folder(spark, "cycle")
+    stores = {name: Table(f"{folder}/stores/{name}", "orc") for name in SOURCES}
+    reports = {name: Table(f"{folder}/reports/{name}", "json") for name in TARGETS}
+    routes = {}
+    for feed in DAILY_FEEDS:
+        name = feed.store.name
+        stores[name].replace(feed.store.load(spark, data_dir))
+        routes[name] = Route(feed.source.table(data_dir), Table(f"{folder}/staging/{name}"), stores[name])
+
+    weekly = partial(run_weekly, spark, model="changepoints", keep_history=True, as_of=LAST_FRIDAY)
+    weekly(date(2024, 3, 1), stores, reports, f"{folder}/runs")
+    run_table_loads(spark, routes, f"{folder}/loads")
+    for _ in range(2):
+        weekly(date(2024, 3, 8), stores, reports, f"{folder}/runs")
+
+    def history(name: str, year_type: str = "int") -> DataFrame:
+        rows = reports[name].read(spark, _HISTORY_SCHEMA.format(year_type=year_type))
+        return rows.select("run_date", *rows.drop("run_date").columns)
+
+    as_requests = {"report": F.lit("requests"), "request_year": F.col("year"), "year": F.lit(None).cast("int")}
+    return union_all(
+        history(CRIME),
+        history(CALLS).withColumn("report", F.lit("calls")),
+        history(REQUESTS, "string").withColumns(as_requests),
+    )

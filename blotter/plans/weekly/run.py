@@ -1,12 +1,14 @@
 """The four weekly jobs from one entry point, which picks up where a stopped attempt left off."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.models.comparison import MODELS
+from blotter.operators.versions import latest_version
 from blotter.plans.crime.car_crime import run_crime_analysis
 from blotter.plans.fire.call_types import run_call_type_report
 from blotter.plans.forecasts.transports import run_transport_forecast
@@ -19,37 +21,68 @@ log = logging.getLogger(__name__)
 
 Job = Callable[[SparkSession, Table, Table], DataFrame]
 
+SOURCES = (POLICE_INCIDENTS.name, FIRE_CALLS.name, SERVICE_REQUESTS.name)
+TARGETS = CRIME, FORECAST, CALLS, REQUESTS = (
+    "crime_analysis_job",
+    "hospital_transport_forecast",
+    "monthly_top_call_type",
+    "yearly_top_request_category",
+)
+DEFAULT_MODEL = "trend_season"
+# An entry without a job marks the start of an attempt, after so many finished jobs.
 _RECORD_SCHEMA = "position int, job string, attempt int, stored_rows bigint"
 
 
-def weekly_jobs(as_of: date) -> dict[str, tuple[Dataset, Job]]:
+def weekly_jobs(as_of: date, model: str = DEFAULT_MODEL) -> dict[str, tuple[Dataset, Job]]:
     """The jobs in the order in which they run, each with the dataset that it reads."""
     return {
-        "crime_analysis_job": (POLICE_INCIDENTS, partial(run_crime_analysis, as_of=as_of)),
-        "hospital_transport_forecast": (FIRE_CALLS, run_transport_forecast),
-        "monthly_top_call_type": (FIRE_CALLS, run_call_type_report),
-        "yearly_top_request_category": (SERVICE_REQUESTS, run_category_report),
+        CRIME: (POLICE_INCIDENTS, partial(run_crime_analysis, as_of=as_of)),
+        FORECAST: (FIRE_CALLS, partial(run_transport_forecast, model=MODELS[model])),
+        CALLS: (FIRE_CALLS, run_call_type_report),
+        REQUESTS: (SERVICE_REQUESTS, run_category_report),
     }
 
 
-def run_weekly_reports(
-    spark: SparkSession, data_dir: str, output_dir: str, as_of: date, stop_after: int | None = None
+def run_weekly(
+    spark: SparkSession,
+    run_date: date,
+    sources: Mapping[str, Table],
+    targets: Mapping[str, Table],
+    record_dir: str,
+    *,
+    model: str = DEFAULT_MODEL,
+    keep_history: bool = False,
+    as_of: date | None = None,
+    stop_after: int | None = None,
 ) -> DataFrame:
-    """Run the jobs that the run of `as_of` has not finished yet, and return its record of finished jobs.
+    """Run the jobs that the run of `run_date` has not finished, or all again if it has; return its finished jobs.
 
-    Each job replaces the table of its name in `output_dir`. A failure ends the attempt, so later
-    jobs do not start; so does reaching the position `stop_after`.
+    `sources` has a table for each of `SOURCES`, and `targets` one for each of `TARGETS`, which its job replaces.
+    With `keep_history`, the three reports replace only the rows of their `run_date`; the forecast, by one of
+    `MODELS`, is always replaced. The crime report looks back from `as_of`, by default the run's date.
+    A failure ends the attempt, so later jobs do not start; so does reaching the position `stop_after`.
     """
-    record = BatchTable(spark, f"{output_dir}/runs/{as_of}", _RECORD_SCHEMA)
-    finished = record.numbers()
-    attempt = record.read_last().first().attempt + 1 if finished else 1
-    for position, (name, (dataset, job)) in enumerate(weekly_jobs(as_of).items(), start=1):
-        if position not in finished:
-            target = Table(f"{output_dir}/{name}")
-            job(spark, dataset.table(data_dir), target)
-            stored_rows = target.read(spark).count()
-            record.write_record(position, position=position, job=name, attempt=attempt, stored_rows=stored_rows)
-            log.info("%s stored %d rows", name, stored_rows)
-        if position == stop_after:
-            break
-    return record.read().drop("batch").orderBy("position")
+    jobs = list(weekly_jobs(as_of or run_date, model).items())
+    for target in targets.values():
+        for source in sources.values():
+            target.require_apart_from(spark, source)
+    record = BatchTable(spark, f"{record_dir}/{run_date}", _RECORD_SCHEMA)
+    last = record.read_last().first()
+    finished, attempt = (last.position % len(jobs), last.attempt + 1) if last else (0, 1)
+    record.write_record(record.next_number(), position=finished, attempt=attempt)
+    for position, (name, (dataset, job)) in enumerate(jobs[finished:stop_after], start=finished + 1):
+        target = targets[name].edition(run_date) if keep_history and name != FORECAST else targets[name]
+        stored_rows = job(spark, sources[dataset.name], target).count()
+        record.write_record(record.next_number(), position=position, job=name, attempt=attempt, stored_rows=stored_rows)
+        log.info("%s stored %d rows", name, stored_rows)
+    entries = record.read().where("job is not null")
+    return latest_version(entries, ["position"], "batch").drop("batch").orderBy("position")
+
+
+def run_weekly_reports(
+    spark: SparkSession, data_dir: str, output_dir: str, as_of: date, stop_after: int | None = None
+) -> DataFrame:
+    """`run_weekly` from a data folder to one Parquet table per job in `output_dir`."""
+    sources = {dataset.name: dataset.table(data_dir) for dataset, _ in weekly_jobs(as_of).values()}
+    targets = {name: Table(f"{output_dir}/{name}") for name in TARGETS}
+    return run_weekly(spark, as_of, sources, targets, f"{output_dir}/runs", stop_after=stop_after)

@@ -4,82 +4,175 @@ Each table expects one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.operators.unions import union_all
 from blotter.operators.versions import latest_version
 from blotter.sources import folders
 from blotter.sources.tables import Table
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
+# A growing table is read from at most about this many folders. Folders below this size are always worth folding.
+MOST_FOLDERS = 16
+SMALL_FOLDER_BYTES = 32 * 2**20
+_WRITER_PREFIX = "_writer-"
+
+
+class _Span(NamedTuple):
+    """A folder that holds the batches `first` to `last`."""
+
+    first: int
+    last: int
+
 
 @dataclass(frozen=True)
 class BatchTable:
     """Rows in folders `batch=N`. A folder counts once Spark has put its `_SUCCESS` file there.
 
+    Runs of small batches may be folded into one folder, `_folded/FIRST-LAST`, which readers then take instead.
+    Files are sorted by the column `order`, so a reader who wants a few ranges of it skips the rest.
     Without a `schema`, batches may differ in their columns, and the table has those of any batch.
     """
 
     spark: SparkSession
     path: str
     schema: str | None = None
+    order: str | None = None
 
     def numbers(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        markers = folders.matching_paths(self.spark, f"{self.folder('*')}/_SUCCESS")
-        found = (int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
-        return sorted(number for number in found if before is None or number < before)
+        """The numbers of the complete batches, ascending. Within a folded run, every number counts as one."""
+        found = (number for span in self._spans() for number in range(span.first, span.last + 1))
+        return [number for number in found if before is None or number < before]
+
+    def last_number(self, before: int | None = None) -> int | None:
+        """The number of the newest complete batch, found without looking into the older ones."""
+        earlier = {span.last for span in self._listed() if before is None or span.last < before}
+        return next((last for last in sorted(earlier, reverse=True) if self._is_complete(_Span(last, last))), None)
 
     def next_number(self) -> int:
-        return max(self.numbers(), default=0) + 1
-
-    def require_only_batches(self) -> None:
-        """Refuse a path that holds a plain table, whose rows the batches would hide from readers."""
-        if folders.is_file(self.spark, self.path) or any(
-            not path.rpartition("/")[2].startswith(("batch=", "_", "."))
-            for path in folders.matching_paths(self.spark, f"{self.path}/*")
-        ):
+        return (self.last_number() or 0) + 1
+
+    def claim(self, writer: str) -> None:
+        """Make `writer` the table's only one, or refuse. Writers number their own batches, so a second one would
+        take the first one's for its own and skip them. A plain table is refused too, as batches would hide its rows.
+        """
+        names = folders.names_in(self.spark, self.path)
+        if folders.is_file(self.spark, self.path) or not all(name.startswith(("batch=", "_", ".")) for name in names):
             raise FileExistsError(f"{self.path} holds a plain table; seed a store in another folder from it.")
+        if _WRITER_PREFIX + writer not in names:
+            if any(name.startswith((_WRITER_PREFIX, "batch=")) for name in names):
+                raise FileExistsError(f"{self.path} belongs to another load, stream or checkpoint.")
+            folders.make_folder(self.spark, f"{self.path}/{_WRITER_PREFIX}{writer}")
 
-    def folder(self, number: int | str) -> str:
+    def with_stored_columns(self) -> "BatchTable":
+        """The table with the columns of its newest batch, for one whose batches may gain columns but never lose any."""
+        last = self.last_number()
+        return self if last is None else replace(self, schema=self.spark.read.parquet(self.folder(last)).schema.toDDL())
+
+    def folder(self, number: int) -> str:
         return f"{self.path}/batch={number}"
 
     def size(self, numbers: Sequence[int]) -> int:
-        """The bytes that the given batches take."""
-        return sum(folders.size(self.spark, self.folder(number)) for number in numbers)
+        """The bytes of the folders that hold the given consecutive batches."""
+        return sum(folders.size(self.spark, self._folder_of(span)) for span in self._spans(numbers))
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all, with their number in the column `batch`."""
-        numbers = self.numbers() if numbers is None else numbers
-        if not numbers:
-            return self._literal_row({}).withColumn("batch", F.lit(None).cast("int")).limit(0)
-        reader = self.spark.read.schema(f"{self.schema}, batch int") if self.schema else self.spark.read
-        return reader.options(basePath=self.path, mergeSchema=True).parquet(*map(self.folder, numbers))
+        """The rows of the given consecutive batches, or of all, with their number in the column `batch`."""
+        spans = self._spans(numbers)
+        rows = self._read(spans)
+        if spans and numbers and (spans[0].first < numbers[0] or spans[-1].last > numbers[-1]):
+            return rows.where(F.col("batch").between(numbers[0], numbers[-1]))
+        return rows
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The newest batch alone, for tables in which each batch supersedes the one before."""
-        return self.read(self.numbers(before)[-1:]).drop("batch")
+        last = self.last_number(before)
+        return self._read([] if last is None else [_Span(last, last)]).drop("batch")
 
     def write(self, number: int, rows: DataFrame) -> int:
         """Write batch `number` unless it is complete already; return the number of rows written."""
-        if folders.exists(self.spark, f"{self.folder(number)}/_SUCCESS"):
+        if self._is_complete(_Span(number, number)):
             return 0
         if self.schema:
             fields = StructType.fromDDL(self.schema)
             rows = rows.selectExpr(*[f"cast(`{field.name}` as {field.dataType.simpleString()})" for field in fields])
-        return Table(self.folder(number)).replace(rows)
+        return Table(self.folder(number)).replace(rows.sortWithinPartitions(self.order) if self.order else rows)
+
+    def extend(self, number: int, rows: DataFrame) -> int:
+        """`write` the newest batch of a table that is read as a whole, and keep its folders few."""
+        written = self.write(number, rows)
+        if number > MOST_FOLDERS:
+            self.compact(self.numbers(before=number))
+        return written
 
     def append(self, rows: DataFrame) -> int:
         """Write `rows` as the next batch and return their number."""
-        return self.write(self.next_number(), rows)
+        return self.extend(self.next_number(), rows)
+
+    def compact(self, numbers: Sequence[int]) -> None:
+        """If these batches take too many folders, fold the newest into one. Nothing is removed, so a stop is harmless.
+
+        A large folder is taken in only once the newer ones weigh half as much, so a row is rewritten
+        a number of times that is logarithmic in the table's size.
+        """
+        spans = self._spans(numbers)
+        if len(spans) < MOST_FOLDERS:
+            return
+        taken, weight = [], 0
+        for span in reversed(spans):
+            size = folders.size(self.spark, self._folder_of(span))
+            if len(taken) >= 2 and size > max(2 * weight, SMALL_FOLDER_BYTES):
+                break
+            taken, weight = [span, *taken], weight + size
+        rows = self._read(taken)
+        folded = Table(self._folder_of(_Span(taken[0].first, taken[-1].last)))
+        folded.replace(rows.orderBy(self.order, "batch") if self.order else rows.hint("rebalance"))
 
     def write_record(self, number: int, **values: object) -> None:
         """Write a batch of one row, such as the account of a run."""
-        self.write(number, self._literal_row(values))
+        self.extend(number, self._literal_row(values))
+
+    def _folder_of(self, span: _Span) -> str:
+        return self.folder(span.first) if span.first == span.last else f"{self.path}/_folded/{span.first}-{span.last}"
+
+    def _is_complete(self, span: _Span) -> bool:
+        return folders.exists(self.spark, f"{self._folder_of(span)}/_SUCCESS")
+
+    def _listed(self) -> list[_Span]:
+        """All folders, complete or not."""
+        names = folders.names_in(self.spark, self.path)
+        numbers = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+        runs = folders.names_in(self.spark, f"{self.path}/_folded") if "_folded" in names else []
+        return [*map(_Span, numbers, numbers), *(_Span(*map(int, run.split("-"))) for run in runs)]
+
+    def _spans(self, numbers: Sequence[int] | None = None) -> list[_Span]:
+        """The fewest complete folders that hold the given consecutive batches, or all, in order."""
+        if numbers is not None and len(numbers) <= 1:
+            return [span for number in numbers if self._is_complete(span := _Span(number, number))]
+        spans = []
+        for span in sorted(self._listed(), key=lambda span: (span.first, -span.last)):
+            is_wanted = numbers is None or (span.last >= numbers[0] and span.first <= numbers[-1])
+            if is_wanted and (not spans or span.first > spans[-1].last) and self._is_complete(span):
+                spans.append(span)
+        return spans
+
+    def _read(self, spans: Sequence[_Span]) -> DataFrame:
+        if not spans:
+            return self._literal_row({}).withColumn("batch", F.lit(None).cast("int")).limit(0)
+
+        def scan(paths: list[str], **options: str) -> list[DataFrame]:
+            reader = self.spark.read.schema(f"{self.schema}, batch int") if self.schema else self.spark.read
+            return [reader.options(mergeSchema=True, **options).parquet(*paths)] if paths else []
+
+        single = [self._folder_of(span) for span in spans if span.first == span.last]
+        folded = [self._folder_of(span) for span in spans if span.first < span.last]
+        return union_all(*scan(single, basePath=self.path), *scan(folded))
 
     def _literal_row(self, values: dict) -> DataFrame:
         texts = {name: str(value) for name, value in values.items() if value is not None}
@@ -96,13 +189,18 @@ class KeyedTable:
     the whole history cost no more to write than recent ones. The changes are folded into a new
     snapshot once they come from `compact_after` merges and weigh half as much as the last one.
     Rewriting therefore stays in proportion to the rows merged, however large the table is.
+    Files are sorted by the first key, which should grow with time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 10):
         self.keys = list(keys)
         self.compact_after = compact_after
-        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema)
-        self.changes = BatchTable(spark, f"{path}/changes", f"{schema}, removed boolean")
+        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema, order=keys[0])
+        self.changes = BatchTable(spark, f"{path}/changes", f"{schema}, removed boolean", order=keys[0])
+
+    def claim(self, writer: str) -> None:
+        """Make `writer` the only one to number the table's merges, or refuse."""
+        self.changes.claim(writer)
 
     def next_number(self) -> int:
         return max(self.snapshots.next_number(), self.changes.next_number())
@@ -132,10 +230,12 @@ class KeyedTable:
         written = self.changes.write(number, rows)
         snapshot, recent = self._live_batches()
         if len(recent) >= self.compact_after and 2 * self.changes.size(recent) >= self.snapshots.size(snapshot):
-            self.snapshots.write(recent[-1], self.read())
+            self.snapshots.write(recent[-1], self.read().repartitionByRange(*self.keys))
+        elif len(recent) > MOST_FOLDERS:
+            self.changes.compact(recent[:-1])
         return written
 
-    def _live_batches(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        snapshot = self.snapshots.numbers(before)[-1:]
-        folded = max(snapshot, default=0)
-        return snapshot, [number for number in self.changes.numbers(before) if number > folded]
+    def _live_batches(self, before: int | None = None) -> tuple[list[int], range]:
+        snapshot = self.snapshots.last_number(before)
+        recent = range((snapshot or 0) + 1, (self.changes.last_number(before) or 0) + 1)
+        return [] if snapshot is None else [snapshot], recent

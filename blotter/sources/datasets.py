@@ -1,8 +1,9 @@
 """The city's datasets: three in the store that the reports read, and three that feed it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from blotter.sources.batches import BatchTable
 from blotter.sources.tables import Table
@@ -46,20 +47,25 @@ class Dataset:
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return self.read(spark, self.table(data_dir))
 
-    def read(self, spark: SparkSession, source: Table) -> DataFrame:
-        """Read and check the dataset's columns. Of a store, only complete batches are read."""
+    def read(self, spark: SparkSession, source: Table, carry: bool = False) -> DataFrame:
+        """Read and check the dataset's columns, and `carry` the others. Of a store, only whole batches count."""
+        if source.name:
+            return self.conform(source.read(spark), carry=carry)
         store = BatchTable(spark, source.path, self.schema)
-        if source.format == "parquet" and (batches := store.numbers()):
-            return self.conform(store.read(batches))
-        if source.format == "csv":
-            return self.conform(source.read(spark), from_text=True)
-        return self.conform(source.read(spark, self.schema if source.format == "json" else None))
-
-    def conform(self, rows: DataFrame, from_text: bool = False) -> DataFrame:
+        if source.format == "parquet" and store.last_number() is not None:
+            return self.conform((store.with_stored_columns() if carry else store).read().drop("batch"), carry=carry)
+        if source.format == "json":
+            inferred = source.read(spark).drop(*self.types()).schema if carry else []
+            return source.read(spark, StructType([*StructType.fromDDL(self.schema), *inferred]))
+        if carry and source.format in {"parquet", "orc"}:
+            source = replace(source, options={"mergeSchema": "true", **source.options})
+        return self.conform(source.read(spark), from_text=source.format == "csv", carry=carry)
+
+    def conform(self, rows: DataFrame, from_text: bool = False, carry: bool = False) -> DataFrame:
         """Select the dataset's columns in their declared types; raise `SchemaError` if any is unfit.
 
         With `from_text`, any column may arrive as a string, as those of a CSV file do; text that
-        is no value of the column's type becomes null.
+        is no value of the column's type becomes null. With `carry`, undeclared columns follow as they are.
         """
         needed, found = self.types(), dict(rows.dtypes)
         always_fit = {"string"} if from_text else set()
@@ -70,7 +76,17 @@ class Dataset:
         ]
         if problems:
             raise SchemaError(f"{self.name}: {'; '.join(problems)}")
-        return rows.selectExpr(*[_converted(name, found[name], kind) for name, kind in needed.items()])
+        carried = [f"`{name}`" for name in found if carry and name not in needed]
+        return rows.selectExpr(*[_converted(name, found[name], kind) for name, kind in needed.items()], *carried)
+
+
+def widened(known: StructType, delivered: StructType) -> StructType:
+    """The known columns, then the new ones. A known column must keep its type, or its table could not be read again."""
+    types = {column.name.lower(): column.dataType.simpleString() for column in known}
+    clashes = [new.name for new in delivered if types.get(new.name.lower()) not in {None, new.dataType.simpleString()}]
+    if clashes:
+        raise SchemaError(f"The delivery changes the type of {', '.join(clashes)}.")
+    return StructType([*known, *(new for new in delivered if new.name.lower() not in types)]).toNullable()
 
 
 def _converted(name: str, found: str, declared: str) -> str:

@@ -8,9 +8,20 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    system, location = _open(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system, so that two spellings of one place are equal."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's entries, from one listing however many there are; none if it does not exist."""
+    system, location = _open(spark, path)
+    if not system.exists(location):
+        return []
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(entries)
+    return f",{listing[1:-1]}".split(f",{system.makeQualified(location).toString()}/")[1:]
 
 
 def exists(spark: SparkSession, path: str) -> bool:

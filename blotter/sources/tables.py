@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from posixpath import normpath
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ _FILE_WRITE_OPTIONS = {
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of files, or a collection behind a connector.
+    """A folder of files, a table of the session's catalog by `name`, or a collection behind a connector.
 
     `format` and `options` go to Spark untouched, so a document store or a warehouse needs only its
     connector on the class path: `Table(format=connector, options={"collection": "fire_calls"})`.
@@ -30,17 +30,28 @@ class Table:
     path: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    name: str | None = None
 
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
+        """The table's rows. A catalog table has a schema of its own, and needs none."""
+        if self.name:
+            return spark.read.options(**self.options).table(self.name)
         return spark.read.load(self.path, self.format, schema, **self.options)
 
-    def require_apart_from(self, source: "Table") -> None:
-        """Refuse to be the target of a job that reads this very table, which a write would empty first."""
-        if self == source or (self.path and source.path and normpath(self.path) == normpath(source.path)):
+    def require_apart_from(self, spark: SparkSession, source: "Table") -> None:
+        """Refuse to be the target of a job whose source this is, holds or lies in, as a write would damage that."""
+        here, there = self._location(spark), source._location(spark)
+        is_same = all(getattr(self, part) == getattr(source, part) for part in ("path", "format", "options", "name"))
+        if is_same or (here and there and (here.startswith(there) or there.startswith(here))):
             raise ValueError("Source and target must be different tables.")
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Add `rows` and return their number."""
+        """Add `rows` and return their number. A catalog table gains the columns that it lacks."""
+        spark = rows.sparkSession
+        if self.name and spark.catalog.tableExists(self.name):
+            known = {name.lower() for name in self.read(spark).columns}
+            if new := [column for column in rows.schema.toNullable() if column.name.lower() not in known]:
+                spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({StructType(new).toDDL()})", {"name": self.name})
         return self._write(rows, "append", partition_by)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
@@ -54,6 +65,8 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> int:
         """Replace the partitions that occur in `rows`, and leave the files of all others alone."""
+        if not self.path:
+            raise ValueError("Only a folder of files can have some of its partitions replaced.")
         return self._write(rows, "overwrite", partition_by, partitionOverwriteMode="dynamic")
 
     def publish(self, report: DataFrame) -> DataFrame:
@@ -65,10 +78,55 @@ class Table:
         self.replace(checkpoint(report))
         return self.read(report.sparkSession, report.schema)
 
+    def edition(self, run_date: date) -> "Edition":
+        """The rows of one run, if this table keeps those of all runs."""
+        return Edition(self.path, self.format, self.options, self.name, run_date=run_date)
+
+    def _location(self, spark: SparkSession) -> str | None:
+        path = self.path
+        if self.name and spark.catalog.tableExists(self.name):
+            details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": self.name}).collect()
+            path = {row.col_name: row.data_type for row in details}.get("Location")
+        return path and f"{folders.qualified(spark, path).rstrip('/')}/"
+
     def _write(self, rows: DataFrame, mode: str, partition_by: Sequence[str], **options: str) -> int:
         defaults = _FILE_WRITE_OPTIONS if self.format in FILE_FORMATS else {}
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         writer = counted.write.options(**defaults).options(**self.options).options(**options)
-        writer.save(self.path, self.format, mode, list(partition_by) or None)
+        if self.name:
+            writer.saveAsTable(self.name, self.format, mode, list(partition_by) or None)
+        else:
+            writer.save(self.path, self.format, mode, list(partition_by) or None)
         return written.get["rows"]
+
+
+@dataclass(frozen=True, kw_only=True)
+class Edition(Table):
+    """One run's rows in a history that has the further column `run_date`. No other run's rows are ever touched."""
+
+    run_date: date
+
+    def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
+        if self._is_folder():
+            return self._own_folder().read(spark, schema)
+        return super().read(spark).where(F.col("run_date") == self.run_date).drop("run_date")
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        if self._is_folder():
+            return self._own_folder().replace(rows, partition_by)
+        if not self.name:
+            raise ValueError("A history must be a folder of files or a catalog table, so that one run can be replaced.")
+        spark = rows.sparkSession
+        if not spark.catalog.tableExists(self.name):
+            self._write(rows.limit(0).withColumn("run_date", F.lit(self.run_date)), "append", ["run_date"])
+        partition = f"PARTITION (run_date = DATE'{self.run_date.isoformat()}')"
+        statement = f"INSERT OVERWRITE IDENTIFIER(:name) {partition} SELECT * FROM {{rows}}"
+        spark.sql(statement, {"name": self.name}, rows=rows)
+        return self.read(spark).count()
+
+    def _is_folder(self) -> bool:
+        return bool(self.path) and self.format in FILE_FORMATS
+
+    def _own_folder(self) -> Table:
+        return Table(f"{self.path}/run_date={self.run_date}", self.format, self.options)

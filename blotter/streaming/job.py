@@ -3,12 +3,14 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.session import changed_settings
 from blotter.sources import folders
+from blotter.sources.batches import BatchTable, KeyedTable
 from blotter.sources.datasets import Dataset
 
 # Jobs start one at a time, so that none takes over or restores the settings of another.
@@ -20,7 +22,8 @@ class StreamJob(ABC):
 
     The inbox is laid out like a data folder, with one folder for each of `inputs`. Spark's checkpoint
     decides which files make up each batch, and may hand a batch over again after a failure. Every
-    job writes under the batch's number, so that changes nothing.
+    job writes under the batch's number, so that changes nothing. The tables therefore belong to one
+    checkpoint, and a job refuses to start on those of another checkpoint or of a daily load.
     """
 
     inputs: tuple[Dataset, ...]
@@ -36,6 +39,10 @@ class StreamJob(ABC):
         (stream,) = streams
         return stream
 
+    @abstractmethod
+    def tables(self) -> list[BatchTable | KeyedTable]:
+        """The tables that `process` writes under a batch's number."""
+
     @abstractmethod
     def process(self, batch: DataFrame, number: int) -> None:
         """Bring the stored tables up to date with one batch. Batches are numbered from 1."""
@@ -49,6 +56,7 @@ class StreamJob(ABC):
 
         By default a batch takes all waiting files, so a backlog is looked up in the history only once.
         """
+        self._claim_tables()
         options = {"recursiveFileLookup": True} | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
         # By default Spark would pass over a file that was written a week before the newest one it has seen.
         options["maxFileAge"] = "36500d"
@@ -72,3 +80,11 @@ class StreamJob(ABC):
     def catch_up(self, inbox: str) -> None:
         """Process what has arrived since the last run, then stop."""
         self.start(inbox).awaitTermination()
+
+    def _claim_tables(self) -> None:
+        """The writer's name lies in the checkpoint, so it is lost if that is."""
+        folder = f"{self.path}/checkpoint/writer"
+        (writer,) = folders.names_in(self.spark, folder) or [uuid4().hex]
+        folders.make_folder(self.spark, f"{folder}/{writer}")
+        for table in self.tables():
+            table.claim(writer)

@@ -8,7 +8,7 @@ from blotter.plans.loads.merging import LatestStates, RequestStates
 from blotter.plans.quality.screening import OK, REJECTED_DOCUMENT_SCHEMA, check_documents
 from blotter.plans.records import OFFENCE_KEY, RESPONSE_KEY
 from blotter.scratch import checkpoint
-from blotter.sources.batches import BatchTable
+from blotter.sources.batches import BatchTable, KeyedTable
 from blotter.sources.datasets import FIRE_CALLS, INCIDENT_DOCUMENTS, POLICE_INCIDENTS, SERVICE_REQUESTS
 from blotter.streaming.job import StreamJob
 
@@ -24,16 +24,20 @@ class CallLoad(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.store = BatchTable(spark, FIRE_CALLS.table(path).path, f"{FIRE_CALLS.schema}, call_day date")
+        schema = f"{FIRE_CALLS.schema}, call_day date"
+        self.store = BatchTable(spark, FIRE_CALLS.table(path).path, schema, order="call_number")
         self.quarantine = BatchTable(spark, f"{path}/quarantine", FIRE_CALLS.schema)
 
+    def tables(self) -> list[BatchTable | KeyedTable]:
+        return [self.store, self.quarantine]
+
     def prepare(self, calls: DataFrame) -> DataFrame:
         return calls.withColumn("call_day", parse_date("call_date"))
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.quarantine.write(number, batch.where("call_day is null"))
+        self.quarantine.extend(number, batch.where("call_day is null"))
         dated = batch.where("call_day is not null")
-        self.store.write(number, unseen_once(dated, self.store.read(), [*RESPONSE_KEY, "updated_timestamp"]))
+        self.store.extend(number, unseen_once(dated, self.store.read(), [*RESPONSE_KEY, "updated_timestamp"]))
 
     def result(self) -> DataFrame:
         return self.store.read().drop("batch")
@@ -48,6 +52,9 @@ class RequestUpsert(StreamJob):
         super().__init__(spark, path)
         self.states = RequestStates(spark, f"{path}/states")
 
+    def tables(self) -> list[BatchTable | KeyedTable]:
+        return [self.states.table]
+
     def process(self, batch: DataFrame, number: int) -> None:
         self.states.merge(batch, number)
 
@@ -66,9 +73,12 @@ class IncidentLoad(StreamJob):
         self.offences = LatestStates(spark, f"{path}/offences", schema, OFFENCE_KEY, "doc_id")
         self.quarantine = BatchTable(spark, f"{path}/quarantine", REJECTED_DOCUMENT_SCHEMA)
 
+    def tables(self) -> list[BatchTable | KeyedTable]:
+        return [self.offences.table, self.quarantine]
+
     def process(self, batch: DataFrame, number: int) -> None:
         checked = checkpoint(check_documents(batch))
-        self.quarantine.write(number, checked.where(checked.verdict != OK))
+        self.quarantine.extend(number, checked.where(checked.verdict != OK))
         self.offences.merge(checked.where(checked.verdict == OK), number)
 
     def result(self) -> DataFrame:

@@ -37,9 +37,12 @@ class OffencesWithCalls(StreamJob):
     def __init__(self, spark: SparkSession, path: str, reach: timedelta = HOUR):
         super().__init__(spark, path)
         self.reach = reach
-        self.sightings = BatchTable(spark, f"{path}/sightings", _SIGHTING_SCHEMA)
+        self.sightings = BatchTable(spark, f"{path}/sightings", _SIGHTING_SCHEMA, order="day")
         self.matches = KeyedTable(spark, f"{path}/matches", _MATCH_SCHEMA, ["offence_id"])
 
+    def tables(self) -> list[BatchTable | KeyedTable]:
+        return [self.sightings, self.matches]
+
     def prepare(self, incidents: DataFrame, calls: DataFrame) -> DataFrame:
         offences, calls = (stream.toDF("address", "at", "id") for stream in (incidents, calls))
         sightings = union_all(
@@ -49,7 +52,7 @@ class OffencesWithCalls(StreamJob):
         return sightings.where(is_filled("address") & F.col("at").isNotNull())
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.sightings.write(number, batch.distinct())
+        self.sightings.extend(number, batch.distinct())
         sightings = checkpoint(self._in_changed_cells(number))
         offences, calls = sightings.where("is_offence"), sightings.where("not is_offence")
         matched = look_around(offences, calls, CELL, "at", "id", self.reach)

@@ -24,6 +24,9 @@ class LiveReport(StreamJob):
         super().__init__(spark, path)
         self.editions = BatchTable(spark, f"{path}/report", self.report_schema)
 
+    def tables(self) -> list[BatchTable | KeyedTable]:
+        return [self.editions]
+
     def result(self) -> DataFrame:
         return self.editions.read_last()
 
@@ -40,11 +43,14 @@ class CrimeShares(LiveReport):
         super().__init__(spark, path)
         self.quarantine = BatchTable(spark, f"{path}/quarantine", REJECTED_DOCUMENT_SCHEMA)
 
+    def tables(self) -> list[BatchTable | KeyedTable]:
+        return [self.editions, self.quarantine]
+
     def process(self, batch: DataFrame, number: int) -> None:
         needed = ["doc_id", "verdict", "body", "incident_ts", "category", "descript"]
         checked = check_documents(batch).select(needed).persist()
         try:
-            self.quarantine.write(number, checked.where(F.col("verdict") != OK))
+            self.quarantine.extend(number, checked.where(F.col("verdict") != OK))
             added = monthly_shares(checked.where(F.col("verdict") == OK))
             both = added.unionByName(self.editions.read_last(before=number))
             counts = both.groupBy("year", "month").agg(*summed_counts(CAR_CRIME_PHRASES))
@@ -86,6 +92,9 @@ class OpenRequests(LiveReport):
         self.states = RequestStates(spark, f"{path}/states", state)
         self.open = KeyedTable(spark, f"{path}/open", state, REQUEST_KEY)
 
+    def tables(self) -> list[BatchTable | KeyedTable]:
+        return [self.editions, self.states.table, self.open]
+
     def prepare(self, requests: DataFrame) -> DataFrame:
         is_open = F.col("closed_date").isNull().alias("is_open")
         return requests.select("unique_key", "updated_date", "agency_name", "category", is_open)

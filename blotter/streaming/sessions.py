@@ -18,7 +18,8 @@ from blotter.streaming.job import StreamJob
 SESSION = ["address", "started"]
 
 _SIGHTING_SCHEMA = "address string, received timestamp_ntz, call_number bigint, slot bigint"
-_SESSION_SCHEMA = "address string, started timestamp_ntz, ended timestamp_ntz, calls bigint"
+_SESSION_SCHEMA = """
+    address string, started timestamp_ntz, ended timestamp_ntz, calls bigint, first_slot bigint, last_slot bigint"""
 
 
 class AddressSessions(StreamJob):
@@ -34,8 +35,11 @@ class AddressSessions(StreamJob):
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = 2 * HOUR):
         super().__init__(spark, path)
         self.gap = gap
-        self.sightings = BatchTable(spark, f"{path}/sightings", _SIGHTING_SCHEMA)
-        self.sessions = KeyedTable(spark, f"{path}/sessions", _SESSION_SCHEMA, SESSION)
+        self.sightings = BatchTable(spark, f"{path}/sightings", _SIGHTING_SCHEMA, order="slot")
+        self.sessions = KeyedTable(spark, f"{path}/sessions", _SESSION_SCHEMA, ["first_slot", *SESSION])
+
+    def tables(self) -> list[BatchTable | KeyedTable]:
+        return [self.sightings, self.sessions]
 
     def prepare(self, calls: DataFrame) -> DataFrame:
         sightings = calls.withColumnRenamed("received_timestamp", "received")
@@ -43,21 +47,22 @@ class AddressSessions(StreamJob):
         return located.withColumn("slot", time_slot("received", self.gap))
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.sightings.write(number, batch.distinct())
+        self.sightings.extend(number, batch.distinct())
         parts = checkpoint(self._regroup(number))
         absorbed = parts.where("not is_new and started != merged_start").select(*SESSION, F.lit(True).alias("removed"))
         changed = self._count_calls(parts).withColumn("removed", F.lit(False))
-        self.sessions.merge(number, union_all(changed, absorbed))
+        slots = {"first_slot": time_slot("started", self.gap), "last_slot": time_slot("ended", self.gap)}
+        self.sessions.merge(number, union_all(changed, absorbed).withColumns(slots))
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("first_slot", "last_slot")
 
     def _regroup(self, number: int) -> DataFrame:
         """The new bursts and the stored sessions that they touch, each with the session it is now part of."""
         arrived = self.sightings.read([number])
-        footprint = Footprint(arrived, ["address"], along="received")
+        footprint = Footprint(arrived, ["address"], along="slot")
         stored = self.sessions.read(before=number, narrow=footprint.candidates)
-        in_reach = (F.col("ended") >= footprint.low - self.gap) & (F.col("started") <= footprint.high + self.gap)
+        in_reach = footprint.meets("first_slot", "last_slot", margin=1)
         spans = union_all(
             bursts(arrived, ["address"], "received", self.gap).withColumn("is_new", F.lit(True)),
             stored.where(in_reach).drop("calls").withColumn("is_new", F.lit(False)),

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.times import day_of
 from blotter.operators.joins import Footprint, unseen_once
 from blotter.operators.unions import union_all
 from blotter.sources.batches import BatchTable, KeyedTable
 from blotter.sources.datasets import FIRE_CALLS
 from blotter.streaming.job import StreamJob
 
-DISPATCH = ["dispatch_timestamp", "station_area", "call_number", "unit_id"]
-WINDOW = ["window_start", "station_area"]
+DISPATCH = ["call_number", "unit_id", "dispatch_timestamp", "station_area"]
+# A scan can skip by a date, though not by a time without a zone.
+WINDOW = ["day", "window_start", "station_area"]
 
 _DISPATCHES = FIRE_CALLS.only(*DISPATCH)
-_WINDOW_SCHEMA = "station_area string, window_start timestamp_ntz, dispatches bigint"
+_WINDOW_SCHEMA = "station_area string, window_start timestamp_ntz, dispatches bigint, day date"
 
 
 class DispatchWindows(StreamJob):
@@ -28,16 +30,20 @@ class DispatchWindows(StreamJob):
         super().__init__(spark, path)
         self.length = length
         self.slide = slide
-        self.dispatches = BatchTable(spark, f"{path}/dispatches", _DISPATCHES.schema)
+        self.dispatches = BatchTable(spark, f"{path}/dispatches", _DISPATCHES.schema, order="call_number")
         self.windows = KeyedTable(spark, f"{path}/windows", _WINDOW_SCHEMA, WINDOW)
 
+    def tables(self) -> list[BatchTable | KeyedTable]:
+        return [self.dispatches, self.windows]
+
     def prepare(self, calls: DataFrame) -> DataFrame:
         return calls.where("station_area is not null and dispatch_timestamp is not null")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.dispatches.write(number, unseen_once(batch, self.dispatches.read(), DISPATCH))
+        self.dispatches.extend(number, unseen_once(batch, self.dispatches.read(), DISPATCH))
         window_start = F.window("dispatch_timestamp", self.length, self.slide)["start"].alias("window_start")
         hits = self.dispatches.read([number]).select(window_start, "station_area", F.lit(1).alias("added"))
+        hits = hits.withColumn("day", day_of("window_start"))
         stored = self.windows.read(before=number, narrow=Footprint(hits, WINDOW).candidates_in_range)
         totals = union_all(stored, hits).groupBy(WINDOW).agg(
             F.count("added").alias("added"), F.sum(F.coalesce("dispatches", "added")).alias("dispatches")
@@ -45,4 +51,4 @@ class DispatchWindows(StreamJob):
         self.windows.merge(number, totals.where("added > 0"))
 
     def result(self) -> DataFrame:
-        return self.windows.read()
+        return self.windows.read().drop("day")

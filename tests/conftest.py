@@ -1,6 +1,7 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
+from uuid import uuid4
 
 import pyarrow as pa
 import pytest
@@ -9,14 +10,16 @@ from pyspark.sql.types import StructType
 
 from blotter.catalog import QUERIES
 from blotter.session import build_session, changed_settings
+from blotter.sources.tables import Table
 from tests.awkward_tables import AwkwardCity, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the time zone, so the tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -30,6 +33,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dirs(spark, tmp_path_factory):
     """The data folders that queries are tried on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", returncode=4)
     return {
         "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardCity(seed=1).tables()),
@@ -77,6 +82,14 @@ def data_folder(spark, tmp_path_factory):
     return lambda **rows: write_tables(tmp_path_factory.mktemp("data"), **rows)
 
 
+@pytest.fixture
+def catalog_table(spark, tmp_path):
+    """A function that names an ORC table in a new database of the session's catalog."""
+    database = f"test_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/database'")
+    return lambda name: Table(name=f"{database}.{name}", format="orc")
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the test ends."""

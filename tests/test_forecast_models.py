@@ -1,14 +1,22 @@
 """The forecasting models that have no closed form: against brute force, known series and held-out months."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.functions.times import month_label
 from blotter.models.arima import forecast_arima
 from blotter.models.changepoints import forecast_changepoints
-from blotter.models.comparison import compare_models
+from blotter.models.comparison import compare_models, past_origins
 from blotter.models.quarterly import rolling_forecasts
 from blotter.models.seasonal import forecast_trend_season
+from blotter.operators.series import labelled
+from blotter.plans.forecasts.stations import changepoint_outlooks, run_model_selection
+from blotter.plans.forecasts.transports import complete_months
+from blotter.sources.datasets import FIRE_CALLS
+from blotter.sources.tables import Table
 from tests.comparison import assert_same_rows, sql_rows
 
 on_all_tables = pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
@@ -111,10 +119,64 @@ def test_changepoint_fits_add_up_and_their_bands_hold_most_months(result, query,
     history = fits.dropna(subset="observed")
     assert fits.empty == (tables == "empty")
     assert np.allclose(fits.trend + fits.seasonal, fits.predicted)
-    assert fits.predicted.between(fits.lower, fits.upper).all()
+    assert (fits.lower >= 0).all() and fits.predicted.between(fits.lower, fits.upper).all()
     assert history.observed.between(history.lower, history.upper).sum() >= 0.75 * len(history)
 
 
+def transport(year: int, month: int, day: int = 10, station: str = "01") -> dict:
+    time = datetime(year, month, day)
+    return {"unit_type": "MEDIC", "station_area": station, "received_timestamp": time, "hospital_timestamp": time}
+
+
+def test_only_the_months_in_which_calls_begin_and_end_are_incomplete(frame):
+    calls = [transport(2022, 10), transport(2022, 11), transport(2023, 1), transport(2023, 3) | {"unit_type": "ENGINE"}]
+    expected = [("2022-11", 1), ("2022-12", 0), ("2023-01", 1), ("2023-02", 0)]
+    assert_same_rows(labelled(complete_months(frame(FIRE_CALLS.schema, calls))), expected)
+
+
+def test_the_twelve_origins_leave_a_quarter_of_complete_months(frame):
+    series = complete_months(frame(FIRE_CALLS.schema, [transport(2020, 1), transport(2023, 3, 14)]))
+    origins = series.select(past_origins([], horizon=3, origins=12).alias("origins"))
+    labels = origins.select(F.transform("origins", month_label)).first()[0]
+    assert labels == ["2021-12", *[f"2022-{n:02}" for n in range(1, 12)]]
+
+
+def test_a_season_grows_with_the_evidence_and_has_no_threshold(frame):
+    counts = 300 + SEASON[np.arange(24) % 12]
+    fits = forecast_changepoints(frame(SERIES, as_rows(counts[:23], counts)), ["key"], 1).where("month < 23").toPandas()
+    shorter, longer = (fits[fits.key == key].sort_values("month").seasonal.to_numpy() for key in (0, 1))
+    assert np.ptp(shorter) > np.ptp(SEASON) / 2 and shorter == pytest.approx(longer, abs=np.ptp(SEASON) / 10)
+
+
+@pytest.mark.parametrize("tables", ["sample", "empty"])
+@pytest.mark.parametrize("query", ["select_and_publish_forecasts"])
+def test_each_station_takes_the_model_with_the_least_past_error(spark, result, query, tables, data_dirs):
+    trials = result.to_pandas()
+    statement = "SELECT station_area, list(y ORDER BY month) FROM station_series GROUP BY 1 HAVING count(*) > 1"
+    series = dict(sql_rows(statement, data_dirs[tables]))
+    assert set(trials.station_area) == series.keys()
+    for station, own in trials.sort_values(["model", "origin"]).groupby("station_area"):
+        assert len(own) == 3 * 13 * 3 and list(own[own.horizon == 3].actual.dropna()) == series[station][-12:] * 3
+        errors = (own.forecast - own.actual).abs().groupby(own.model).mean()
+        assert list(own.mae) == pytest.approx(list(errors[own.model]))
+        assert set(own[own.chosen].model) == {errors.idxmin()}
+    if tables == "sample":
+        squared = ((trials.forecast - trials.actual) ** 2).groupby(trials.model).sum()
+        assert squared.changepoints <= 1.5 * squared.trend_season
+        latest = trials[(trials.model == "changepoints") & trials.actual.isna()]
+        outlooks = changepoint_outlooks(FIRE_CALLS.load(spark, data_dirs[tables])).orderBy("station_area", "month_year")
+        expected = [row.predicted for row in outlooks.collect() if row.month_year > latest.origin.max()]
+        assert list(latest.sort_values(["station_area", "horizon"]).forecast) == pytest.approx(expected)
+
+
+def test_a_short_series_is_published_with_the_model_that_needs_no_trials(spark, data_folder, tmp_path):
+    calls = [transport(2022, 12) | {"unit_type": "ENGINE"}, transport(2023, 2), transport(2023, 3, station="02")]
+    trials = run_model_selection(spark, FIRE_CALLS.table(data_folder(fire_calls=calls)), Table(str(tmp_path)))
+    assert trials.count() == 9 and trials.where("mae is not null").isEmpty()
+    published = Table(str(tmp_path)).read(spark).withColumn("forecast", F.round("forecast"))
+    assert_same_rows(published, [("01", "changepoints", f"2023-0{month}", 1.0) for month in (4, 5, 6)])
+
+
 def test_models_are_compared_on_months_they_have_not_seen(frame):
     def highest_so_far(series, keys, horizon):
         ahead = F.explode(F.sequence(F.max("month") + 1, F.max("month") + horizon))

@@ -7,6 +7,7 @@ import pytest
 from blotter.plans.loads import feeds
 from blotter.plans.loads.daily import IncrementalLoad, LoadRun, run_daily_load
 from blotter.plans.loads.merging import RequestStates, ResponseStates
+from blotter.plans.loads.tables import Route, TableLoad
 from blotter.plans.loads.upkeep import EvolvingStore, IncidentArchive
 from blotter.sources.datasets import FIRE_CALLS, POLICE_INCIDENTS, SERVICE_REQUESTS, WAREHOUSE_CALLS, SchemaError
 from blotter.sources.tables import Table
@@ -99,7 +100,7 @@ def test_bad_documents_are_set_aside_and_good_ones_fill_every_column(spark, seed
     load = seeded_load(feeds.INCIDENT_FEED, incident_documents=documents)
     assert [load.run().inserted_rows for _ in range(2)] == [1, 0]
     assert_same_rows(load.store.read(), [(7, 8, "c", "d", datetime(2018, 6, 1), "e", "f", "g", "h", 1.5, 2.0, 1)])
-    quarantine = load.screened.read(spark).where("outcome = 'quarantine'")
+    quarantine = load.screening.quarantine.read()
     assert_same_rows(quarantine.select("doc_id", "verdict", "body"), [(2, "not_an_object", body[:-1])])
 
 
@@ -125,6 +126,49 @@ def test_a_plain_table_is_not_mistaken_for_a_store(spark, data_folder):
         IncrementalLoad(spark, feeds.CALL_FEED, WAREHOUSE_CALLS.table(data_dir), data_dir).run()
 
 
+def test_a_column_that_the_source_gains_is_stored_and_must_keep_its_type(spark, frame, tmp_path):
+    source, store_dir = Table(str(tmp_path / "source")), str(tmp_path / "store")
+
+    def load(day: int, columns: str = "", **values: object) -> None:
+        source.replace(frame(WAREHOUSE_CALLS.schema + columns, [call(day, march(day)) | values]))
+        IncrementalLoad(spark, feeds.CALL_FEED.looking_back(days=3), source, store_dir).run()
+
+    load(1)
+    load(2, ", battalion string", battalion="B01")
+    load(3)
+    with pytest.raises(SchemaError, match="type of battalion"):
+        load(4, ", battalion int", battalion=1)
+    stored = FIRE_CALLS.read(spark, FIRE_CALLS.table(store_dir), carry=True)
+    assert_same_rows(stored.select("call_number", "battalion"), [(1, None), (2, "B01"), (3, None)])
+
+
+def test_catalog_tables_gain_columns_and_a_refusal_is_recorded(spark, frame, catalog_table, tmp_path):
+    route = Route(*map(catalog_table, ["source", "staging", "store"]), run_column="run")
+    route.store.replace(frame(FIRE_CALLS.schema, [call(1, "2023-03-01")]))
+    load = TableLoad(spark, feeds.CALL_FEED, route, str(tmp_path))
+    route.source.replace(
+        frame(f"{WAREHOUSE_CALLS.schema}, battalion string", [call(2, march(2)) | {"battalion": "B01"}])
+    )
+    assert [load.run() for _ in range(2)] == [1, 0]
+    route.source.replace(frame(f"{WAREHOUSE_CALLS.schema}, battalion int", [call(3, march(3))]))
+    with pytest.raises(SchemaError):
+        load.run()
+    assert_same_rows(
+        route.store.read(spark).select("call_number", "battalion", "run"), [(1, None, None), (2, "B01", 1)]
+    )
+    outcomes = [(1, "loaded", 1), (2, "loaded", 0), (3, "refused", 0)]
+    assert_same_rows(load.ledger.read().select("run", "outcome", "inserted_rows"), outcomes)
+
+
+def test_plain_files_are_never_appended_to_a_store_of_batches(spark, seeded_load, tmp_path):
+    load = seeded_load(feeds.CALL_FEED, **CALLS)
+    route = Route(load.source, Table(str(tmp_path / "staging")), Table(load.store.path))
+    with pytest.raises(FileExistsError, match="store of batches"):
+        TableLoad(spark, feeds.CALL_FEED, route, str(tmp_path / "work")).run()
+    load.run()
+    assert stored_numbers(load) == [1, 2, 4, 5]
+
+
 def test_a_merge_survives_a_stop_and_a_repeat(spark, frame, tmp_path):
     def versions(*rows: tuple):
         records = [{"unique_key": key, "updated_date": datetime(2024, 1, day), "status": to} for key, day, to in rows]

@@ -4,8 +4,10 @@ from datetime import date, datetime
 
 import pytest
 
+from blotter.catalog import QUERIES, equivalent_sql
 from blotter.plans.crime import car_crime
 from blotter.plans.fire.call_types import RefreshedReport
+from blotter.plans.forecasts.stations import run_model_selection, run_station_forecasts
 from blotter.plans.forecasts.transports import run_transport_forecast
 from blotter.plans.loads.upkeep import rewrite_latest_responses
 from blotter.plans.quality.screening import screen_calls, screen_documents
@@ -13,7 +15,7 @@ from blotter.plans.requests.categories import snapshot_category_report
 from blotter.plans.weekly.run import run_weekly_reports, weekly_jobs
 from blotter.sources.datasets import FIRE_CALLS, POLICE_INCIDENTS, WAREHOUSE_REQUESTS, SchemaError
 from blotter.sources.tables import Table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, open_duckdb
 from tests.failures import data_files
 
 FRIDAY = date(2018, 5, 11)
@@ -38,10 +40,64 @@ def test_an_unfit_source_is_refused_before_anything_is_written(spark, tmp_path,
     assert not (tmp_path / "target").exists()
 
 
-@pytest.mark.parametrize("job", [rewrite_latest_responses, screen_calls, screen_documents])
+@pytest.mark.parametrize(
+    "job",
+    [
+        *[job for _, job in JOBS.values()],
+        *[rewrite_latest_responses, screen_calls, screen_documents, run_station_forecasts, run_model_selection],
+    ],
+)
 def test_a_table_is_not_rewritten_onto_itself(spark, tmp_path, job):
+    source = tmp_path / "source"
+    for target in (f"{source}/", f"file://{source}", f"{source}/../source", str(tmp_path), f"{source}/inside"):
+        with pytest.raises(ValueError, match="different tables"):
+            job(spark, Table(str(source)), Table(target))
+
+
+def test_a_catalog_table_is_not_rewritten_through_its_folder(spark, catalog_table, tmp_path):
+    catalog_table("calls").replace(spark.range(1))
     with pytest.raises(ValueError, match="different tables"):
-        job(spark, Table(str(tmp_path)), Table(f"{tmp_path}/"))
+        screen_calls(spark, catalog_table("calls"), Table(f"{tmp_path}/database/calls"))
+
+
+def test_a_history_in_the_catalog_replaces_only_one_runs_rows(spark, catalog_table):
+    history, first, second = catalog_table("history"), date(2024, 3, 1), date(2024, 3, 8)
+    for run_date, rows in ((first, 1), (second, 3), (second, 2)):
+        assert history.edition(run_date).publish(spark.range(rows)).count() == rows
+    assert_same_rows(history.read(spark), [(0, first), (0, second), (1, second)])
+
+
+def test_an_attempt_that_finishes_no_job_is_counted(spark, data_dirs, tmp_path):
+    run_weekly_reports(spark, data_dirs["empty"], str(tmp_path), FRIDAY, stop_after=0)
+    assert run_weekly_reports(spark, data_dirs["empty"], str(tmp_path), FRIDAY, stop_after=1).first().attempt == 2
+
+
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+@pytest.mark.parametrize("query", ["load_and_report_cycle"])
+def test_two_weeks_of_reports_are_kept_once_each(result, query, tables, data_dirs):
+    history = result.to_pylist()
+    keys = [tuple(row.values())[:7] for row in history]
+    assert len(keys) == len(set(keys))
+    reports = {"monthly_top_call_type": {"calls"}, "yearly_top_request_category": {"requests"}}
+    for name in ("crime_analysis_job", *reports):
+        with open_duckdb(data_dirs[tables]) as connection:
+            expected = connection.sql(equivalent_sql(QUERIES[name])).to_arrow_table()
+        columns = [
+            "request_year" if "request" in name and column == "year" else column for column in expected.column_names
+        ]
+        own = [row for row in history if row["report"] in reports.get(name, {"monthly", "weekday", "hourly"})]
+        first, second = (
+            [[row[column] for column in columns] for row in own if row["run_date"].day == day] for day in (1, 8)
+        )
+        assert_same_rows(first, [row.values() for row in expected.to_pylist()])
+        assert (sorted(map(repr, first)) == sorted(map(repr, second))) == (tables == "empty")
+
+
+def test_the_weekly_forecast_can_be_that_of_arima(spark, data_folder, tmp_path):
+    arrivals = [{"unit_type": "MEDIC", "hospital_timestamp": datetime(2023, month, 1)} for month in range(1, 13)]
+    _, job = weekly_jobs(FRIDAY, model="arima")["hospital_transport_forecast"]
+    job(spark, FIRE_CALLS.table(data_folder(fire_calls=arrivals * 2)), Table(str(tmp_path)))
+    assert_same_rows(Table(str(tmp_path)).read(spark), [("2024-01", 2), ("2024-02", 2), ("2024-03", 2)])
 
 
 def test_a_failed_weekly_job_holds_back_the_later_ones_until_the_next_attempt(spark, data_dirs, tmp_path):

@@ -1,6 +1,7 @@
 """The stream jobs give the same result whatever the order of arrival, and wherever they are stopped."""
 
 import os
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
@@ -11,7 +12,16 @@ import pytest
 
 from blotter.catalog import QUERIES, equivalent_sql
 from blotter.functions.times import HOUR
-from blotter.sources.datasets import FIRE_CALLS, INCIDENT_DOCUMENTS, POLICE_INCIDENTS, SERVICE_REQUESTS, Dataset
+from blotter.plans.loads.daily import IncrementalLoad
+from blotter.plans.loads.feeds import CALL_FEED
+from blotter.sources.datasets import (
+    FIRE_CALLS,
+    INCIDENT_DOCUMENTS,
+    POLICE_INCIDENTS,
+    SERVICE_REQUESTS,
+    WAREHOUSE_CALLS,
+    Dataset,
+)
 from blotter.streaming.job import StreamJob
 from blotter.streaming.loads import CallLoad, IncidentLoad, RequestUpsert
 from blotter.streaming.matches import OffencesWithCalls
@@ -129,6 +139,29 @@ def test_unusable_records_go_to_a_quarantine(spark, deliver, tmp_path):
     assert calls.result().isEmpty() and shares.result().isEmpty()
 
 
+def test_a_store_takes_batches_from_a_stream_or_from_the_daily_load_but_never_both(
+    spark, data_folder, deliver, tmp_path
+):
+    source = WAREHOUSE_CALLS.table(data_folder(warehouse_calls=[{"call_number": 1, "call_date": MIDNIGHT.date()}]))
+    loaded, streamed = str(tmp_path / "loaded"), str(tmp_path / "streamed")
+    row = {"call_number": 2, "call_date": "2020-01-01"}
+    IncrementalLoad(spark, CALL_FEED, source, loaded).run()
+    with pytest.raises(FileExistsError, match="another load"):
+        deliver(CallLoad(spark, loaded), FIRE_CALLS, row)
+    CallLoad(spark, streamed).catch_up(str(tmp_path / "inbox"))
+    with pytest.raises(FileExistsError, match="another load"):
+        IncrementalLoad(spark, CALL_FEED, source, streamed).run()
+    assert [FIRE_CALLS.load(spark, store).first().call_number for store in (loaded, streamed)] == [1, 2]
+
+
+def test_a_job_that_has_lost_its_checkpoint_refuses_its_old_tables(spark, deliver, tmp_path):
+    row = {"unique_key": 1, "updated_date": MIDNIGHT}
+    deliver(RequestUpsert(spark, str(tmp_path / "job")), SERVICE_REQUESTS, row)
+    shutil.copytree(tmp_path / "job", tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(FileExistsError, match="checkpoint"):
+        deliver(RequestUpsert(spark, str(tmp_path / "restored")), SERVICE_REQUESTS, row | {"unique_key": 2})
+
+
 def test_a_continuous_job_takes_files_as_they_arrive(spark, frame, tmp_path):
     job = RequestUpsert(spark, str(tmp_path))
     running = job.start(str(tmp_path / "inbox"), every="100 milliseconds")
