@@ -6,8 +6,9 @@ unbiased, and is kept from going negative as in Kiryo et al., "Positive-Unlabele
 Risk Estimator" (2017). The prior is the best-bin estimate of Garg et al., "Mixture Proportion Estimation
 and PU Learning" (2021).
 
-The model is a sum of piecewise linear functions of the text statistics. It is fitted on two bounded samples
-and applied as a column expression, so scoring needs no shuffle and no Python.
+The model is a sum of piecewise linear functions of the square roots of the text statistics, on which scale extreme
+junk does not drown out the milder kinds. It is fitted on two bounded samples and applied as a column expression,
+so scoring needs no shuffle and no Python.
 """
 
 import operator
@@ -27,7 +28,7 @@ from blotter.llm.text_statistics import FEATURES, statistics
 SAMPLE_ROWS = 10_000
 THRESHOLD = 0.3
 # Each feature's function may bend at these quantiles of the corpus.
-_KNOT_QUANTILES = (0.0, 0.1, 0.5, 0.9)
+_KNOT_QUANTILES = (0.0, 0.5)
 _STEPS = 400
 _LEARNING_RATE = 0.05
 _WEIGHT_DECAY = 1e-3
@@ -37,7 +38,7 @@ _RISK = 0.1
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The log-odds of good quality are `intercept` plus weight * max(feature - knot, 0) for each of the `terms`."""
+    """The log-odds of good quality are `intercept` plus weight * max(sqrt(feature) - knot, 0) for all `terms`."""
 
     prior: float = 0.5
     intercept: float = 0.0
@@ -45,7 +46,8 @@ class QualityModel:
 
     def score(self, text: Column) -> Column:
         def log_odds(described: Column) -> Column:
-            parts = [weight * F.greatest(described[name] - knot, F.lit(0.0)) for name, knot, weight in self.terms]
+            roots = {name: F.sqrt(described[name]) for name in FEATURES}
+            parts = [weight * F.greatest(roots[name] - knot, F.lit(0.0)) for name, knot, weight in self.terms]
             return reduce(operator.add, parts, F.lit(self.intercept))
 
         return 1 / (1 + F.exp(-bind(statistics(text), log_odds)))
@@ -57,8 +59,11 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
     A score depends on the whole text and nothing else, so null ids and repeated rows pass through.
     A null text scores as the empty one.
     """
-    verdict = bind(model.score(whole_text()), lambda score: record(score=score, predicted=(score >= threshold).cast("int")))
-    return with_fields(documents, verdict)
+
+    def verdict(score: Column) -> Column:
+        return record(score=score, predicted=(score >= threshold).cast("int"))
+
+    return with_fields(documents, bind(model.score(whole_text()), verdict))
 
 
 def fit_quality_model(documents: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
@@ -78,6 +83,7 @@ def fit_quality_model(documents: DataFrame, trusted: DataFrame, sample_rows: int
 
 def fit_features(positives: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
     """Fit the model to two matrices with one column for each of the `FEATURES`."""
+    positives, unlabelled = np.sqrt(positives), np.sqrt(unlabelled)
     bends = [
         (column, float(knot))
         for column in range(len(FEATURES))
@@ -108,7 +114,7 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
 
     def from_halves(train: slice, test: slice) -> float:
         def gradient(weights: np.ndarray) -> np.ndarray:
-            return _logistic_loss(weights, positives[train], 1)[1] + _logistic_loss(weights, unlabelled[train], -1)[1]
+            return _logistic_gradient(weights, positives[train], 1) + _logistic_gradient(weights, unlabelled[train], -1)
 
         weights = _descend(gradient, positives.shape[1])
         good, mixed = np.sort(positives[test] @ weights), np.sort(unlabelled[test] @ weights)
@@ -126,16 +132,25 @@ def _features(documents: DataFrame, draw: Column, most: int) -> np.ndarray:
     return np.array([row.vector for row in rows])
 
 
-def _logistic_loss(weights: np.ndarray, rows: np.ndarray, label: int) -> tuple[float, np.ndarray]:
-    """The mean loss, and its gradient, of taking all `rows` to have `label`, which is 1 or -1."""
-    losses = np.logaddexp(0, -label * (rows @ weights))
-    return losses.mean(), label * (np.expm1(-losses) @ rows) / len(rows)
+def _errors(weights: np.ndarray, rows: np.ndarray, label: int) -> np.ndarray:
+    """For each row, the chance that the model gives to the opposite of `label`, which is 1 or -1."""
+    return (1 - np.tanh(label * (rows @ weights) / 2)) / 2
+
+
+def _logistic_gradient(weights: np.ndarray, rows: np.ndarray, label: int) -> np.ndarray:
+    return -label * (_errors(weights, rows, label) @ rows) / len(rows)
+
+
+def _sigmoid_loss(weights: np.ndarray, rows: np.ndarray, label: int) -> tuple[float, np.ndarray]:
+    """The mean error and its gradient. The loss is bounded, so no few rows can pay for the errors on many."""
+    errors = _errors(weights, rows, label)
+    return errors.mean(), -label * ((errors * (1 - errors)) @ rows) / len(rows)
 
 
 def _risk_gradient(weights: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    _, good_gradient = _logistic_loss(weights, positives, 1)
-    mixed_loss, mixed_gradient = _logistic_loss(weights, unlabelled, -1)
-    excess_loss, excess_gradient = _logistic_loss(weights, positives, -1)
+    _, good_gradient = _sigmoid_loss(weights, positives, 1)
+    mixed_loss, mixed_gradient = _sigmoid_loss(weights, unlabelled, -1)
+    excess_loss, excess_gradient = _sigmoid_loss(weights, positives, -1)
     bad_gradient = mixed_gradient - prior * excess_gradient
     # A negative estimate of the loss on bad text can only come from overfitting, so the step undoes it.
     return prior * good_gradient + bad_gradient if mixed_loss >= prior * excess_loss else -bad_gradient
