@@ -18,7 +18,7 @@ from blotter.llm.feistel import Feistel
 
 # Alphabets within which characters are exchanged. Both cases of a letter have the same number.
 _DIGITS = (string.digits,)
-_HEX = (*_DIGITS, "abcdef", "ABCDEF")
+_HEX_APART = (*_DIGITS, "abcdef", "ABCDEF", string.ascii_lowercase[6:], string.ascii_uppercase[6:])
 _ALPHANUMERIC = (*_DIGITS, string.ascii_lowercase, string.ascii_uppercase)
 _OTHER_LETTERS = ("àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß", "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзийклмнопрстуфхцчшщъыьэюя")
 _TEXT = (*_ALPHANUMERIC, *_OTHER_LETTERS, *(letters.replace("ß", "ẞ").upper() for letters in _OTHER_LETTERS))
@@ -37,6 +37,11 @@ _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), [17, 4297]
 _LEAST_OCTETS, _OCTET_COUNTS = [0, 10, 100], [10, 90, 156]
 # A social security number has an area from 1 to 899 but never 666, a group from 1 to 99 and a serial from 1 to 9999.
 _UNUSED_AREA, _SSN_RADICES = 666, [898, 99, 9999]
+# What announces a credential: an assignment to a telling name, or the prefix of a cloud access key.
+_SECRET_LABEL = r"""(?:(?i:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?|AKIA)"""
+# After a label, a number or an address is left to its own kind. Without one, only long hexadecimal strings count.
+_LABELLED_SECRET = r"(?=[\d+/_-]{0,255}+[A-Za-z])[\w+/-]{8,256}+(?![\w.]{0,64}+@)"
+_BARE_SECRET = "[0-9a-fA-F]{32,256}+"
 _END = r"(?![\p{L}\p{N}])"
 
 
@@ -81,7 +86,8 @@ def _digits(value: Column) -> Column:
 
 def _luhn_remainder(number: Column) -> Column:
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-    terms = F.transform(F.reverse(_digits(number)), lambda digit, n: F.when(n % 2 == 1, doubled[digit]).otherwise(digit))
+    last_first = F.reverse(_digits(number))
+    terms = F.transform(last_first, lambda digit, n: F.when(n % 2 == 1, doubled[digit]).otherwise(digit))
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10
 
 
@@ -159,7 +165,8 @@ def _day(value: Column) -> Column:
     """The date, or null if the calendar has no such day."""
 
     def in_iso_order(layout: str) -> Column:
-        return F.concat_ws("-", *[F.substring(value, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd")])
+        parts = [F.substring(value, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd")]
+        return F.concat_ws("-", *parts)
 
     return _by_layout(value, in_iso_order).try_cast("date")
 
@@ -169,8 +176,8 @@ def _date(value: Column, cipher: Feistel) -> Column:
     symbols = bind(number, lambda days: F.array(F.floor(days / low_radix), days % low_radix))
 
     def written(new: Column) -> Column:
-        midnight = F.date_add(F.lit(_FIRST_DAY), new[0] * low_radix + new[1]).cast("timestamp_ntz")
-        parts = F.year(midnight), F.month(midnight), F.day(midnight)
+        day = F.date_add(F.lit(_FIRST_DAY), new[0] * low_radix + new[1])
+        parts = F.year(day), F.month(day), F.day(day)
         return _by_layout(value, lambda layout: F.format_string(_template(layout), *parts))
 
     return bind(cipher.permute(symbols, F.lit(_DAY_RADICES), "date"), written)
@@ -186,15 +193,22 @@ def _email(value: Column, cipher: Feistel) -> Column:
     return F.concat_ws(".", name, F.substring_index(value, ".", -1))
 
 
+def _is_secret(value: Column) -> Column:
+    """Generated secrets have both digits and letters, unlike words and numbers."""
+    secret = F.regexp_replace(value, f"^{_SECRET_LABEL}", "")
+    return value.rlike(r"^AKIA[A-Z\d]{16}$") | (secret.rlike(r"\d") & secret.rlike("[A-Za-z]"))
+
+
+def _secret(value: Column, cipher: Feistel) -> Column:
+    """Any label stays, and a hexadecimal secret stays hexadecimal."""
+    secret = _permute_characters(F.regexp_replace(value, f"^{_SECRET_LABEL}", ""), _HEX_APART, cipher, "secret")
+    return F.concat(F.regexp_extract(value, f"^{_SECRET_LABEL}", 0), secret)
+
+
 # Where several patterns match at one place, the first wins.
 KINDS = (
     Kind("email", r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}[A-Za-z]{2,24}" + _END, _email),
-    Kind(
-        "hex_secret",
-        r"[0-9a-fA-F]{32,256}+" + _END,
-        lambda value, cipher: _permute_characters(value, _HEX, cipher, "hex_secret"),
-        lambda value: value.rlike(r"\d") & value.rlike(r"\D"),
-    ),
+    Kind("secret", f"(?:{_SECRET_LABEL}{_LABELLED_SECRET}|{_BARE_SECRET}){_END}", _secret, _is_secret),
     Kind("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)" + _END, _iban, _is_iban),
     Kind(
         "card",
