@@ -7,10 +7,8 @@ can overload a task. Python only cuts texts into words and lists them.
 """
 
 import base64
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,57 +20,102 @@ from blotter.functions import record
 from blotter.llm.batches import as_lists, slices
 from blotter.llm.documents import whole_text
 from blotter.llm.expressions import bind, constant
-from blotter.llm.merges import Vocabulary, fold_merges
+from blotter.llm.merges import SPLIT_PATTERN, Vocabulary, fold_merges
 
 BLOCK_BYTES = 32 * 2**20
+_CHUNKS_AT_ONCE = 512
 _BLOCK = "words array<array<tinyint>>, documents array<struct<doc_id: bigint, words: array<int>>>"
+# The bytes with which a white-space character can begin in UTF-8.
+_SPACE_STARTS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row per input row, in the same order: `doc_id` and the token `ids` of its whole text.
+    """One row per input row, in the same order: `doc_id`, the token `ids` of its whole text, and `packed_ids`.
 
+    Those are the same ids as unsigned 32-bit little-endian integers, the form in which trainers read them.
     There are no special tokens. Null and empty texts have no ids; null ids and repeated rows pass through.
     Bytes that are not UTF-8 count as U+FFFD. Further columns are ignored, and no rows give no rows.
     `block_bytes` bounds a task's memory, but for one text of any length, and does not change the result.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text"))
     blocks = texts.mapInArrow(partial(_blocks, pattern=vocabulary.pattern, block_bytes=block_bytes), _BLOCK)
+    packed = _strings(rank.to_bytes(4, "little") for rank in range(len(vocabulary.pieces)))
 
     def spell_out(word_ids: Column) -> Column:
-        def ids(document: Column) -> Column:
-            return F.flatten(F.transform(document.words, lambda word: word_ids[word]))
+        def encoded(document: Column, packed_words: Column) -> Column:
+            ids = F.flatten(F.transform(document.words, lambda word: word_ids[word]))
+            return record(doc_id=document.doc_id, ids=ids, packed_ids=_joined(packed_words, document.words))
 
-        return F.transform("documents", lambda document: record(doc_id=document.doc_id, ids=ids(document)))
+        packed_words = F.transform(word_ids, lambda ids: _joined(packed, ids))
+        return bind(packed_words, lambda bound: F.transform("documents", lambda document: encoded(document, bound)))
 
-    return blocks.select(F.inline(bind(fold_merges(F.col("words"), vocabulary), spell_out)))
+    rows = blocks.select(F.inline(bind(fold_merges(F.col("words"), vocabulary), spell_out)))
+    return rows.withColumn("packed_ids", F.col("packed_ids").cast("binary"))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for; null for null. An id outside the vocabulary is an error."""
-    return _concatenate(ids, vocabulary.pieces)
+    return _joined(_strings(vocabulary.pieces), ids).cast("binary")
 
 
-def little_endian(ids: Column, vocabulary: Vocabulary) -> Column:
-    """An array of ids as unsigned 32-bit little-endian integers, the form in which trainers read them."""
-    return _concatenate(ids, tuple(number.to_bytes(4, "little") for number in range(len(vocabulary.pieces))))
+def _strings(pieces: Iterable[bytes]) -> Column:
+    # Casts between bytes and strings leave the bytes alone, and only strings can be joined in linear time.
+    return constant([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
 
 
-def _concatenate(ids: Column, pieces: tuple[bytes, ...]) -> Column:
-    # Casts between bytes and strings leave the bytes alone, and only strings can be joined in linear time.
-    table = constant([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda number: table[number]), "").cast("binary")
+def _joined(table: Column, places: Column) -> Column:
+    return F.array_join(F.transform(places, lambda place: table[place]), "")
+
+
+def _content(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values, end to end, and the offsets between them."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _chunks(texts: pa.BinaryArray, pattern: str) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts in chunks that no word crosses, and the place of each text's first chunk and of the end.
+
+    Under the usual pattern a word starts at every space that no white space follows. Cutting there
+    is cheap, and leaves the pattern only the distinct chunks to look at.
+    """
+    data, bounds = _content(texts)
+    starts = np.zeros(len(data) + 1, bool)
+    if pattern == SPLIT_PATTERN:
+        is_visible = ~np.isin(np.arange(256), list(_SPACE_STARTS))
+        starts[:-2] = data[:-1] == ord(" ")
+        spaces = np.flatnonzero(starts)
+        starts[spaces] = is_visible[data[1:][spaces]]
+    starts[bounds] = True
+    cuts = np.flatnonzero(starts).astype(np.int32)
+    chunks = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return chunks.dictionary_encode(), np.searchsorted(cuts, bounds)
+
+
+def _words(chunks: pa.BinaryArray, split: Callable[[str], list[str]]) -> pa.ListArray:
+    """The words of each chunk. Only a few chunks at a time are Python objects."""
+    parts = (chunks[at : at + _CHUNKS_AT_ONCE].to_numpy(False) for at in range(0, len(chunks) + 1, _CHUNKS_AT_ONCE))
+    found = ([split(chunk.decode(errors="replace")) for chunk in part] for part in parts)
+    return pa.concat_arrays([pa.array(words, pa.list_(pa.binary())) for words in found])
+
+
+def _block(documents: pa.RecordBatch, pattern: str) -> pa.RecordBatch:
+    """One row: the distinct words, and the documents with their words as places in that list."""
+    chunks, first_chunks = _chunks(documents["text"], pattern)
+    of_chunks = _words(chunks.dictionary, regex.compile(pattern).findall)
+    listed = of_chunks.values.dictionary_encode()
+    places = pa.ListArray.from_arrays(of_chunks.offsets, listed.indices).take(chunks.indices)
+    spelled = pa.ListArray.from_arrays(places.offsets.take(first_chunks), places.values)
+    members = pa.StructArray.from_arrays([documents["doc_id"], spelled], ["doc_id", "words"])
+    data, bounds = _content(listed.dictionary)
+    words = pa.ListArray.from_arrays(bounds, data.view(np.int8))
+    return pa.record_batch({"words": as_lists(words, [len(words)]), "documents": as_lists(members, [len(members)])})
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """One row per block: its distinct words, and its documents with their words as places in that list."""
-    split = regex.compile(pattern).findall
-    for block in slices(batches, block_bytes):
-        places = defaultdict(count().__next__)
-        texts = (text.as_py().decode(errors="replace") for text in block["text"])
-        spelled = [np.fromiter(map(places.__getitem__, split(text)), np.int32) for text in texts]
-        encoded = [word.encode() for word in places]
-        words = as_lists(np.frombuffer(b"".join(encoded), np.int8), list(map(len, encoded)))
-        documents = pa.StructArray.from_arrays(
-            [block["doc_id"], pa.array(spelled, pa.list_(pa.int32()))], ["doc_id", "words"]
-        )
-        yield pa.record_batch({"words": as_lists(words, [len(words)]), "documents": as_lists(documents, [len(block)])})
+    for documents in slices(batches, block_bytes):
+        block = _block(documents, pattern)
+        # The worker now waits while the JVM, which needs the memory more, works on the block.
+        pa.default_memory_pool().release_unused()
+        yield block

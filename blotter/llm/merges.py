@@ -1,15 +1,15 @@
 """A byte-level BPE vocabulary, and the fold that applies its ranked merges to words, as a column expression.
 
-The fold's state is an array of 64-bit *entries*, one per piece of the word: the rank of the piece's merge with the
-next in the high half, and its own id in the low half. The least entry is thus the next merge, and a merge changes
-just two entries. A boundary id, which merges with nothing, stands at both ends. Once no merge applies, the
-entries give way to plain ids, which the remaining steps leave alone.
+The fold's state is an array of 64-bit *entries*, one per piece of the word. From the highest bits down, an entry holds
+the rank of the piece's merge with the next, the piece's place, and its id. The least entry is thus the next merge,
+and a merge changes just two entries. A boundary id, which merges with nothing, stands at both ends. Once no merge
+applies, the entries give way to plain ids, which the remaining steps leave alone.
 """
 
 import base64
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import pairwise
 from pathlib import Path
 
@@ -22,11 +22,11 @@ from blotter.llm.expressions import bind, constant
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Up to this many pieces, merging one pair per step is the cheaper way to the same result.
 _SHORT_WORD = 128
-_ID_BITS, _BUCKET_SHIFT = 32, 6
+_PLACE_SHIFT, _RANK_SHIFT, _BUCKET_SHIFT = 24, 32, 6
 _NO_MERGE = 2**62
 
-# The entry of a piece, given its id and that of the next.
-_Entry = Callable[[Column, Column], Column]
+# The rank bits of the merge of two ids.
+_Rank = Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -66,33 +66,25 @@ def fold_merges(words: Column, vocabulary: Vocabulary) -> Column:
     bucket_mask = 2 ** len(vocabulary.pieces).bit_length() - 1
 
     def fold_all(rank_map: Column) -> Column:
-        def entry(left: Column, right: Column) -> Column:
+        def rank(left: Column, right: Column) -> Column:
             bucket = F.shiftleft(left, _BUCKET_SHIFT).bitwiseXOR(right).bitwiseAND(bucket_mask)
-            return F.coalesce(rank_map[bucket][left], left.bitwiseOR(_NO_MERGE))
+            return F.coalesce(rank_map[bucket][left], F.lit(_NO_MERGE))
 
-        def merge(state: Column, best: Column) -> Column:
-            return (
-                F.when(best >= _NO_MERGE, F.transform(state, _id))
-                .when(F.size(state) <= _SHORT_WORD, _merge_first(state, best, entry))
-                .otherwise(_entries(_merge_all(state, best), entry))
-            )
+        def fold(ids: Column) -> Column:
+            short = F.when(F.size(ids) <= _SHORT_WORD, _fold_short(ids, rank))
+            return F.array_remove(short.otherwise(_fold_long(ids, rank, boundary)), boundary).cast("array<int>")
 
-        def step(state: Column, _: Column) -> Column:
-            advanced = bind(F.array_min(state), lambda best: merge(state, best))
-            return F.when(state[0] == boundary, state).otherwise(advanced)
-
-        def fold(word: Column) -> Column:
+        def framed_ids(word: Column) -> Column:
             ids = F.transform(word, lambda byte: byte_ids[byte.bitwiseAND(255)])
-            start = _entries(F.concat(F.array(boundary), ids, F.array(boundary)), entry)
-            return F.array_remove(F.aggregate(word, start, step), boundary).cast("array<int>")
+            return F.array_append(F.array_prepend(ids, boundary), boundary)
 
-        return F.transform(words, fold)
+        return F.transform(words, lambda word: bind(framed_ids(word), fold))
 
     return bind(_rank_map(vocabulary, bucket_mask), fold_all)
 
 
 def _rank_map(vocabulary: Vocabulary, bucket_mask: int) -> Column:
-    """The entry of each pair that merges, as an array of small maps, because Spark searches a map key by key.
+    """The rank bits of each pair that merges, as an array of small maps, because Spark searches a map key by key.
 
     A pair's bucket and its left id determine its right id, so the left id is key enough.
     """
@@ -100,38 +92,70 @@ def _rank_map(vocabulary: Vocabulary, bucket_mask: int) -> Column:
     for rank, piece in enumerate(vocabulary.pieces):
         if len(piece) > 1:
             left, right = vocabulary.halves(rank)
-            buckets[(left << _BUCKET_SHIFT ^ right) & bucket_mask][left] = rank << _ID_BITS | left
-    return constant([bucket or None for bucket in buckets], "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
+            buckets[(left << _BUCKET_SHIFT ^ right) & bucket_mask][left] = rank << _RANK_SHIFT
+    filled = [bucket or None for bucket in buckets]
+    return constant(filled, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
 
 
 def _id(entry: Column) -> Column:
-    return entry.bitwiseAND(2**_ID_BITS - 1)
+    return entry.bitwiseAND(2**_PLACE_SHIFT - 1)
+
+
+def _unless_done(state: Column, advanced: Column) -> Column:
+    return F.when(state[0] < _NO_MERGE, state).otherwise(advanced)
+
+
+def _steps(times: Column, start: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """The state after one step per element of `times`. `merge` takes the state and its least entry."""
+
+    def step(state: Column, _: Column) -> Column:
+        def advance(best: Column) -> Column:
+            return F.when(best < _NO_MERGE, merge(state, best)).otherwise(F.transform(state, _id))
 
+        return _unless_done(state, bind(F.array_min(state), advance))
 
-def _entries(ids: Column, entry: _Entry) -> Column:
-    return bind(ids, lambda bound: F.transform(bound, lambda left, at: entry(left, F.get(bound, at + 1))))
+    return F.aggregate(times, start, step)
 
 
-def _merge_first(state: Column, best: Column, entry: _Entry) -> Column:
-    """The state after merging the first occurrence of the best pair."""
-    merged = F.shiftright(best, _ID_BITS)
+def _fold_short(ids: Column, rank: _Rank) -> Column:
+    """Merge one pair per step. Places make entries distinct, so they can be removed by value, which is quickest."""
 
-    def splice(before: Column) -> Column:
-        changed = F.array(entry(_id(state[before]), merged), entry(merged, _id(state[before + 3])))
-        return F.concat(F.slice(state, 1, before), changed, F.slice(state, before + 4, _SHORT_WORD))
+    def entry(own: Column, place: Column) -> Column:
+        return rank(own, F.get(ids, place + 1)).bitwiseOR(F.shiftleft(place, _PLACE_SHIFT)).bitwiseOR(own)
 
-    return bind(F.array_position(state, best).cast("int") - 2, splice)
+    def merge_first(state: Column, best: Column) -> Column:
+        merged, place = F.shiftright(best, _RANK_SHIFT), best.bitwiseAND(2**_RANK_SHIFT - 2**_PLACE_SHIFT)
 
+        def splice(at: Column) -> Column:
+            before, absorbed, after = state[at - 1], state[at + 1], state[at + 2]
+            rest = reduce(F.array_remove, (before, best, absorbed), state)
+            with_merged = F.array_insert(rest, at, rank(merged, _id(after)).bitwiseOR(place).bitwiseOR(merged))
+            renewed = rank(_id(before), merged).bitwiseOR(before.bitwiseAND(2**_RANK_SHIFT - 1))
+            return F.array_insert(with_merged, at, renewed)
 
-def _merge_all(state: Column, best: Column) -> Column:
-    """The ids after merging every occurrence of the best pair, so that a long run of one character takes few steps.
+        return bind(F.array_position(state, best).cast("int") - 1, splice)
+
+    return _steps(ids, F.transform(ids, entry), merge_first)
+
+
+def _fold_long(ids: Column, rank: _Rank, ranks: Column) -> Column:
+    """Merge every occurrence of the best pair in one step, so that there are no more steps than `ranks`.
 
     Each piece is marked to be merged with the next (m), kept (k) or absorbed (a). Text is replaced from
-    left to right without overlap, which is also how overlapping pairs must be resolved.
+    left to right without overlap, which is also how overlapping pairs must be resolved. Spark copies the
+    state even in an idle step, so steps are grouped into rounds, which are skipped as a whole.
     """
 
-    def outcome(own: Column, mark: Column) -> Column:
-        return F.when(mark == "k", _id(own)).when(mark == "m", F.shiftright(best, _ID_BITS))
+    def entries(pieces: Column) -> Column:
+        return F.transform(pieces, lambda own, place: rank(own, F.get(pieces, place + 1)).bitwiseOR(own))
+
+    def merge_all(state: Column, best: Column) -> Column:
+        def outcome(own: Column, mark: Column) -> Column:
+            return F.when(mark == "k", _id(own)).when(mark == "m", F.shiftright(best, _RANK_SHIFT))
+
+        wanted = F.array_join(F.transform(state, lambda own: F.when(own == best, "m").otherwise("k")), "")
+        marks = F.split(F.regexp_replace(wanted, "m.", "ma"), "")
+        return bind(F.array_compact(F.zip_with(state, marks, outcome)), entries)
 
-    wanted = F.array_join(F.transform(state, lambda own: F.when(own == best, "m").otherwise("k")), "")
-    return F.array_compact(F.zip_with(state, F.split(F.regexp_replace(wanted, "m.", "ma"), ""), outcome))
+    times = F.sequence(F.lit(0), F.ceil(F.sqrt(F.least(F.size(ids), ranks))))
+    return F.aggregate(times, entries(ids), lambda state, _: _unless_done(state, _steps(times, state, merge_all)))

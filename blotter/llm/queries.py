@@ -98,14 +98,10 @@ def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
 def encode_and_decode(documents: DataFrame) -> DataFrame:
     """Each row's token `ids`, their number and digest, and the digest of the bytes that they decode to."""
     vocabulary = Vocabulary.from_rank_file(_tokenizer_file("byte_bpe_50k.tiktoken"))
-    ids = F.col("ids")
-    return byte_bpe.encode(documents, vocabulary).select(
-        "doc_id",
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(byte_bpe.little_endian(ids, vocabulary), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
-        ids,
-    )
+    decoded = byte_bpe.decode(F.col("ids"), vocabulary)
+    digests = F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256")
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return byte_bpe.encode(documents, vocabulary).select("doc_id", n_tokens, *digests, "ids")
 
 
 def _tokenizer_file(name: str) -> str:

@@ -5,7 +5,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from blotter.llm.byte_bpe import decode, encode, little_endian
+from blotter.llm.byte_bpe import decode, encode
 from blotter.llm.merges import Vocabulary
 from tests.llm.corpora import ODD_TEXTS, prose
 
@@ -20,12 +20,12 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(cluttered, tokenizer
     texts = [prose(chance, 80, lang) for lang in ("en", "de", "fr")]
     texts += [run * size for run in ("a", " ", "=", "0", "ab", "\n", "é", "😀") for size in (2, 3, 5, 126, 127, 1001)]
     texts += ["".join(chance.choices(letters, k=700)) for letters in ("acgt", "etaoinsr", "a 's\t\n1.É漢", "01")]
+    texts += ["".join(chance.choices("   a'.\n\x1c\x85\xa0\u1680\u2003\u3000€", k=size)) for size in range(100)]
     rows = ODD_TEXTS + list(enumerate(texts, 100))
-    ids = F.col("ids")
-    found = encode(cluttered(rows), vocabulary, block_bytes=2000).select("*", decode(ids, vocabulary), little_endian(ids, vocabulary))
+    found = encode(cluttered(rows), vocabulary, block_bytes=2000).select("*", decode(F.col("ids"), vocabulary))
     for (doc_id, text), row in zip(rows, found.collect(), strict=True):
         expected = library.encode_ordinary(text or "")
-        assert tuple(row) == (doc_id, expected, (text or "").encode(), np.array(expected, "<u4").tobytes())
+        assert tuple(row) == (doc_id, expected, np.array(expected, "<u4").tobytes(), (text or "").encode())
 
 
 def test_merges_apply_by_rank_and_from_the_left(documents):
