@@ -70,7 +70,9 @@ def apply_rules(described: DataFrame, rules: DecisionList) -> DataFrame:
     """
     too_repetitive = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     base_failed, rule = (F.col("n_words") < LEAST_WORDS) | too_repetitive, rules.first_match()
-    return described.withColumns({"base_failed": base_failed, "kept": ~base_failed & rule.isNull(), "rejected_by": rule})
+    return described.withColumns(
+        {"base_failed": base_failed, "kept": ~base_failed & rule.isNull(), "rejected_by": rule}
+    )
 
 
 def learn_rules(described: DataFrame, labels: DataFrame, bins: int = 128, least_cover: int = 2) -> DecisionList:
@@ -81,7 +83,9 @@ def learn_rules(described: DataFrame, labels: DataFrame, bins: int = 128, least_
     null id or value are ignored, and an id with both values is bad. Without bad examples the list is empty.
     """
     verdicts = labels.where("doc_id is not null and quality is not null").groupBy("doc_id")
-    labelled = attach(described.select("doc_id", *FEATURES), verdicts.agg(F.expr("min(quality) = 0 as bad")), ["doc_id"])
+    labelled = attach(
+        described.select("doc_id", *FEATURES), verdicts.agg(F.expr("min(quality) = 0 as bad")), ["doc_id"]
+    )
     remaining = store(labelled.withColumn("prunes", F.pmod(F.xxhash64("doc_id"), F.lit(_PRUNING_FOLDS)) == 0))
     quantiles = remaining.approxQuantile(list(FEATURES), [step / bins for step in range(1, bins)], 0.1 / bins)
     remaining = store(remaining.withColumn("cells", _cells([sorted(set(edges)) for edges in quantiles])))

@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, in the mixture's order, with digests by which encoding and decoding can be checked."""
+    """Each row's token ids, once per copy, with digests by which encoding and decoding can be checked."""
     return encode_and_decode(docs)
 
 

@@ -26,8 +26,8 @@ def test_texts_with_one_hash_are_told_apart_by_their_content():
 
 
 def test_a_full_table_takes_no_new_text_but_knows_its_own():
-    table = TextTable(1)
-    assert [table.number(text, len(text)) for text in (b"longer than the table", b"b", b"longer than the table")] == [0, None, 0]
+    table, too_long = TextTable(1), b"longer than the table"
+    assert [table.number(text, len(text)) for text in (too_long, b"b", too_long)] == [0, None, 0]
 
 
 def test_odd_rows(cluttered):

@@ -55,10 +55,12 @@ def test_odd_rows(cluttered, model):
     found = identify_languages(cluttered(rows), model).collect()
     assert model.languages == ("de", "en", "fr")
     assert unordered((row.doc_id, row.text) for row in found) == unordered(rows)
-    assert {row.doc_id for row in found if (row.lang_pred, row.score, row.rejected) == ("und", 0, True)} == {1, 2, 3, 50}
+    undetermined = {row.doc_id for row in found if (row.lang_pred, row.score, row.rejected) == ("und", 0, True)}
+    assert undetermined == {1, 2, 3, 50}
     assert all(0 <= row.score <= 1 for row in found)
 
 
 def test_no_rows_to_learn_from_or_to_predict(documents, model):
-    assert {row.lang_pred for row in identify_languages(documents(ODD_TEXTS), fit_language_model(documents([]))).collect()} == {"und"}
+    untaught = fit_language_model(documents([]))
+    assert {row.lang_pred for row in identify_languages(documents(ODD_TEXTS), untaught).collect()} == {"und"}
     assert identify_languages(documents([]), model).collect() == []

@@ -41,7 +41,8 @@ def test_odd_rows_and_lines_on_the_threshold(cluttered):
     found = outcome(result)
     assert found == unordered(brute_force(ODD_TEXTS + edges))
     # 4 of 5 words match and 3 of 4 do not; a removed line still removes later ones.
-    assert [row for row in found if row[0] in (21, 22, 23)] == [(21, "\nq r s t", [0]), (22, "own line", [0, 2]), (23, "", [0])]
+    expected = [(21, "\nq r s t", [0]), (22, "own line", [0, 2]), (23, "", [0])]
+    assert [row for row in found if row[0] in (21, 22, 23)] == expected
 
 
 @pytest.mark.parametrize("similarity", ["0.6", "0.8"])
@@ -58,7 +59,8 @@ def test_families_of_near_copies_equal_all_pairs(documents, monkeypatch, similar
         return " ".join(chance.choice([*vocabulary[:40], ""]) if chance.random() < noise else word for word in original)
 
     rows = [(n, "\n".join(line() for _ in range(chance.randint(1, 6)))) for n in range(200)]
-    assert outcome(remove_repeated_lines(documents(rows), float(similarity))) == unordered(brute_force(rows, similarity))
+    found = outcome(remove_repeated_lines(documents(rows), float(similarity)))
+    assert found == unordered(brute_force(rows, similarity))
 
 
 def test_no_rows(documents):

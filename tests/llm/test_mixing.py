@@ -18,13 +18,17 @@ def plain_quantile(probability, mean):
 
 
 def test_the_distribution_is_inverted_for_small_and_large_means(frame):
-    cases = [(p, mean) for p in (1e-6, 0.2, 0.5, 0.9, 0.999999) for mean in (0.0, 0.01, 1.0, 7.5, 139.0, 900.0, 20_000.0)]
+    cases = [
+        (p, mean) for p in (1e-6, 0.2, 0.5, 0.9, 0.999999) for mean in (0.0, 0.01, 1.0, 7.5, 139.0, 900.0, 20_000.0)
+    ]
     found = frame("p double, mean double", cases).select(poisson_quantile(F.col("p"), F.col("mean")))
     assert [row[0] for row in found.collect()] == [plain_quantile(*case) for case in cases]
 
 
 def test_sources_meet_their_weights_in_one_order_whatever_the_partitioning(documents):
-    rows = [(n, "x" * (10 + n % 7), "en", ["web", "web", "web", "books", None, "unwanted"][n % 6]) for n in range(12_000)]
+    rows = [
+        (n, "x" * (10 + n % 7), "en", ["web", "web", "web", "books", None, "unwanted"][n % 6]) for n in range(12_000)
+    ]
     weights = fixed_weights({"web": 2, "books": 5, None: 3, "absent": 9})
     mixed = mix(documents(rows), weights, epochs=2).collect()
     sizes, planned = Counter(), 2 * sum(len(row[1]) for row in rows)
@@ -38,7 +42,8 @@ def test_sources_meet_their_weights_in_one_order_whatever_the_partitioning(docum
 
 def test_one_document_may_be_copied_thousands_of_times(documents):
     rows = [(0, "x", "en", "tiny"), (1, "y" * 9_999, "en", "large")]
-    copies = [row["copy"] for row in mix(documents(rows), fixed_weights({"tiny": 1, "large": 1})).where("doc_id = 0").collect()]
+    mixed = mix(documents(rows), fixed_weights({"tiny": 1, "large": 1}))
+    copies = [row["copy"] for row in mixed.where("doc_id = 0").collect()]
     assert sorted(copies) == list(range(len(copies))) and len(copies) == pytest.approx(5_000, rel=0.06)
 
 

@@ -22,7 +22,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, cluttered, frame, tm
 
     assert {row.doc_id for row in filtered} & {row[0] for row in rows} == {*good, 900, 901, 902}
     texts = {row.doc_id: row.text for row in trimmed}
-    assert len(trimmed) == len(filtered) and all(row.n_chars == len(row.text) for row in trimmed if row.text is not None)
+    assert len(trimmed) == len(filtered)
+    assert all(row.n_chars == len(row.text) for row in trimmed if row.text is not None)
     assert [texts[n] for n in (101, 900, 901, 902)] == [good[101], "", "", "A last line of its own."]
     ids = [row.doc_id for row in distinct]
     assert ids.count(101) == 1 and 901 not in ids and good.keys() <= set(ids)

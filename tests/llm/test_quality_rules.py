@@ -47,7 +47,8 @@ def test_a_conjunction_is_grown_and_label_noise_is_pruned_away(frame):
     is_good = [not (row["digit_share"] > 0.6 and row["log_words"] <= 0.4) for row in rows]
     labels = [(n, int(good != (chance.random() < 0.02))) for n, good in enumerate(is_good)]
     rules = learn_rules(frame(DESCRIBED, rows), frame(LABELS, labels))
-    assert {(condition.feature, condition.above) for condition in rules.rules[0]} == {("digit_share", True), ("log_words", False)}
+    directions = {(condition.feature, condition.above) for condition in rules.rules[0]}
+    assert directions == {("digit_share", True), ("log_words", False)}
     verdicts = frame(DESCRIBED, rows).select(rules.first_match().isNull()).collect()
     assert sum(row[0] != good for row, good in zip(verdicts, is_good)) < 30
 
@@ -55,7 +56,8 @@ def test_a_conjunction_is_grown_and_label_noise_is_pruned_away(frame):
 def test_the_first_rule_that_covers_a_row_is_named(frame):
     rules = DecisionList(((Condition("digit_share", True, 0.5),), (Condition("log_words", False, 2),)))
     rows = frame("digit_share double, log_words double", [(0.6, 1.0), (0.5, 2.0), (0.5, 2.1)])
-    assert [row[0] for row in rows.select(rules.first_match()).collect()] == ["digit_share > 0.5", "log_words <= 2", None]
+    names = [row[0] for row in rows.select(rules.first_match()).collect()]
+    assert names == ["digit_share > 0.5", "log_words <= 2", None]
 
 
 def test_nothing_is_learned_without_rows_or_bad_examples(documents, cluttered, frame):

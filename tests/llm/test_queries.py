@@ -2,7 +2,6 @@
 
 import zlib
 
-import pytest
 from pyspark.sql import functions as F
 
 from blotter.llm import queries
@@ -22,7 +21,8 @@ def test_held_out_languages(spark, data_dirs):
 
 
 def test_held_out_quality(spark, data_dirs):
-    rows = queries.quality_scores(spark, data_dirs["sample"]).join(read_labels(spark, data_dirs["sample"]), "doc_id").collect()
+    scored = queries.quality_scores(spark, data_dirs["sample"])
+    rows = scored.join(read_labels(spark, data_dirs["sample"]), "doc_id").collect()
     assert all(row.held_out == (remainder(row.doc_id, 5) == 0) for row in rows)
     for quality, least in ((1, 0.98), (0, 0.9)):
         right = [row.predicted == quality for row in rows if row.quality == quality and (row.held_out or not quality)]
@@ -32,4 +32,4 @@ def test_held_out_quality(spark, data_dirs):
 def test_rules_agree_with_the_labels(spark, data_dirs):
     judged = queries.quality_rule_verdicts(spark, data_dirs["sample"]).where("not base_failed")
     agreement = F.avg((F.col("kept").cast("int") == F.col("quality")).cast("int"))
-    assert judged.join(read_labels(spark, data_dirs["sample"]), "doc_id").agg(agreement).first()[0] == pytest.approx(1, abs=0.02)
+    assert judged.join(read_labels(spark, data_dirs["sample"]), "doc_id").agg(agreement).first()[0] >= 0.98

@@ -55,7 +55,9 @@ def test_dividing_crowded_buckets_loses_no_link(frame):
 def rows():
     chance = random.Random(1)
     originals = [prose(chance, 1500) for _ in range(4)]
-    variants = [(100 + n, originals[n % 4].upper() if n < 4 else originals[n % 4] + f" end{n}" * (n % 3)) for n in range(24)]
+    variants = [
+        (100 + n, originals[n % 4].upper() if n < 4 else originals[n % 4] + f" end{n}" * (n % 3)) for n in range(24)
+    ]
     return ODD_TEXTS + variants
 
 
