@@ -62,7 +62,7 @@ class TokenShards:
         def unpack(matrix: WaveletMatrix, shard: dict) -> list:
             lengths = np.array(shard["doc_lengths"], np.int64)
             starts = np.cumsum(lengths) - lengths
-            packed = [ids.tobytes() for ids in np.split(matrix.values().astype("<u4"), starts[1:])]
+            packed = [ids.tobytes() for ids in np.split(matrix.values(), starts[1:])]
             return [pa.array(shard["doc_ids"], pa.int64()), shard["start"] + starts, lengths, packed]
 
         return _ask(self._shards(), unpack, doc_id="bigint", start="bigint", n_tokens="bigint", ids="binary")

@@ -1,5 +1,6 @@
 """Turning Arrow arrays of texts into token ids inside a task, with the `tokenizers` library."""
 
+import os
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -13,8 +14,9 @@ from blotter.llm.batches import as_lists
 _IDS = pa.list_(pa.uint32())
 # A task forgets the words that it has encoded once they take this many bytes.
 _MEMORY_BYTES = 64 * 2**20
-_WORDS_PER_CALL = 256
-_PROBE = " One two,\tthree's\n\n4 five  "
+# New words are encoded this many at a time, as one text with a separator between them.
+_WORDS_PER_CALL, _SEPARATOR = 256, "\x00"
+_PROBE = " One TWO,\tthree's\n\n4 five...six!?  "
 
 
 @dataclass(frozen=True)
@@ -29,22 +31,26 @@ class Encoding:
     def from_file(cls, path: str, end_id: int, by_word: bool = False) -> "Encoding":
         """With `by_word`, a task encodes each distinct word once, which is many times faster.
 
-        That is right only for a tokenizer that drops white space and never looks across it, which a probe checks.
+        That is right only for a tokenizer that lower-cases, drops white space, and looks neither across it nor from a
+        letter on to punctuation. A probe checks this.
         """
         encoding = cls(Path(path).read_text("utf-8"), end_id, by_word)
         if by_word:
             encoder, probe = Encoder(encoding), pa.array([_PROBE])
             if encoder.word_by_word(probe) != encoder.text_by_text(probe):
-                raise ValueError(f"The tokenizer {path} encodes white space, so it cannot work by word.")
+                raise ValueError(f"The tokenizer {path} minds case or white space, so it cannot work by word.")
         return encoding
 
 
 class Encoder:
     def __init__(self, encoding: Encoding):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._encoding = encoding
         self._tokenizer = Tokenizer.from_str(encoding.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         self._forget()
 
     def encode(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,14 +61,25 @@ class Encoder:
         return np.insert(ids.flatten().to_numpy(), np.cumsum(lengths), self._encoding.end_id), lengths + 1
 
     def text_by_text(self, texts: pa.StringArray) -> pa.ListArray:
-        return pa.array([self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], _IDS)
+        return pa.array(
+            [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], _IDS
+        )
 
     def word_by_word(self, texts: pa.StringArray) -> pa.ListArray:
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(self._simplified(texts))
         listed = words.flatten().dictionary_encode()
         ids = self._look_up(listed.dictionary).take(listed.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
+    def _simplified(self, texts: pa.StringArray) -> pa.StringArray:
+        """Texts with the same ids but fewer distinct words: in lower case, with punctuation set off from letters.
+
+        That would break up special tokens, and let marks compose differently, so texts with either stay as they are.
+        """
+        specials = [rf"\Q{token.content}\E" for token in self._tokenizer.get_added_tokens_decoder().values()]
+        spaced = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([[:punct:]])", r"\1 \2")
+        return pc.if_else(pc.match_substring_regex(texts, "|".join([r"\pM", *specials])), texts, spaced)
+
     def _look_up(self, words: pa.StringArray) -> pa.ListArray:
         """The ids of distinct words. Those that are not remembered are encoded and added."""
         if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
@@ -78,9 +95,13 @@ class Encoder:
         return self._ids.take(places)
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
-        encoded = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        return as_lists(np.array(encoded.ids, np.uint32), lengths)
+        """The ids of each word, from one call. Only if separators cannot be told from words does each get its own."""
+        joined = "".join(f"{word} {_SEPARATOR} " for word in words.to_pylist())
+        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(np.isin(ids, self._separator))
+        if len(self._separator) != 1 or len(ends) != len(words):
+            return self.text_by_text(words)
+        return as_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)

@@ -1,17 +1,19 @@
 """A wavelet matrix: a sequence of integers as bit planes that answer access, count and occurrence queries.
 
-See Claude, Navarro and Ordóñez, "The Wavelet Matrix" (2015). The first plane holds every value's highest bit.
-The values are then reordered, stably, with those whose bit is 0 first, and the next plane holds their next bit.
-`rank` follows a position down through the planes, and `select` follows it back up.
+Each value is coded as its place in the sorted *alphabet* of the values that occur. The first plane holds every code's
+highest bit. The codes are then reordered, stably, with those whose bit is 0 first, and the next plane holds their
+next bit. `rank` follows a position down through the planes, and `select` follows it back up. See "The Wavelet
+Matrix", Information Systems 47 (2015).
 
-The serial form, all little-endian, is a header (the magic `WVM1`, 32-bit plane count, 64-bit length) and then for
-each plane its bits, in blocks of 512, and the 32-bit number of ones before each block.
+The serial form, all little-endian, is a header (the magic `WVM1`, 32-bit alphabet size, 64-bit length), the alphabet
+as 32-bit values, and for each plane its bits, in blocks of 512, and the 32-bit number of ones before each block.
 """
 
 import struct
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 _HEADER, _MAGIC = "<4sIQ", b"WVM1"
 _HEADER_BYTES = struct.calcsize(_HEADER)
@@ -19,6 +21,10 @@ _WORD_BITS, _BLOCK_WORDS = 64, 8
 _BLOCK_BITS = _WORD_BITS * _BLOCK_WORDS
 
 
+def _depth(symbols: int) -> int:
+    return max(symbols - 1, 0).bit_length()
+
+
 def _low_bits(counts: np.ndarray) -> np.ndarray:
     """Words whose lowest `counts` bits are set; counts are clipped to a word's width."""
     return np.where(counts < _WORD_BITS, (1 << np.clip(counts, 0, _WORD_BITS - 1).astype(np.uint64)) - 1, ~np.uint64(0))
@@ -64,76 +70,80 @@ class BitPlane:
 
 
 class WaveletMatrix:
-    """Fewer than 2**32 unsigned values of up to 32 bits. Queries touch a few blocks of each plane and unpack nothing."""
+    """Fewer than 2**32 unsigned values of up to 32 bits. Queries touch only a few blocks of each plane."""
 
-    def __init__(self, length: int, planes: list[BitPlane]):
+    def __init__(self, length: int, alphabet: np.ndarray, planes: list[BitPlane]):
         self.length = length
+        self.alphabet = alphabet
         zeros = [length - plane.rank(np.array([length])).item() for plane in planes]
         self._levels = list(zip(reversed(range(len(planes))), planes, zeros))
 
     @classmethod
     def build(cls, values: np.ndarray) -> "WaveletMatrix":
-        largest = int(values.max(initial=0))
-        values, planes = values.astype(np.min_scalar_type(largest)), []
-        for shift in reversed(range(largest.bit_length())):
-            bits = values & (1 << shift) != 0
+        listed = pa.array(values, pa.uint32()).dictionary_encode()
+        alphabet, places = np.unique(listed.dictionary.to_numpy(), return_inverse=True)
+        codes, planes = places.astype(np.min_scalar_type(len(alphabet))).take(listed.indices.to_numpy()), []
+        for shift in reversed(range(_depth(len(alphabet)))):
+            bits = codes & (1 << shift) != 0
             planes.append(BitPlane.from_bits(bits))
-            values = np.concatenate([values.compress(~bits), values.compress(bits)])
-        return cls(len(values), planes)
+            codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
+        return cls(len(values), alphabet.astype("<u4"), planes)
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "WaveletMatrix":
-        magic, depth, length = struct.unpack_from(_HEADER, data)
-        blocks = length // _BLOCK_BITS + 1
+        magic, symbols, length = struct.unpack_from(_HEADER, data)
+        blocks, first_plane = length // _BLOCK_BITS + 1, _HEADER_BYTES + 4 * symbols
         layout = np.dtype([("blocks", "<u8", (blocks, _BLOCK_WORDS)), ("ones_before", "<u4", (blocks,))])
-        if magic != _MAGIC or len(data) != _HEADER_BYTES + depth * layout.itemsize:
+        if magic != _MAGIC or len(data) != first_plane + _depth(symbols) * layout.itemsize:
             raise ValueError("These bytes are not a whole wavelet matrix.")
-        planes = np.frombuffer(data, layout, depth, _HEADER_BYTES)
-        return cls(length, list(map(BitPlane, planes["blocks"], planes["ones_before"])))
+        alphabet = np.frombuffer(data, "<u4", symbols, _HEADER_BYTES)
+        planes = np.frombuffer(data, layout, _depth(symbols), first_plane)
+        return cls(length, alphabet, list(map(BitPlane, planes["blocks"], planes["ones_before"])))
 
     def to_bytes(self) -> bytes:
-        parts = [part.tobytes() for _, plane, _ in self._levels for part in (plane.blocks, plane.ones_before)]
-        return b"".join([struct.pack(_HEADER, _MAGIC, len(self._levels), self.length), *parts])
+        parts = [self.alphabet, *(part for _, plane, _ in self._levels for part in (plane.blocks, plane.ones_before))]
+        return struct.pack(_HEADER, _MAGIC, len(self.alphabet), self.length) + b"".join(map(np.ndarray.tobytes, parts))
 
     def access(self, positions: np.ndarray) -> np.ndarray:
         """The values at these positions."""
-        values = np.zeros(len(positions), np.int64)
+        codes = np.zeros(len(positions), np.int64)
         for shift, plane, zeros in self._levels:
             ones = plane.rank(positions)
             bits = plane.rank(positions + 1) - ones
-            values |= bits << shift
+            codes |= bits << shift
             positions = np.where(bits, zeros + ones, positions - ones)
-        return values
+        return self.alphabet[codes]
 
     def count(self, value: int, start: int = 0, end: int | None = None) -> int:
         """How often `value` occurs from position `start` up to `end`."""
-        return len(self._descend(value, start, self.length if end is None else end))
+        return len(self._descend(value, start, self.length if end is None else end)[1])
 
     def occurrences(self, value: int) -> np.ndarray:
         """The positions of `value`, ascending."""
-        stretch = self._descend(value, 0, self.length)
+        code, stretch = self._descend(value, 0, self.length)
         positions = np.arange(stretch.start, stretch.stop)
         for shift, plane, zeros in reversed(self._levels):
-            bit = value >> shift & 1
+            bit = code >> shift & 1
             positions = plane.select(bit, positions - bit * zeros)
         return positions
 
     def values(self) -> np.ndarray:
         """The whole sequence. Undoing each plane's reordering is much faster than an `access` per position."""
-        values = np.zeros(self.length, np.min_scalar_type(2 ** len(self._levels) - 1))
+        codes = np.zeros(self.length, np.min_scalar_type(len(self.alphabet)))
         for shift, plane, zeros in reversed(self._levels):
-            bits, earlier = plane.bits(self.length), np.empty_like(values)
-            earlier[np.flatnonzero(~bits)] = values[:zeros]
-            earlier[np.flatnonzero(bits)] = values[zeros:] | 1 << shift
-            values = earlier
-        return values
-
-    def _descend(self, value: int, start: int, end: int) -> range:
-        """Where the occurrences of `value` within these bounds lie, side by side, below the last plane."""
-        if not 0 <= value < 2 ** len(self._levels):
-            return range(0)
+            bits, earlier = plane.bits(self.length), np.empty_like(codes)
+            earlier[np.flatnonzero(~bits)] = codes[:zeros]
+            earlier[np.flatnonzero(bits)] = codes[zeros:] | 1 << shift
+            codes = earlier
+        return self.alphabet.take(codes)
+
+    def _descend(self, value: int, start: int, end: int) -> tuple[int, range]:
+        """The code of `value`, and where its occurrences within the bounds lie, side by side, below the last plane."""
+        code = int(np.searchsorted(self.alphabet, value))
+        if code == len(self.alphabet) or self.alphabet[code] != value:
+            return 0, range(0)
         bounds = np.array([start, end])
         for shift, plane, zeros in self._levels:
             ones = plane.rank(bounds)
-            bounds = zeros + ones if value >> shift & 1 else bounds - ones
-        return range(*bounds)
+            bounds = zeros + ones if code >> shift & 1 else bounds - ones
+        return code, range(*bounds)

@@ -18,7 +18,11 @@ ROWS = ODD_TEXTS + [(n, prose(random.Random(n), 40, "fr")) for n in range(200, 1
 
 
 @settings(deadline=None, max_examples=60, database=None)
-@given(st.sampled_from([0, 1, 63, 64, 511, 512, 513, 3000]), st.sampled_from([1, 2, 3, 256, 50_000, 2**32]), st.integers(0, 99))
+@given(
+    length=st.sampled_from([0, 1, 63, 64, 511, 512, 513, 3000]),
+    limit=st.sampled_from([1, 2, 3, 256, 50_000, 2**32]),
+    seed=st.integers(0, 99),
+)
 def test_a_matrix_answers_as_the_plain_sequence_does(length, limit, seed):
     values = np.random.default_rng(seed).integers(limit, size=length, dtype=np.uint32)
     matrix = WaveletMatrix.from_bytes(WaveletMatrix.build(values).to_bytes())
@@ -41,13 +45,22 @@ def test_encoding_by_word_equals_encoding_whole_texts_even_when_words_are_forgot
         assert encoder.word_by_word(texts) == encoder.text_by_text(texts)
 
 
+def test_encoding_by_word_equals_encoding_whole_texts_of_random_characters(tokenizer_file):
+    encoder, chance = Encoder(Encoding.from_file(tokenizer_file(WORD_BPE), 1, by_word=True)), random.Random(6)
+    pieces = [*"aJsStT'.,<|É1 \n\x00\x1c\xa0Σ\u030c\u0338", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = pa.array(["".join(chance.choices(pieces, k=chance.randrange(9))) for _ in range(5000)])
+    assert encoder.word_by_word(texts) == encoder.text_by_text(texts)
+
+
 def test_a_tokenizer_that_keeps_white_space_cannot_work_by_word(tokenizer_file):
     with pytest.raises(ValueError, match="white space"):
         Encoding.from_file(tokenizer_file(BYTE_BPE), 1, by_word=True)
 
 
 @pytest.mark.parametrize("name, by_word", [(WORD_BPE, True), (BYTE_BPE, False)])
-def test_shards_hold_every_row_in_order_and_can_be_searched(spark, cluttered, frame, tokenizer_file, tmp_path, name, by_word):
+def test_shards_hold_every_row_in_order_and_can_be_searched(
+    spark, cluttered, frame, tokenizer_file, tmp_path, name, by_word
+):
     shards, tokenizer = TokenShards(spark, str(tmp_path)), Tokenizer.from_file(tokenizer_file(name))
     written = shards.write(cluttered(ROWS), Encoding.from_file(tokenizer_file(name), 1, by_word), shard_bytes=3000)
     assert written == len(list(tmp_path.glob("*.zstd.parquet"))) > 8
