@@ -29,13 +29,15 @@ def day(number: int) -> date:
 
 
 def test_an_interval_that_ends_as_another_starts_makes_no_peak_but_midnight_may(frame):
-    rows = [(1, at(1), at(2)), (1, at(2), at(3)), (2, at(22), at(26)), (2, at(23), at(25)), (3, at(23), at(24)), (4, at(5), at(5))]
+    rows = [(1, at(1), at(2)), (1, at(2), at(3)), (2, at(22), at(26)), (2, at(23), at(25))]
+    rows += [(3, at(23), at(24)), (4, at(5), at(5))]
     expected = [(1, day(0), 1, at(1)), (2, day(0), 2, at(23)), (2, day(1), 2, at(24)), (3, day(0), 1, at(23))]
     assert_same_rows(daily_peak(frame(INTERVALS, rows), ["key"], "start", "end"), expected)
 
 
 def test_overlapping_time_is_covered_once_and_cut_at_midnight(frame):
-    rows = [(1, at(1), at(5)), (1, at(2), at(3)), (1, at(4), at(6)), (1, at(23), at(48)), (1, at(9), at(8)), (1, at(9), None)]
+    rows = [(1, at(1), at(5)), (1, at(2), at(3)), (1, at(4), at(6)), (1, at(23), at(48))]
+    rows += [(1, at(9), at(8)), (1, at(9), None)]
     expected = [(1, day(0), 6 * micros(HOUR)), (1, day(1), 24 * micros(HOUR))]
     assert_same_rows(daily_cover(frame(INTERVALS, rows), ["key"], "start", "end"), expected)
 
@@ -76,7 +78,8 @@ def test_a_kind_counts_once_per_basket(frame):
 
 
 def test_a_column_profile_by_hand(frame):
-    rows = frame("note string, at timestamp_ntz", [("b", at(1)), ("b", at(0)), ("a", None), ("a", None), (" ", None), (None, None)])
+    values = [("b", at(1)), ("b", at(0)), ("a", None), ("a", None), (" ", None), (None, None)]
+    rows = frame("note string, at timestamp_ntz", values)
     expected = [("note", 6, 1, 1, 3, "a", 2), ("at", 6, 4, 0, 2, "2020-01-01 00:00:00", 1)]
     assert_same_rows(profile_columns(rows, ["note", "at"]), expected)
 
