@@ -99,7 +99,7 @@ class TokenShards:
 
         def read(matrix: WaveletMatrix, shard: dict) -> list:
             asked = np.array(shard["positions"], np.int64)
-            return [asked, matrix.access(asked - shard["start"])]
+            return [asked, matrix.access(asked - shard["start"]).astype(np.int64)]
 
         asked_shards = shards.select("start", "matrix").join(lookup_table(by_shard, 8 * F.size("positions")), "start")
         return _ask(asked_shards, read, position="bigint", token="bigint")
