@@ -1,5 +1,6 @@
 """Joins that hold up when one key is hot, or when one side is a whole history."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from heapq import nlargest
 from itertools import accumulate, chain, pairwise
@@ -7,6 +8,7 @@ from itertools import accumulate, chain, pairwise
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from blotter.functions.times import epoch_micros
 from blotter.operators.versions import first_row
 from blotter.scratch import store_with_totals
 
@@ -17,6 +19,11 @@ BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 # A batch is measured in this many cells, and a history is asked for at most this many ranges of each kind.
 _CELLS, _RANGES = 1024, 24
+# For the types that are no integers: a value as an integer, and such an integer as a literal.
+_SCALES = {
+    "date": (F.unix_date, "date_from_unix_date({})"),
+    "timestamp_ntz": (epoch_micros, "timestampadd(microsecond, {}, timestamp_ntz'1970-01-01 00:00:00')"),
+}
 
 
 def lookup_table(rows: DataFrame, row_bytes: Column) -> DataFrame:
@@ -41,8 +48,8 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 class Footprint:
     """The keys that a batch touches, to look them up in a much larger history.
 
-    The batch is measured along one integer or date column, by default the first key, which should grow with
-    time. Its values are covered by a few literal ranges that leave out the widest gaps, so a history that is
+    The batch is measured along one integer, date or time column, by default the first key, which should grow
+    with time. Its values are covered by a few literal ranges that leave out the widest gaps, so a history that is
     sorted by that column skips what lies between a late row and the recent ones.
 
     Rows in those ranges are then narrowed down without a shuffle, by the hashes of the batch's keys. A batch
@@ -52,9 +59,12 @@ class Footprint:
     def __init__(self, batch: DataFrame, keys: Sequence[str], along: str | None = None):
         self._along = along = along or keys[0]
         types = dict(batch.dtypes)
-        self._is_date = types[along] == "date"
-        cells = sorted(_cells(batch, F.unix_date(along) if self._is_date else F.col(along)), key=lambda cell: cell.rows)
-        sparse = sum(rows <= BROADCAST_KEYS for rows in accumulate(cell.rows for cell in cells))
+        position, self._literal = _SCALES.get(types[along], (F.col, "{}"))
+        cells = sorted(_cells(batch, position(along)), key=lambda cell: cell.rows)
+        sizes = [cell.rows for cell in cells]
+        if sum(sizes) > BROADCAST_KEYS:
+            sizes = sizes[: bisect_left(sizes, sum(sizes) / len(sizes))]
+        sparse = sum(rows <= BROADCAST_KEYS for rows in accumulate(sizes))
         self._sparse, self._dense = _ranges(cells[:sparse]), _ranges(cells[sparse:])
         self._hash = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
         self._in_dense = self._meets(self._dense, along, along)
@@ -77,7 +87,7 @@ class Footprint:
         return history.join(F.broadcast(self._touched), self._hash == F.col("_touched"), "left_semi")
 
     def _meets(self, ranges: list[tuple[int, int]], start: str, end: str) -> Column:
-        literal = ("date_from_unix_date({})" if self._is_date else "{}").format
+        literal = self._literal.format
         tests = [f"(`{end}` >= {literal(low)} and `{start}` <= {literal(high)})" for low, high in ranges]
         return F.expr(" or ".join(tests) or "false")
 
