@@ -3,13 +3,16 @@
 The data folder is only read: each job works on a store that starts as a copy of the stored table.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.times import parse_date
+from blotter.functions.times import day_of, parse_date
 from blotter.operators.increments import is_after
 from blotter.operators.unions import tagged_union, union_all
 from blotter.plans.loads import feeds, status, upkeep
+from blotter.plans.loads.compaction import MonthlyStore
 from blotter.plans.loads.daily import IncrementalLoad, run_daily_load
 from blotter.plans.loads.merging import RequestStates, ResponseStates
 from blotter.plans.records import RESPONSE_KEY
@@ -137,6 +140,20 @@ def archive_incidents_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.monthly_contents()
 
 
+def compact_call_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily deliveries of fire calls after two compactions into months; the first stops half-way and is restarted."""
+    calls, folder = WAREHOUSE_CALLS.load(spark, data_dir), new_folder(spark, "compacted_calls")
+    store = MonthlyStore(spark, f"{folder}/store", f"{folder}/retired", WAREHOUSE_CALLS.schema, "call_date")
+    day = day_of("updated_timestamp")
+    is_early = day < date(2024, 3, 1)
+    store.deliver(calls.where(is_early), day)
+    store.write_months()
+    store.compact()
+    store.deliver(calls.where(~is_early.eqNullSafe(True)), day)
+    store.compact()
+    return store.read().select(*RESPONSE_KEY, "call_date", "call_type", "updated_timestamp", "month_year", "compaction")
+
+
 def export_import_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests as read back from an export to JSON Lines and from one to CSV."""
     requests, folder = SERVICE_REQUESTS.load(spark, data_dir), new_folder(spark, "request_export")

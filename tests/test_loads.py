@@ -3,8 +3,10 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.plans.loads import feeds
+from blotter.plans.loads.compaction import MonthlyStore
 from blotter.plans.loads.daily import IncrementalLoad, LoadRun, run_daily_load
 from blotter.plans.loads.merging import RequestStates, ResponseStates
 from blotter.plans.loads.tables import Route, TableLoad
@@ -205,6 +207,29 @@ def test_repairing_one_year_leaves_the_files_of_the_others(spark, frame, tmp_pat
     assert_same_rows(archive.read().groupBy("year").count(), [(2015, 2), (2016, 1), (None, 2)])
 
 
+def test_compaction_rewrites_only_touched_months_and_shows_each_row_once_throughout(spark, frame, tmp_path):
+    schema = "id bigint, day date"
+    store = MonthlyStore(spark, str(tmp_path / "store"), str(tmp_path / "retired"), schema, "day")
+    store.deliver(frame(schema, [(1, march(1)), (2, march(2)), (3, date(2023, 4, 1)), (4, None)]), F.col("id"))
+    for step in (store.write_months, store.compact):
+        assert store.read().count() == 4
+        step()
+    before = data_files(store.path)
+    assert len(before) == 3
+
+    store.deliver(frame(schema, [(5, march(3))]), F.col("id"))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Table, "replace", None)
+        store.compact()
+    for step in (store.write_months, store.compact, store.compact):
+        assert store.read().count() == 5
+        step()
+    assert {file.parent.name for file in before ^ data_files(store.path)} == {"month_year=2023-03"}
+    assert len(data_files(store.path)) == 3
+    expected = [(1, "2023-03", 2), (2, "2023-03", 2), (3, "2023-04", 1), (4, None, 1), (5, "2023-03", 2)]
+    assert_same_rows(store.read().select("id", "month_year", "compaction"), expected)
+
+
 def test_deliveries_may_change_their_columns_but_not_their_types(spark, frame, tmp_path):
     store = EvolvingStore(spark, str(tmp_path))
     store.append(frame("id bigint, old string", [(1, "a")]))
