@@ -1,6 +1,7 @@
 """Comparing results with expected rows, or with those of a DuckDB statement."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,8 @@ def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for dataset in DATASETS:
         connection.read_parquet(dataset.table(data_dir).path).create_view(dataset.name)
+    if (documents := Path(data_dir, "documents.parquet")).exists():
+        connection.read_parquet(str(documents)).create_view("documents")
     return connection
 
 
