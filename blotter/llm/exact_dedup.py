@@ -1,7 +1,7 @@
 """Exact deduplication by Grace hashing. Hashes only route texts; equality is decided on their whole content.
 
 1. Each batch of the input collapses its own copies into one record per text, written to spill files.
-   However large a group of copies is, it goes on as one record per batch.
+   A text that still has very many records is dealt out at random and collapsed again, as often as it takes.
 2. The records are dealt into buckets by hash, and each bucket streams through a table of bounded size.
 3. Records for which a table had no room are spilled again and dealt anew with another seed, until none is left.
 
@@ -11,24 +11,29 @@ Spill files lie in the shared folder, so no step depends on an executor that may
 import hashlib
 import math
 from array import array
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import record
+from blotter.llm.batches import as_lists
 from blotter.llm.documents import keep_once, whole_text
+from blotter.operators.joins import attach, lookup_table
+from blotter.operators.unions import union_all
 from blotter.scratch import store_with_totals
 
 TABLE_BYTES = 64 * 2**20
 # What an entry costs besides its text, and the share of a table that an average bucket is planned to fill.
 _ENTRY_BYTES = 256
 _PLANNED_FILL = 0.5
-_COLLAPSED = "hash bigint, text binary, members array<bigint>"
+# The most records of one text that are sent to one bucket.
+RECORDS_PER_TEXT = 4096
+_COLLAPSED = "hash bigint, text binary, members array<struct<keep_id: bigint, copies: bigint, id: bigint>>"
 # A record that is still to be placed has a `text`; a settled one has its group's figures instead.
 _RECORDS = "record bigint, hash bigint, text binary, keep_id bigint, copies bigint, leads boolean, text_sha256 string"
 
@@ -81,19 +86,10 @@ def exact_groups(documents: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFr
     but for one text of any length, and does not change the result.
     """
     text = whole_text().cast("binary")
-    rows = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("hash"), text.alias("text"))
-    collapsed = rows.mapInArrow(_collapse, _COLLAPSED).withColumns(
-        {"record": F.monotonically_increasing_id(), "members": F.sort_array("members", asc=False)}
-    )
-    spill, totals = store_with_totals(collapsed, size=_unplaced_bytes())
-    records = spill.selectExpr(
-        "record", "hash", "text", "members[0] as keep_id", "bigint(size(members)) as copies"
-    ).withColumns({"leads": F.lit(None).cast("boolean"), "text_sha256": F.lit(None).cast("string")})
-    settled = _settle(records, totals["size"] or 0, table_bytes)
-    members = spill.select("record", F.posexplode("members").alias("place", "doc_id"))
-    return members.join(settled, "record").selectExpr(
-        "doc_id", "keep_id", "copies as group_size", "leads and place = 0 as kept", "text_sha256"
-    )
+    doc_id = F.col("doc_id").cast("bigint")
+    member = record(keep_id=doc_id, copies=F.lit(1).cast("bigint"), id=doc_id).alias("member")
+    rows = documents.select(F.xxhash64(text).alias("hash"), text.alias("text"), member)
+    return _group(rows, table_bytes).toDF("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_exact_copies(documents: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
@@ -107,6 +103,36 @@ def _unplaced_bytes() -> Column:
     return F.sum(F.length("text").cast("bigint") + _ENTRY_BYTES)
 
 
+def _group(rows: DataFrame, table_bytes: int, row_count: float = math.inf) -> DataFrame:
+    """The id of each `member`, a document or a record of several, as `record`, with the figures of its group."""
+    collapsed = rows.mapInArrow(_collapse, _COLLAPSED).withColumns(
+        {"record": F.monotonically_increasing_id(), "members": F.sort_array("members", asc=False)}
+    )
+    spill, totals = store_with_totals(collapsed, size=_unplaced_bytes())
+    copies = F.aggregate("members.copies", F.lit(0).cast("bigint"), lambda total, more: total + more)
+    records = spill.select(
+        "record", "hash", "text", F.col("members")[0].keep_id.alias("keep_id"), copies.alias("copies")
+    )
+
+    crowded = spill.groupBy("hash").count().where(F.col("count") > RECORDS_PER_TEXT)
+    crowded, crowd = store_with_totals(crowded, records=F.sum("count"))
+    parts = []
+    # Texts so long that no two share a batch cannot be collapsed. They stream through their bucket instead.
+    if 0 < (crowd["records"] or 0) < row_count:
+        hashes = lookup_table(crowded.select("hash"), F.lit(8))
+        hot, records = (attach(records, hashes, ["hash"], how) for how in ("left_semi", "left_anti"))
+        dealt = hot.repartition(math.ceil(crowd["records"] / RECORDS_PER_TEXT), "record")
+        as_members = dealt.selectExpr("hash", "text", "struct(keep_id, copies, record as id) as member")
+        parts.append(_group(as_members, table_bytes, crowd["records"]))
+    unsettled = records.selectExpr("*", "boolean(null) as leads", "string(null) as text_sha256")
+    settled = union_all(_settle(unsettled, totals["size"] or 0, table_bytes), *parts)
+
+    members = spill.select("record", F.posexplode("members.id").alias("place", "id"))
+    return members.join(settled, "record").selectExpr(
+        "id as record", "keep_id", "copies", "leads and place = 0 as leads", "text_sha256"
+    )
+
+
 def _settle(records: DataFrame, size: int, table_bytes: int, level: int = 0) -> DataFrame:
     """Give each of the `records`, which take `size` bytes, the figures of its group."""
     cores = records.sparkSession.sparkContext.defaultParallelism
@@ -121,16 +147,16 @@ def _settle(records: DataFrame, size: int, table_bytes: int, level: int = 0) ->
 
 
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One record for each distinct text of each batch, with the ids of the rows that hold it."""
+    """One record for each distinct text of each batch, with the members that hold it."""
     for batch in batches:
-        table = TextTable(batch.nbytes + batch.num_rows * _ENTRY_BYTES)
-        first_rows, members = {}, defaultdict(list)
-        for row, (doc_id, text_hash, text) in enumerate(zip(*batch.to_pydict().values())):
-            entry = table.number(text, text_hash)
-            first_rows.setdefault(entry, row)
-            members[entry].append(doc_id)
-        distinct = batch.select(["hash", "text"]).take(pa.array(first_rows.values(), pa.int32()))
-        yield distinct.append_column("members", pa.array(members.values(), pa.list_(pa.int64())))
+        entries = _entries(batch, TextTable(batch.nbytes + batch.num_rows * _ENTRY_BYTES))
+        by_entry, sizes = np.argsort(entries), np.bincount(entries)
+        distinct = batch.select(["hash", "text"]).take(by_entry[np.cumsum(sizes) - 1])
+        yield distinct.append_column("members", as_lists(batch["member"].take(by_entry), sizes))
+
+
+def _entries(batch: pa.RecordBatch, table: TextTable) -> list[int | None]:
+    return [table.number(text.as_py(), hashed) for text, hashed in zip(batch["text"], batch["hash"].to_pylist())]
 
 
 def _fill_table(batches: Iterator[pa.RecordBatch], table_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -140,7 +166,7 @@ def _fill_table(batches: Iterator[pa.RecordBatch], table_bytes: int) -> Iterator
     """
     table, groups, placed = TextTable(table_bytes), [], []
     for batch in batches:
-        entries = [table.number(text.as_py(), hashed) for text, hashed in zip(batch["text"], batch["hash"].to_pylist())]
+        entries = _entries(batch, table)
         figures = batch.select(["record", "keep_id", "copies"]).to_pydict().values()
         settled = {}
         for entry, record_id, keep_id, copies in zip(entries, *figures):

@@ -4,6 +4,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import duckdb
+import pytest
 
 from blotter.llm import exact_dedup, queries
 from blotter.llm.exact_dedup import TextTable, drop_exact_copies, exact_groups
@@ -48,6 +49,14 @@ def test_buckets_that_do_not_fit_are_partitioned_again(documents, monkeypatch):
     assert max(levels) >= 2
 
 
+@pytest.mark.parametrize("batch_rows", [1, 4])
+def test_a_text_that_is_in_very_many_batches_is_collapsed_in_steps(documents, configure, monkeypatch, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
+    monkeypatch.setattr(exact_dedup, "RECORDS_PER_TEXT", 8)
+    rows = [(None if n % 7 == 0 else n % 150, f"text {n}" if n % 3 else "a third of all rows") for n in range(200)]
+    assert unordered(exact_groups(documents(rows))) == unordered(brute_force(rows))
+
+
 def test_dropping_copies_keeps_one_whole_row_of_each_text(cluttered):
     table = cluttered(ODD_TEXTS)
     kept = drop_exact_copies(table)
