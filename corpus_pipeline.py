@@ -5,6 +5,8 @@ return the columns that they were given. Null texts count as empty, rows with nu
 like any others, and an empty table gives an empty result; each operator's docstring has the details.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from blotter.llm.quality_classifier import score_quality
 from blotter.llm.queries import SOURCE_WEIGHTS, encode_and_decode, quality_model
 from blotter.llm.simhash import drop_near_duplicates
 from blotter.scratch import store
+from blotter.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a folder's raw documents into token ids.")
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
