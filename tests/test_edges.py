@@ -13,6 +13,7 @@ from blotter.operators.profiling import profile_columns, profile_documents
 from blotter.operators.series import change_autocorrelation, decompose, spikes
 from blotter.plans.crime.car_crime import weekly_trailing_hours
 from blotter.plans.requests.handling import daily_backlog
+from blotter.plans.requests.problems import episodes
 from blotter.sources.datasets import POLICE_INCIDENTS, SERVICE_REQUESTS
 from tests.comparison import assert_same_rows
 
@@ -107,3 +108,11 @@ def test_a_backlog_runs_through_quiet_days_and_never_closes_a_request_before_it_
     requests = [made | {"unique_key": key, "closed_date": closed} for key, closed in enumerate([at(-30), at(48), None])]
     expected = [(agency, day(0), 3, 1, 2), (agency, day(1), 0, 0, 2), (agency, day(2), 0, 1, 1)]
     assert_same_rows(daily_backlog(frame(SERVICE_REQUESTS.schema, requests)), expected)
+
+
+def test_a_gap_of_exactly_24_hours_continues_an_episode(frame):
+    report = {"updated_date": at(99), "address": "27 OAK AV", "category": "Noise"}
+    times = [at(0), at(24), at(48) + timedelta(seconds=1)]
+    requests = [report | {"unique_key": key, "created_date": str(time)} for key, time in enumerate(times)]
+    found = episodes(frame(SERVICE_REQUESTS.schema, requests)).drop("address", "category")
+    assert_same_rows(found, [(0, times[0], times[1], 2), (2, times[2], times[2], 1)])

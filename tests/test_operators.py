@@ -53,6 +53,13 @@ def test_a_busy_key_is_found_among_many_quiet_ones(spark):
     assert_same_rows(rows.where(skew.is_busy(rows, ["key"])).groupBy("key").count(), [(None, 50_000)])
 
 
+def test_a_key_with_too_many_rows_for_a_task_is_busy_however_small_its_share(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BUSY_ROWS", 10)
+    monkeypatch.setattr(skew, "TASK_ROWS", 20)
+    rows = spark.range(100_000).selectExpr("if(id % 4000 = 0, -1, id % 20000) as key")
+    assert_same_rows(rows.where(skew.is_busy(rows, ["key"])).groupBy("key").count(), [(-1, 25)])
+
+
 def test_time_slices_divide_a_burst_within_one_second(spark):
     burst = spark.range(20_000).selectExpr("timestamp_ntz'2020-01-01' + id * interval 1 microsecond as at")
     sizes = [row["count"] for row in skew.with_time_slice(burst, "at").groupBy("slice").count().collect()]
