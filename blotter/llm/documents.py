@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import record
+from blotter.llm.expressions import aside, brought_back, set_aside
 from blotter.operators.versions import first_row
 
 # Words are separated by the space and by these, the other ASCII white space.
@@ -48,10 +49,11 @@ def identity() -> Column:
 
 def keep_once(documents: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
     """One row of `documents`, with all its columns, for each value of `key` in the one-column table `chosen`."""
-    packed = documents.select(key.alias("key"), F.struct("*").alias("row"))
+    keyed = documents.select(key.alias("key"), *set_aside(documents))
     # Rows that differ only outside their id and text are told apart by those other columns, so reruns agree.
-    once = first_row(packed, ["key"], F.xxhash64(F.col("row").dropFields("text").cast("string")))
-    return once.join(chosen.toDF("key"), "key", "left_semi").select("row.*")
+    others = F.struct(keyed.drop(aside(documents, "text")).columns)
+    once = first_row(keyed, ["key"], F.xxhash64(others.cast("string")))
+    return once.join(chosen.toDF("key"), "key", "left_semi").select(brought_back(documents))
 
 
 def with_same_columns(documents: DataFrame, operator: Callable[[DataFrame], DataFrame], *inputs: str) -> DataFrame:
@@ -60,9 +62,8 @@ def with_same_columns(documents: DataFrame, operator: Callable[[DataFrame], Data
     The operator sees `doc_id`, `text` and the further `inputs`. All else passes through it out of reach, so
     the columns that it adds cannot replace any.
     """
-    others = F.struct("*").withField("text", F.lit(""))
-    result = operator(documents.select("doc_id", "text", *inputs, others.alias("others")))
-    return result.select(F.inline(F.array(F.col("others").withField("text", F.col("text")))))
+    result = operator(documents.select("doc_id", "text", *inputs, *set_aside(documents)).drop(aside(documents, "text")))
+    return result.select(brought_back(documents, text=F.col("text")))
 
 
 def in_fold(fold: int, folds: int) -> Column:

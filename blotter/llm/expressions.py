@@ -20,12 +20,28 @@ def constant(values: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), data_type)
 
 
+def set_aside(rows: DataFrame) -> list[Column]:
+    """All columns under names made from their places, with which no working column of an operator can clash."""
+    quoted = ("`" + name.replace("`", "``") + "`" for name in rows.columns)
+    return [F.col(name).alias(f"_column{place}") for place, name in enumerate(quoted)]
+
+
+def aside(rows: DataFrame, name: str) -> Column:
+    """One of the columns that were `set_aside`."""
+    return F.col(f"_column{[column.lower() for column in rows.columns].index(name)}")
+
+
+def brought_back(rows: DataFrame, /, **results: Column) -> list[Column]:
+    """The columns that were `set_aside`, under their own names. `results` replace their namesakes or follow."""
+    new = {name.lower(): result.alias(name) for name, result in results.items()}
+    own = [new.pop(name.lower(), F.col(f"_column{place}").alias(name)) for place, name in enumerate(rows.columns)]
+    return [*own, *new.values()]
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, replacing columns of the same names.
 
     The struct passes through a generator, so later filters and projections cannot make Spark compute it again.
     """
-    packed = rows.select(F.struct("*").alias("row"), F.explode(F.array(fields)).alias("added"))
-    added = {name.lower() for name in packed.schema["added"].dataType.names}
-    kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in added]
-    return packed.select(*kept, "added.*")
+    computed = rows.select(*set_aside(rows), F.inline(F.array(fields)))
+    return computed.select(brought_back(rows, **{name: F.col(name) for name in computed.columns[len(rows.columns) :]}))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.documents import identity, lines
-from blotter.llm.expressions import bind
+from blotter.llm.expressions import aside, bind, brought_back, set_aside
 from blotter.llm.similarity_join import candidate_entries, commonness, sketch, with_earlier_match
 from blotter.operators.joins import lookup_table
 from blotter.operators.versions import first_row
@@ -30,16 +30,15 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY)
     """
     removed = repeated_lines(documents, similarity).groupBy("document")
     numbers = removed.agg(F.sort_array(F.collect_set("number")).alias("numbers"))
-    packed = documents.select(identity().alias("document"), F.struct("*").alias("row"))
-    joined = packed.join(lookup_table(numbers, 64 + 4 * F.size("numbers")), "document", "left")
+    keyed, original = documents.select(identity().alias("document"), *set_aside(documents)), aside(documents, "text")
+    joined = keyed.join(lookup_table(numbers, 64 + 4 * F.size("numbers")), "document", "left")
 
     def without_removed(every: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), "numbers")
         return F.array_join(F.transform(kept, lambda number: every[number]), "\n")
 
-    text = F.when(F.isnull("numbers"), F.col("row.text")).otherwise(bind(lines(F.col("row.text")), without_removed))
-    row = F.col("row").withField("text", text).withField("removed_lines", F.coalesce("numbers", F.array()))
-    return joined.select(F.inline(F.array(row)))
+    text = F.when(F.isnull("numbers"), original).otherwise(bind(lines(original), without_removed))
+    return joined.select(brought_back(documents, text=text, removed_lines=F.coalesce("numbers", F.array())))
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

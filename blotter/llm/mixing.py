@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import record
 from blotter.llm.documents import uniform, whole_text
-from blotter.llm.expressions import bind
+from blotter.llm.expressions import bind, brought_back, set_aside
 from blotter.operators.joins import attach, lookup_table
 from blotter.scratch import store_with_totals
 
@@ -70,15 +70,14 @@ def mix(documents: DataFrame, weighting: Weighting, epochs: float = 1.0, seed: i
     rates = lookup_table(rates, F.coalesce(F.octet_length("source"), F.lit(0)) + 32)
 
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    packed = attach(documents.select("source", F.struct("*").alias("row"), draw.alias("draw")), rates, ["source"])
-    copies = poisson_quantile(uniform(F.col("draw")), F.col("rate"))
-    runs = packed.select("row", "draw", F.inline(bind(copies, _runs)))
+    rated = attach(documents.select("source", draw.alias("draw"), *set_aside(documents)), rates, ["source"])
+    runs = rated.select("*", F.inline(bind(poisson_quantile(uniform(F.col("draw")), F.col("rate")), _runs)))
     if highest_rate > COPIES_PER_RUN:
         # A few documents make up much of the output, so several tasks share the copying of each.
         runs = runs.repartition(documents.sparkSession.sparkContext.defaultParallelism, "draw", "first")
-    copied = runs.select("row", "draw", F.explode(F.sequence("first", "last")).alias("copy"))
-    row = F.col("row").withField("copy", F.col("copy")).withField("shuffle_key", F.xxhash64("draw", "copy"))
-    return copied.select(row.alias("row")).select("row.*").orderBy("shuffle_key")
+    copied = runs.select("*", F.explode(F.sequence("first", "last")).alias("copy"))
+    columns = brought_back(documents, copy=F.col("copy"), shuffle_key=F.xxhash64("draw", "copy"))
+    return copied.select(columns).orderBy("shuffle_key")
 
 
 def poisson_quantile(probability: Column, mean: Column) -> Column:

@@ -9,7 +9,7 @@ from tests.llm.corpora import SCHEMA
 CLASHING = """
     row key added others hash record members place document number line id count numbers fingerprint mask leader
     size first copy shuffle_key removed_lines kept keep_id n_words Score predicted lang_pred replacements words ids part
-    draw rate bad cells a.b `c""".split()
+    draw rate bad cells _column1 a.b `c""".split()
 
 
 @pytest.fixture(scope="session")
