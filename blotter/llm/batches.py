@@ -17,6 +17,13 @@ def slices(batches: Iterator[pa.RecordBatch], text_bytes: int) -> Iterator[pa.Re
             yield batch[start:end]
 
 
+def content(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values, end to end, and the offsets between them."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def as_lists(values: pa.Array | np.ndarray, lengths: Sequence[int] | np.ndarray) -> pa.ListArray:
     """Consecutive stretches of `values`, of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths, dtype=np.int64)], pa.int32()), values)

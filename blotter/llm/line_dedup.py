@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.documents import identity, lines
 from blotter.llm.expressions import aside, bind, brought_back, set_aside
-from blotter.llm.similarity_join import candidate_entries, commonness, sketch, with_earlier_match
+from blotter.llm.similarity_join import Sketcher, candidate_entries, column_sketches, with_earlier_match
 from blotter.operators.joins import lookup_table
 from blotter.operators.versions import first_row
 from blotter.scratch import store
@@ -19,16 +19,19 @@ from blotter.scratch import store
 SIMILARITY = 0.8
 
 
-def remove_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, similarity: float = SIMILARITY, sketcher: Sketcher = column_sketches
+) -> DataFrame:
     """Remove later matches from `text`, and add or replace `removed_lines`, their numbers from 0.
 
     Two lines match if their sets of words have a Jaccard similarity of at least `similarity`. A line goes if it
     matches any earlier one, even one that goes itself. Lines are ordered by `doc_id`, null last, and then by
     their number; documents that share an id are ordered by a hash of their texts. Rows with the same id and
     text are one document, and all get its result. Lines without words stay, and so do null and empty texts.
-    Every row is returned with all its columns, if need be with an empty text.
+    Every row is returned with all its columns, if need be with an empty text. The choice of `sketcher`
+    changes the cost but not the result.
     """
-    removed = repeated_lines(documents, similarity).groupBy("document")
+    removed = _repeated_lines(documents, similarity, sketcher).groupBy("document")
     numbers = removed.agg(F.sort_array(F.collect_set("number")).alias("numbers"))
     keyed, original = documents.select(identity().alias("document"), *set_aside(documents)), aside(documents, "text")
     joined = keyed.join(lookup_table(numbers, 64 + 4 * F.size("numbers")), "document", "left")
@@ -41,7 +44,7 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY)
     return joined.select(brought_back(documents, text=text, removed_lines=F.coalesce("numbers", F.array())))
 
 
-def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def _repeated_lines(documents: DataFrame, similarity: float, sketcher: Sketcher) -> DataFrame:
     """The `document` (its `identity`) and `number` of each line that matches an earlier one."""
     if not 0 < similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1.")
@@ -50,8 +53,7 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
         identity().alias("document"), F.posexplode(lines(F.col("text"))).alias("number", "text")
     )
     occurrences = numbered.select(F.xxhash64("text").alias("id"), "text", F.struct("document", "number").alias("place"))
-    sketches = occurrences.select("id", F.inline(F.array(sketch(F.col("text"), commonness(documents), threshold))))
-    entries = store(candidate_entries(sketches.where("size > 0"), threshold))
+    entries = store(candidate_entries(sketcher(occurrences, documents, threshold), threshold))
     _release_shuffles(documents.sparkSession)
 
     suspects = store(occurrences.join(lookup_table(entries.select("id").distinct(), F.lit(8)), "id", "left_semi"))

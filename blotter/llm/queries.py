@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import byte_bpe
+from blotter.llm.array_sketches import array_sketches
 from blotter.llm.documents import in_fold, read_documents, read_labels
 from blotter.llm.exact_dedup import exact_groups
 from blotter.llm.language_id import fit_language_model, identify_languages
@@ -60,7 +61,7 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the lines that match an earlier line of the corpus."""
-    return remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    return remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"), sketcher=array_sketches)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ have a similar length, and have enough tokens left after the shared one. The bit
 Tokens are 64-bit hashes of words. Candidates are verified on the words themselves.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -28,36 +28,26 @@ _FIRST_WAVE, _WAVE_GROWTH = 4, 32
 # The two words of a bitmap. A token's seven highest bits choose its place among their 128.
 _BITMAPS, _PLACE_BITS = ("low_bits", "high_bits"), 7
 
+# Takes texts (`id`, `text`), the corpus whose every `text` tells how rare a word is, and the threshold. Gives what the
+# filters need of each text that has a word: its `id`, and its set's `size`, `low_bits`, `high_bits` and `prefix`.
+Sketcher = Callable[[DataFrame, DataFrame, Fraction], DataFrame]
 
-def commonness(texts: DataFrame) -> Column:
-    """A literal array with the binary logarithm of the number of words, over every `text`, in each cell."""
-    every_word = texts.select(F.explode(words(F.col("text"))).alias("word"))
-    cells = every_word.groupBy(_cell(F.xxhash64("word")).alias("cell")).count()
+
+def column_sketches(texts: DataFrame, corpus: DataFrame, threshold: Fraction) -> DataFrame:
+    """A `Sketcher` of column expressions alone."""
+    every_word = corpus.select(F.explode(words(F.col("text"))).alias("word"))
+    levels = constant(commonness(every_word.groupBy(_cell(F.xxhash64("word")).alias("cell")).count()), "array<bigint>")
+    return texts.select("id", F.inline(F.array(_sketch(F.col("text"), levels, threshold)))).where("size > 0")
+
+
+def commonness(cells: DataFrame) -> list[int]:
+    """For every `cell`, the binary logarithm of its `count` of words."""
     listed = F.array_join(F.collect_list(F.col("cell").cast("string")), " ")
     levels = [0] * RARITY_CELLS
     for level, members in cells.groupBy(F.floor(F.log2("count"))).agg(listed).collect():
         for cell in members.split():
             levels[int(cell)] = level
-    return constant(levels, "array<bigint>")
-
-
-def sketch(text: Column, levels: Column, threshold: Fraction) -> Column:
-    """What the filters need of a text: its set's `size`, bitmap and `prefix`. `levels` is the `commonness`."""
-    spare = 1 - threshold
-
-    def rank(token: Column) -> Column:
-        """The token's low half under its commonness, so rare ones sort first. Collisions only add candidates."""
-        return F.shiftleft(levels[_cell(token)], 32).bitwiseOR(token.bitwiseAND(2**32 - 1))
-
-    def summary(tokens: Column) -> Column:
-        prefix_length = floor_divide(F.size(tokens).cast("bigint") * spare.numerator, spare.denominator) + 1
-        return record(
-            size=F.size(tokens),
-            **{name: _bitmap(tokens, word) for word, name in enumerate(_BITMAPS)},
-            prefix=F.slice(F.sort_array(F.transform(tokens, rank)), 1, prefix_length.cast("int")),
-        )
-
-    return bind(F.array_distinct(F.transform(words(text), lambda word: F.xxhash64(word))), summary)
+    return levels
 
 
 def candidate_entries(sketches: DataFrame, threshold: Fraction) -> DataFrame:
@@ -109,6 +99,24 @@ def _waves(last_turn: float | None) -> Iterator[tuple[int, int]]:
         start, end = end, end * _WAVE_GROWTH
 
 
+def _sketch(text: Column, levels: Column, threshold: Fraction) -> Column:
+    spare = 1 - threshold
+
+    def rank(token: Column) -> Column:
+        """The token's low half under its commonness, so rare ones sort first. Collisions only add candidates."""
+        return F.shiftleft(levels[_cell(token)], 32).bitwiseOR(token.bitwiseAND(2**32 - 1))
+
+    def summary(tokens: Column) -> Column:
+        prefix_length = floor_divide(F.size(tokens).cast("bigint") * spare.numerator, spare.denominator) + 1
+        return record(
+            size=F.size(tokens),
+            **{name: _bitmap(tokens, word) for word, name in enumerate(_BITMAPS)},
+            prefix=F.slice(F.sort_array(F.transform(tokens, rank)), 1, prefix_length.cast("int")),
+        )
+
+    return bind(F.array_distinct(F.transform(words(text), lambda word: F.xxhash64(word))), summary)
+
+
 def _cell(token: Column) -> Column:
     return token.bitwiseAND(RARITY_CELLS - 1)
 

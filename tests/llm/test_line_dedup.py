@@ -4,10 +4,13 @@ from fractions import Fraction
 import pytest
 
 from blotter.llm import similarity_join
+from blotter.llm.array_sketches import array_sketches
 from blotter.llm.line_dedup import remove_repeated_lines
 from blotter.operators import joins
 from tests.llm.corpora import ODD_TEXTS, unordered, words_of
 
+with_each_sketcher = pytest.mark.parametrize("sketcher", [similarity_join.column_sketches, array_sketches])
+
 
 def brute_force(rows, similarity="0.8"):
     earlier, results, threshold = [], {}, Fraction(similarity)
@@ -28,7 +31,8 @@ def outcome(table):
     return unordered(table.select("doc_id", "text", "removed_lines"))
 
 
-def test_odd_rows_and_lines_on_the_threshold(cluttered):
+@with_each_sketcher
+def test_odd_rows_and_lines_on_the_threshold(cluttered, sketcher):
     edges = [
         (20, "a b c d\n\nq r s"),
         (21, "d c\tb a e e\n\nq r s t"),
@@ -36,7 +40,7 @@ def test_odd_rows_and_lines_on_the_threshold(cluttered):
         (23, "q r s"),
     ]
     table = cluttered(ODD_TEXTS + edges)
-    result = remove_repeated_lines(table)
+    result = remove_repeated_lines(table, sketcher=sketcher)
     assert result.columns == table.columns
     found = outcome(result)
     assert found == unordered(brute_force(ODD_TEXTS + edges))
@@ -45,8 +49,9 @@ def test_odd_rows_and_lines_on_the_threshold(cluttered):
     assert [row for row in found if row[0] in (21, 22, 23)] == expected
 
 
+@with_each_sketcher
 @pytest.mark.parametrize("similarity", ["0.6", "0.8"])
-def test_families_of_near_copies_equal_all_pairs(documents, monkeypatch, similarity):
+def test_families_of_near_copies_equal_all_pairs(documents, monkeypatch, similarity, sketcher):
     # Few cells make the order of rarity poor, and nothing is broadcast. Neither may change the result.
     monkeypatch.setattr(similarity_join, "RARITY_CELLS", 64)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
@@ -59,12 +64,14 @@ def test_families_of_near_copies_equal_all_pairs(documents, monkeypatch, similar
         return " ".join(chance.choice([*vocabulary[:40], ""]) if chance.random() < noise else word for word in original)
 
     rows = [(n, "\n".join(line() for _ in range(chance.randint(1, 6)))) for n in range(200)]
-    found = outcome(remove_repeated_lines(documents(rows), float(similarity)))
+    found = outcome(remove_repeated_lines(documents(rows), float(similarity), sketcher))
     assert found == unordered(brute_force(rows, similarity))
 
 
-def test_no_rows(documents):
-    assert remove_repeated_lines(documents([])).collect() == []
+@with_each_sketcher
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, " \n")]])
+def test_no_rows_or_no_words(documents, rows, sketcher):
+    assert outcome(remove_repeated_lines(documents(rows), sketcher=sketcher)) == [(*row, []) for row in rows]
 
 
 def test_an_impossible_similarity_is_refused(documents):
