@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from blotter.functions import record
 from blotter.llm.batches import as_lists, slices
 from blotter.llm.documents import whole_text
-from blotter.llm.expressions import bind, constant
-from blotter.llm.merges import SPLIT_PATTERN, Vocabulary, fold_merges
+from blotter.llm.expressions import bind, constant, literal_row
+from blotter.llm.merges import SPLIT_PATTERN, Vocabulary, fold_merges, rank_buckets
 
 BLOCK_BYTES = 32 * 2**20
 _CHUNKS_AT_ONCE = 512
@@ -49,7 +49,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOC
         packed_words = F.transform(word_ids, lambda ids: _joined(packed, ids))
         return bind(packed_words, lambda bound: F.transform("documents", lambda document: encoded(document, bound)))
 
-    rows = blocks.select(F.inline(bind(fold_merges(F.col("words"), vocabulary), spell_out)))
+    blocks = blocks.withColumn("ranks", literal_row(documents.sparkSession, rank_buckets(vocabulary)).scalar())
+    rows = blocks.select(F.inline(bind(fold_merges(F.col("words"), F.col("ranks"), vocabulary), spell_out)))
     return rows.withColumn("packed_ids", F.col("packed_ids").cast("binary"))
 
 

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,7 +17,20 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def constant(values: list, data_type: str) -> Column:
     """A large literal. It reaches the JVM as one string, which the optimiser folds into its value."""
-    return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), data_type)
+    return F.from_json(F.lit(_as_json(values)), data_type)
+
+
+def literal_row(spark: SparkSession, values: list) -> DataFrame:
+    """One row with `values` as the literal `json`, to be used as a scalar subquery.
+
+    A session keeps the text of every plan that it has run, which spells out each `constant` several
+    times. This is for the ones that would make that megabytes.
+    """
+    return spark.sql("VALUES (:json) AS literal(json)", {"json": _as_json(values)})
+
+
+def _as_json(values: list) -> str:
+    return json.dumps(values, separators=(",", ":"))
 
 
 def set_aside(rows: DataFrame) -> list[Column]:

@@ -59,11 +59,25 @@ class Vocabulary:
         return self.ranks[parts[0]], self.ranks[parts[1]]
 
 
-def fold_merges(words: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of each word in an array of byte arrays. Each step applies the merge of the lowest rank."""
+def rank_buckets(vocabulary: Vocabulary) -> list[dict[int, int] | None]:
+    """The rank bits of each pair that merges, as many small maps, because Spark searches a map key by key.
+
+    A pair's bucket and its left id determine its right id, so the left id is key enough.
+    """
+    bucket_mask = _bucket_mask(vocabulary)
+    buckets = [{} for _ in range(bucket_mask + 1)]
+    for rank, piece in enumerate(vocabulary.pieces):
+        if len(piece) > 1:
+            left, right = vocabulary.halves(rank)
+            buckets[(left << _BUCKET_SHIFT ^ right) & bucket_mask][left] = rank << _RANK_SHIFT
+    return [bucket or None for bucket in buckets]
+
+
+def fold_merges(words: Column, buckets: Column, vocabulary: Vocabulary) -> Column:
+    """The ids of each word in an array of byte arrays, given the `rank_buckets` as JSON."""
     boundary = F.lit(len(vocabulary.pieces)).cast("bigint")
     byte_ids = constant([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
-    bucket_mask = 2 ** len(vocabulary.pieces).bit_length() - 1
+    bucket_mask = _bucket_mask(vocabulary)
 
     def fold_all(rank_map: Column) -> Column:
         def rank(left: Column, right: Column) -> Column:
@@ -80,21 +94,11 @@ def fold_merges(words: Column, vocabulary: Vocabulary) -> Column:
 
         return F.transform(words, lambda word: bind(framed_ids(word), fold))
 
-    return bind(_rank_map(vocabulary, bucket_mask), fold_all)
-
+    return bind(F.from_json(buckets, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>"), fold_all)
 
-def _rank_map(vocabulary: Vocabulary, bucket_mask: int) -> Column:
-    """The rank bits of each pair that merges, as an array of small maps, because Spark searches a map key by key.
 
-    A pair's bucket and its left id determine its right id, so the left id is key enough.
-    """
-    buckets = [{} for _ in range(bucket_mask + 1)]
-    for rank, piece in enumerate(vocabulary.pieces):
-        if len(piece) > 1:
-            left, right = vocabulary.halves(rank)
-            buckets[(left << _BUCKET_SHIFT ^ right) & bucket_mask][left] = rank << _RANK_SHIFT
-    filled = [bucket or None for bucket in buckets]
-    return constant(filled, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
+def _bucket_mask(vocabulary: Vocabulary) -> int:
+    return 2 ** len(vocabulary.pieces).bit_length() - 1
 
 
 def _id(entry: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from blotter.functions import record
 from blotter.functions.numbers import floor_divide
 from blotter.llm.documents import uniform, words
-from blotter.llm.expressions import bind, constant
+from blotter.llm.expressions import bind, constant, literal_row
 from blotter.operators.joins import attach
 from blotter.scratch import store, store_with_totals
 
@@ -36,8 +36,13 @@ Sketcher = Callable[[DataFrame, DataFrame, Fraction], DataFrame]
 def column_sketches(texts: DataFrame, corpus: DataFrame, threshold: Fraction) -> DataFrame:
     """A `Sketcher` of column expressions alone."""
     every_word = corpus.select(F.explode(words(F.col("text"))).alias("word"))
-    levels = constant(commonness(every_word.groupBy(_cell(F.xxhash64("word")).alias("cell")).count()), "array<bigint>")
-    return texts.select("id", F.inline(F.array(_sketch(F.col("text"), levels, threshold)))).where("size > 0")
+    cells = every_word.groupBy(_cell(F.xxhash64("word")).alias("cell")).count()
+    levels = literal_row(texts.sparkSession, commonness(cells)).select(F.from_json("json", "array<bigint>")).scalar()
+    # A lambda may not name a subquery. As a column that is used once, it is put there by the optimiser.
+    sketched = texts.withColumn("levels", levels).select(
+        "id", _sketch(F.col("text"), F.col("levels"), threshold).alias("sketch")
+    )
+    return sketched.select("id", F.inline(F.array("sketch"))).where("size > 0")
 
 
 def commonness(cells: DataFrame) -> list[int]:
@@ -53,7 +58,7 @@ def commonness(cells: DataFrame) -> list[int]:
 def candidate_entries(sketches: DataFrame, threshold: Fraction) -> DataFrame:
     """The prefix entries that pass all filters with an entry of another set, or with a copy of their own.
 
-    `sketches` has an `id` and the fields of a `sketch`. Copies, which share an id, are reduced to one set first.
+    `sketches` come from a `Sketcher`. Copies, which share an id, are reduced to one set first.
     A semi-join stops at an entry's first partner and emits no pairs, so large groups of near copies stay cheap.
     """
     sets = sketches.groupBy(*sketches.columns).count()
