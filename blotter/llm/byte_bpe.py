@@ -7,8 +7,8 @@ can overload a task. Python only cuts texts into words and lists them.
 """
 
 import base64
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import record
-from blotter.llm.batches import as_lists, slices
+from blotter.llm.batches import as_lists, content, slices
 from blotter.llm.documents import whole_text
 from blotter.llm.expressions import bind, constant, literal_row
 from blotter.llm.merges import SPLIT_PATTERN, Vocabulary, fold_merges, rank_buckets
@@ -38,7 +38,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOC
     `block_bytes` bounds a task's memory, but for one text of any length, and does not change the result.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text"))
-    blocks = texts.mapInArrow(partial(_blocks, pattern=vocabulary.pattern, block_bytes=block_bytes), _BLOCK)
+    cutter = _Cutter(vocabulary)
+    blocks = texts.mapInArrow(lambda batches: map(cutter.block, slices(batches, block_bytes)), _BLOCK)
     packed = _strings(rank.to_bytes(4, "little") for rank in range(len(vocabulary.pieces)))
 
     def spell_out(word_ids: Column) -> Column:
@@ -68,55 +69,53 @@ def _joined(table: Column, places: Column) -> Column:
     return F.array_join(F.transform(places, lambda place: table[place]), "")
 
 
-def _content(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values, end to end, and the offsets between them."""
-    _, offsets, data = values.buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
-    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+def _divide(data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The parts into which `cuts` divide the values between `bounds`, and the number of parts before each bound."""
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[cuts] = is_start[bounds] = True
+    starts = np.flatnonzero(is_start).astype(np.int32)
+    parts = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
+    return parts.dictionary_encode(), np.searchsorted(starts, bounds)
 
 
-def _chunks(texts: pa.BinaryArray, pattern: str) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The texts in chunks that no word crosses, and the place of each text's first chunk and of the end.
+class _Cutter:
+    """Cuts texts into chunks, the distinct chunks into words, and words wherever no token could span the cut."""
 
-    Under the usual pattern a word starts at every space that no white space follows. Cutting there
-    is cheap, and leaves the pattern only the distinct chunks to look at.
-    """
-    data, bounds = _content(texts)
-    starts = np.zeros(len(data) + 1, bool)
-    if pattern == SPLIT_PATTERN:
-        is_visible = ~np.isin(np.arange(256), list(_SPACE_STARTS))
-        starts[:-2] = data[:-1] == ord(" ")
-        spaces = np.flatnonzero(starts)
-        starts[spaces] = is_visible[data[1:][spaces]]
-    starts[bounds] = True
-    cuts = np.flatnonzero(starts).astype(np.int32)
-    chunks = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return chunks.dictionary_encode(), np.searchsorted(cuts, bounds)
-
-
-def _words(chunks: pa.BinaryArray, split: Callable[[str], list[str]]) -> pa.ListArray:
-    """The words of each chunk. Only a few chunks at a time are Python objects."""
-    parts = (chunks[at : at + _CHUNKS_AT_ONCE].to_numpy(False) for at in range(0, len(chunks) + 1, _CHUNKS_AT_ONCE))
-    found = ([split(chunk.decode(errors="replace")) for chunk in part] for part in parts)
-    return pa.concat_arrays([pa.array(words, pa.list_(pa.binary())) for words in found])
-
-
-def _block(documents: pa.RecordBatch, pattern: str) -> pa.RecordBatch:
-    """One row: the distinct words, and the documents with their words as places in that list."""
-    chunks, first_chunks = _chunks(documents["text"], pattern)
-    of_chunks = _words(chunks.dictionary, regex.compile(pattern).findall)
-    listed = of_chunks.values.dictionary_encode()
-    places = pa.ListArray.from_arrays(of_chunks.offsets, listed.indices).take(chunks.indices)
-    spelled = pa.ListArray.from_arrays(places.offsets.take(first_chunks), places.values)
-    members = pa.StructArray.from_arrays([documents["doc_id"], spelled], ["doc_id", "words"])
-    data, bounds = _content(listed.dictionary)
-    words = pa.ListArray.from_arrays(bounds, data.view(np.int8))
-    return pa.record_batch({"words": as_lists(words, [len(words)]), "documents": as_lists(members, [len(members)])})
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    for documents in slices(batches, block_bytes):
-        block = _block(documents, pattern)
+    def __init__(self, vocabulary: Vocabulary):
+        self._pattern = regex.compile(vocabulary.pattern)
+        self._in_a_token = np.zeros((256, 256), bool)
+        for pair in {pair for piece in vocabulary.pieces for pair in pairwise(piece)}:
+            self._in_a_token[pair] = True
+
+    def block(self, documents: pa.RecordBatch) -> pa.RecordBatch:
+        """One row: the distinct words, and the documents with their words as places in that list."""
+        words, spelled = self._spell(documents["text"])
         # The worker now waits while the JVM, which needs the memory more, works on the block.
         pa.default_memory_pool().release_unused()
-        yield block
+        members = pa.StructArray.from_arrays([documents["doc_id"], spelled], ["doc_id", "words"])
+        return pa.record_batch({"words": as_lists(words, [len(words)]), "documents": as_lists(members, [len(members)])})
+
+    def _spell(self, texts: pa.BinaryArray) -> tuple[pa.ListArray, pa.ListArray]:
+        data, bounds = content(texts)
+        chunks, first_chunks = _divide(data, bounds, self._sure_word_starts(data))
+        matches = self._matches(chunks.dictionary)
+        data, bounds = content(matches.values)
+        words, first_words = _divide(data, bounds, np.flatnonzero(~self._in_a_token[data[:-1], data[1:]]) + 1)
+
+        places = as_lists(words.indices, np.diff(first_words[matches.offsets])).take(chunks.indices)
+        data, bounds = content(words.dictionary)
+        spelled = pa.ListArray.from_arrays(places.offsets.take(first_chunks), places.values)
+        return pa.ListArray.from_arrays(bounds, data.view(np.int8)), spelled
+
+    def _sure_word_starts(self, data: np.ndarray) -> np.ndarray:
+        """Under the usual pattern, a word starts at every space that no white space follows."""
+        if self._pattern.pattern != SPLIT_PATTERN:
+            return np.array([], int)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        return spaces[~np.isin(np.arange(256), list(_SPACE_STARTS))[data[1:][spaces]]]
+
+    def _matches(self, chunks: pa.BinaryArray) -> pa.ListArray:
+        """The pattern's matches in each chunk. Only a few chunks at a time are Python objects."""
+        parts = (chunks[at : at + _CHUNKS_AT_ONCE].to_numpy(False) for at in range(0, len(chunks) + 1, _CHUNKS_AT_ONCE))
+        found = ([self._pattern.findall(chunk.decode(errors="replace")) for chunk in part] for part in parts)
+        return pa.concat_arrays([pa.array(words, pa.list_(pa.binary())) for words in found])
