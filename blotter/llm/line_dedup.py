@@ -48,21 +48,21 @@ def _repeated_lines(documents: DataFrame, similarity: float, sketcher: Sketcher)
     """The `document` (its `identity`) and `number` of each line that matches an earlier one."""
     if not 0 < similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1.")
-    threshold = Fraction(similarity).limit_denominator()
+    spark, threshold = documents.sparkSession, Fraction(similarity).limit_denominator()
     numbered = documents.select(
         identity().alias("document"), F.posexplode(lines(F.col("text"))).alias("number", "text")
     )
     occurrences = numbered.select(F.xxhash64("text").alias("id"), "text", F.struct("document", "number").alias("place"))
     entries = store(candidate_entries(sketcher(occurrences, documents, threshold), threshold))
-    _release_shuffles(documents.sparkSession)
-
-    suspects = store(occurrences.join(lookup_table(entries.select("id").distinct(), F.lit(8)), "id", "left_semi"))
+    suspect_ids = lookup_table(entries.select("id").distinct(), F.lit(8))
+    _release_shuffles(spark)
+    suspects = store(occurrences.join(suspect_ids, "id", "left_semi"))
     firsts = store(first_row(suspects, ["id", "text"], "place"))
+    _release_shuffles(spark)
     survivors = firsts.join(with_earlier_match(entries, firsts, threshold), "id", "left_anti")
-    _release_shuffles(documents.sparkSession)
     return suspects.join(survivors, "place", "left_anti").select("place.*")
 
 
 def _release_shuffles(spark: SparkSession) -> None:
-    """Spark frees the shuffle files of finished steps only after a garbage collection, which may be long in coming."""
+    """Spark frees a step's shuffle files only at a garbage collection, and not before the next step has run."""
     spark._jvm.System.gc()
