@@ -60,7 +60,8 @@ def _repeated_lines(documents: DataFrame, similarity: float, sketcher: Sketcher)
     firsts = store(first_row(suspects, ["id", "text"], "place"))
     _release_shuffles(spark)
     survivors = firsts.join(with_earlier_match(entries, firsts, threshold), "id", "left_anti")
-    return suspects.join(survivors, "place", "left_anti").select("place.*")
+    # The place alone would do, but rows sort faster by a number than by a struct.
+    return suspects.join(survivors, ["id", "place"], "left_anti").select("place.*")
 
 
 def _release_shuffles(spark: SparkSession) -> None:

@@ -10,23 +10,30 @@ Tokens are 64-bit hashes of words. Candidates are verified on the words themselv
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import record
 from blotter.functions.numbers import floor_divide
-from blotter.llm.documents import uniform, words
-from blotter.llm.expressions import bind, constant, literal_row
-from blotter.operators.joins import attach
+from blotter.llm.documents import uniform
+from blotter.llm.expressions import constant, literal_row
 from blotter.scratch import store, store_with_totals
 
 # Tokens are counted in this many cells, so the table of rarities has a fixed size however large the vocabulary.
 RARITY_CELLS = 2**19
+# Neighbouring cells are counted in one row. A task's table of counts is then small enough to be quick.
+_CELLS_PER_ROW_BITS = 3
+# A commonness is one byte, so that the table of all stays in a processor's cache.
+_LEVELS_PER_DOUBLING, _TOP_LEVEL = 4, 127
 # A set first meets about this many of those that share a token, and in each further wave this many times more.
 _FIRST_WAVE, _WAVE_GROWTH = 4, 32
 # The two words of a bitmap. A token's seven highest bits choose its place among their 128.
 _BITMAPS, _PLACE_BITS = ("low_bits", "high_bits"), 7
+# What separates words besides the space.
+_OTHER_SEPARATORS = "\t\n\x0b\x0c\r"
 
 # Takes texts (`id`, `text`), the corpus whose every `text` tells how rare a word is, and the threshold. Gives what the
 # filters need of each text that has a word: its `id`, and its set's `size`, `low_bits`, `high_bits` and `prefix`.
@@ -34,22 +41,27 @@ Sketcher = Callable[[DataFrame, DataFrame, Fraction], DataFrame]
 
 
 def column_sketches(texts: DataFrame, corpus: DataFrame, threshold: Fraction) -> DataFrame:
-    """A `Sketcher` of column expressions alone."""
-    every_word = corpus.select(F.explode(words(F.col("text"))).alias("word"))
-    cells = every_word.groupBy(_cell(F.xxhash64("word")).alias("cell")).count()
-    levels = literal_row(texts.sparkSession, commonness(cells)).select(F.from_json("json", "array<bigint>")).scalar()
+    """A `Sketcher` of column expressions alone.
+
+    Spark interprets all that stands inside a higher-order function. Sets are therefore made and sorted outside them.
+    """
+    table = literal_row(texts.sparkSession, commonness(_cell_counts(corpus)))
+    hashes = F.transform(_pieces(F.col("text")), lambda piece: F.xxhash64(piece))
+    sets = texts.select("id", F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("tokens"))
     # A lambda may not name a subquery. As a column that is used once, it is put there by the optimiser.
-    sketched = texts.withColumn("levels", levels).select(
-        "id", _sketch(F.col("text"), F.col("levels"), threshold).alias("sketch")
-    )
+    # The generators keep Spark from copying that column into every row, and from sketching again for each later filter.
+    levels = table.select(F.from_json("json", "array<tinyint>")).scalar()
+    sets = sets.select("id", F.explode(F.array("tokens")).alias("tokens")).withColumn("levels", levels)
+    sketched = sets.select("id", _sketch(F.col("tokens"), F.col("levels"), threshold).alias("sketch"))
     return sketched.select("id", F.inline(F.array("sketch"))).where("size > 0")
 
 
 def commonness(cells: DataFrame) -> list[int]:
-    """For every `cell`, the binary logarithm of its `count` of words."""
+    """For every `cell`, a level that grows with the logarithm of its `count` of words."""
     listed = F.array_join(F.collect_list(F.col("cell").cast("string")), " ")
+    graded = cells.groupBy(F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(_TOP_LEVEL)))
     levels = [0] * RARITY_CELLS
-    for level, members in cells.groupBy(F.floor(F.log2("count"))).agg(listed).collect():
+    for level, members in graded.agg(listed).collect():
         for cell in members.split():
             levels[int(cell)] = level
     return levels
@@ -76,13 +88,14 @@ def with_earlier_match(entries: DataFrame, sets: DataFrame, threshold: Fraction)
     random order, and a settled set meets no further ones. In a group of near copies, a wave of m partners
     leaves about one in m unsettled, so the pairs formed grow with the group and not with its square.
     """
-    placed = attach(entries, sets.select("id", "place"), ["id"])
-    queued = attach(placed, entries.groupBy("token").count().where("count > 1"), ["token"])
+    # With both sides of a join read from tables, adaptive execution can split the partition of a frequent key.
+    counts = store(entries.groupBy("token").count().where("count > 1"))
+    queued = entries.join(counts, "token").join(sets.select("id", "place"), "id")
     entries, totals = store_with_totals(
         queued.withColumn("turn", uniform(F.col("id")) * F.col("count")), last_turn=F.max("turn")
     )
     texts = sets.select("id", "text")
-    overlap = F.size(F.array_intersect(words(F.col("text")), words(F.col("partner_text"))))
+    overlap = F.size(F.array_remove(F.array_intersect(_pieces(F.col("text")), _pieces(F.col("partner_text"))), ""))
 
     matched = entries.select("id").limit(0)
     for start, end in _waves(totals["last_turn"]):
@@ -90,9 +103,7 @@ def with_earlier_match(entries: DataFrame, sets: DataFrame, threshold: Fraction)
         partners = entries.where((F.col("turn") >= start) & (F.col("turn") < end)).alias("other")
         meetings = unsettled.join(partners, _may_match(threshold) & (F.col("other.place") < F.col("one.place")))
         pairs = meetings.selectExpr("one.id as later", "other.id", "one.size + other.size as sizes").distinct()
-        pairs = attach(
-            attach(pairs, texts, ["id"]).selectExpr("later as id", "sizes", "text as partner_text"), texts, ["id"]
-        )
+        pairs = pairs.join(texts, "id").selectExpr("later as id", "sizes", "text as partner_text").join(texts, "id")
         matched = matched.union(store(pairs.where(_suffices(overlap, F.col("sizes"), threshold)).select("id")))
     return matched
 
@@ -104,22 +115,40 @@ def _waves(last_turn: float | None) -> Iterator[tuple[int, int]]:
         start, end = end, end * _WAVE_GROWTH
 
 
-def _sketch(text: Column, levels: Column, threshold: Fraction) -> Column:
-    spare = 1 - threshold
+def _pieces(text: Column) -> Column:
+    """A text's words, among empty strings where separators meet. Those are cheaper to drop at a later step."""
+    has_others = reduce(or_, map(text.contains, _OTHER_SEPARATORS))
+    spaced = F.when(has_others, F.regexp_replace(text, f"[{_OTHER_SEPARATORS}]", " ")).otherwise(text)
+    return F.split(spaced, " ")
+
 
+def _cell_counts(corpus: DataFrame) -> DataFrame:
+    """The `count` of the corpus's words in each `cell` that has any."""
+    one_line = corpus.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("text"))
+    every_word = one_line.select(F.explode(_pieces(F.col("text"))).alias("word")).where(F.octet_length("word") > 0)
+    cells = every_word.select(_cell(F.xxhash64("word")).cast("int").alias("cell"))
+    width = 2**_CELLS_PER_ROW_BITS
+    marked = cells.selectExpr(f"cell >> {_CELLS_PER_ROW_BITS} as row", f"1 << (cell & {width - 1}) as mark")
+    counts = [F.sum(F.shiftright("mark", place).bitwiseAND(1)) for place in range(width)]
+    rows = marked.groupBy("row").agg(F.array(*counts).alias("counts"))
+    spread = rows.select("row", F.posexplode("counts").alias("place", "count")).where("count > 0")
+    return spread.select((F.col("row") * width + F.col("place")).alias("cell"), "count")
+
+
+def _sketch(tokens: Column, levels: Column, threshold: Fraction) -> Column:
     def rank(token: Column) -> Column:
         """The token's low half under its commonness, so rare ones sort first. Collisions only add candidates."""
-        return F.shiftleft(levels[_cell(token)], 32).bitwiseOR(token.bitwiseAND(2**32 - 1))
-
-    def summary(tokens: Column) -> Column:
-        prefix_length = floor_divide(F.size(tokens).cast("bigint") * spare.numerator, spare.denominator) + 1
-        return record(
-            size=F.size(tokens),
-            **{name: _bitmap(tokens, word) for word, name in enumerate(_BITMAPS)},
-            prefix=F.slice(F.sort_array(F.transform(tokens, rank)), 1, prefix_length.cast("int")),
-        )
+        # No level is null. Where Spark knows that, it sorts plain numbers and not objects.
+        level = F.coalesce(levels[_cell(token)].cast("bigint"), F.lit(0))
+        return F.shiftleft(level, 32).bitwiseOR(token.bitwiseAND(2**32 - 1))
 
-    return bind(F.array_distinct(F.transform(words(text), lambda word: F.xxhash64(word))), summary)
+    spare = 1 - threshold
+    prefix_length = floor_divide(F.size(tokens).cast("bigint") * spare.numerator, spare.denominator) + 1
+    return record(
+        size=F.size(tokens),
+        **{name: _bitmap(tokens, word) for word, name in enumerate(_BITMAPS)},
+        prefix=F.slice(F.sort_array(F.transform(tokens, rank)), 1, prefix_length.cast("int")),
+    )
 
 
 def _cell(token: Column) -> Column:

@@ -1,9 +1,12 @@
 import random
+import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from blotter.llm import similarity_join
+from blotter.llm import queries, similarity_join
 from blotter.llm.array_sketches import array_sketches
 from blotter.llm.line_dedup import remove_repeated_lines
 from blotter.operators import joins
@@ -77,3 +80,26 @@ def test_no_rows_or_no_words(documents, rows, sketcher):
 def test_an_impossible_similarity_is_refused(documents):
     with pytest.raises(ValueError):
         remove_repeated_lines(documents([]), 0)
+
+
+def test_no_step_of_the_query_needs_python_workers(spark, documents, tmp_path, monkeypatch, capsys):
+    rows = [(1, "a b c d e\nf g"), (2, "e  d\x0bc b\r\nh"), (3, "f g")]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def explained_writer(step):
+        step.explain()
+        return DataFrameWriter(step)
+
+    monkeypatch.setattr(type(documents([])), "write", property(explained_writer))
+    result = queries.deduplicated_lines(spark, str(tmp_path))
+    result.explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") > 1
+    assert not re.findall("InArrow|InPandas|EvalPython", plans)
+    assert outcome(result) == unordered(brute_force(rows))
+
+
+def test_every_word_counts_towards_rarity(documents, frame):
+    every_word = frame("word string", [(word,) for _, text in ODD_TEXTS for word in words_of(text)])
+    expected = every_word.groupBy(F.pmod(F.xxhash64("word"), similarity_join.RARITY_CELLS)).count()
+    assert unordered(similarity_join._cell_counts(documents(ODD_TEXTS))) == unordered(expected)
