@@ -8,7 +8,6 @@ can overload a task. Python only cuts texts into words and lists them.
 
 import base64
 from collections.abc import Iterable
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from blotter.llm.batches import as_lists, content, slices
 from blotter.llm.documents import whole_text
 from blotter.llm.expressions import bind, constant, literal_row
 from blotter.llm.merges import SPLIT_PATTERN, Vocabulary, fold_merges, rank_buckets
+from blotter.llm.seams import Seams
 
 BLOCK_BYTES = 32 * 2**20
 _CHUNKS_AT_ONCE = 512
@@ -83,9 +83,7 @@ class _Cutter:
 
     def __init__(self, vocabulary: Vocabulary):
         self._pattern = regex.compile(vocabulary.pattern)
-        self._in_a_token = np.zeros((256, 256), bool)
-        for pair in {pair for piece in vocabulary.pieces for pair in pairwise(piece)}:
-            self._in_a_token[pair] = True
+        self._seams = Seams(vocabulary)
 
     def block(self, documents: pa.RecordBatch) -> pa.RecordBatch:
         """One row: the distinct words, and the documents with their words as places in that list."""
@@ -100,7 +98,7 @@ class _Cutter:
         chunks, first_chunks = _divide(data, bounds, self._sure_word_starts(data))
         matches = self._matches(chunks.dictionary)
         data, bounds = content(matches.values)
-        words, first_words = _divide(data, bounds, np.flatnonzero(~self._in_a_token[data[:-1], data[1:]]) + 1)
+        words, first_words = _divide(data, bounds, self._seams.never_closed(data, bounds))
 
         places = as_lists(words.indices, np.diff(first_words[matches.offsets])).take(chunks.indices)
         data, bounds = content(words.dictionary)

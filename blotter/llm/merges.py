@@ -48,6 +48,11 @@ class Vocabulary:
     def ranks(self) -> Mapping[bytes, int]:
         return {piece: rank for rank, piece in enumerate(self.pieces)}
 
+    @cached_property
+    def merges(self) -> Mapping[int, tuple[int, int]]:
+        """The `halves` of each token of several bytes."""
+        return {rank: self.halves(rank) for rank, piece in enumerate(self.pieces) if len(piece) > 1}
+
     def halves(self, rank: int) -> tuple[int, int]:
         """The two tokens that the merge of this rank joins: what the earlier merges make of its bytes."""
         parts = [bytes([byte]) for byte in self.pieces[rank]]
@@ -66,10 +71,8 @@ def rank_buckets(vocabulary: Vocabulary) -> list[dict[int, int] | None]:
     """
     bucket_mask = _bucket_mask(vocabulary)
     buckets = [{} for _ in range(bucket_mask + 1)]
-    for rank, piece in enumerate(vocabulary.pieces):
-        if len(piece) > 1:
-            left, right = vocabulary.halves(rank)
-            buckets[(left << _BUCKET_SHIFT ^ right) & bucket_mask][left] = rank << _RANK_SHIFT
+    for rank, (left, right) in vocabulary.merges.items():
+        buckets[(left << _BUCKET_SHIFT ^ right) & bucket_mask][left] = rank << _RANK_SHIFT
     return [bucket or None for bucket in buckets]
 
 

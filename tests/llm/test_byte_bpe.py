@@ -1,11 +1,13 @@
 import random
+from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from blotter.llm.byte_bpe import decode, encode
+from blotter.llm.byte_bpe import _Cutter, decode, encode
 from blotter.llm.merges import Vocabulary
 from tests.llm.corpora import ODD_TEXTS, prose
 
@@ -41,3 +43,39 @@ def test_a_token_that_no_merge_makes_is_refused(documents):
 
 def test_no_rows(documents):
     assert encode(documents([]), Vocabulary(BYTES)).collect() == []
+
+
+def parts_of(texts, vocabulary):
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": pa.array(texts, pa.binary())})
+    (block,) = _Cutter(vocabulary).block(batch).to_pylist()
+    words = [np.array(word, np.int8).tobytes() for word in block["words"]]
+    return [[words[place] for place in document["words"]] for document in block["documents"]]
+
+
+def test_words_are_cut_where_earlier_merges_rule_a_token_out():
+    # "bc" is a token, but "ab" and "cd" take its bytes first.
+    vocabulary = Vocabulary((*BYTES, b"ab", b"cd", b"bc"))
+    found = parts_of(["abcd", "abc", "bcd", "a", "bc", "d"], vocabulary)
+    assert found == [[b"ab", b"cd"], [b"ab", b"c"], [b"b", b"cd"], [b"a"], [b"bc"], [b"d"]]
+    assert parts_of(["abcd"], Vocabulary((*vocabulary.pieces, b"abcd"))) == [[b"abcd"]]
+
+
+@pytest.mark.parametrize("letters", ["abc", "\0!?", "aéè"])
+def test_cuts_change_no_token_of_any_short_word(letters):
+    chance, texts = random.Random(3), ["".join(word) for size in range(7) for word in product(letters, repeat=size)]
+
+    def tokens(word, ranks):
+        parts = [bytes([byte]) for byte in word]
+        while found := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+            _, at = min(found)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    for merges in range(1, 30):
+        vocabulary = Vocabulary(BYTES)
+        while len(vocabulary.pieces) < len(BYTES) + merges:
+            if pairs := list(pairwise(tokens(chance.choice(texts).encode(), vocabulary.ranks))):
+                vocabulary = Vocabulary((*vocabulary.pieces, b"".join(chance.choice(pairs))))
+        for text, parts in zip(texts, parts_of(texts, vocabulary), strict=True):
+            found = [token for part in parts for token in tokens(part, vocabulary.ranks)]
+            assert found == tokens(text.encode(), vocabulary.ranks)
