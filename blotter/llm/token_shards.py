@@ -22,6 +22,7 @@ from blotter.llm.documents import identity, whole_text
 from blotter.llm.tokenising import Encoder, Encoding
 from blotter.llm.wavelet import WaveletMatrix
 from blotter.operators.joins import attach, lookup_table
+from blotter.session import changed_settings
 from blotter.sources.tables import Table
 
 # How much text goes into one shard, and into one part.
@@ -29,6 +30,7 @@ SHARD_BYTES = 4 * 2**20
 PART_BYTES = 256 * 2**20
 # Positions are matched with shards in stretches of this many.
 _STRETCH = 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHARD = "part int, offset bigint, length bigint, doc_ids array<bigint>, doc_lengths array<bigint>, matrix binary"
 _FILE_OPTIONS = {"compression": "zstd", "maxRecordsPerFile": "1", "parquet.enable.dictionary": "false"}
 
@@ -54,7 +56,9 @@ class TokenShards:
         shards = ordered.selectExpr("bigint(document.doc_id) as doc_id", "text").mapInArrow(
             partial(_build_shards, encoding=encoding, shard_bytes=shard_bytes), _SHARD
         )
-        return Table(self.path, options=_FILE_OPTIONS).replace(shards)
+        # A batch is held several times outside the heap, by the JVM and by Python, so it brings only one shard's texts.
+        with changed_settings(documents.sparkSession, {_BATCH_BYTES: str(min(shard_bytes, PART_BYTES))}):
+            return Table(self.path, options=_FILE_OPTIONS).replace(shards)
 
     def documents(self) -> DataFrame:
         """Each document's `doc_id`, its `start`, `n_tokens`, and `ids` as unsigned 32-bit little-endian integers."""
@@ -130,6 +134,9 @@ def _build_shards(batches: Iterator[pa.RecordBatch], encoding: Encoding, shard_b
             }
         )
         offset += len(ids)
+    # The worker outlives the task, and Arrow would keep the pages of the remembered words for it.
+    del encoder
+    pa.default_memory_pool().release_unused()
 
 
 def _ask(shards: DataFrame, answer: Callable[[WaveletMatrix, dict], list], **columns: str) -> DataFrame:

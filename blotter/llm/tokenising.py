@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import dataclass, field
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -42,14 +43,21 @@ class Encoding:
         return encoding
 
 
+@lru_cache(maxsize=1)
+def _load_tokenizer(definition: str) -> Tokenizer:
+    """One tokenizer for all the tasks of a worker, whose memory would grow with each one that it loads and drops."""
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class Encoder:
     def __init__(self, encoding: Encoding):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._encoding = encoding
-        self._tokenizer = Tokenizer.from_str(encoding.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = _load_tokenizer(encoding.definition)
         self._separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         self._forget()
 
@@ -81,18 +89,20 @@ class Encoder:
         return pc.if_else(pc.match_substring_regex(texts, "|".join([r"\pM", *specials])), texts, spaced)
 
     def _look_up(self, words: pa.StringArray) -> pa.ListArray:
-        """The ids of distinct words. Those that are not remembered are encoded and added."""
-        if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+        """The ids of distinct words. New ones are encoded and remembered as a further chunk, which copies nothing."""
+        if self._remembered.nbytes > _MEMORY_BYTES:
             self._forget()
         # The hash table is built on the smaller side, the words that are asked for.
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        asked = pc.index_in(self._remembered["word"], words)
+        known_ids = self._remembered["ids"].filter(asked.is_valid())
         places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        places[asked.drop_null().to_numpy()] = np.arange(len(known_ids))
         new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        places[places < 0] = len(known_ids) + np.arange(len(new))
         encoded = [self._encode_words(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(places)
+        new_ids = pa.chunked_array(encoded, _IDS).combine_chunks()
+        self._remembered = pa.concat_tables([self._remembered, pa.table({"word": new, "ids": new_ids})])
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(places)
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         """The ids of each word, from one call. Only if separators cannot be told from words does each get its own."""
@@ -104,4 +114,4 @@ class Encoder:
         return as_lists(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._remembered = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], _IDS)})

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from blotter.llm import tokenising
+from blotter.llm import token_shards, tokenising
 from blotter.llm.token_shards import TokenShards
 from blotter.llm.tokenising import Encoder, Encoding
 from blotter.llm.wavelet import WaveletMatrix
@@ -86,3 +86,22 @@ def test_no_rows(spark, documents, tokenizer_file, tmp_path):
     shards = TokenShards(spark, str(tmp_path))
     assert shards.write(documents([]), Encoding.from_file(tokenizer_file(WORD_BPE), 1)) == 0
     assert shards.documents().collect() == []
+
+
+def test_a_worker_gets_one_shard_of_text_at_a_time(spark, documents, tokenizer_file, tmp_path, monkeypatch):
+    batch_count, build = spark.sparkContext.accumulator(0), token_shards._build_shards
+
+    def counted_build(batches, **options):
+        return build((batch_count.add(1) or batch for batch in batches), **options)
+
+    monkeypatch.setattr(token_shards, "_build_shards", counted_build)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, encoding = spark.conf.get(setting), Encoding.from_file(tokenizer_file(WORD_BPE), 1, by_word=True)
+    written = TokenShards(spark, str(tmp_path)).write(documents(ROWS), encoding, shard_bytes=2000)
+    assert batch_count.value == written > 8
+    assert spark.conf.get(setting) == before
+
+
+def test_the_tasks_of_a_worker_share_one_tokenizer(tokenizer_file):
+    first, second = (Encoder(Encoding.from_file(tokenizer_file(WORD_BPE), 1)) for _ in range(2))
+    assert first._tokenizer is second._tokenizer
