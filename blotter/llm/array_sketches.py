@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from blotter.llm import similarity_join
 from blotter.llm.batches import as_lists, content, slices
 from blotter.llm.documents import whole_text
+from blotter.scratch import store
 
 _SKETCH = "id bigint, size int, low_bits bigint, high_bits bigint, prefix array<bigint>"
 # A word's sort key holds, from its highest bits down, the number of its text, its commonness and its hash.
@@ -26,7 +27,7 @@ _MIXERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
-def array_sketches(texts: DataFrame, corpus: DataFrame, threshold: Fraction) -> DataFrame:
+def array_sketches(corpus: DataFrame, threshold: Fraction) -> DataFrame:
     """A `Sketcher` that runs in Python workers."""
     cells, text = similarity_join.RARITY_CELLS, whole_text().cast("binary").alias("text")
 
@@ -44,7 +45,7 @@ def array_sketches(texts: DataFrame, corpus: DataFrame, threshold: Fraction) ->
             starts = range(0, len(batch), _TEXTS_AT_ONCE)
             yield pa.concat_batches([_sketch(batch.slice(at, _TEXTS_AT_ONCE), levels, threshold) for at in starts])
 
-    return texts.select("id", text).mapInArrow(sketch, _SKETCH)
+    return store(similarity_join.identified_lines(corpus).select("id", text).mapInArrow(sketch, _SKETCH))
 
 
 def _word_hashes(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:

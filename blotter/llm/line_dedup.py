@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from blotter.llm.documents import identity, lines
 from blotter.llm.expressions import aside, bind, brought_back, set_aside
-from blotter.llm.similarity_join import Sketcher, candidate_entries, column_sketches, with_earlier_match
+from blotter.llm.similarity_join import (
+    Sketcher,
+    candidate_entries,
+    column_sketches,
+    identified_lines,
+    with_earlier_match,
+)
 from blotter.operators.joins import lookup_table
 from blotter.operators.versions import first_row
 from blotter.scratch import store
@@ -31,8 +37,7 @@ def remove_repeated_lines(
     Every row is returned with all its columns, if need be with an empty text. The choice of `sketcher`
     changes the cost but not the result.
     """
-    removed = _repeated_lines(documents, similarity, sketcher).groupBy("document")
-    numbers = removed.agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+    numbers = _repeated_lines(documents, similarity, sketcher)
     keyed, original = documents.select(identity().alias("document"), *set_aside(documents)), aside(documents, "text")
     joined = keyed.join(lookup_table(numbers, 64 + 4 * F.size("numbers")), "document", "left")
 
@@ -45,23 +50,26 @@ def remove_repeated_lines(
 
 
 def _repeated_lines(documents: DataFrame, similarity: float, sketcher: Sketcher) -> DataFrame:
-    """The `document` (its `identity`) and `number` of each line that matches an earlier one."""
+    """Each `document` (its `identity`) that has lines which match an earlier one, with their sorted `numbers`."""
     if not 0 < similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1.")
     spark, threshold = documents.sparkSession, Fraction(similarity).limit_denominator()
-    numbered = documents.select(
-        identity().alias("document"), F.posexplode(lines(F.col("text"))).alias("number", "text")
-    )
-    occurrences = numbered.select(F.xxhash64("text").alias("id"), "text", F.struct("document", "number").alias("place"))
-    entries = store(candidate_entries(sketcher(occurrences, documents, threshold), threshold))
+    entries = candidate_entries(sketcher(documents, threshold), threshold)
     suspect_ids = lookup_table(entries.select("id").distinct(), F.lit(8))
     _release_shuffles(spark)
-    suspects = store(occurrences.join(suspect_ids, "id", "left_semi"))
-    firsts = store(first_row(suspects, ["id", "text"], "place"))
+    # An identity is computed before its text is cut into lines, and travels as plain columns, which are cheaper.
+    keyed = documents.select(identity().alias("document"), "text").select("document.*", "text")
+    key = keyed.drop("text").columns
+    suspects = store(identified_lines(keyed, *key).join(suspect_ids, "id", "left_semi"))
+    order = [F.asc_nulls_last("doc_id"), F.col("text_hash"), F.col("number")]
+    firsts = store(first_row(suspects, ["id", "text"], *order))
     _release_shuffles(spark)
-    survivors = firsts.join(with_earlier_match(entries, firsts, threshold), "id", "left_anti")
-    # The place alone would do, but rows sort faster by a number than by a struct.
-    return suspects.join(survivors, ["id", "place"], "left_anti").select("place.*")
+    matched = lookup_table(with_earlier_match(entries, firsts, order, threshold), F.lit(8))
+    place = ["id", *key, "number"]
+    survivors = lookup_table(firsts.join(matched, "id", "left_anti").select(place), F.lit(8 * len(place)))
+    removed = suspects.join(survivors, [suspects[name].eqNullSafe(survivors[name]) for name in place], "left_anti")
+    numbers = removed.groupBy(*key).agg(F.sort_array(F.array_distinct(F.collect_list("number"))).alias("numbers"))
+    return numbers.select(F.struct(*key).alias("document"), "numbers")
 
 
 def _release_shuffles(spark: SparkSession) -> None:

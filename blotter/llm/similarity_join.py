@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join of the word sets of short texts, which finds the texts that have an earlier match.
+"""An exact Jaccard self-join of the word sets of a corpus's lines, which finds the lines that have an earlier match.
 
 It uses the filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). With
 its tokens ordered from rare to common, a set can only match sets that share a token of its short *prefix*,
@@ -13,14 +13,17 @@ from fractions import Fraction
 from functools import reduce
 from operator import or_
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import record
 from blotter.functions.numbers import floor_divide
-from blotter.llm.documents import uniform
-from blotter.llm.expressions import constant, literal_row
+from blotter.llm.documents import lines, uniform
+from blotter.llm.expressions import bind, constant, literal_row
+from blotter.operators.joins import lookup_table
 from blotter.scratch import store, store_with_totals
+from blotter.session import changed_settings
 
 # Tokens are counted in this many cells, so the table of rarities has a fixed size however large the vocabulary.
 RARITY_CELLS = 2**19
@@ -28,32 +31,48 @@ RARITY_CELLS = 2**19
 _CELLS_PER_ROW_BITS = 3
 # A commonness is one byte, so that the table of all stays in a processor's cache.
 _LEVELS_PER_DOUBLING, _TOP_LEVEL = 4, 127
-# A set first meets about this many of those that share a token, and in each further wave this many times more.
-_FIRST_WAVE, _WAVE_GROWTH = 4, 32
-# The two words of a bitmap. A token's seven highest bits choose its place among their 128.
+# Entries are so small that sorting them waits mostly for memory. A partition should therefore hold about this many,
+# as far as this many times the session's partitions allow.
+_ENTRIES_PER_PARTITION, _MOST_PARTITIONS_FACTOR = 2**17, 4
+_PARTITIONS = "spark.sql.shuffle.partitions"
+# A set first meets the earliest of those that share a token, and in each further wave this many times more.
+_WAVE_GROWTH = 32
+# The two words of a bitmap. A token's seven lowest bits choose its place among their 128.
 _BITMAPS, _PLACE_BITS = ("low_bits", "high_bits"), 7
-# What separates words besides the space.
-_OTHER_SEPARATORS = "\t\n\x0b\x0c\r"
+# What separates the words of a line besides the space.
+_OTHER_SEPARATORS = "\t\x0b\x0c\r"
 
-# Takes texts (`id`, `text`), the corpus whose every `text` tells how rare a word is, and the threshold. Gives what the
-# filters need of each text that has a word: its `id`, and its set's `size`, `low_bits`, `high_bits` and `prefix`.
-Sketcher = Callable[[DataFrame, DataFrame, Fraction], DataFrame]
+# Takes a corpus (`text`) and the threshold. Stores what the filters need of each line that has a word: its `id` as in
+# `identified_lines`, and its set's `size`, `low_bits`, `high_bits` and `prefix`.
+Sketcher = Callable[[DataFrame, Fraction], DataFrame]
 
 
-def column_sketches(texts: DataFrame, corpus: DataFrame, threshold: Fraction) -> DataFrame:
+def identified_lines(corpus: DataFrame, *columns: str) -> DataFrame:
+    """Each line's `text`, its `number` from 0, an `id` that equal lines share, and these `columns` of its document."""
+    numbered = corpus.select(*columns, F.posexplode(lines(F.col("text"))).alias("number", "text"))
+    return numbered.withColumn("id", F.xxhash64("text"))
+
+
+def column_sketches(corpus: DataFrame, threshold: Fraction) -> DataFrame:
     """A `Sketcher` of column expressions alone.
 
-    Spark interprets all that stands inside a higher-order function. Sets are therefore made and sorted outside them.
+    Words are split and hashed once, for both the count and the sketches. The tokens take as much room as the
+    texts, so they are given up before the join needs the disk.
     """
-    table = literal_row(texts.sparkSession, commonness(_cell_counts(corpus)))
-    hashes = F.transform(_pieces(F.col("text")), lambda piece: F.xxhash64(piece))
-    sets = texts.select("id", F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("tokens"))
-    # A lambda may not name a subquery. As a column that is used once, it is put there by the optimiser.
-    # The generators keep Spark from copying that column into every row, and from sketching again for each later filter.
-    levels = table.select(F.from_json("json", "array<tinyint>")).scalar()
-    sets = sets.select("id", F.explode(F.array("tokens")).alias("tokens")).withColumn("levels", levels)
-    sketched = sets.select("id", _sketch(F.col("tokens"), F.col("levels"), threshold).alias("sketch"))
-    return sketched.select("id", F.inline(F.array("sketch"))).where("size > 0")
+    sets = _token_sets(corpus).persist(StorageLevel.DISK_ONLY)
+    try:
+        table = literal_row(corpus.sparkSession, commonness(_cell_counts(corpus)))
+        # A lambda may not name a subquery. As a column that is used once, it is put there by the optimiser.
+        levels = table.select(F.from_json("json", "array<tinyint>")).scalar()
+        filled = sets.where(F.size("tokens") > 0).withColumn("levels", levels)
+        ranked = filled.select("id", _ranks_and_bitmap(F.col("tokens"), F.col("levels")).alias("fields"))
+        ranked = ranked.select("id", "fields.*")
+        # Spark interprets all that stands inside a higher-order function, so the ranks are sorted outside.
+        size = F.size("ranks")
+        prefix = F.slice(F.sort_array("ranks"), 1, _prefix_length(size, threshold))
+        return store(ranked.select("id", size.alias("size"), *_BITMAPS, prefix.alias("prefix")))
+    finally:
+        sets.unpersist(blocking=True)
 
 
 def commonness(cells: DataFrame) -> list[int]:
@@ -68,65 +87,100 @@ def commonness(cells: DataFrame) -> list[int]:
 
 
 def candidate_entries(sketches: DataFrame, threshold: Fraction) -> DataFrame:
-    """The prefix entries that pass all filters with an entry of another set, or with a copy of their own.
+    """Store the prefix entries that pass all filters with an entry of another set, or with a copy of their own.
 
     `sketches` come from a `Sketcher`. Copies, which share an id, are reduced to one set first.
     A semi-join stops at an entry's first partner and emits no pairs, so large groups of near copies stay cheap.
     """
     sets = sketches.groupBy(*sketches.columns).count()
-    entries = sets.select("*", F.posexplode("prefix").alias("position", "token")).selectExpr(
-        "count > 1 and position = 0 as has_copy", "size", "size - position as rest", "id", *_BITMAPS, "token"
-    )
-    has_partner = _may_match(threshold) & ((F.col("one.id") != F.col("other.id")) | F.col("other.has_copy"))
-    return entries.alias("one").join(entries.alias("other"), has_partner, "left_semi")
-
-
-def with_earlier_match(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The `id`s of the `sets` (`id`, `place`, `text`) that match a set with a smaller `place`.
-
-    One match settles a set. The sets that share a token therefore become partners in waves of growing size, in
-    random order, and a settled set meets no further ones. In a group of near copies, a wave of m partners
-    leaves about one in m unsettled, so the pairs formed grow with the group and not with its square.
+    spread = sets.select("*", F.posexplode("prefix").alias("position", "token"))
+    # A column takes eight bytes of a shuffled row however small it is, so three of them share one.
+    shape = "bigint(size) << 32 | bigint(size - position) << 1 | int(count > 1 and position = 0) as shape"
+    entries = spread.selectExpr(shape, "id", *_BITMAPS, "token")
+    has_partner = _may_match(threshold) & F.expr("one.id != other.id or (other.shape & 1) = 1")
+    with changed_settings(sketches.sparkSession, {_PARTITIONS: str(_entry_partitions(sketches, threshold))}):
+        return store(entries.alias("one").join(entries.alias("other"), has_partner, "left_semi"))
+
+
+def with_earlier_match(entries: DataFrame, sets: DataFrame, order: list[Column], threshold: Fraction) -> DataFrame:
+    """The `id`s of the `sets` (`id`, `text`) that match a set which comes earlier in the given `order`.
+
+    One match settles a set. The sets that share a token therefore become partners in waves of growing size, and a
+    settled set meets no further ones. The earliest comes first, as it can settle all others, and the rest follow in
+    random order. In a group of near copies, a wave of m partners leaves about one in m unsettled, so the pairs
+    formed grow with the group and not with its square.
     """
+    # One ascending number is much cheaper to carry and compare than the columns of the order.
+    places = sets.sort(*order).select("id", F.monotonically_increasing_id().alias("place"))
+    placed = entries.join(lookup_table(places, F.lit(16)), "id")
+    tokens = placed.groupBy("token").agg(F.count("*").alias("count"), F.min("place").alias("earliest"))
     # With both sides of a join read from tables, adaptive execution can split the partition of a frequent key.
-    counts = store(entries.groupBy("token").count().where("count > 1"))
-    queued = entries.join(counts, "token").join(sets.select("id", "place"), "id")
-    entries, totals = store_with_totals(
-        queued.withColumn("turn", uniform(F.col("id")) * F.col("count")), last_turn=F.max("turn")
-    )
-    texts = sets.select("id", "text")
-    overlap = F.size(F.array_remove(F.array_intersect(_pieces(F.col("text")), _pieces(F.col("partner_text"))), ""))
+    queued = placed.join(lookup_table(tokens.where("count > 1"), F.lit(24)), "token")
+    turn = F.when(F.col("place") == F.col("earliest"), 0).otherwise(1 + uniform(F.col("id")) * (F.col("count") - 1))
+    queued = queued.withColumn("turn", F.floor(turn)).drop("earliest")
+    entries, totals = store_with_totals(queued, last_turn=F.max("turn"))
 
-    matched = entries.select("id").limit(0)
+    matched = settled = entries.select("id").limit(0)
+    unsettled = entries.where("turn > 0")
     for start, end in _waves(totals["last_turn"]):
-        unsettled = entries.where(F.col("count") > start).join(matched, "id", "left_anti").alias("one")
-        partners = entries.where((F.col("turn") >= start) & (F.col("turn") < end)).alias("other")
-        meetings = unsettled.join(partners, _may_match(threshold) & (F.col("other.place") < F.col("one.place")))
-        pairs = meetings.selectExpr("one.id as later", "other.id", "one.size + other.size as sizes").distinct()
-        pairs = pairs.join(texts, "id").selectExpr("later as id", "sizes", "text as partner_text").join(texts, "id")
-        matched = matched.union(store(pairs.where(_suffices(overlap, F.col("sizes"), threshold)).select("id")))
+        if start:
+            # Where only two sets share a token, the first wave has compared them.
+            waiting = unsettled.where(F.col("count") > max(start, 2)).join(settled, "id", "left_anti")
+            unsettled = lookup_table(waiting, F.lit(64))
+        partners = entries.where((F.col("turn") >= start) & (F.col("turn") < end))
+        is_candidate = _may_match(threshold) & (F.col("other.place") < F.col("one.place"))
+        meetings = unsettled.alias("one").join(partners.alias("other"), is_candidate)
+        pairs = meetings.select("one.id", _size("one"), "other.id", _size("other"))
+        pairs = store(pairs.toDF("id", "size", "partner", "partner_size").distinct())
+        found = store(_verified(pairs, sets, threshold).select("id"))
+        matched, settled = matched.union(found), lookup_table(found, F.lit(8))
     return matched
 
 
-def _waves(last_turn: float | None) -> Iterator[tuple[int, int]]:
-    start, end = 0, _FIRST_WAVE
+def _entry_partitions(sketches: DataFrame, threshold: Fraction) -> int:
+    usual = int(sketches.sparkSession.conf.get(_PARTITIONS))
+    entries = sketches.agg(F.sum(_prefix_length(F.col("size"), threshold))).first()[0] or 0
+    return min(max(entries // _ENTRIES_PER_PARTITION, usual), usual * _MOST_PARTITIONS_FACTOR)
+
+
+def _prefix_length(size: Column, threshold: Fraction) -> Column:
+    spare = 1 - threshold
+    return (floor_divide(size.cast("bigint") * spare.numerator, spare.denominator) + 1).cast("int")
+
+
+def _waves(last_turn: int | None) -> Iterator[tuple[int, int]]:
+    start, end = 0, 1
     while last_turn is not None and start <= last_turn:
         yield start, end
         start, end = end, end * _WAVE_GROWTH
 
 
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The `pairs` whose words reach the threshold."""
+    paired = lookup_table(pairs.select(F.explode(F.array("id", "partner")).alias("id")), F.lit(8))
+    texts = sets.select("id", "text").join(paired, "id", "left_semi")
+    pairs = pairs.join(texts.toDF("partner", "partner_text"), "partner").join(texts, "id")
+    unshared = F.array_remove(F.array_except(_pieces(F.col("text")), _pieces(F.col("partner_text"))), "")
+    return pairs.where(_suffices(F.col("size") - F.size(unshared), F.col("size") + F.col("partner_size"), threshold))
+
+
 def _pieces(text: Column) -> Column:
-    """A text's words, among empty strings where separators meet. Those are cheaper to drop at a later step."""
+    """A line's words, among empty strings where separators meet. Those are cheaper to drop at a later step."""
     has_others = reduce(or_, map(text.contains, _OTHER_SEPARATORS))
     spaced = F.when(has_others, F.regexp_replace(text, f"[{_OTHER_SEPARATORS}]", " ")).otherwise(text)
     return F.split(spaced, " ")
 
 
+def _token_sets(corpus: DataFrame) -> DataFrame:
+    """Each line's `id` and its distinct `tokens`."""
+    hashes = F.transform(_pieces(F.col("text")), lambda piece: F.xxhash64(piece))
+    return identified_lines(corpus).select("id", F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("tokens"))
+
+
 def _cell_counts(corpus: DataFrame) -> DataFrame:
-    """The `count` of the corpus's words in each `cell` that has any."""
-    one_line = corpus.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("text"))
-    every_word = one_line.select(F.explode(_pieces(F.col("text"))).alias("word")).where(F.octet_length("word") > 0)
-    cells = every_word.select(_cell(F.xxhash64("word")).cast("int").alias("cell"))
+    """The `count` of the corpus's words in each `cell` that has any. A word counts once for each line that has it."""
+    cells = _token_sets(corpus).select(F.explode("tokens").alias("token"))
+    cells = cells.select(_cell(F.col("token")).cast("int").alias("cell"))
     width = 2**_CELLS_PER_ROW_BITS
     marked = cells.selectExpr(f"cell >> {_CELLS_PER_ROW_BITS} as row", f"1 << (cell & {width - 1}) as mark")
     counts = [F.sum(F.shiftright("mark", place).bitwiseAND(1)) for place in range(width)]
@@ -135,20 +189,18 @@ def _cell_counts(corpus: DataFrame) -> DataFrame:
     return spread.select((F.col("row") * width + F.col("place")).alias("cell"), "count")
 
 
-def _sketch(tokens: Column, levels: Column, threshold: Fraction) -> Column:
+def _ranks_and_bitmap(tokens: Column, levels: Column) -> Column:
     def rank(token: Column) -> Column:
         """The token's low half under its commonness, so rare ones sort first. Collisions only add candidates."""
         # No level is null. Where Spark knows that, it sorts plain numbers and not objects.
         level = F.coalesce(levels[_cell(token)].cast("bigint"), F.lit(0))
         return F.shiftleft(level, 32).bitwiseOR(token.bitwiseAND(2**32 - 1))
 
-    spare = 1 - threshold
-    prefix_length = floor_divide(F.size(tokens).cast("bigint") * spare.numerator, spare.denominator) + 1
-    return record(
-        size=F.size(tokens),
-        **{name: _bitmap(tokens, word) for word, name in enumerate(_BITMAPS)},
-        prefix=F.slice(F.sort_array(F.transform(tokens, rank)), 1, prefix_length.cast("int")),
-    )
+    def with_bitmap(ranks: Column) -> Column:
+        return record(ranks=ranks, **{name: _bitmap(ranks, word) for word, name in enumerate(_BITMAPS)})
+
+    # A fold reads the result of another higher-order function faster than an array that lies in a row.
+    return bind(F.transform(tokens, rank), with_bitmap)
 
 
 def _cell(token: Column) -> Column:
@@ -161,7 +213,7 @@ def _bitmap(tokens: Column, word: int) -> Column:
     flips = constant([bit * (other == word) for other in range(len(_BITMAPS)) for bit in signed_bits], "array<bigint>")
 
     def flip(bits: Column, token: Column) -> Column:
-        return bits.bitwiseXOR(flips[F.shiftrightunsigned(token, 64 - _PLACE_BITS)])
+        return bits.bitwiseXOR(flips[token.bitwiseAND(2**_PLACE_BITS - 1)])
 
     return F.aggregate(tokens, F.lit(0).cast("bigint"), flip)
 
@@ -172,16 +224,25 @@ def _suffices(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
     return overlap.cast("bigint") * (threshold.numerator + threshold.denominator) >= needed
 
 
+def _size(entry: str) -> Column:
+    return F.shiftright(f"{entry}.shape", 32)
+
+
+def _rest(entry: str) -> Column:
+    """How many tokens an entry's set has from the entry's own on."""
+    return F.shiftright(F.col(f"{entry}.shape").bitwiseAND(2**32 - 1), 1)
+
+
 def _may_match(threshold: Fraction) -> Column:
     """The filters on entries `one` and `other`, the strongest first. Each bounds the overlap of their sets."""
 
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"one.{name}"), F.col(f"other.{name}")
 
-    sizes = F.col("one.size") + F.col("other.size")
+    sizes = _size("one") + _size("other")
     differing_bits = sum(F.bit_count(one.bitwiseXOR(other)) for one, other in map(both, _BITMAPS))
     by_bitmap = F.shiftright(sizes - differing_bits, 1)
-    by_length, by_position = F.least(*both("size")), F.least(*both("rest"))
+    by_length, by_position = F.least(_size("one"), _size("other")), F.least(_rest("one"), _rest("other"))
     return (
         (F.col("one.token") == F.col("other.token"))
         & _suffices(by_bitmap, sizes, threshold)

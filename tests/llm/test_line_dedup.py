@@ -103,3 +103,27 @@ def test_every_word_counts_towards_rarity(documents, frame):
     every_word = frame("word string", [(word,) for _, text in ODD_TEXTS for word in words_of(text)])
     expected = every_word.groupBy(F.pmod(F.xxhash64("word"), similarity_join.RARITY_CELLS)).count()
     assert unordered(similarity_join._cell_counts(documents(ODD_TEXTS))) == unordered(expected)
+
+
+def test_counting_and_sketching_share_one_pass_over_the_texts(spark, documents):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text, "string")
+    corpus = documents([(1, "a b a\nc"), (2, "d e f g h")]).withColumn("text", counted("text"))
+    sketches = similarity_join.column_sketches(corpus, Fraction("0.8"))
+    assert unordered(sketches.select("size", F.size("prefix"))) == [(1, 1), (2, 1), (5, 2)]
+    assert reads.value == 2
+    assert not similarity_join._token_sets(corpus).storageLevel.useDisk
+
+
+def test_near_copies_of_the_earliest_line_are_verified_once_each(documents, monkeypatch):
+    verify, pair_counts = similarity_join._verified, []
+
+    def counted_verify(pairs, *others):
+        pair_counts.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(similarity_join, "_verified", counted_verify)
+    shared = " ".join(f"w{n}" for n in range(30))
+    rows = [(n, f"{shared} own{n}") for n in range(25)]
+    assert outcome(remove_repeated_lines(documents(rows))) == unordered(brute_force(rows))
+    assert sum(pair_counts) == len(rows) - 1
