@@ -12,6 +12,8 @@ from blotter.functions.times import epoch_micros
 from blotter.operators.versions import first_row
 from blotter.scratch import store_with_totals
 
+Bounds = tuple[int, int] | None
+
 # The most key hashes that are sent to every executor. Their hash table takes less than 64 MB.
 BROADCAST_KEYS = 1_000_000
 # The largest lookup table that is sent to every executor, and what a row costs in it besides its values.
@@ -50,17 +52,18 @@ class Footprint:
 
     The batch is measured along one integer, date or time column, by default the first key, which should grow
     with time. Its values are covered by a few literal ranges that leave out the widest gaps, so a history that is
-    sorted by that column skips what lies between a late row and the recent ones.
+    sorted by that column skips what lies between a late row and the recent ones. A caller who knows the least and
+    greatest value of an integer column saves a pass over the batch by giving them as `bounds`.
 
     Rows in those ranges are then narrowed down without a shuffle, by the hashes of the batch's keys. A batch
     with too many of those to broadcast does so only where it is sparse, which is where most is gained.
     """
 
-    def __init__(self, batch: DataFrame, keys: Sequence[str], along: str | None = None):
+    def __init__(self, batch: DataFrame, keys: Sequence[str], along: str | None = None, bounds: Bounds = None):
         self._along = along = along or keys[0]
         types = dict(batch.dtypes)
         position, self._literal = _SCALES.get(types[along], (F.col, "{}"))
-        cells = sorted(_cells(batch, position(along)), key=lambda cell: cell.rows)
+        cells = sorted(_cells(batch, position(along), bounds), key=lambda cell: cell.rows)
         sizes = [cell.rows for cell in cells]
         if sum(sizes) > BROADCAST_KEYS:
             sizes = sizes[: bisect_left(sizes, sum(sizes) / len(sizes))]
@@ -92,9 +95,9 @@ class Footprint:
         return F.expr(" or ".join(tests) or "false")
 
 
-def _cells(batch: DataFrame, position: Column) -> list[Row]:
+def _cells(batch: DataFrame, position: Column, bounds: Bounds) -> list[Row]:
     """The `low`, `high` and `rows` of those of about `_CELLS` equal stretches of `position` that have rows."""
-    low, high = batch.agg(F.min(position), F.max(position)).first()
+    low, high = bounds or batch.agg(F.min(position), F.max(position)).first()
     if low is None:
         return []
     cell = F.call_function("div", position, F.lit((high - low) // _CELLS + 1))
@@ -113,9 +116,9 @@ def _ranges(cells: list[Row]) -> list[tuple[int, int]]:
     return list(zip(ends[::2], ends[1::2]))
 
 
-def near(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def near(history: DataFrame, batch: DataFrame, keys: Sequence[str], bounds: Bounds = None) -> DataFrame:
     """The part of `history` in which the keys of `batch` can be."""
-    return Footprint(batch, keys).candidates_in_range(history)
+    return Footprint(batch, keys, bounds=bounds).candidates_in_range(history)
 
 
 def unseen(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -124,6 +127,12 @@ def unseen(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFra
     return attach(batch, known, keys, "left_anti")
 
 
-def unseen_once(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each key of `batch` that is not in `history`, where it would be once at most."""
-    return first_row(batch, keys, *keys).join(near(history.select(*keys), batch, keys), list(keys), "left_anti")
+def unseen_once(batch: DataFrame, history: DataFrame | None, keys: Sequence[str], bounds: Bounds = None) -> DataFrame:
+    """One row for each key of `batch` that is not in `history`, where it would be once at most.
+
+    `bounds` are those of the batch's `Footprint`, which is not measured if there is no history yet.
+    """
+    once = first_row(batch, keys, *keys)
+    if history is None:
+        return once
+    return once.join(near(history.select(*keys), batch, keys, bounds), list(keys), "left_anti")

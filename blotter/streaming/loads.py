@@ -1,9 +1,10 @@
 """Continuous loads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.functions.times import parse_date
-from blotter.operators.joins import unseen_once
+from blotter.operators.joins import Bounds, unseen_once
 from blotter.plans.loads.merging import LatestStates, RequestStates
 from blotter.plans.quality.screening import OK, REJECTED_DOCUMENT_SCHEMA, check_documents
 from blotter.plans.records import OFFENCE_KEY, RESPONSE_KEY
@@ -35,13 +36,25 @@ class CallLoad(StreamJob):
         return calls.withColumn("call_day", parse_date("call_date"))
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.quarantine.extend(number, batch.where("call_day is null"))
+        bounds = self._quarantine_and_measure(batch, number)
         dated = batch.where("call_day is not null")
-        self.store.extend(number, unseen_once(dated, self.store.read(), [*RESPONSE_KEY, "updated_timestamp"]))
+        history = None if self.store.last_number() is None else self.store.read()
+        self.store.extend(number, unseen_once(dated, history, [*RESPONSE_KEY, "updated_timestamp"], bounds))
 
     def result(self) -> DataFrame:
         return self.store.read().drop("batch")
 
+    def _quarantine_and_measure(self, batch: DataFrame, number: int) -> Bounds:
+        """Set the undated rows aside, and in the same pass find the least and greatest call number of the others."""
+        seen, dated_number = Observation(), F.when(F.col("call_day").isNotNull(), F.col("call_number"))
+        measured = batch.observe(seen, F.min(dated_number).alias("low"), F.max(dated_number).alias("high"))
+        # A batch that was set aside before a stop is not read again, so its observation would never arrive.
+        is_repeat = number < self.quarantine.next_number()
+        self.quarantine.extend(number, measured.where("call_day is null"))
+        if is_repeat or seen.get["low"] is None:
+            return None
+        return seen.get["low"], seen.get["high"]
+
 
 class RequestUpsert(StreamJob):
     """Keeps every request's latest state, whatever the order in which its versions arrive."""

@@ -91,6 +91,10 @@ def call(number: int, hours: float) -> dict:
     return {"call_number": number, "address": "27 OAK AV", "received_timestamp": MIDNIGHT + hours * HOUR}
 
 
+def version(number: int | None, call_date: str | None = "2020-01-01", unit: str | None = "M1") -> dict:
+    return {"call_number": number, "unit_id": unit, "updated_timestamp": MIDNIGHT, "call_date": call_date}
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_a_batch_that_is_handed_over_twice_counts_once(repeated_jobs, data_dirs, name):
     statement = equivalent_sql(QUERIES[name])
@@ -139,6 +143,41 @@ def test_unusable_records_go_to_a_quarantine(spark, deliver, tmp_path):
     assert calls.result().isEmpty() and shares.result().isEmpty()
 
 
+@pytest.mark.parametrize("has_history, passes", [(False, 2), (True, 4)])
+def test_a_call_load_takes_few_passes_over_a_delivery(spark, frame, deliver, tmp_path, has_history, passes):
+    job, rows = CallLoad(spark, str(tmp_path / "job")), [version(1), version(2), version(3, call_date=None)]
+    if has_history:
+        deliver(job, FIRE_CALLS, version(1))
+    pq.write_table(frame(FIRE_CALLS.schema, rows).toArrow(), inbox_file(tmp_path / "inbox", FIRE_CALLS))
+    run = job.start(str(tmp_path / "inbox"))
+    run.awaitTermination()
+    # Spark counts a batch's rows again each time they are read.
+    assert len(rows) <= run.lastProgress.numInputRows <= passes * len(rows)
+    assert_same_rows(job.result().select("call_number"), [(1,), (2,)])
+
+
+@pytest.mark.parametrize("table", ["quarantine", "store"])
+def test_a_call_load_goes_on_after_a_stop_at_either_table(spark, deliver, tmp_path, table):
+    job = CallLoad(spark, str(tmp_path / "job"))
+    deliver(job, FIRE_CALLS, version(1))
+    with stopped_at(getattr(job, table)):
+        deliver(job, FIRE_CALLS, version(1), version(2), version(3, call_date=None))
+    job.catch_up(str(tmp_path / "inbox"))
+    assert_same_rows(job.result().select("call_number"), [(1,), (2,)])
+    assert_same_rows(job.quarantine.read().select("call_number"), [(3,)])
+
+
+def test_a_call_load_takes_repeats_null_keys_and_deliveries_without_a_usable_row(spark, deliver, tmp_path):
+    job = CallLoad(spark, str(tmp_path / "job"))
+    whole, with_null = [(-(2**63), "M1"), (2**63 - 1, "M1")], [(None, "M1"), (1, None)]
+    rows = [version(number, unit=unit) for number, unit in whole + with_null]
+    for delivery in (rows * 2, [], [version(7, call_date="")] * 2, [version(None)], rows * 2):
+        deliver(job, FIRE_CALLS, *delivery)
+    # A key with a null equals no stored key, so it is kept once per delivery.
+    assert_same_rows(job.result().select("call_number", "unit_id"), whole + with_null * 2 + [(None, "M1")])
+    assert_same_rows(job.quarantine.read().select("call_number"), [(7,), (7,)])
+
+
 def test_a_store_takes_batches_from_a_stream_or_from_the_daily_load_but_never_both(
     spark, data_folder, deliver, tmp_path
 ):
