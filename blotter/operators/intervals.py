peak_busy_units: carry open responses over after each day's sweep

Symptom: The query shuffled more than twice the size of the table it reads.
Evidence: On 1,064,805 calls (0.05 GB) it wrote 108 MB of shuffle and read 132 MB. The starts and ends were read twice and shuffled once more only to total each day, and a midnight row per day went through the sweep with them.
Fix: Sweep each day from zero, keep one row per station area and day, and add the responses left open by earlier days to that row. Changes are still summed per instant first, so a crowded day does not fill one task. Nothing is broadcast.
Effect: at 1 GB of input CPU 462 -> 381 s, shuffle 1.18 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 570 -> 268 MB; at 6 GB of input CPU 1826 -> 1295 s, shuffle 7.38 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 1812 -> 570 MB; with hot keys, at 1 GB of input CPU 441 -> 405 s, shuffle 1.18 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 570 -> 268 MB.

@@ -12,26 +12,43 @@ from blotter.operators.series import fill_gaps
 def daily_peak(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Per key and `day`, the most intervals open at once (`peak`) and when that first holds (`peak_at`).
 
-    Each day is swept on its own, starting from the number left open by all the days before it.
+    Each day is swept on its own, counting from zero, and leaves one row. The number left open by all the days
+    before it is added to that row, as it changes the height of the day's peak but not its time.
     """
     edges = F.stack(F.lit(2), F.col(start), F.lit(1), F.col(end), F.lit(-1)).alias("at", "change")
+    # However crowded a key's day is, the task that sweeps it gets only one row per instant.
     changes = (
         intervals.where(F.col(start) < F.col(end))
         .select(*keys, edges)
         .groupBy(*keys, "at")
         .agg(F.sum("change").alias("change"))
-        .withColumn("day", day_of("at"))
     )
-    days = fill_gaps(changes.groupBy(*keys, "day").agg(F.sum("change").alias("change")), keys, "day")
-    earlier_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried_over = days.withColumns({"at": midnight("day"), "change": F.sum("change").over(earlier_days)})
-
-    so_far = Window.partitionBy(*keys, "day").orderBy("at")
-    levels = changes.unionByName(carried_over).withColumn("open", F.sum("change").over(so_far))
-    return (
-        levels.where("open > 0")
-        .groupBy(*keys, "day")
-        .agg(F.max("open").alias("peak"), F.min_by("at", F.struct(-F.col("open"), "at")).alias("peak_at"))
+    days = fill_gaps(_sweep_days(changes, keys), keys, "day")
+    carried_over = F.sum("change").over(Window.partitionBy(*keys).orderBy("day")) - F.col("change")
+    return days.select(
+        *keys,
+        "day",
+        (carried_over + F.col("rise")).alias("peak"),
+        (midnight("day") + F.col("rise_micros") * MICROSECOND).alias("peak_at"),
+    ).where("peak > 0")
+
+
+def _sweep_days(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and `day`, the net `change`, and the greatest `rise` above the number left open by the day before.
+
+    That rise is first reached `rise_micros` after midnight. All three are zero for a day on which nothing changes.
+    """
+    # Partitioning by the expression keeps the day out of the shuffled rows.
+    by_day = changes.repartition(*keys, day_of("at")).withColumn("day", day_of("at"))
+    so_far = Window.partitionBy(*keys, "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    levels = by_day.withColumn("rise", F.sum("change").over(so_far))
+    # Unless something changes at midnight, a day opens with a rise of zero, which a later instant has to beat.
+    peaks_at_opening = (F.min("at") > midnight("day")) & (F.max("rise") <= 0)
+    highest_at = F.min_by("at", F.struct(-F.col("rise"), "at"))
+    return levels.groupBy(*keys, "day").agg(
+        F.sum("change").alias("change"),
+        F.when(peaks_at_opening, 0).otherwise(F.max("rise")).alias("rise"),
+        F.when(peaks_at_opening, 0).otherwise(elapsed(midnight("day"), highest_at)).alias("rise_micros"),
     )
 
 

@@ -36,6 +36,22 @@ def test_an_interval_that_ends_as_another_starts_makes_no_peak_but_midnight_may(
     assert_same_rows(daily_peak(frame(INTERVALS, rows), ["key"], "start", "end"), expected)
 
 
+def test_a_peak_counts_what_is_carried_over_but_not_what_ends_at_midnight(frame):
+    rows = [(1, at(22), at(24))] * 2 + [(1, at(23), at(73)), (1, at(30), at(31)), (1, at(73), at(74))]
+    rows += [(1, at(120), at(144))]
+    expected = [(0, 3, 23), (1, 2, 30), (2, 1, 48), (3, 1, 72), (5, 1, 120)]
+    found = daily_peak(frame(INTERVALS, rows), ["key"], "start", "end")
+    assert_same_rows(found, [(1, day(number), peak, at(hours)) for number, peak, hours in expected])
+
+
+def test_a_null_key_has_peaks_but_an_unusable_interval_has_none(frame):
+    unusable = [(1, None, at(1)), (1, at(1), None), (1, at(2), at(1))]
+    rows = [*unusable, (None, at(23), at(25))]
+    expected = [(None, day(0), 1, at(23)), (None, day(1), 1, at(24))]
+    assert_same_rows(daily_peak(frame(INTERVALS, rows), ["key"], "start", "end"), expected)
+    assert daily_peak(frame(INTERVALS, unusable), ["key"], "start", "end").isEmpty()
+
+
 def test_overlapping_time_is_covered_once_and_cut_at_midnight(frame):
     rows = [(1, at(1), at(5)), (1, at(2), at(3)), (1, at(4), at(6)), (1, at(23), at(48))]
     rows += [(1, at(9), at(8)), (1, at(9), None)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from blotter.functions.times import DAY, HOUR, MICROSECOND
 from blotter.operators import graphs, joins, skew
 from blotter.operators.increments import cutoff_for
+from blotter.operators.intervals import daily_peak
 from blotter.operators.quantiles import exact_percentiles
 from blotter.operators.ranking import leading_item, top_items
 from blotter.operators.series import fill_gaps, trim, with_future_months
@@ -165,6 +166,22 @@ def test_a_region_may_be_thousands_of_cells_long(spark):
     assert [row["count"] for row in graphs.grid_regions(diagonal).groupBy("region").count().collect()] == [10_000]
 
 
+@pytest.mark.parametrize("count", [15, 400])
+def test_daily_peaks(frame, count):
+    lengths = [-HOUR, 0 * HOUR, MICROSECOND, HOUR, 2 * HOUR, 5 * HOUR, DAY, 3 * DAY]
+    intervals = [(key or None, at, at + lengths[n]) for key, at, n in random_events(11, count, ids=len(lengths))]
+    expected = []
+    for key in {key for key, _, _ in intervals}:
+        own = [(start, end) for other, start, end in intervals if other == key]
+        for midnight in (datetime(1969, 12, 29) + days * DAY for days in range(10)):
+            instants = sorted({midnight, *(start for start, _ in own if start.date() == midnight.date())})
+            counts = [sum(start <= instant < end for start, end in own) for instant in instants]
+            if peak := max(counts):
+                expected.append((key, midnight.date(), peak, instants[counts.index(peak)]))
+    rows = frame("key string, start timestamp_ntz, end timestamp_ntz", intervals)
+    assert_same_rows(daily_peak(rows, ["key"], "start", "end"), expected)
+
+
 def test_unseen_rows(frame, either_join):
     batch, history = random_events(9, 200, ids=2), set(random_events(10, 400, ids=2, hours=240))
     tables, keys = (frame(EVENT, batch), frame(EVENT, history)), ["at", "key", "id"]

@@ -67,6 +67,12 @@ def test_without_busy_keys_the_split_plan_costs_nothing(plan, query, shuffles):
     assert nodes(text, "Exchange") == shuffles and "Join" not in text
 
 
+def test_peaks_take_one_sweep_over_changes_that_are_summed_per_instant(plan):
+    text = plan("peak_busy_units")
+    assert nodes(text, "Scan") == 1 and nodes(text, "Exchange") == 4 and "Join" not in text
+    assert re.search(r"Keys \[2\]: \[station_area#\d+, at#\d+\]\nFunctions \[1\]: \[partial_sum", text)
+
+
 @pytest.mark.parametrize("batch_rows, broadcasts", [(10, 1), (11, 0)])
 def test_a_batch_is_broadcast_only_up_to_the_limit(spark, plan, monkeypatch, batch_rows, broadcasts):
     monkeypatch.setattr(joins, "BROADCAST_KEYS", 10)
